@@ -14,7 +14,7 @@ MIN_WORD_LENGTH = 3
 
 # Stands in for an erased entity until folding deletes it, so that the text on either side cannot
 # join up into another entity or a tag.
-_GAP = "�"
+_GAP = "\N{REPLACEMENT CHARACTER}"
 
 # HTML entity patterns and their replacements, in the order in which they apply. Accent entities
 # are erased rather than decoded, irregular cases included, so that new word tables stay
@@ -65,6 +65,13 @@ _DECODING_RULES = (
 # holds an ASCII character. There is none from U+2300 on.
 _FOLDED = {chr(point): base for point in range(0x80, 0x2300) if (base := _ascii_part(chr(point)))}
 
+# Folding and cutting words in one table: whatever cannot be part of a word becomes a space.
+_FOLDED_TO_WORDS = {
+    character: base.lower() if re.fullmatch(WORD_CHARACTER, base.lower()) else " "
+    for character, base in ({chr(point): chr(point) for point in range(0x20, 0x7F)} | _FOLDED).items()
+}
+_UNPRINTABLE = "[^ -~]+"
+
 
 def replace_entities(text: Column, decode: bool = False) -> Column:
     """Replace named HTML entities. With `decode`, accent entities keep their base letter."""
@@ -90,22 +97,18 @@ def strip_tags(text: Column) -> Column:
     return F.regexp_replace(text, "<[^>]*>", "")
 
 
-def fold_ascii(text: Column, keep_controls: bool = True) -> Column:
+def fold_ascii(text: Column) -> Column:
     """Drop accents, lower-case, and delete whatever is still outside ASCII."""
-    unaccented = F.translate(text, "".join(_FOLDED), "".join(_FOLDED.values()))
-    unwanted = r"[^\x00-\x7f]+" if keep_controls else "[^ -~]+"
-    return F.lower(F.regexp_replace(unaccented, unwanted, ""))
+    return F.lower(F.regexp_replace(_translate(text, _FOLDED), r"[^\x00-\x7f]+", ""))
 
 
 def clean(text: Column, decode_entities: bool = False) -> Column:
     """Replace entities, delete controls, links and tags, then fold to lower-case ASCII.
 
-    Nothing is trimmed or collapsed. Most posts hold no markup and go straight to folding, which
-    deletes their control characters in the same pass.
+    Nothing is trimmed or collapsed.
     """
-    has_markup = text.contains("&") | text.contains("<")
-    unmarked = strip_tags(strip_anchors(strip_controls(replace_entities(text, decode_entities))))
-    return fold_ascii(F.when(has_markup, unmarked).otherwise(text), keep_controls=False)
+    unaccented = _translate(_without_markup(text, decode_entities), _FOLDED)
+    return F.lower(F.regexp_replace(unaccented, _UNPRINTABLE, ""))
 
 
 def words(text: Column) -> Column:
@@ -114,5 +117,18 @@ def words(text: Column) -> Column:
 
 
 def clean_words(text: Column, decode_entities: bool = False) -> Column:
-    """The words of `text` after cleaning, stop words included."""
-    return words(clean(text, decode_entities))
+    """The same list as `words(clean(text))`, at about half the cost."""
+    spaced = _translate(_without_markup(text, decode_entities), _FOLDED_TO_WORDS)
+    pieces = F.split(F.regexp_replace(spaced, _UNPRINTABLE, ""), " ")
+    return F.filter(pieces, lambda piece: F.octet_length(piece) >= MIN_WORD_LENGTH)
+
+
+def _without_markup(text: Column, decode_entities: bool) -> Column:
+    """Most posts hold no markup and skip these passes; callers delete their controls later."""
+    has_markup = text.contains("&") | text.contains("<")
+    unmarked = strip_tags(strip_anchors(strip_controls(replace_entities(text, decode_entities))))
+    return F.when(has_markup, unmarked).otherwise(text)
+
+
+def _translate(text: Column, table: dict[str, str]) -> Column:
+    return F.translate(text, "".join(table), "".join(table.values()))

@@ -68,13 +68,16 @@ def backfill_words(
         chosen = chosen.where(F.col("dt") >= first_date)
     if last_date:
         chosen = chosen.where(F.col("dt") <= last_date)
-    # Posts are grouped by date before they fan out into words; a busy date spans many tasks.
-    with cached(chosen.hint("rebalance", "dt")) as by_date:
-        write_partitions(by_date.where("NOT readable").drop("readable"), f"{output}/quarantine", ["dt"])
-        words = annotate_words(compact_posts(by_date.where("readable"), "dt"), "descricao", lookups)
-        words = words.select(*words.drop("dt").columns, "dt")
+    with cached(chosen) as rows:
+        unreadable = rows.where("NOT readable").drop("readable").hint("rebalance", "dt")
+        write_partitions(unreadable, f"{output}/quarantine", ["dt"])
+        # Posts are dealt out by date before they fan out into words, which keeps the files few.
+        # A busy date spans several ranges.
+        by_date = rows.where("readable").repartitionByRange("dt", "id")
+        words = annotate_words(compact_posts(by_date, "dt"), "descricao", lookups)
         write_partitions(words, f"{output}/words", ["dt"])
-    return read_folder(posts.sparkSession, f"{output}/words", words.schema)
+    stored = read_folder(posts.sparkSession, f"{output}/words", words.schema)
+    return stored.select(*stored.drop("dt").columns, "dt")
 
 
 def compact_batches(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def narrowed(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Only these columns and `struct.field` paths, with the fields left inside their structs."""
+    by_column: dict[str, list[str]] = {}
+    for path in paths:
+        by_column.setdefault(path.split(".")[0], []).append(path)
+    return rows.select(
+        [name if name in inner else F.struct(*inner).alias(name) for name, inner in by_column.items()]
+    )
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that is filtered on afterwards.
 

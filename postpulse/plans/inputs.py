@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.operators.columns import narrowed
 from postpulse.operators.matching import term_file_content, terms_from_lines
 from postpulse.operators.words import Lookups, build_dictionary
 from postpulse.scratch import new_folder, temporary_folder
@@ -72,11 +73,13 @@ def replay_into(
 ) -> None:
     """Stream stored tables through `job` in order of arrival."""
     spark = job.spark
+
+    def archive(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name, spread=True)
+        return narrowed(rows, job.post_fields) if name == "posts" else rows
+
     with temporary_folder(spark, "landing") as landing:
-        archives = {
-            _FEEDS[name](f"{landing}/{name}"): read_table(spark, data_dir, name, spread=True)
-            for name in tables
-        }
+        archives = {_FEEDS[name](f"{landing}/{name}"): archive(name) for name in tables}
         stream = combine(*(feed.stream(spark) for feed in archives))
         for _ in feeds.replay(archives, parts):
             job.catch_up(stream)

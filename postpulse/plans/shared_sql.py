@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from html.entities import codepoint2name
 
-_GAP = "�"
+_GAP = "\N{REPLACEMENT CHARACTER}"
 _ACCENTED_VOWELS = [v + mark for v in "AEIOUaeiou" for mark in ("acute", "circ", "grave", "uml")]
 _OTHER_LETTERS = (
     "Aring aring Atilde atilde Otilde otilde Ntilde ntilde Oslash oslash Ccedil ccedil "

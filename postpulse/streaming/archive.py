@@ -123,6 +123,7 @@ class RepeatFilter(StreamJob):
     """
 
     output_mode = "update"
+    post_fields = ("id", "user_id", "received_at", "text")
 
     def __init__(
         self, spark: SparkSession, folder: str, memory_seconds: int = DAY, lateness: str = "1 hour"
@@ -170,6 +171,8 @@ class DeletionMatcher(StreamJob):
     a notice with every repeat of its post.
     """
 
+    post_fields = ("id", "user_id", "received_at", "lang")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -56,18 +56,23 @@ class SentimentCollector(StreamJob):
         wanted = author_language_is(self._language) & matches_any("text", self._terms)
         posts = statuses(parse_messages(stream)).where(wanted)
         arrival = utc_date("received_at").alias("dt"), utc_hour("received_at").alias("hour")
-        return compact_posts(posts, *arrival)
+        return compact_posts(posts, *arrival, "message_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Grouping posts by hour before they fan out into words keeps the files few. Unlike a
-        # plain repartition, a rebalance splits a busy hour over many tasks.
-        with cached(batch.hint("rebalance", "dt", "hour")) as posts:
-            words = annotate_words(posts, "descricao", self._read_lookups(batch.sparkSession))
-            first_rows = words.take(max(self._preview_rows, 1))
+        lookups = self._read_lookups(batch.sparkSession)
+
+        def word_rows(posts: DataFrame) -> DataFrame:
+            return annotate_words(posts.drop("message_id"), "descricao", lookups)
+
+        with cached(batch) as posts:
+            first_rows = word_rows(posts).take(max(self._preview_rows, 1))
             for row in first_rows[: self._preview_rows]:
                 log.info("batch %d: %s", batch_id, row.asDict())
             if first_rows:
-                write_batch(words, f"{self.folder}/words", batch_id, ["dt", "hour"])
+                # Posts are dealt out by hour before they fan out into words, which keeps the
+                # files few. A busy hour spans several ranges.
+                by_hour = posts.repartitionByRange("dt", "hour", "message_id")
+                write_batch(word_rows(by_hour), f"{self.folder}/words", batch_id, ["dt", "hour"])
 
     def words(self) -> DataFrame:
         columns = f"{schemas.COMPACT_POSTS}, {schemas.WORD_SCORES}, dt DATE, hour INT"
@@ -81,6 +86,8 @@ class EditAwareCollector(StreamJob):
     times, a backlog gets the same scores that it would have got live.
     """
 
+    post_fields = ("id", "received_at", "text", "user.lang")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -116,6 +123,8 @@ class EditAwareCollector(StreamJob):
 class MinuteLog(StreamJob):
     """Logs how many posts arrive in each minute and how many word rows the collector owes it."""
 
+    post_fields = ("received_at", "text", "user.lang")
+
     def __init__(
         self,
         spark: SparkSession,

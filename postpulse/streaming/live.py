@@ -31,6 +31,8 @@ class SentimentWindows(StreamJob):
     not depend on how the stream is cut.
     """
 
+    post_fields = ("id", "user_id", "received_at", "created_at", "lang", "text")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -54,8 +56,7 @@ class SentimentWindows(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = "id", "user_id", "received_at", "created_at", "lang", "text"
-        return stream.select(*columns, posted_at().alias("posted_at"))
+        return stream.select(*self.post_fields, posted_at().alias("posted_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
@@ -136,6 +137,8 @@ class AuthorSessions(StreamJob):
     end, and a batch rewrites only the days that its posts can reach.
     """
 
+    post_fields = ("id", "user_id", "received_at", "created_at")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -207,6 +210,8 @@ class AuthorMood(StreamJob):
     into the stored state. Every batch publishes the authors that it changed.
     """
 
+    post_fields = ("id", "user_id", "received_at", "text")
+
     _STATE = """posts BIGINT, mood DOUBLE,
         current_streak BIGINT, longest_streak BIGINT, last_post_id BIGINT"""
 
@@ -221,7 +226,7 @@ class AuthorMood(StreamJob):
         self._moods = UpsertTable(spark, f"{folder}/moods", columns, merge=self._keep_newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("id", "user_id", "received_at", "text")
+        return stream.select(*self.post_fields)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.new_posts(batch, batch_id) as posts, Scratch() as scratch:
