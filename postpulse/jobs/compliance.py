@@ -13,7 +13,10 @@ from postpulse.sinks.tables import VersionedTable
 
 
 def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
-    """Store one row per post, partitioned by the date on which it first arrived."""
+    """Add the posts that the archive lacks, under the date on which each first arrived.
+
+    A deleted post that is delivered again is added again, so apply the notices after each load.
+    """
     rows = first_deliveries(
         posts,
         "user_id",
@@ -23,6 +26,10 @@ def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
         longitude=longitude(),
         dt=utc_date("received_at"),
     )
+    if archive.exists():
+        dates = posts.select(utc_date("received_at").cast("string")).distinct().collect()
+        new = rows.join(archive.read(), "id", "left_anti")
+        rows = new.unionByName(archive.read({day for (day,) in dates}))
     archive.replace_partitions(rows, F.col("dt"))
 
 

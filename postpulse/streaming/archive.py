@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from postpulse.functions import avro
@@ -23,6 +26,23 @@ from postpulse.sinks.tables import UpsertTable
 from postpulse.streaming.base import StreamJob
 
 
+class StreamCopy(StreamJob):
+    """Appends a stream to `rows/`, after any row-by-row `step`."""
+
+    def __init__(self, spark: SparkSession, folder: str, step: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder)
+        self._step = step
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._step(stream)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{self.folder}/rows", batch_id)
+
+    def rows(self, schema: str | StructType) -> DataFrame:
+        return read_folder(self.spark, f"{self.folder}/rows", schema)
+
+
 class PostIngest(StreamJob):
     """Parses a raw message stream into an archive with one row per post.
 
