@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse import schemas
 from postpulse.files import Location
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "posts": schemas.POSTS,
     "raw_messages": schemas.RAW_MESSAGES,
     "topic_records": schemas.TOPIC_RECORDS,
@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     first. One that is large enough to fill the cluster by itself is never shuffled.
     """
     path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(_SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     if not spread:
         return table
     cores = spark.sparkContext.defaultParallelism

@@ -30,7 +30,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    assert_same_table(frame.toArrow(), run_sql(data_dir, sql))
+    expected = run_sql(data_dir, sql)
+    assert expected.num_rows, "These tables give the query nothing to get wrong."
+    assert_same_table(frame.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
