@@ -14,7 +14,7 @@ from postpulse.functions.text import clean_words
 from postpulse.functions.times import HOUR, period_number
 from postpulse.operators.deliveries import dated_posts
 from postpulse.operators.ordering import top_per_group
-from postpulse.operators.pairs import shared_posts, tag_lists, tag_sets
+from postpulse.operators.pairs import shared_posts, tag_lists, tag_sets, without_rare_tags
 from postpulse.operators.words import explode_words
 from postpulse.scratch import materialize
 
@@ -54,7 +54,7 @@ def pairs(posts: DataFrame, min_posts: int = 3) -> DataFrame:
     tagged_posts = sets.agg(F.sum("posts")).scalar()
     both, a, b = (F.col(name).cast("double") for name in ("posts", "posts_a", "posts_b"))
     return (
-        shared_posts(sets)
+        shared_posts(without_rare_tags(sets, totals))
         .where(F.col("posts") >= min_posts)
         .join(totals.toDF("tag_a", "posts_a"), "tag_a")
         .join(totals.toDF("tag_b", "posts_b"), "tag_b")

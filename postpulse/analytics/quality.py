@@ -103,7 +103,7 @@ def feed_health(raw_messages: DataFrame) -> DataFrame:
     kind = F.col("kind")
     total = F.greatest(F.when(kind == "limit", F.col("message.limit.track")), F.lit(0))
     hourly = (
-        parse_messages(raw_messages)
+        parse_messages(raw_messages, post_fields=())
         .groupBy("connection_id", period_start("received_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("lines"),

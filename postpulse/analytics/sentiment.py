@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import exact
-from postpulse.functions.posts import latitude, longitude, mentioned_accounts, tags
+from postpulse.functions.posts import latitude, longitude, mentioned_accounts
 from postpulse.functions.text import clean_words
 from postpulse.functions.times import HOUR, period_number, utc_date, utc_hour
 from postpulse.operators.deliveries import dated_posts, first_deliveries
 from postpulse.operators.matching import match_terms
+from postpulse.operators.pairs import tag_lists
 from postpulse.operators.words import look_up, rated_words, score_texts
 
 NEGATORS = ("nao", "nunca", "nem", "sem")
@@ -139,9 +140,8 @@ def shift_alerts(
 def by_hashtag(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each hashtag's mean score, plain and weighted by followers, and how divided its posts are."""
     audience = F.greatest("user.followers_count", F.lit(0)).cast("double")
-    tagged = first_deliveries(posts, "text", tags=tags(), audience=audience)
     totals = (
-        score_texts(tagged.where(F.array_size("tags") > 0), dictionary)
+        score_texts(tag_lists(posts, "text", audience=audience), dictionary)
         .withColumn("tag", F.explode("tags"))
         .groupBy("tag")
         .agg(
@@ -180,12 +180,13 @@ def by_account(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def by_grid_cell(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Sentiment per one-degree cell, and over the area of the cell and its eight neighbours."""
-    lat, lon = F.col("lat"), F.col("lon")
-    on_earth = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
-    located = first_deliveries(posts, "user_id", "text", lat=latitude(), lon=longitude())
+    on_earth = latitude().between(-90, 90) & longitude().between(-180, 180)
+    is_located = on_earth & ((latitude() != 0) | (longitude() != 0))
+    cell = {"lat": F.floor(latitude()).cast("int"), "lon": F.floor(longitude()).cast("int")}
+    lat, lon = map(F.col, cell)
     cells = (
-        score_texts(located.where(on_earth), dictionary)
-        .groupBy(F.floor(lat).cast("int").alias("lat"), F.floor(lon).cast("int").alias("lon"))
+        score_texts(first_deliveries(posts, "user_id", "text", only=is_located, **cell), dictionary)
+        .groupBy(lat, lon)
         .agg(
             F.count("*").alias("posts"),
             F.count_distinct("user_id").alias("authors"),
@@ -209,9 +210,8 @@ def by_grid_cell(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def affect_by_local_hour(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Valence, arousal and their four quadrants by the hour on the author's own clock."""
-    offset_known = dated_posts(posts, "text", offset=F.col("user.utc_offset")).where(
-        F.isnotnull("offset")
-    )
+    offset = F.col("user.utc_offset")
+    offset_known = dated_posts(posts, "text", only=offset.isNotNull(), offset=offset)
     local_time = F.timestamp_seconds(F.unix_seconds("posted_at") + F.col("offset"))
     texts = offset_known.select(utc_hour(local_time).alias("local_hour"), "text")
     pleasant, aroused = F.col("valence") >= NEUTRAL_RATING, F.col("arousal") >= NEUTRAL_RATING

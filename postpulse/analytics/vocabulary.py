@@ -62,7 +62,7 @@ def missing_words(
     posts: DataFrame, dictionary: DataFrame, language: str = DEFAULT_LANGUAGE, count: int = 500
 ) -> DataFrame:
     """The unlisted words that most authors use, each with a lexicon entry one edit away, if any."""
-    texts = first_deliveries(posts, "user_id", "lang", "text").where(F.col("lang") == language)
+    texts = first_deliveries(posts, "user_id", "text", only=F.col("lang") == language)
     entry_count = F.col("polarity_entries") + F.col("affect_entries")
     order = F.desc("authors"), F.desc("occurrences"), "palavra"
     shortlist = (

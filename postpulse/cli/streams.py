@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.cli.options import LANGUAGE, LOOKUPS, command, lookup_source, optional, required
 from postpulse.operators.matching import DEFAULT_LANGUAGE, Subscription
-from postpulse.operators.messages import parse_messages, statuses
+from postpulse.operators.messages import deliveries
 from postpulse.operators.words import build_dictionary
 from postpulse.scratch import materialize
 from postpulse.sinks.topics import Destination, open_destination
@@ -91,8 +91,7 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 @command(*_MESSAGES)
 def parse(spark: SparkSession, args: Namespace) -> None:
     """Parse a message feed into one typed row per delivery, which the reports read as posts."""
-    job = archive.StreamCopy(spark, args.output, lambda lines: statuses(parse_messages(lines)))
-    _run(job, _messages(spark, args), args)
+    _run(archive.StreamCopy(spark, args.output, deliveries), _messages(spark, args), args)
 
 
 @command(*_MESSAGES)

@@ -37,6 +37,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def data_file_sizes(self) -> Iterator[int]:
         """The size in bytes of each data file at or below this path, listed lazily."""
         entries = self._system.listFiles(self._path, True)
@@ -68,7 +72,8 @@ class OwnFolder(Location):
     """A folder under a name made up here, and so the only kind that may be removed again."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -8,14 +8,17 @@ of them, in any order, and a term without tokens matches nothing.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = r"[#@]?[\p{L}\p{N}_]+"
+from postpulse.functions.expressions import bind, constant_list
+
+# Equal to `[#@]?[\p{L}\p{N}_]+`. Java runs through the spelt-out class in the middle much faster.
+_TOKEN = rf"[#@]?[\p{{L}}\p{{N}}_][{ascii_lowercase}áàâãçéêíóôõú]*[\p{{L}}\p{{N}}_]*"
 _TOKEN_IN_PYTHON = re.compile(r"[#@]?\w+")
 
 
@@ -37,8 +40,8 @@ def matches_any(text: Column | str, terms: Iterable[str]) -> Column:
     `postpulse.operators.matching.match_terms`.
     """
     token_lists = sorted({tuple(_TOKEN_IN_PYTHON.findall(term.lower())) for term in terms})
-    singles = _constant([each[0] for each in token_lists if len(each) == 1], "ARRAY<STRING>")
-    phrases = _constant([each for each in token_lists if len(each) > 1], "ARRAY<ARRAY<STRING>>")
+    singles = constant_list([each[0] for each in token_lists if len(each) == 1], "ARRAY<STRING>")
+    phrases = constant_list([each for each in token_lists if len(each) > 1], "ARRAY<ARRAY<STRING>>")
 
     def satisfies(offered: Column) -> Column:
         by_phrase = F.exists(
@@ -46,10 +49,4 @@ def matches_any(text: Column | str, terms: Iterable[str]) -> Column:
         )
         return F.arrays_overlap(offered, singles) | by_phrase
 
-    # The one-element array binds the tokens to a name, so that the text is cut only once.
-    return F.coalesce(F.exists(F.array(offered_tokens(text)), satisfies), F.lit(False))
-
-
-def _constant(values: list, data_type: str) -> Column:
-    """A list as a single literal; `lit` would make a JVM call for every element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+    return F.coalesce(bind(offered_tokens(text), satisfies), F.lit(False))

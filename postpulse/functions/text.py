@@ -5,16 +5,21 @@ from __future__ import annotations
 import re
 import unicodedata
 from html.entities import codepoint2name
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_CHARACTER = "[a-z']"
+from postpulse.functions.expressions import bind
+
+# Spelt out, because Java tests such a class with one table lookup and a range more slowly.
+WORD_CHARACTER = f"[{ascii_lowercase}']"
 MIN_WORD_LENGTH = 3
 
 # Stands in for an erased entity until folding deletes it, so that the text on either side cannot
 # join up into another entity or a tag.
 _GAP = "\N{REPLACEMENT CHARACTER}"
+_NOT_ASCII = r"[^\x00-\x7f]+"
 
 # HTML entity patterns and their replacements, in the order in which they apply. Accent entities
 # are erased rather than decoded, irregular cases included, so that new word tables stay
@@ -63,14 +68,10 @@ _DECODING_RULES = (
 
 # Spark has no Unicode normalization, so folding translates each character whose decomposition
 # holds an ASCII character. There is none from U+2300 on.
-_FOLDED = {chr(point): base for point in range(0x80, 0x2300) if (base := _ascii_part(chr(point)))}
-
-# Folding and cutting words in one table: whatever cannot be part of a word becomes a space.
-_FOLDED_TO_WORDS = {
-    character: base.lower() if re.fullmatch(WORD_CHARACTER, base.lower()) else " "
-    for character, base in ({chr(point): chr(point) for point in range(0x20, 0x7F)} | _FOLDED).items()
-}
-_UNPRINTABLE = "[^ -~]+"
+_TO_ASCII = {old: new.lower() for old in map(chr, range(0x2300)) if (new := _ascii_part(old))}
+# Later steps ride on the same pass: controls go, and what cannot be in a word becomes a space.
+_TO_PRINTABLE = {old: new if new.isprintable() else "" for old, new in _TO_ASCII.items()}
+_TO_WORDS = {old: re.sub(f"(?!{WORD_CHARACTER}).", " ", new) for old, new in _TO_PRINTABLE.items()}
 
 
 def replace_entities(text: Column, decode: bool = False) -> Column:
@@ -89,17 +90,17 @@ def strip_controls(text: Column) -> Column:
 
 def strip_anchors(text: Column) -> Column:
     """Delete lower-case links that hold no other tag, together with their text."""
-    return F.regexp_replace(text, "<a [^>]+>[^<]*</a>", "")
+    return _delete(text, "<a [^>]+>[^<]*</a>", unfinished="<a [^>]*")
 
 
 def strip_tags(text: Column) -> Column:
     """Delete every `<...>` span and keep the text between them."""
-    return F.regexp_replace(text, "<[^>]*>", "")
+    return _delete(text, "<[^>]*>", unfinished="<[^>]*")
 
 
 def fold_ascii(text: Column) -> Column:
     """Drop accents, lower-case, and delete whatever is still outside ASCII."""
-    return F.lower(F.regexp_replace(_translate(text, _FOLDED), r"[^\x00-\x7f]+", ""))
+    return _fold(text, _TO_ASCII)
 
 
 def clean(text: Column, decode_entities: bool = False) -> Column:
@@ -107,8 +108,7 @@ def clean(text: Column, decode_entities: bool = False) -> Column:
 
     Nothing is trimmed or collapsed.
     """
-    unaccented = _translate(_without_markup(text, decode_entities), _FOLDED)
-    return F.lower(F.regexp_replace(unaccented, _UNPRINTABLE, ""))
+    return _fold(_without_markup(text, decode_entities), _TO_PRINTABLE)
 
 
 def words(text: Column) -> Column:
@@ -117,9 +117,8 @@ def words(text: Column) -> Column:
 
 
 def clean_words(text: Column, decode_entities: bool = False) -> Column:
-    """The same list as `words(clean(text))`, at about half the cost."""
-    spaced = _translate(_without_markup(text, decode_entities), _FOLDED_TO_WORDS)
-    pieces = F.split(F.regexp_replace(spaced, _UNPRINTABLE, ""), " ")
+    """The same list as `words(clean(text))`, without a regular expression for most texts."""
+    pieces = F.split(_fold(_without_markup(text, decode_entities), _TO_WORDS), " ")
     return F.filter(pieces, lambda piece: F.octet_length(piece) >= MIN_WORD_LENGTH)
 
 
@@ -130,5 +129,19 @@ def _without_markup(text: Column, decode_entities: bool) -> Column:
     return F.when(has_markup, unmarked).otherwise(text)
 
 
-def _translate(text: Column, table: dict[str, str]) -> Column:
-    return F.translate(text, "".join(table), "".join(table.values()))
+def _delete(text: Column, pattern: str, unfinished: str) -> Column:
+    """Delete matches, and step over `unfinished` ones, whose rescans would take quadratic time."""
+    return F.regexp_replace(text, f"(?=<)(?:{pattern}|({unfinished}))", "$1")
+
+
+def _fold(text: Column, table: dict[str, str]) -> Column:
+    """Translate by `table`, in which an empty value deletes, then delete what is not ASCII."""
+    replaced = {old: new for old, new in table.items() if new and new != old}
+    deleted = [old for old, new in table.items() if not new]
+
+    def ascii_only(translated: Column) -> Column:
+        is_ascii = F.octet_length(translated) == F.length(translated)
+        return F.when(is_ascii, translated).otherwise(F.regexp_replace(translated, _NOT_ASCII, ""))
+
+    sought, substitutes = "".join([*replaced, *deleted]), "".join(replaced.values())
+    return bind(F.translate(text, sought, substitutes), ascii_only)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.posts import mentioned_accounts, tags
+from postpulse.functions.posts import mentioned_accounts
 from postpulse.graph import algorithms
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.pairs import tag_lists
 from postpulse.scratch import Scratch, materialize
 
 
@@ -58,16 +59,15 @@ def cascades(posts: DataFrame) -> DataFrame:
     account first used it.
     """
     with Scratch() as scratch:
-        tagged = first_deliveries(
-            posts, author=F.col("user.id"), tags=tags(), mentioned=mentioned_accounts()
-        ).where(F.isnotnull("author"))
+        tagged = tag_lists(posts, author=F.col("user.id"), mentioned=mentioned_accounts())
         involved = F.array_append(F.coalesce("mentioned", F.array()), F.col("author"))
         is_own = F.col("account_id") == F.col("author")
         exposure = F.min(F.when(~is_own, F.col("id")))
         adoption = F.min(F.when(is_own, F.col("id")))
         exposed_by = F.min_by("author", F.when(~is_own, F.col("id")))
         adoptions = scratch.materialize(
-            tagged.withColumn("tag", F.explode("tags"))
+            tagged.where(F.isnotnull("author"))
+            .withColumn("tag", F.explode("tags"))
             .withColumn("account_id", F.explode(involved))
             .groupBy("tag", "account_id")
             .agg(

@@ -30,7 +30,7 @@ def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
         dates = posts.select(utc_date("received_at").cast("string")).distinct().collect()
         new = rows.join(archive.read(), "id", "left_anti")
         rows = new.unionByName(archive.read({day for (day,) in dates}))
-    archive.replace_partitions(rows, F.col("dt"))
+    archive.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"))
 
 
 def apply_notices(archive: VersionedTable, notices: DataFrame) -> list[str]:
@@ -66,6 +66,7 @@ def apply_notices(archive: VersionedTable, notices: DataFrame) -> list[str]:
                 with_notices(stored)
                 .where(F.isnull("deleted"))
                 .withColumns({**points, "scrubbed": F.col("scrubbed") | to_scrub})
+                .select(stored.columns)
             )
-            archive.replace_partitions(compliant.select(stored.columns), F.col("dt"), dates)
+            archive.replace_partitions(compliant.hint("rebalance", "dt"), F.col("dt"), dates)
     return dates

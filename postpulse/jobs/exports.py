@@ -20,9 +20,9 @@ def split_messages(raw_messages: DataFrame, output: str) -> DataFrame:
     """Sort raw lines into `route=statuses`, `route=notices` and `route=other`, in one pass."""
     kind = F.col("kind")
     route = F.when(kind == "status", "statuses").when(kind.isin(*NOTICE_KINDS), "notices")
-    routed = parse_messages(raw_messages).withColumns(
-        {"post_id": F.when(kind == "status", F.col("message.id")), "route": route.otherwise("other")}
-    )
+    post_id = F.when(kind == "status", F.col("message.id"))
+    parsed = parse_messages(raw_messages, post_fields=())
+    routed = parsed.withColumns({"post_id": post_id, "route": route.otherwise("other")})
     return write_new(routed.drop("message"), output, ["route"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import utc_date
 from postpulse.scratch import Scratch
-from postpulse.sinks.tables import VersionedTable
+from postpulse.sinks.tables import UpsertTable
 
 _PROFILE_FIELDS = ("screen_name", "name", "location", "lang", "followers_count", "friends_count")
 _COLUMNS = """user_id BIGINT, last_post_id BIGINT, last_post_received TIMESTAMP,
@@ -18,18 +18,19 @@ _COLUMNS = """user_id BIGINT, last_post_id BIGINT, last_post_received TIMESTAMP,
 class ProfileTable:
     """One row per author, from the latest delivery of their newest post.
 
-    Loads merge by that rule and not by their own order, so they may come late or twice.
+    Loads merge by that rule and not by their own order, so they may come late or twice. A load
+    costs as much as its own authors, however many the table holds.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _COLUMNS)
+        self._table = UpsertTable(spark, path, _COLUMNS, merge=_newest)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("last_post_received")
 
     def load(self, posts: DataFrame) -> None:
         """Merge one load of posts. If it fails, the table stays as it was."""
-        self._upsert(_sightings(posts))
+        self._table.upsert(_sightings(posts))
 
     def load_by_day(self, posts: DataFrame) -> None:
         """Merge each date of arrival as a load of its own, from a single scan of `posts`."""
@@ -37,10 +38,7 @@ class ProfileTable:
         with Scratch() as scratch:
             loads = scratch.materialize(daily.sortWithinPartitions("dt"))
             for (day,) in sorted(loads.select("dt").distinct().collect()):
-                self._upsert(loads.where(F.col("dt") == day).drop("dt"))
-
-    def _upsert(self, profiles: DataFrame) -> None:
-        self._table.replace(_newest(self._table.read().unionByName(profiles)))
+                self._table.upsert(loads.where(F.col("dt") == day).drop("dt"))
 
 
 def _sightings(posts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.files import Location
@@ -15,8 +15,7 @@ from postpulse.operators.deliveries import first_deliveries
 from postpulse.operators.matching import DEFAULT_LANGUAGE, author_language_is
 from postpulse.operators.records import compact_posts
 from postpulse.operators.words import Lookups, annotate_words
-from postpulse.scratch import cached
-from postpulse.sinks.folders import no_rows, read_folder, write_new, write_partitions
+from postpulse.sinks.folders import no_rows, write_new
 from postpulse.sinks.tables import VersionedTable
 
 
@@ -42,42 +41,41 @@ def backfill_words(
     language: str = DEFAULT_LANGUAGE,
     max_delay_days: int | None = None,
 ) -> DataFrame:
-    """Rebuild `words/dt=` for a range of posting dates, and return the whole stored table.
+    """Rebuild the `words` table for a range of posting dates, and return the whole table.
 
-    A rerun replaces the dates for which it has rows and no others. Posts with an unreadable date
-    go to `quarantine/dt=`, by date of arrival. A post may arrive on any day, so the whole archive
-    is scanned, unless `max_delay_days` promises how far arrival and posting can lie apart.
+    The table is partitioned by `dt`. A run replaces all dates of its range in one step, also those
+    that now have no rows, and touches no others. Deliveries with an unreadable date go to the
+    `quarantine` table, by date of arrival. A post may arrive on any day, so the whole archive is
+    scanned, unless `max_delay_days` promises how far arrival and posting can lie apart.
     """
-    if max_delay_days is not None and first_date:
-        posts = posts.where(F.col("received_at") >= start_of(first_date - timedelta(max_delay_days)))
-    if max_delay_days is not None and last_date:
-        day_after = last_date + timedelta(max_delay_days + 1)
-        posts = posts.where(F.col("received_at") < start_of(day_after))
-    firsts = first_deliveries(
-        posts,
-        "received_at",
-        "created_at",
-        "text",
-        "coordinates",
-        user=F.struct("user.screen_name", "user.lang"),
-        readable=posted_at().isNotNull(),
-        dt=utc_date(F.coalesce(posted_at(), "received_at")),
+    first, last = first_date or date.min, last_date or date.max
+    if max_delay_days is not None:
+        slack = timedelta(max_delay_days)
+        earliest, latest = start_of(first) - slack, start_of(last) + slack + timedelta(1)
+        posts = posts.where((F.col("received_at") >= earliest) & (F.col("received_at") < latest))
+
+    def rebuild(name: str, rows: DataFrame) -> VersionedTable:
+        table = VersionedTable(posts.sparkSession, f"{output}/{name}")
+        own_dates = [day for day in table.partitions() if str(first) <= day <= str(last)]
+        table.replace_partitions(rows, F.col("dt"), own_dates)
+        return table
+
+    def chosen(day: Column) -> Column:
+        return author_language_is(language) & day.between(str(first), str(last))
+
+    arrived_on, posted_on = utc_date("received_at"), utc_date(posted_at())
+    unreadable = posts.where(chosen(arrived_on) & posted_on.isNull()).select(
+        "id", "received_at", "created_at", "text", arrived_on.alias("dt")
     )
-    chosen = firsts.where(author_language_is(language))
-    if first_date:
-        chosen = chosen.where(F.col("dt") >= first_date)
-    if last_date:
-        chosen = chosen.where(F.col("dt") <= last_date)
-    with cached(chosen) as rows:
-        unreadable = rows.where("NOT readable").drop("readable").hint("rebalance", "dt")
-        write_partitions(unreadable, f"{output}/quarantine", ["dt"])
-        # Posts are dealt out by date before they fan out into words, which keeps the files few.
-        # A busy date spans several ranges.
-        by_date = rows.where("readable").repartitionByRange("dt", "id")
-        words = annotate_words(compact_posts(by_date, "dt"), "descricao", lookups)
-        write_partitions(words, f"{output}/words", ["dt"])
-    stored = read_folder(posts.sparkSession, f"{output}/words", words.schema)
-    return stored.select(*stored.drop("dt").columns, "dt")
+    rebuild("quarantine", unreadable.hint("rebalance", "dt"))
+
+    kept, handle = ("created_at", "text", "coordinates"), F.struct("user.screen_name")
+    firsts = first_deliveries(posts, *kept, only=chosen(posted_on), user=handle, dt=posted_on)
+    # Posts are dealt out by date before they fan out into words, which keeps the files few. A
+    # busy date spans several ranges.
+    by_date = compact_posts(firsts.repartitionByRange("dt", "id"), "dt")
+    words = annotate_words(by_date, "descricao", lookups)
+    return rebuild("words", words.select(*words.drop("dt").columns, "dt")).read()
 
 
 def compact_batches(
@@ -106,4 +104,4 @@ def compact_batches(
         if mismatch:
             raise RuntimeError(f"Compaction would change the row count: {mismatch.asDict()}")
 
-    table.replace_partitions(rows, F.col("dt"), verify=verify)
+    table.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"), verify=verify)

@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import clean_words
@@ -35,14 +35,16 @@ def train_and_apply(
 
     Writes `model/`, `predictions/` and `accuracy/`, and returns the predictions.
     """
-    firsts = first_deliveries(posts, "text", is_later=F.col("received_at") >= start_of(cutoff))
-    word_lists = firsts.withColumn("words", clean_words(F.col("text"))).drop("text")
-    examples = without_stop_words(word_lists, "words", stop_words)
-    gold = gold_labels(post_labels)
+    is_later, gold = F.col("received_at") >= start_of(cutoff), gold_labels(post_labels)
 
-    train(examples.where("NOT is_later").join(gold, "id")).save(f"{output}/model")
+    def examples(only: Column, join_type: str) -> DataFrame:
+        texts = first_deliveries(posts, "text", only=only).join(gold, "id", join_type)
+        word_lists = texts.withColumn("words", clean_words(F.col("text"))).drop("text")
+        return without_stop_words(word_lists, "words", stop_words)
+
+    train(examples(~is_later, "inner")).save(f"{output}/model")
     model = PipelineModel.load(f"{output}/model")
-    later = examples.where("is_later").join(gold, "id", "left")
+    later = examples(is_later, "left")
     labelled = classify(model, later).select("id", "gold", "predicted", "confidence")
     predictions = write_new(labelled, f"{output}/predictions")
     log.info("held-out posts: %s", write_new(accuracy(predictions), f"{output}/accuracy").first())
@@ -57,7 +59,9 @@ def train(examples: DataFrame) -> PipelineModel:
         size = stored.count()
         if not size:
             return PipelineModel([])
-        features = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+        features = HashingTF(
+            inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True
+        )
         regression = LogisticRegression(
             family="multinomial", regParam=PRIOR_STRENGTH / size, standardization=False, maxIter=25
         )
@@ -67,7 +71,8 @@ def train(examples: DataFrame) -> PipelineModel:
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `predicted` and its probability, `confidence`. An untrained model says neutral."""
     if not model.stages:
-        return rows.withColumns({"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(LABELS))})
+        by_chance = F.lit(1 / len(LABELS))
+        return rows.withColumns({"predicted": F.lit("neutral"), "confidence": by_chance})
     return model.transform(rows).select(
         *rows.columns,
         F.get(F.lit(list(LABELS)), F.col("prediction").cast("int")).alias("predicted"),

@@ -14,42 +14,50 @@ from postpulse.scratch import materialize
 
 # A term needs this many posts before its own daily rhythm counts as much as the common one.
 COMMON_RHYTHM_WEIGHT = 2_000
+# A day counts half as much as one this many days more recent.
+HALF_LIFE_DAYS = 14
 
 
 def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
     """Per term and hour of `day`, the forecast from earlier arrivals, and the actual count.
 
-    The forecast is the term's mean daily volume, spread over the hours by its daily rhythm. Most
+    The forecast is the term's recent daily volume, spread over the hours by its daily rhythm. Most
     terms are too rare to show a rhythm of their own, so they borrow that of all terms together.
     """
     known = posts.where(F.col("received_at") < start_of(day + timedelta(1)))
-    arrivals = first_deliveries(known, "text", dt=utc_date("received_at"), hour=utc_hour("received_at"))
-    is_past = F.col("dt") < day
-    counts = materialize(
-        match_terms(arrivals, terms)
-        .groupBy("term", "hour")
-        .agg(
-            F.count_if(is_past).alias("past"),
-            F.count_if(~is_past).alias("actual"),
-            F.min("dt").alias("since"),
-        )
+    age = F.date_diff(F.lit(day), utc_date("received_at"))
+    arrivals = first_deliveries(known, "text", age=age, hour=utc_hour("received_at"))
+    counts = materialize(match_terms(arrivals, terms).groupBy("term", "age", "hour").count())
+    is_past = F.col("age") > 0
+    hourly = counts.groupBy("term", "hour").agg(
+        F.sum(F.when(is_past, F.col("count") * _recency())).alias("past"),
+        F.sum(F.when(~is_past, F.col("count"))).alias("actual"),
     )
-    days_of_history = counts.agg(F.date_diff(F.lit(day), F.min("since"))).scalar()
     grid = (
-        counts.groupBy("term")
+        hourly.groupBy("term")
         .agg(F.sum("past").alias("volume"))
-        .where(F.col("volume") > 0)
+        .where(F.isnotnull("volume"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(counts, ["term", "hour"], "left")
+        .join(hourly, ["term", "hour"], "left")
         .fillna(0)
     )
     this_hour = Window.partitionBy("hour")
-    common_share = F.sum("past").over(this_hour) / F.sum("volume").over(this_hour)
+    common_share = F.try_divide(F.sum("past").over(this_hour), F.sum("volume").over(this_hour))
     volume = F.col("volume")
     share = (F.col("past") + COMMON_RHYTHM_WEIGHT * common_share) / (volume + COMMON_RHYTHM_WEIGHT)
+    forecast = F.try_divide(volume, _days_of_history(counts.where(is_past))) * share
+    hour_start = F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("hour") * HOUR)
     return grid.select(
-        "term",
-        F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("hour") * HOUR).alias("hour_start"),
-        "actual",
-        (volume / days_of_history * share).alias("forecast"),
+        "term", hour_start.alias("hour_start"), "actual", F.zeroifnull(forecast).alias("forecast")
     )
+
+
+def _recency() -> Column:
+    return F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+
+
+def _days_of_history(counts: DataFrame) -> Column:
+    """The weighted number of days, in which an outage or a few stray arrivals hardly count."""
+    daily = counts.groupBy("age").agg(F.sum("count").alias("posts"))
+    weighted = _recency() * F.col("posts")
+    return daily.agg(F.try_divide(F.sum(weighted) ** 2, F.sum(weighted * F.col("posts")))).scalar()

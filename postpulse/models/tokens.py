@@ -22,13 +22,13 @@ def token_stages(text_column: str, stop_words: Sequence[str] | None = None) -> P
     They cut words exactly as `postpulse.functions.text.words` does, and can be saved with the
     model that they feed. The stop words default to `portuguese_stop_words`.
     """
-    never_null = f"SELECT *, lower(coalesce({quoted(text_column)}, '')) AS lowered FROM __THIS__"
+    never_null = f"SELECT *, lower(coalesce({quoted(text_column)}, '')) AS _lowered FROM __THIS__"
     listed = portuguese_stop_words() if stop_words is None else stop_words
     return PipelineModel(
         [
             SQLTransformer(statement=never_null),
             RegexTokenizer(
-                inputCol="lowered",
+                inputCol="_lowered",
                 outputCol="words",
                 pattern=f"{WORD_CHARACTER}+",
                 gaps=False,
@@ -42,6 +42,7 @@ def token_stages(text_column: str, stop_words: Sequence[str] | None = None) -> P
                 caseSensitive=True,
                 locale="en_US",
             ),
+            SQLTransformer(statement="SELECT * EXCEPT (_lowered) FROM __THIS__"),
         ]
     )
 

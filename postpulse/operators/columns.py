@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -13,14 +14,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def narrowed(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Only these columns and `struct.field` paths, with the fields left inside their structs."""
-    by_column: dict[str, list[str]] = {}
-    for path in paths:
-        by_column.setdefault(path.split(".")[0], []).append(path)
-    return rows.select(
-        [name if name in inner else F.struct(*inner).alias(name) for name, inner in by_column.items()]
-    )
+def pruned(schema: StructType, paths: Sequence[str]) -> StructType:
+    """The part of `schema` that these column names and `struct.field` paths reach."""
+    kept = StructType()
+    for field in schema:
+        prefix = f"{field.name}."
+        if field.name in paths:
+            kept.add(field)
+        elif inner := [path.removeprefix(prefix) for path in paths if path.startswith(prefix)]:
+            kept.add(field.name, pruned(field.dataType, inner))
+    return kept
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 from postpulse.functions.posts import posted_at
 
 
-def first_deliveries(posts: DataFrame, *kept: str, **derived: Column) -> DataFrame:
+def first_deliveries(
+    posts: DataFrame, *kept: str, only: Column | None = None, **derived: Column
+) -> DataFrame:
     """One row per `id`, with the kept and derived columns of its earliest-received row.
 
     Only those columns are read and shuffled, and copies are merged before the shuffle. The result
     is partitioned by `id`, so exploding a post and regrouping it needs no further shuffle.
+
+    A post is left out if its earliest row fails the condition `only`. Filtering beforehand would
+    let a later delivery stand in for it, so such a row is shuffled too, but without its values.
     """
     row = F.struct(*kept, *(value.alias(name) for name, value in derived.items()))
-    return posts.groupBy("id").agg(F.min_by(row, "received_at").alias("row")).select("id", "row.*")
-
-
-def dated_posts(posts: DataFrame, *kept: str, **derived: Column) -> DataFrame:
+    return (
+        posts.select("id", "received_at", (row if only is None else F.when(only, row)).alias("row"))
+        .groupBy("id")
+        .agg(F.min_by("row", "received_at").alias("row"))
+        .where(F.isnotnull("row"))
+        .select("id", "row.*")
+    )
+
+
+def dated_posts(
+    posts: DataFrame, *kept: str, only: Column | None = None, **derived: Column
+) -> DataFrame:
     """The first deliveries whose posting time is readable, with that time as `posted_at`."""
-    firsts = first_deliveries(posts, *kept, posted_at=posted_at(), **derived)
-    return firsts.where(F.col("posted_at").isNotNull())
+    firsts = first_deliveries(posts, *kept, only=only, posted_at=posted_at(), **derived)
+    return firsts.where(F.isnotnull("posted_at"))

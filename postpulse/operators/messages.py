@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from postpulse.operators.columns import with_column_once
+from postpulse.operators.columns import pruned, with_column_once
 from postpulse.schemas import NOTICE_FIELDS, POST_FIELDS
 
 NOTICE_KINDS = tuple(NOTICE_FIELDS)
 REPORTED_NOTICE_KINDS = ("delete", "limit", "scrub_geo", "warning")
 UNUSABLE_KINDS = ("unknown", "malformed")
+ALL_POST_FIELDS = tuple(POST_FIELDS)
 
 # `text` is read as a variant, because a string field would take a number or an object as well.
 _MEMBERS = {"id": "BIGINT", **POST_FIELDS, "text": "VARIANT", **NOTICE_FIELDS, "_end": "BOOLEAN"}
-_OBJECT = ", ".join(f"`{name}`: {kind}" for name, kind in _MEMBERS.items())
-_WRAPPED_LINE = f"objects ARRAY<STRUCT<{_OBJECT}>>, fault STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,52 +25,41 @@ _STRICT_JSON = {
 }
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
+def parse_messages(lines: DataFrame, post_fields: Sequence[str] = ALL_POST_FIELDS) -> DataFrame:
     """Add `kind` and a typed `message` to rows that have a `payload`. No line can fail the job.
 
     A line is `malformed` unless it is exactly one JSON object. It is a `status` if it has an
     integer `id` and a string `text`, a notice if it has an object under a notice's name, and
     `unknown` otherwise. A field of the wrong type reads as null and spoils nothing else.
+
+    Beyond `id` and `text`, a post has only `post_fields`, such as `lang` or `user.id`. The parser
+    skips the others, which halves its cost.
     """
     # from_json ignores whatever follows the first value. Inside a list that must end with a
     # marker, trailing text becomes a syntax error instead.
     wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit(',{"_end":true}]}'))
-    parsed = with_column_once(lines, "parsed", F.from_json(wrapped, _WRAPPED_LINE, _STRICT_JSON))
+    members = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in _MEMBERS.items()))
+    wanted = pruned(members, ["id", "text", *post_fields, *NOTICE_KINDS, "_end"])
+    schema = StructType().add("objects", ArrayType(wanted)).add("fault", "string")
+    parsed = with_column_once(lines, "parsed", F.from_json(wrapped, schema, _STRICT_JSON))
 
-    # A fault is either a field of the wrong type or a syntax error that the parser read past.
-    # A second, untyped parse of those few lines tells which.
-    untyped = F.try_parse_json("parsed.fault")
     found = F.get("parsed.objects", 0)
-    well_formed = (
-        (F.array_size("parsed.objects") == 2)
-        & found.isNotNull()
-        & F.get("parsed.objects", 1)["_end"]
-        & (F.col("parsed.fault").isNull() | untyped.isNotNull())
-    )
-    kind = F.when(~well_formed.eqNullSafe(True), "malformed").when(
-        found["id"].isNotNull() & (F.schema_of_variant(found["text"]) == "STRING"), "status"
-    )
-    for notice in NOTICE_KINDS:
-        kind = kind.when(found[notice].isNotNull(), notice)
-
-    point = F.coalesce(found["coordinates"]["coordinates"], _numbers_of_point(untyped))
-    message = found.withField("text", found["text"].cast("string")).withField(
-        "coordinates.coordinates", point
-    )
-    return parsed.withColumns({"kind": kind.otherwise("unknown"), "message": message}).drop(
-        "parsed"
-    )
+    message = found.withField("text", found["text"].cast("string")).dropFields("_end")
+    if "coordinates" in post_fields:
+        point = F.coalesce(found["coordinates"]["coordinates"], _numbers_of_faulty_point())
+        message = message.withField("coordinates.coordinates", point)
+    return parsed.select(*lines.columns, _kind(found).alias("kind"), message.alias("message"))
 
 
 def statuses(messages: DataFrame) -> DataFrame:
-    """The posts among parsed messages: the columns of the post archive, and `message_id`."""
-    return messages.where(F.col("kind") == "status").select(
-        "message_id",
-        "message.id",
-        F.col("message.user.id").alias("user_id"),
-        "received_at",
-        *(f"message.{name}" for name in POST_FIELDS),
-    )
+    """The posts among parsed messages, each with its `message_id` and `received_at`."""
+    posts = messages.where(F.col("kind") == "status")
+    return posts.select("message_id", "received_at", "message.*").drop(*NOTICE_KINDS)
+
+
+def deliveries(lines: DataFrame) -> DataFrame:
+    """The posts among raw lines, with all the columns of the post archive."""
+    return statuses(parse_messages(lines)).withColumn("user_id", F.col("user.id"))
 
 
 def control_notices(messages: DataFrame) -> DataFrame:
@@ -92,12 +83,25 @@ def control_notices(messages: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_kinds(messages: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """The parsed messages of some kinds, as they arrived and with their `kind`."""
-    return messages.where(F.col("kind").isin(*kinds)).drop("message")
+def _kind(found: Column) -> Column:
+    # A fault is either a field of the wrong type or a syntax error that the parser read past.
+    # Parsing those few lines again, with no field to mistype, tells which.
+    syntax_error = F.from_json("parsed.fault", "_end BOOLEAN, fault STRING", _STRICT_JSON)["fault"]
+    well_formed = (
+        (F.array_size("parsed.objects") == 2)
+        & found.isNotNull()
+        & F.get("parsed.objects", 1)["_end"]
+        & syntax_error.isNull()
+    )
+    is_status = found["id"].isNotNull() & (F.schema_of_variant(found["text"]) == "STRING")
+    kind = F.when(~well_formed.eqNullSafe(True), "malformed").when(is_status, "status")
+    for notice in NOTICE_KINDS:
+        kind = kind.when(found[notice].isNotNull(), notice)
+    return kind.otherwise("unknown")
 
 
-def _numbers_of_point(untyped: Column) -> Column:
+def _numbers_of_faulty_point() -> Column:
     """A point's list with nulls for non-numbers; the typed parse drops such a list as a whole."""
+    untyped = F.try_parse_json("parsed.fault")
     values = F.try_variant_get(untyped, "$.objects[0].coordinates.coordinates", "ARRAY<VARIANT>")
     return F.transform(values, lambda value: F.to_json(value).try_cast("double"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import tags
@@ -11,9 +11,10 @@ from postpulse.operators.deliveries import first_deliveries
 LONG_LIST = 64
 
 
-def tag_lists(posts: DataFrame, *kept: str) -> DataFrame:
+def tag_lists(posts: DataFrame, *kept: str, **derived: Column) -> DataFrame:
     """One row per post that has any `tags`."""
-    return first_deliveries(posts, *kept, tags=tags()).where(F.array_size("tags") > 0)
+    is_tagged = F.array_max("entities.hashtags.text") != ""
+    return first_deliveries(posts, *kept, only=is_tagged, tags=tags(), **derived)
 
 
 def tag_sets(tagged: DataFrame) -> DataFrame:
@@ -24,6 +25,24 @@ def tag_sets(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy(F.sort_array("tags").alias("tags")).agg(F.count("*").alias("posts"))
 
 
+def without_rare_tags(sets: DataFrame, common: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
+    """Shorten the lists of over `long_list` tags to those that are a `tag` of `common`.
+
+    A pair is no commoner than either of its tags. So when only common pairs are wanted, spam with
+    thousands of one-off tags need not be paired at all.
+    """
+    is_long = F.size("tags") > long_list
+    shortened = (
+        sets.where(is_long)
+        .withColumn("digest", F.sha2(F.to_json("tags"), 256))
+        .select("digest", "posts", F.explode("tags").alias("tag"))
+        .join(common, "tag", "left_semi")
+        .groupBy("digest", "posts")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    )
+    return sets.where(~is_long).union(shortened.select("tags", "posts"))
+
+
 def shared_posts(sets: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """`tag_a`, a later `tag_b`, and the number of `posts` that have both.
 

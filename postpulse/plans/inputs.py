@@ -7,17 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators.columns import narrowed
 from postpulse.operators.matching import term_file_content, terms_from_lines
 from postpulse.operators.words import Lookups, build_dictionary
 from postpulse.scratch import new_folder, temporary_folder
 from postpulse.sources import feeds
 from postpulse.sources.lookups import LookupFiles
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, stream_table, table_location
 from postpulse.streaming.base import StreamJob
 
-# A replayed table arrives in this many parts, and the job is stopped and resumed between them.
-REPLAY_PARTS = 2
+# A batch of a replayed table holds about this much of its files for each core of the cluster.
+REPLAY_BYTES_PER_CORE = 256 << 20
 
 _FEEDS = {
     "raw_messages": feeds.message_feed,
@@ -69,17 +68,24 @@ def replay_into(
     data_dir: str,
     *tables: str,
     combine: Callable[..., DataFrame] = lambda stream: stream,
-    parts: int = REPLAY_PARTS,
+    parts: int | None = None,
 ) -> None:
-    """Stream stored tables through `job` in order of arrival."""
-    spark = job.spark
-
-    def archive(name: str) -> DataFrame:
-        rows = read_table(spark, data_dir, name, spread=True)
-        return narrowed(rows, job.post_fields) if name == "posts" else rows
+    """Stream stored tables through `job` in order of arrival, in `parts` batches.
 
+    By default, tables that fit in one batch are streamed from where they lie. Larger ones are cut
+    into spans of arrival time, since nothing says that their files are in that order.
+    """
+    spark = job.spark
+    if parts is None:
+        size = sum(table_location(spark, data_dir, name).size() for name in tables)
+        parts = 1 + size // (REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if parts == 1:
+        job.catch_up(combine(*(stream_table(spark, data_dir, name) for name in tables)))
+        return
     with temporary_folder(spark, "landing") as landing:
-        archives = {_FEEDS[name](f"{landing}/{name}"): archive(name) for name in tables}
+        archives = {
+            _FEEDS[name](f"{landing}/{name}"): read_table(spark, data_dir, name) for name in tables
+        }
         stream = combine(*(feed.stream(spark) for feed in archives))
         for _ in feeds.replay(archives, parts):
             job.catch_up(stream)

@@ -25,7 +25,7 @@ def route_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stream's deletion, limit, geo-scrub and stall notices."""
     lines = read_table(spark, data_dir, "raw_messages", spread=True)
-    return messages.control_notices(messages.parse_messages(lines))
+    return messages.control_notices(messages.parse_messages(lines, post_fields=()))
 
 
 def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:

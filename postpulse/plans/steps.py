@@ -15,7 +15,7 @@ from postpulse.functions.posts import posted_at
 from postpulse.functions.terms import matches_any
 from postpulse.operators import records
 from postpulse.operators.matching import Subscription, author_language_is
-from postpulse.operators.messages import parse_messages, statuses
+from postpulse.operators.messages import deliveries, parse_messages, statuses
 from postpulse.operators.ordering import number_rows
 from postpulse.operators.words import (
     AFFECT_SCORES,
@@ -42,7 +42,7 @@ def streamed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the message feed's posts as typed rows, and show their main fields."""
-    posts = _streamed(spark, data_dir, lambda lines: statuses(parse_messages(lines)))
+    posts = _streamed(spark, data_dir, deliveries)
     return posts.select("message_id", "id", "created_at", "lang", "text", "user.screen_name")
 
 
@@ -117,7 +117,8 @@ def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the raw stream's hashtag entities from 0 in order of arrival, without gaps."""
-    posts = statuses(parse_messages(read_table(spark, data_dir, "raw_messages", spread=True)))
+    lines = read_table(spark, data_dir, "raw_messages", spread=True)
+    posts = statuses(parse_messages(lines, ["entities.hashtags"]))
     uses = materialize(records.hashtag_rows(posts, "message_id", "received_at"))
     return number_rows(uses, ["received_at", "message_id", "pos"], "number")
 

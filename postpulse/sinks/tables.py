@@ -8,7 +8,6 @@ readers that still use them; `retired_folders` lists them for a retention policy
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -16,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postpulse.files import Journal, Location
-from postpulse.sinks.folders import no_rows
+from postpulse.files import Journal, Location, OwnFolder
+from postpulse.sinks.folders import no_rows, write_folder
 
 
 @dataclass(frozen=True)
@@ -73,10 +72,16 @@ class _Table:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _stage(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{folder}")
-        return folder
+    def _stage(self, rows: DataFrame, *partition_by: str) -> list[str]:
+        """Write a change, and return its folder or those of its partitions."""
+        change = OwnFolder(self._spark, f"{self._root}/data", "change")
+        write_folder(rows, str(change), partition_by)
+        if not partition_by:
+            return [f"data/{change.name}"]
+        written = [f"data/{change.name}/{name}" for name in change.names() if "=" in name]
+        if not written:
+            change.remove()
+        return written
 
     def _commit(
         self,
@@ -102,7 +107,7 @@ class VersionedTable(_Table):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         base = self._current()
-        self._commit(base, rows.schema, {"all": [self._stage(rows)]})
+        self._commit(base, rows.schema, {"all": self._stage(rows)})
 
     def replace_partitions(
         self,
@@ -115,17 +120,14 @@ class VersionedTable(_Table):
         """Put `rows`, split by a date or number, in place of the partitions that they fall in.
 
         Partitions named in `replaced` go even if no row falls in them. `verify` is given the
-        written files before any reader is, and raises to call the change off.
+        written files before any reader is, and raises to call the change off. Each task writes a
+        file per partition that it has rows for, so cluster `rows` by partition first.
         """
         base = self._current()
         if base.includes(batch_id):
             return
-        folder = self._stage(rows.withColumn("part", partition).hint("rebalance", "part"), "part")
-        written = {
-            name.removeprefix("part="): [f"{folder}/{name}"]
-            for name in (self._root / folder).names()
-            if name.startswith("part=")
-        }
+        folders = self._stage(rows.withColumn("part", partition), "part")
+        written = {folder.rpartition("=")[2]: [folder] for folder in folders}
         if verify:
             verify(self._scan(_Manifest(schema=rows.schema.jsonValue(), partitions=written)))
         kept = {name: each for name, each in base.partitions.items() if name not in replaced}
@@ -159,8 +161,8 @@ class UpsertTable(_Table):
         stored = self._scan(manifest)
         return self._merge(stored) if sum(map(len, manifest.partitions.values())) > 1 else stored
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the table. A batch that is already in it is skipped."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Merge rows into the table. A micro-batch that is already in it is skipped."""
         base = self._current()
         if base.includes(batch_id):
             return
@@ -171,7 +173,7 @@ class UpsertTable(_Table):
             del generations[str(generation)]
             generation += 1
         merged = self._merge(rows)
-        generations[str(generation)] = [*generations.get(str(generation), ()), self._stage(merged)]
+        generations[str(generation)] = generations.get(str(generation), []) + self._stage(merged)
         self._commit(base, merged.schema, generations, batch_id)
 
 

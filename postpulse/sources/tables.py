@@ -36,12 +36,25 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     table of a few modest files would leave most cores idle; such a table is shuffled over them
     first. One that is large enough to fill the cluster by itself is never shuffled.
     """
-    path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    if not spread:
-        return table
-    cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(Location(spark, path).data_file_sizes(), cores))
+    location = table_location(spark, folder, name)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(str(location))
+    return _spread(table, location) if spread else table
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the folder as a stream of its files, spread as `read_table` spreads it."""
+    # A stream takes a plain path for a folder. As a pattern, it may name a single file too.
+    files = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return _spread(files, table_location(spark, folder, name))
+
+
+def table_location(spark: SparkSession, folder: str, name: str) -> Location:
+    return Location(spark, f"{folder}/{name}.parquet")
+
+
+def _spread(table: DataFrame, location: Location) -> DataFrame:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(location.data_file_sizes(), cores))
     scan_tasks = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
     useful_tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
     if useful_tasks < 2 * max(scan_tasks, 1):

@@ -54,6 +54,17 @@ class PostIngest(StreamJob):
         last_message_id BIGINT, posted_at TIMESTAMP, account_created TIMESTAMP, lang STRING,
         text STRING, user_id BIGINT, screen_name STRING, followers_count BIGINT,
         friends_count BIGINT, latitude DOUBLE, longitude DOUBLE, hashtags INT, mentions INT"""
+    _FIELDS = (
+        "created_at",
+        "lang",
+        "coordinates",
+        "entities",
+        "user.id",
+        "user.created_at",
+        "user.screen_name",
+        "user.followers_count",
+        "user.friends_count",
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -81,8 +92,8 @@ class PostIngest(StreamJob):
         )
         # Each row keeps only what its own output needs, as the batch is cached for three writes.
         is_post = F.col("kind") == "status"
-        parsed = messages.parse_messages(stream).select(*stream.columns, "kind", "message.*")
-        return parsed.select(
+        parsed = messages.parse_messages(stream, self._FIELDS)
+        return parsed.select(*stream.columns, "kind", "message.*").select(
             "kind",
             F.when(is_post, post).alias("post"),
             F.when(~is_post, F.struct(*stream.columns)).alias("line"),
@@ -143,7 +154,6 @@ class RepeatFilter(StreamJob):
     """
 
     output_mode = "update"
-    post_fields = ("id", "user_id", "received_at", "text")
 
     def __init__(
         self, spark: SparkSession, folder: str, memory_seconds: int = DAY, lateness: str = "1 hour"
@@ -191,8 +201,6 @@ class DeletionMatcher(StreamJob):
     a notice with every repeat of its post.
     """
 
-    post_fields = ("id", "user_id", "received_at", "lang")
-
     def __init__(
         self,
         spark: SparkSession,

@@ -27,8 +27,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # What a job on the post feed reads of each post, so that a replay need land nothing else.
-    post_fields: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -54,7 +54,8 @@ class SentimentCollector(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = author_language_is(self._language) & matches_any("text", self._terms)
-        posts = statuses(parse_messages(stream)).where(wanted)
+        fields = "created_at", "coordinates", "user.screen_name", "user.lang"
+        posts = statuses(parse_messages(stream, fields)).where(wanted)
         arrival = utc_date("received_at").alias("dt"), utc_hour("received_at").alias("hour")
         return compact_posts(posts, *arrival, "message_id")
 
@@ -86,8 +87,6 @@ class EditAwareCollector(StreamJob):
     times, a backlog gets the same scores that it would have got live.
     """
 
-    post_fields = ("id", "received_at", "text", "user.lang")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -123,8 +122,6 @@ class EditAwareCollector(StreamJob):
 class MinuteLog(StreamJob):
     """Logs how many posts arrive in each minute and how many word rows the collector owes it."""
 
-    post_fields = ("received_at", "text", "user.lang")
-
     def __init__(
         self,
         spark: SparkSession,

@@ -31,8 +31,6 @@ class SentimentWindows(StreamJob):
     not depend on how the stream is cut.
     """
 
-    post_fields = ("id", "user_id", "received_at", "created_at", "lang", "text")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -56,7 +54,8 @@ class SentimentWindows(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.post_fields, posted_at().alias("posted_at"))
+        rows = stream.select("id", "user_id", "received_at", "created_at", "lang", "text")
+        return rows.withColumn("posted_at", posted_at())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
@@ -97,7 +96,7 @@ class HashtagLeaderboard(StreamJob):
         self._leaders = UpsertTable(spark, f"{folder}/leaders", self._COLUMNS, merge=self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = statuses(parse_messages(stream))
+        posts = statuses(parse_messages(stream, ["entities.hashtags"]))
         uses = posts.select("id", "received_at", F.explode(tags()).alias("tag"))
         # Unlike dropDuplicates, an aggregation merges a post's copies before the shuffle.
         sightings = (
@@ -137,8 +136,6 @@ class AuthorSessions(StreamJob):
     end, and a batch rewrites only the days that its posts can reach.
     """
 
-    post_fields = ("id", "user_id", "received_at", "created_at")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -171,9 +168,8 @@ class AuthorSessions(StreamJob):
             days = [day for day in self._sessions.partitions() if int(day) >= first_day]
             spans = self._slots(posts).unionByName(self._sessions.read(days))
             runs = with_run_start(spans, ["user_id"], self._gap_seconds)
-            self._sessions.replace_partitions(
-                self._join_spans(runs, "run_start"), period_number("ended_at", DAY), days, batch_id
-            )
+            sessions, last_day = self._join_spans(runs, "run_start"), period_number("ended_at", DAY)
+            self._sessions.replace_partitions(sessions, last_day, days, batch_id)
 
     def sessions(self) -> DataFrame:
         return self._sessions.read()
@@ -210,8 +206,6 @@ class AuthorMood(StreamJob):
     into the stored state. Every batch publishes the authors that it changed.
     """
 
-    post_fields = ("id", "user_id", "received_at", "text")
-
     _STATE = """posts BIGINT, mood DOUBLE,
         current_streak BIGINT, longest_streak BIGINT, last_post_id BIGINT"""
 
@@ -226,7 +220,7 @@ class AuthorMood(StreamJob):
         self._moods = UpsertTable(spark, f"{folder}/moods", columns, merge=self._keep_newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*self.post_fields)
+        return stream.select("id", "user_id", "received_at", "text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.new_posts(batch, batch_id) as posts, Scratch() as scratch:

@@ -83,19 +83,21 @@ class HashtagRelay(StreamJob):
         self._sent = BatchCounter(spark, f"{folder}/counter")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream).drop("payload")
+        parsed = parse_messages(stream, ["lang", "user.id", "entities.hashtags"]).drop("payload")
+        is_relayed = (F.array_size("entities.hashtags") > 0) & self._subscription.takes()
+        kept = parsed.select("*", "message.*").where((F.col("kind") != "status") | is_relayed)
+        return kept.select(parsed.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         first_key = self._sent.before(batch_id)
         with cached(batch) as parsed, Scratch() as scratch:
-            posts = statuses(parsed).where(self._subscription.takes())
-            uses = records.hashtag_rows(posts, *_ARRIVAL_ORDER, "text")
+            uses = records.hashtag_rows(statuses(parsed), *_ARRIVAL_ORDER, "text")
             keyed = number_rows(uses, [*_ARRIVAL_ORDER, "pos"], "n", first_key, scratch.materialize)
             message = _message(self._topic, F.col("text"), key=F.col("n"))
             messages = keyed.select(*message, "message_id", "pos", "hashtag")
             self._destination.publish(messages, batch_id)
             write_batch(control_notices(parsed), f"{self.folder}/notices", batch_id)
-            self._sent.record(batch_id, first_key + keyed.count())
+            self._sent.record(batch_id, first_key + uses.count())
 
 
 class RawCapture(StreamJob):
@@ -122,7 +124,7 @@ class RawCapture(StreamJob):
         self._sent = BatchCounter(spark, f"{folder}/counter")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_messages(stream.where(F.col("payload").isNotNull()))
+        parsed = parse_messages(stream.where(F.col("payload").isNotNull()), post_fields=())
         passes = (F.col("kind") != "status") | matches_any("message.text", self._terms)
         return parsed.where(passes).select(*_ARRIVAL_ORDER, "payload")
 
@@ -142,4 +144,5 @@ class RawCapture(StreamJob):
 
 
 def _message(topic: str, value: Column, key: Column | None = None) -> list[Column]:
-    return [F.lit(topic).alias("topic"), F.lit(key).cast("string").alias("key"), value.alias("value")]
+    key_text = F.lit(key).cast("string")
+    return [F.lit(topic).alias("topic"), key_text.alias("key"), value.alias("value")]

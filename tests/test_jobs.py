@@ -52,7 +52,7 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
         (1, MONDAY, "ruim"),
         (2, TUESDAY, "bom"),
     ]
-    assert stored(spark, tmp_path / "quarantine", "id") == [(3,)]
+    assert rows_of(VersionedTable(spark, f"{tmp_path}/quarantine").read(), "id") == [(3,)]
     assert run("que", first_date=TUESDAY) == [(1, MONDAY, "ruim")]
 
 
