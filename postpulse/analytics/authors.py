@@ -18,8 +18,9 @@ from postpulse.scratch import materialize
 
 def profile_history(posts: DataFrame) -> DataFrame:
     """One row per run of an author's posts with the same handle, name and location."""
-    profile = F.when(F.isnotnull("user"), F.struct("user.screen_name", "user.name", "user.location"))
-    sightings = dated_posts(posts, "user_id", profile=profile).dropna()
+    profile = F.struct("user.screen_name", "user.name", "user.location")
+    has_author = F.isnotnull("user_id") & F.isnotnull("user")
+    sightings = dated_posts(posts, "user_id", only=has_author, profile=profile)
     opens = ~F.col("profile").eqNullSafe(F.col("previous"))
     versioned = (
         Timeline.of(materialize(sightings), ["user_id"], ["posted_at", "id"])
@@ -61,7 +62,8 @@ def follower_growth(posts: DataFrame) -> DataFrame:
         }
     )
     observed = F.col("days_since") == 0
-    return spans.withColumn("days_since", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
+    days_since = F.explode(F.sequence(F.lit(0), F.col("days") - 1))
+    return spans.withColumn("days_since", days_since).select(
         "user_id",
         F.date_add("seen_on", "days_since").alias("dt"),
         followers,
@@ -111,6 +113,47 @@ def coordinated_bursts(
     )
 
 
+def repost_reach(posts: DataFrame) -> DataFrame:
+    """For each post that was reposted: how often, by how many, to how many followers and when.
+
+    A repost reads `RT @handle: text`, and belongs to the first post with that handle and text.
+    Both sides are reduced to one row per such message before they are joined, so a viral post
+    meets a single row.
+    """
+    text, followers = F.col("text"), F.col("user.followers_count")
+    mark = "RT @"
+    firsts = dated_posts(
+        posts,
+        "user_id",
+        followers=F.when(followers.between(0, MAX_COUNT), followers),
+        says=_digest(F.concat("user.screen_name", F.lit(": "), text)),
+        quotes=F.when(text.startswith(mark), _digest(F.substr(text, F.lit(len(mark) + 1)))),
+    )
+    originals = firsts.groupBy(F.col("says").alias("message")).agg(
+        F.min(F.struct("posted_at", "id", "user_id")).alias("first")
+    )
+    per_reposter = (
+        firsts.where(F.isnotnull("quotes") & F.isnotnull("user_id"))
+        .groupBy(F.col("quotes").alias("message"), "user_id")
+        .agg(
+            F.count("*").alias("reposts"),
+            F.max("followers").alias("followers"),
+            F.min("posted_at").alias("first_at"),
+            F.max("posted_at").alias("last_at"),
+        )
+    )
+    reach = per_reposter.groupBy("message").agg(
+        F.sum("reposts").alias("reposts"),
+        F.count("*").alias("reposters"),
+        F.zeroifnull(F.sum("followers")).alias("audience"),
+        F.min("first_at").alias("first_repost_at"),
+        F.max("last_at").alias("last_repost_at"),
+    )
+    return originals.join(reach, "message").select(
+        "first.id", "first.user_id", "first.posted_at", *reach.drop("message").columns
+    )
+
+
 def automation_signals(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """Each active author's typical pause, regularity, waking hours, variety and use of links."""
     text = F.col("text")
@@ -118,7 +161,7 @@ def automation_signals(posts: DataFrame, min_posts: int = 5) -> DataFrame:
         dated_posts(
             posts,
             "user_id",
-            text_digest=F.unhex(F.sha2(text, 256)),
+            text_digest=_digest(text),
             has_link=text.contains("http://") | text.contains("https://"),
         ).where(F.isnotnull("user_id"))
     )
@@ -149,8 +192,9 @@ def retention(posts: DataFrame, terms: DataFrame) -> DataFrame:
     authored = dated_posts(posts, "user_id", "text").where(F.isnotnull("user_id"))
     texts = authored.select("user_id", utc_date("posted_at").alias("dt"), "text")
     active_days = match_terms(texts, terms).distinct()
+    first_day = F.min("dt").over(Window.partitionBy("term", "user_id"))
     cohorts = (
-        active_days.withColumn("cohort_date", F.min("dt").over(Window.partitionBy("term", "user_id")))
+        active_days.withColumn("cohort_date", first_day)
         .groupBy("term", "cohort_date", F.date_diff("dt", "cohort_date").alias("day_offset"))
         .agg(F.count("*").alias("active_authors"))
     )
@@ -187,6 +231,11 @@ def response_times(posts: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
 
 
+def _digest(text: Column) -> Column:
+    """Stands in for a whole text in a shuffle, where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _rhythm(activity: DataFrame) -> DataFrame:
     """The exact median and the share of the commonest gap between each author's posts.
 

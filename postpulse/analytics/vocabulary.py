@@ -10,10 +10,9 @@ from postpulse.functions.posts import or_missing
 from postpulse.functions.text import clean_words
 from postpulse.functions.times import utc_date
 from postpulse.operators.deliveries import dated_posts, first_deliveries
-from postpulse.operators.labels import LABELS, gold_labels
 from postpulse.operators.matching import DEFAULT_LANGUAGE
 from postpulse.operators.ordering import top_per_group
-from postpulse.operators.words import look_up, rated_words, score_texts, without_stop_words
+from postpulse.operators.words import look_up, rated_words, without_stop_words
 from postpulse.scratch import materialize
 
 
@@ -30,6 +29,54 @@ def top_words(posts: DataFrame, dictionary: DataFrame, count: int = 20) -> DataF
     return ranked.select("dt", "polarity", "rank", "palavra", "occurrences", "posts")
 
 
+def word_shifts(posts: DataFrame, dictionary: DataFrame, count: int = 10) -> DataFrame:
+    """The words that did most to move the mean score of posts from one day to the next.
+
+    A word's `shift` is the change in its net polarity per post, so using a negative word less
+    counts upwards. The shifts of all words add up to the day's `score_change`.
+    """
+    # Every post also counts under the null word, whose row then holds the day's posts.
+    word_list = F.array_append(F.coalesce(clean_words(F.col("text")), F.array()), None)
+    word_rows = dated_posts(posts, "text").select(
+        utc_date("posted_at").alias("dt"), F.explode(word_list).alias("palavra")
+    )
+    is_total = F.isnull("palavra")
+    uses = F.col("count")
+    on_both_days = F.stack(F.lit(2), "dt", uses, uses * 0, F.date_add("dt", 1), uses * 0, uses)
+    daily = materialize(
+        look_up(word_rows, dictionary)
+        .where(is_total | (F.col("polarity") != 0))
+        .groupBy("dt", "palavra", "polarity")
+        .count()
+        .select("palavra", "polarity", on_both_days.alias("dt", "today", "before"))
+        .groupBy("dt", "palavra", "polarity")
+        .agg(F.sum("today").alias("occurrences"), F.sum("before").alias("occurrences_before"))
+    )
+    today, before = F.col("occurrences").cast("double"), F.col("occurrences_before").cast("double")
+    days = daily.groupBy("dt").agg(
+        F.sum(F.when(is_total, today)).alias("posts"),
+        F.sum(F.when(is_total, before)).alias("posts_before"),
+        F.sum(F.col("polarity") * today).alias("score"),
+        F.sum(F.col("polarity") * before).alias("score_before"),
+    )
+
+    def change_per_post(new: Column, old: Column) -> Column:
+        # A single division, so that equal changes tie. It is null unless both days have posts.
+        posts, posts_before = F.col("posts"), F.col("posts_before")
+        return F.try_divide(new * posts_before - old * posts, posts * posts_before)
+
+    shifts = daily.join(days, "dt").withColumns(
+        {
+            "shift": F.col("polarity") * change_per_post(today, before),
+            "score_change": change_per_post(F.col("score"), F.col("score_before")),
+        }
+    )
+    order = [F.abs("shift").desc(), "palavra"]
+    return top_per_group(shifts.where(F.col("shift") != 0), ["dt"], order, count).select(
+        "dt", "rank", "palavra", "occurrences", "occurrences_before", "shift", "score_change"
+    )
+
+
 def coverage(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per language, how many posts, word occurrences and distinct words the lexicons cover."""
     word_rows = first_deliveries(posts, "text", lang=or_missing("lang")).select(
@@ -127,28 +174,6 @@ def proposals_as_lexicon(proposals: DataFrame) -> DataFrame:
     )
 
 
-def label_agreement(posts: DataFrame, dictionary: DataFrame, post_labels: DataFrame) -> DataFrame:
-    """The nine-cell confusion matrix of readers' labels against the sign of the lexicon score."""
-    labelled = first_deliveries(posts, "text").join(gold_labels(post_labels), "id")
-    judged = score_texts(labelled, dictionary).withColumn("predicted", tone(F.col("score")))
-    cells = (
-        F.struct(
-            F.lit(gold).alias("gold"),
-            F.lit(predicted).alias("predicted"),
-            F.count_if((F.col("gold") == gold) & (F.col("predicted") == predicted)).alias("posts"),
-        )
-        for gold in LABELS
-        for predicted in LABELS
-    )
-    matrix = judged.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-    return matrix.withColumns(
-        {
-            f"share_of_{side}": F.try_divide("posts", F.sum("posts").over(Window.partitionBy(side)))
-            for side in ("gold", "predicted")
-        }
-    )
-
-
 def collocations(
     posts: DataFrame, stop_words: DataFrame, min_posts: int = 5, min_lift: int = 2
 ) -> DataFrame:

@@ -24,6 +24,11 @@ def coordinated_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.coordinated_bursts(read_table(spark, data_dir, "posts"))
 
 
+def repost_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace reposts to their originals, to see which posts are amplified and how far."""
+    return authors.repost_reach(read_table(spark, data_dir, "posts"))
+
+
 def automation_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each active author's rhythm and repetitiveness."""
     return authors.automation_signals(read_table(spark, data_dir, "posts"))

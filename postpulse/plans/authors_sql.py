@@ -84,3 +84,20 @@ FROM timed c LEFT JOIN timed r ON r.author = c.account_id AND r.account_id = c.a
     AND r.second - c.second BETWEEN 1 AND 86400
 QUALIFY row_number() OVER (PARTITION BY c.id, c.account_id ORDER BY r.second, r.id) = 1
 """
+
+REPOST_REACH = f"""
+WITH {sql.FIRSTS},
+originals AS (
+    SELECT id, user_id, posted_at, 'RT @' || "user".screen_name || ': ' || text AS reposted_as
+    FROM dated QUALIFY row_number() OVER (PARTITION BY reposted_as ORDER BY posted_at, id) = 1),
+reposters AS (
+    SELECT text AS reposted_as, user_id AS reposter, count(*) AS n, min(posted_at) AS first_at,
+        max(posted_at) AS last_at,
+        max("user".followers_count) FILTER ("user".followers_count BETWEEN 0 AND 2147483647)
+            AS followers
+    FROM dated WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT id, user_id, posted_at, sum(n)::BIGINT AS reposts, count(*) AS reposters,
+    coalesce(sum(followers), 0)::BIGINT AS audience, min(first_at) AS first_repost_at,
+    max(last_at) AS last_repost_at
+FROM originals JOIN reposters USING (reposted_as) GROUP BY ALL
+"""

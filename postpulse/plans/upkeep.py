@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import quality
+from postpulse.analytics import quality, tracking
 from postpulse.jobs import compliance, curation
 from postpulse.jobs.exports import validate_posts
 from postpulse.jobs.profiles import ProfileTable
@@ -53,9 +53,10 @@ def rescore_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = read_table(spark, data_dir, "lexicon_edits")
     edited = apply_edits(inputs.lookups(spark, data_dir), edits)
     old = inputs.dictionary(spark, data_dir)
+    new = build_dictionary(edited.stop_words, edited.polarity)
     scores = VersionedTable(spark, new_folder(spark, "scores"))
     curation.store_scores(posts, old, scores)
-    return curation.rescore(posts, old, build_dictionary(edited.stop_words, edited.polarity), scores)
+    return curation.rescore(posts, old, new, scores)
 
 
 def lexicon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,13 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_language_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break posts down by client program, post language and author language."""
     return quality.client_language_cube(read_table(spark, data_dir, "posts"))
+
+
+def tracked_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each tracked term brings in, and what would be lost without it."""
+    return tracking.term_yield(read_table(spark, data_dir, "posts"), inputs.terms(spark, data_dir))
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the members that posts carry on the wire with the declared schema."""
+    return tracking.schema_drift(read_table(spark, data_dir, "raw_messages", spread=True))

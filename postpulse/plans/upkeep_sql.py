@@ -132,3 +132,43 @@ SELECT grouping(c, p, a)::INT AS rolled_up, coalesce(c, '(all)') AS client,
     count(DISTINCT user_id) AS authors, count(*) / (SELECT count(*) FROM firsts) AS share
 FROM labelled GROUP BY CUBE (c, p, a) HAVING count(*) > 0
 """
+
+TERM_YIELD = f"""
+WITH {sql.FIRSTS}, {sql.TERM_MATCHES},
+matched AS (
+    SELECT term, id, received_at, "user".lang = 'pt' AS collected,
+        count(*) OVER (PARTITION BY id) = 1 AS sole
+    FROM term_matches JOIN firsts USING (id))
+SELECT term, count(id) AS posts, count(*) FILTER (collected) AS collected_posts,
+    count(*) FILTER (collected AND sole) AS sole_posts, max(received_at) AS last_match_at
+FROM terms LEFT JOIN matched USING (term) GROUP BY term
+"""
+
+# The columns of the post archive stand for the declared schema.
+MEMBER_FINDINGS = f"""
+WITH {sql.MESSAGES},
+members AS (
+    SELECT received_at, key AS member, type FROM messages, json_each(doc) WHERE kind = 'status'
+    UNION ALL
+    SELECT received_at, 'user.' || key, type FROM messages, json_each(doc, '$.user')
+    WHERE kind = 'status' AND json_type(doc, '$.user') = 'OBJECT'),
+seen AS (
+    SELECT member,
+        CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN lower(type)
+            WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
+        count(*) AS lines, min(received_at) AS first_seen, max(received_at) AS last_seen
+    FROM members WHERE type <> 'NULL' GROUP BY ALL),
+declared AS (
+    SELECT member,
+        CASE WHEN column_type LIKE 'STRUCT%' THEN 'object'
+            WHEN column_type = 'VARCHAR' THEN 'string' ELSE 'number' END AS declared_type
+    FROM (
+        SELECT column_name AS member, column_type
+        FROM (DESCRIBE SELECT * EXCLUDE (user_id, received_at) FROM posts)
+        UNION ALL
+        SELECT 'user.' || column_name, column_type FROM (DESCRIBE SELECT "user".* FROM posts)))
+SELECT seen.*,
+    CASE WHEN declared_type IS NULL THEN 'undeclared'
+        WHEN declared_type <> json_type THEN 'mistyped' ELSE 'expected' END AS finding
+FROM seen LEFT JOIN declared USING (member)
+"""

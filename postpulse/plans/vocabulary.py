@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.analytics import vocabulary
+from postpulse.analytics import labels, vocabulary
 from postpulse.graph.polarity import propagate_polarity
 from postpulse.jobs.curation import write_polarity_proposals
 from postpulse.plans import inputs
@@ -18,6 +18,12 @@ def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.top_words(posts, inputs.dictionary(spark, data_dir))
 
 
+def sentiment_word_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each day's change in mean score by the ten words that contributed most."""
+    posts = read_table(spark, data_dir, "posts")
+    return vocabulary.word_shifts(posts, inputs.dictionary(spark, data_dir))
+
+
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each language the lexicons cover."""
     posts = read_table(spark, data_dir, "posts")
@@ -41,13 +47,18 @@ def expand_polarity_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check lexicon scores against readers' judgements."""
-    return vocabulary.label_agreement(
+    return labels.lexicon_agreement(
         read_table(spark, data_dir, "posts"),
         inputs.dictionary(spark, data_dir),
         read_table(spark, data_dir, "post_labels"),
     )
 
 
+def reader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the readers whose labels agree least with those of the others."""
+    return labels.reader_agreement(read_table(spark, data_dir, "post_labels"))
+
+
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find two-word phrases that occur far more often than by chance."""
     posts = read_table(spark, data_dir, "posts")

@@ -123,3 +123,41 @@ masses_0 AS (
 {",".join(_PROPAGATION_PASS.format(before=n, after=n + 1) for n in range(10))}
 SELECT palavra, posts, positive_mass, negative_mass FROM masses_10 WHERE worth IS NULL
 """
+
+WORD_SHIFTS = f"""
+WITH {sql.SCORES},
+days AS (
+    SELECT dt, count(*) AS posts, avg(score) AS mean FROM dated JOIN scores USING (id) GROUP BY dt),
+uses AS (SELECT dt, palavra, worth FROM dated JOIN word_rows USING (id) WHERE worth <> 0),
+shifts AS (
+    SELECT today.dt, palavra, count(*) FILTER (uses.dt = today.dt) AS occurrences,
+        count(*) FILTER (uses.dt = eve.dt) AS occurrences_before,
+        worth * (occurrences * eve.posts - occurrences_before * today.posts)
+            / (today.posts * eve.posts) AS shift,
+        today.mean - eve.mean AS score_change
+    FROM days today JOIN days eve ON eve.dt = today.dt - 1
+    JOIN uses ON uses.dt BETWEEN eve.dt AND today.dt
+    GROUP BY today.dt, today.posts, today.mean, eve.posts, eve.mean, palavra, worth)
+SELECT dt, row_number() OVER (PARTITION BY dt ORDER BY abs(shift) DESC, palavra)::INT AS rank,
+    * EXCLUDE (dt)
+FROM shifts WHERE shift <> 0 QUALIFY rank <= 10
+"""
+
+READER_AGREEMENT = """
+WITH judgements AS (
+    SELECT post_id, annotator, min(label) AS label FROM post_labels
+    WHERE label IN ('negative', 'neutral', 'positive')
+    GROUP BY ALL HAVING count(DISTINCT label) = 1),
+pairs AS (
+    SELECT a.annotator, a.label AS own, b.label AS other
+    FROM judgements a JOIN judgements b ON a.post_id = b.post_id AND a.annotator <> b.annotator),
+compared AS (
+    SELECT annotator, count(*) AS n, avg((own = other)::INT) AS agreement,
+        avg((own = 'negative')::INT) * avg((other = 'negative')::INT)
+        + avg((own = 'neutral')::INT) * avg((other = 'neutral')::INT)
+        + avg((own = 'positive')::INT) * avg((other = 'positive')::INT) AS by_chance
+    FROM pairs GROUP BY annotator)
+SELECT annotator, count(*) AS posts, coalesce(n, 0) AS comparisons, agreement,
+    (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
+FROM judgements LEFT JOIN compared USING (annotator) GROUP BY annotator, n, agreement, by_chance
+"""

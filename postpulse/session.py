@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even when the step that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.

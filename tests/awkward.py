@@ -24,7 +24,7 @@ TAGS = ["Brasil", "brasil", "brasil", "dados", "eleição", "eleicao", "ÉPOCA",
 CAMPAIGNS = [
     "Vote já na nossa chapa unida https://a.example/1",
     "VOTE  JA na nossa chapa unida ",
-    "RT @ana: vote já na nossa chapa unida",
+    "RT @user_7: VOTE  JA na nossa chapa unida ",
 ]
 POINTS = [
     [-46.5, -23.5],

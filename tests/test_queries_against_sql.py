@@ -63,6 +63,8 @@ SQL_BY_QUERY = {
     upkeep.post_validation_report: upkeep_sql.FAILED_CHECKS,
     upkeep.feed_health: upkeep_sql.FEED_HEALTH,
     upkeep.client_language_cube: upkeep_sql.CLIENT_LANGUAGE_CUBE,
+    upkeep.tracked_term_yield: upkeep_sql.TERM_YIELD,
+    upkeep.message_schema_drift: upkeep_sql.MEMBER_FINDINGS,
     sentiment.post_sentiment: sentiment_sql.POST_SCORES,
     sentiment.negation_aware_sentiment: sentiment_sql.NEGATION_AWARE_SCORES,
     sentiment.sentiment_rollup: sentiment_sql.SENTIMENT_BY_PERIOD,
@@ -73,10 +75,12 @@ SQL_BY_QUERY = {
     sentiment.geo_sentiment_grid: sentiment_sql.SENTIMENT_BY_GRID_CELL,
     sentiment.affect_by_local_hour: sentiment_sql.AFFECT_BY_LOCAL_HOUR,
     vocabulary.top_sentiment_words: vocabulary_sql.TOP_WORDS,
+    vocabulary.sentiment_word_shifts: vocabulary_sql.WORD_SHIFTS,
     vocabulary.lexicon_coverage: vocabulary_sql.COVERAGE,
     vocabulary.missing_lexicon_words: vocabulary_sql.MISSING_WORDS,
     vocabulary.expand_polarity_lexicon: vocabulary_sql.POLARITY_PROPOSALS,
     vocabulary.lexicon_label_agreement: vocabulary_sql.LABEL_AGREEMENT,
+    vocabulary.reader_agreement: vocabulary_sql.READER_AGREEMENT,
     vocabulary.word_collocations: vocabulary_sql.COLLOCATIONS,
     vocabulary.propagate_word_polarity: vocabulary_sql.PROPAGATED_POLARITY,
     hashtags.trending_hashtags: hashtags_sql.TRENDING,
@@ -86,6 +90,7 @@ SQL_BY_QUERY = {
     authors.author_profile_history: authors_sql.PROFILE_HISTORY,
     authors.follower_growth: authors_sql.FOLLOWER_GROWTH,
     authors.coordinated_posting: authors_sql.COORDINATED_BURSTS,
+    authors.repost_reach: authors_sql.REPOST_REACH,
     authors.automation_signals: authors_sql.AUTOMATION_SIGNALS,
     authors.author_retention: authors_sql.RETENTION,
     authors.mention_response_times: authors_sql.RESPONSE_TIMES,
