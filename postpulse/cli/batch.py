@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 @command(
-    ("name", {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}),
+    ("name", {"choices": list(all_queries()), "metavar": "NAME", "help": "see list-queries"}),
     required("--data", "folder with a <name>.parquet for each table that the query reads"),
     optional("--output", "new Parquet folder for the result; without it, the first rows are shown"),
     optional("--as-of", "first date that a model must not learn from", type=date.fromisoformat),
@@ -44,6 +44,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+@command()
+def list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, run in all_queries().items():
+        print(f"{name:28}{run.__doc__}")
+
+
 @command(
     required("--input", "any Parquet table"),
     required("--text-column", "the column to annotate"),
@@ -101,10 +108,13 @@ def apply_notices(spark: SparkSession, args: Namespace) -> None:
     log.info("rewrote %s", compliance.apply_notices(VersionedTable(spark, args.table), notices))
 
 
-@command(_POSTS, _TABLE)
+@command(_POSTS, _TABLE, optional("--export", "new folder for a plain Parquet copy of the table"))
 def load_profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of posts into the table of newest author profiles."""
-    ProfileTable(spark, args.table).load(_posts(spark, args))
+    profiles = ProfileTable(spark, args.table)
+    profiles.load(_posts(spark, args))
+    if args.export:
+        profiles.read().write.parquet(args.export)
 
 
 @command(_EDITS, *LOOKUPS, required("--output", "folder of releases to add to"))
@@ -126,6 +136,13 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     curation.rescore(posts, old, new, scores).write.parquet(args.output)
 
 
+@command(_TABLE)
+def list_current(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that make up a versioned table now, for any Parquet reader to open."""
+    for folder in VersionedTable(spark, args.table).current_folders():
+        print(folder)
+
+
 @command(_TABLE)
 def list_retired(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a versioned table no longer uses."""
@@ -139,6 +156,7 @@ def _posts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 COMMANDS = (
     query,
+    list_queries,
     annotate,
     backfill,
     compact,
@@ -147,5 +165,6 @@ COMMANDS = (
     load_profiles,
     release_edits,
     rescore,
+    list_current,
     list_retired,
 )

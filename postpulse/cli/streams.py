@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,7 @@ _PUBLISHER = (
     required("--topic", "the topic to publish to"),
     _KAFKA,
 )
+_EXPORT = optional("--export", "new folder for a plain Parquet copy of the final table")
 _TRACK = required("--track", "terms to track", nargs="+", metavar="TERM")
 
 
@@ -94,10 +96,11 @@ def parse(spark: SparkSession, args: Namespace) -> None:
     _run(archive.StreamCopy(spark, args.output, deliveries), _messages(spark, args), args)
 
 
-@command(*_MESSAGES)
+@command(*_MESSAGES, _EXPORT)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Merge a message feed into an archive with one row per post."""
-    _run(archive.PostIngest(spark, args.output), _messages(spark, args), args)
+    job = archive.PostIngest(spark, args.output)
+    _run(job, _messages(spark, args), args, job.posts)
 
 
 @command(*_STREAM, _KAFKA, optional("--topic", "read this topic of a publisher's destination"))
@@ -123,11 +126,11 @@ def collect_with_edits(spark: SparkSession, args: Namespace) -> None:
     _run(job, _posts(spark, args), args)
 
 
-@command(*_STREAM, *LOOKUPS, LANGUAGE)
+@command(*_STREAM, *LOOKUPS, LANGUAGE, _EXPORT)
 def log_minutes(spark: SparkSession, args: Namespace) -> None:
     """Log the posts and word rows of each minute of a post feed."""
     job = collector.MinuteLog(spark, args.output, lookup_source(spark, args).read, args.language)
-    _run(job, _posts(spark, args), args)
+    _run(job, _posts(spark, args), args, job.entries)
 
 
 @command(*_STREAM)
@@ -136,44 +139,51 @@ def drop_repeats(spark: SparkSession, args: Namespace) -> None:
     _run(archive.RepeatFilter(spark, args.output), _posts(spark, args), args)
 
 
-@command(*_STREAM, required("--notices", "folder in which compliance notices land"))
+@command(*_STREAM, required("--notices", "folder in which compliance notices land"), _EXPORT)
 def match_deletions(spark: SparkSession, args: Namespace) -> None:
     """Pair deletion notices with the posts of a post feed."""
     job = archive.DeletionMatcher(spark, args.output)
     notices = feeds.notice_feed(args.notices).stream(spark, args.max_files)
-    _run(job, job.events(_posts(spark, args), notices), args)
+    _run(job, job.events(_posts(spark, args), notices), args, job.matches)
 
 
-@command(*_STREAM, *LOOKUPS)
+@command(*_STREAM, *LOOKUPS, _EXPORT)
 def live_windows(spark: SparkSession, args: Namespace) -> None:
     """Keep a post feed's sentiment per language over sliding windows."""
     job = live.SentimentWindows(spark, args.output, _dictionary(spark, args))
-    _run(job, _posts(spark, args), args)
+    _run(job, _posts(spark, args), args, job.windows)
 
 
-@command(*_MESSAGES)
+@command(*_MESSAGES, _EXPORT)
 def live_hashtags(spark: SparkSession, args: Namespace) -> None:
     """Keep a message feed's most used hashtags per hour."""
-    _run(live.HashtagLeaderboard(spark, args.output), _messages(spark, args), args)
+    job = live.HashtagLeaderboard(spark, args.output)
+    _run(job, _messages(spark, args), args, job.leaderboard)
 
 
-@command(*_STREAM)
+@command(*_STREAM, _EXPORT)
 def live_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep the sessions of a post feed's authors."""
-    _run(live.AuthorSessions(spark, args.output), _posts(spark, args), args)
+    job = live.AuthorSessions(spark, args.output)
+    _run(job, _posts(spark, args), args, job.sessions)
 
 
-@command(*_STREAM, *LOOKUPS)
+@command(*_STREAM, *LOOKUPS, _EXPORT)
 def live_moods(spark: SparkSession, args: Namespace) -> None:
     """Keep the mood and negative streaks of a post feed's authors."""
-    _run(live.AuthorMood(spark, args.output, _dictionary(spark, args)), _posts(spark, args), args)
+    job = live.AuthorMood(spark, args.output, _dictionary(spark, args))
+    _run(job, _posts(spark, args), args, job.moods)
 
 
-def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+def _run(
+    job: StreamJob, stream: DataFrame, args: Namespace, table: Callable[[], DataFrame] | None = None
+) -> None:
     if args.once:
         job.catch_up(stream)
     else:
         job.run(stream, args.interval)
+    if table and args.export:
+        table().write.parquet(args.export)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

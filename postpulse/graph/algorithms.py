@@ -2,8 +2,8 @@
 
 Each runs until it converges, with no limit on depth. State is written to the shared checkpoint
 folder between passes, so losing an executor costs at most one pass. No node's neighbours are ever
-gathered in one place: messages are combined before the shuffle, and joins run between stored
-tables, where adaptive execution can split a hub.
+gathered in one place: messages are combined before the shuffle, and a hub's edges are either dealt
+into shards or joined between stored tables, where adaptive execution can split them.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.scratch import Scratch, materialize
+from postpulse.scratch import Scratch, cached, materialize
 
 DAMPING = 0.85
+EDGES_PER_SHARD = 100_000
 
 # Under this many edges, starting a job costs more than running it, so a pass takes several steps.
 SMALL_GRAPH_EDGES = 1_000_000
@@ -32,40 +33,43 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(both_ways.alias("source", "target")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 1e-3,
+    edges_per_shard: int = EDGES_PER_SHARD,
+) -> DataFrame:
     """Weighted PageRank (`node`, `rank`), each within a relative `tolerance` of the fixed point.
 
     Nodes without outgoing edges share their rank evenly, just as the restart does. The ranks are
     then proportional to the solution of `x = 1 + damping * inflow(x)`, whose steps need no global
     sum. Let `floor` be the result of one pass from zero: once a pass moves no node by more than
     `e * floor`, no node is further than `e` from its solution.
+
+    The edges are partitioned and sorted once. A step shuffles only the values, one copy for each
+    shard of a node's edges, and the partial sums of what flows along them.
     """
-    with Scratch() as scratch:
-        outgoing = scratch.materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-        share = damping * F.col("weight") / F.col("total")
-        # An empty loop on every source keeps nodes that nothing points to in each step's result.
-        loops = outgoing.select("source", "source", F.lit(0.0))
-        shares = scratch.materialize(
-            edges.join(outgoing, "source").select("source", "target", share.alias("share")).union(loops)
-        )
+    x, move = F.col("x"), F.col("move")
+    with Scratch() as scratch, cached(_sharded_shares(edges, edges_per_shard, scratch)) as shares:
 
         def advance(values: DataFrame) -> DataFrame:
+            each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
             for _ in range(_RANK_STEPS_PER_PASS):
+                sent = values.select(F.col("node").alias("source"), each_shard, x)
                 values = (
-                    shares.join(values.select(F.col("node").alias("source"), "x"), "source")
-                    .groupBy(F.col("target").alias("node"))
-                    .agg((1 + F.sum(F.col("x") * F.col("share"))).alias("x"))
+                    shares.join(sent, ["source", "shard"])
+                    .groupBy("node", "shards")
+                    .agg((1 + damping * F.sum(x * F.col("share"))).alias("x"))
                 )
             return values
 
-        x, move = F.col("x"), F.col("move")
-        zeros = outgoing.select(F.col("source").alias("node"), F.lit(0.0).alias("x"))
+        zeros = shares.select("node", "shards", F.lit(0.0).alias("x")).distinct()
         state = scratch.materialize(advance(zeros).withColumns({"floor": x, "move": x, "next": x}))
         for number in count(2):
-            before = state.select("node", "floor", move.alias("last_move"), "next")
+            before = state.select("node", "shards", "floor", move.alias("last_move"), "next")
             moved = (
-                advance(state.select("node", F.col("next").alias("x")))
-                .join(before, "node")
+                advance(state.withColumn("x", F.col("next")))
+                .join(before, ["node", "shards"])
                 .withColumn("move", x - F.col("next"))
             )
             # Moves shrink geometrically, so their remaining sum can be added in advance (Aitken).
@@ -147,7 +151,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         start = seeds.toDF("node").distinct().select("node", F.col("node").alias("seed"))
         rings = [scratch.materialize(start)]
         while not rings[-1].isEmpty():
-            # In an undirected graph, a ring's neighbours lie in the ring before, itself or the next.
+            # Edges go both ways, so a ring touches only the ring before, itself and the next.
             known = reduce(DataFrame.union, rings[-2:])
             reached = (
                 graph.join(rings[-1].toDF("source", "seed"), "source")
@@ -172,21 +176,15 @@ def core_numbers(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -
         graph = scratch.materialize(undirected(edges))
         is_small = graph.count() <= small_graph_edges
         degrees = graph.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-        state = scratch.materialize(degrees.withColumns({"core": F.col("degree"), "fell": F.lit(True)}))
+        start = degrees.withColumns({"core": F.col("degree"), "fell": F.lit(True)})
+        state = scratch.materialize(start)
         while not state.where("fell").isEmpty():
             values = state.select("node", "core")
             if is_small:
                 for _ in range(_CORE_STEPS_PER_PASS):
                     values = _h_index(graph, values)
             else:
-                undercut = scratch.materialize(
-                    graph.join(state.where("fell").select("node", "core").toDF("target", "low"), "target")
-                    .groupBy("source")
-                    .agg(F.min("low").alias("low"))
-                    .join(values.toDF("source", "core"), "source")
-                    .where(F.col("low") < core)
-                    .select("source")
-                )
+                undercut = scratch.materialize(_undercut(graph, state))
                 values = _h_index(graph.join(undercut, "source", "left_semi"), values)
             revised = state.join(values.toDF("node", "revised"), "node", "left").withColumns(
                 {"core": F.least("revised", core), "fell": F.col("revised") < core}
@@ -195,13 +193,47 @@ def core_numbers(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -
         return materialize(state.select("node", "degree", core.cast("int")))
 
 
+def _sharded_shares(edges: DataFrame, edges_per_shard: int, scratch: Scratch) -> DataFrame:
+    """Edges as `source`, `shard`, `share` of the source's weight, `node` and its own `shards`."""
+    shard_count = F.ceil(F.count("*") / edges_per_shard).cast("int")
+    sources = scratch.materialize(
+        edges.groupBy("source").agg(F.sum("weight").alias("total"), shard_count.alias("shards"))
+    )
+    flows = edges.join(sources, "source").select(
+        "source",
+        F.pmod(F.hash("target"), F.col("shards")).alias("shard"),
+        (F.col("weight") / F.col("total")).alias("share"),
+        F.col("target").alias("node"),
+    )
+    receivers = sources.select(F.col("source").alias("node"), "shards")
+    # An empty loop on every source keeps nodes that nothing points to in each step's result.
+    loops = receivers.withColumns({"source": F.col("node"), "shard": F.lit(0), "share": F.lit(0.0)})
+    shares = flows.join(receivers, "node", "left").fillna({"shards": 1}).unionByName(loops)
+    by_shard = "source", "shard"
+    return scratch.materialize(shares).repartition(*by_shard).sortWithinPartitions(*by_shard)
+
+
+def _undercut(graph: DataFrame, state: DataFrame) -> DataFrame:
+    """The nodes, as `source`, that have a neighbour whose value has just fallen below theirs."""
+    fallen = state.where("fell").select("node", "core").toDF("target", "low")
+    return (
+        graph.join(fallen, "target")
+        .groupBy("source")
+        .agg(F.min("low").alias("low"))
+        .join(state.select("node", "core").toDF("source", "core"), "source")
+        .where(F.col("low") < F.col("core"))
+        .select("source")
+    )
+
+
 def _h_index(graph: DataFrame, values: DataFrame) -> DataFrame:
     """The largest h such that h neighbours have a value of at least h.
 
     The window runs over a node's distinct neighbour values. No value exceeds a degree, so there
     are at most about the square root of the number of edges.
     """
-    histogram = graph.join(values.toDF("target", "core"), "target").groupBy("source", "core").count()
+    neighbours = graph.join(values.toDF("target", "core"), "target")
+    histogram = neighbours.groupBy("source", "core").count()
     at_least = F.sum("count").over(Window.partitionBy("source").orderBy(F.desc("core")))
     return (
         histogram.withColumn("supported", F.least(at_least, "core"))

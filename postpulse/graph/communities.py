@@ -82,7 +82,8 @@ def _weigh_moves(
     graph: DataFrame, members: DataFrame, total_weight: int, turn: int, scratch: Scratch
 ) -> DataFrame:
     """Per node, the weight that it has `inside` its community, and the `best` one to be in next."""
-    volumes = scratch.materialize(members.groupBy("community").agg(F.sum("strength").alias("volume")))
+    volume = F.sum("strength").alias("volume")
+    volumes = scratch.materialize(members.groupBy("community").agg(volume))
     placed = members.join(volumes, "community").select("node", "strength", "community", "volume")
     # Every node gets a loop, so that its own community is always among its options.
     loops = members.select("node", "node", F.lit(0))

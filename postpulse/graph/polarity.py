@@ -2,51 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.deliveries import first_deliveries
 from postpulse.operators.words import rated_words
 from postpulse.scratch import Scratch, cached, materialize
-from postpulse.sinks.folders import no_rows
+
+MAX_BROADCAST_WORDS = 1_000_000
 
 _SIGNS = {"positive_mass": 1, "negative_mass": -1}
 
 
-def propagate_polarity(posts: DataFrame, dictionary: DataFrame, passes: int = 10) -> DataFrame:
+def propagate_polarity(
+    posts: DataFrame,
+    dictionary: DataFrame,
+    passes: int = 10,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
     """The positive and negative mass that reaches each word which the polarity lexicon lacks.
 
     In a pass, every post takes the mean of its words, and every unlisted word then the mean of its
-    posts. Listed words keep their own polarity. The word rows stay partitioned by post, so while
-    the vocabulary is small enough to broadcast, a pass shuffles only one partial sum per word.
+    posts. Listed words keep their own polarity.
+
+    The word rows stay partitioned by post throughout. The masses of the commonest words, which
+    fill nearly all rows, are broadcast to them, and only the rows of rarer words are shuffled.
     """
+    with cached(_unlisted_uses(posts, dictionary)) as uses, Scratch() as scratch:
+        masses = scratch.materialize(_word_means(uses, dict.fromkeys(_SIGNS, F.lit(0))))
+        vocabulary, all_uses = masses.agg(F.count("*"), F.sum("posts")).first()
+        # Fewer than n words can each have over one nth of all uses.
+        rare_up_to = all_uses // max_broadcast_words if vocabulary > max_broadcast_words else 0
+        for _ in range(passes - 1):
+            masses = scratch.supersede(masses, _next_masses(uses, masses, rare_up_to))
+        return materialize(masses)
+
+
+def _unlisted_uses(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per post and unlisted word, with the post's `words` and what the listed ones give."""
     post = Window.partitionBy("id")
     word_rows = rated_words(first_deliveries(posts, "text"), dictionary, distinct=True)
-    # What the listed words give a post never changes, so their rows can go after one look.
-    unlisted = word_rows.select(
-        "id",
-        "palavra",
-        (F.col("polarity_entries") == 0).alias("unlisted"),
-        F.count("*").over(post).alias("words"),
-        *(
-            F.count_if(F.col("polarity") == sign).over(post).alias(f"listed_{mass}")
-            for mass, sign in _SIGNS.items()
-        ),
-    ).where("unlisted")
+    from_listed = (
+        F.count_if(F.col("polarity") == sign).over(post).alias(f"listed_{mass}")
+        for mass, sign in _SIGNS.items()
+    )
+    size = F.count("*").over(post).alias("words")
+    summed = word_rows.select("id", "palavra", "polarity_entries", size, *from_listed)
+    return summed.where(F.col("polarity_entries") == 0).drop("polarity_entries")
+
+
+def _next_masses(uses: DataFrame, masses: DataFrame, rare_up_to: int) -> DataFrame:
+    is_rare = F.col("posts") <= rare_up_to
+    rows = uses.join(F.broadcast(masses.where(~is_rare)), "palavra", "left")
+    totals = {mass: F.zeroifnull(F.sum(mass).over(Window.partitionBy("id"))) for mass in _SIGNS}
+    if rare_up_to:
+        # The anti-join with the broadcast words keeps their rows out of the shuffle that follows.
+        rare_uses = uses.join(F.broadcast(masses.where(~is_rare)), "palavra", "left_anti")
+        from_rare = (
+            rare_uses.join(masses.where(is_rare), "palavra")
+            .groupBy("id")
+            .agg(*(F.sum(mass).alias(f"rare_{mass}") for mass in _SIGNS))
+        )
+        rows = rows.join(from_rare, "id", "left")
+        totals = {mass: total + F.zeroifnull(f"rare_{mass}") for mass, total in totals.items()}
+    return _word_means(rows, totals)
+
+
+def _word_means(uses: DataFrame, from_unlisted: dict[str, Column]) -> DataFrame:
+    """Per word, the mean over its posts of their own means, given their unlisted words' totals."""
     post_means = {
-        mass: (F.col(f"listed_{mass}") + F.zeroifnull(F.sum(mass).over(post))) / F.col("words")
-        for mass in _SIGNS
+        mass: (F.col(f"listed_{mass}") + total) / F.col("words")
+        for mass, total in from_unlisted.items()
     }
-    masses = no_rows(
-        posts.sparkSession, "palavra STRING, posts BIGINT, positive_mass DOUBLE, negative_mass DOUBLE"
+    return (
+        uses.withColumns(post_means)
+        .groupBy("palavra")
+        .agg(F.count("*").alias("posts"), *(F.avg(mass).alias(mass) for mass in _SIGNS))
     )
-    with cached(unlisted) as uses, Scratch() as scratch:
-        for _ in range(passes):
-            spread = (
-                uses.join(masses, "palavra", "left")
-                .withColumns(post_means)
-                .groupBy("palavra")
-                .agg(F.count("*").alias("posts"), *(F.avg(mass).alias(mass) for mass in _SIGNS))
-            )
-            masses = scratch.supersede(masses, spread)
-        return materialize(masses)

@@ -45,13 +45,14 @@ def rescore(
         .groupBy("palavra")
         .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("old", "new")))
     )
+    is_edited = F.col("old") != F.col("new")
     with Scratch() as scratch:
         changes = materialize(
             first_deliveries(posts, "text")
             .select("id", F.explode(clean_words(F.col("text"))).alias("palavra"))
             .join(scratch.materialize(old_and_new), "palavra")
             .groupBy("id")
-            .agg(F.sum("new").alias("new_score"), F.bool_or(F.col("old") != F.col("new")).alias("hit"))
+            .agg(F.sum("new").alias("new_score"), F.bool_or(is_edited).alias("hit"))
             .where("hit")
             .join(scores.read(), "id")
             .where(F.col("score") != F.col("new_score"))

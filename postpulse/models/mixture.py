@@ -1,8 +1,8 @@
 """A mixture of word distributions, fitted by expectation-maximization (Nigam et al., 2000).
 
 It gives each text one topic, which suits short posts better than the blend that LDA assumes. A
-pass sends the model to the tasks, which each return one table of expected counts for Spark to sum.
-The model's size is the vocabulary times the topics, whatever the number of texts.
+pass sends the model to one task per core, and each returns a table of expected counts for Spark to
+sum. The model's size is the vocabulary times the topics, whatever the number of texts.
 """
 
 from __future__ import annotations
@@ -29,65 +29,77 @@ _TEMPERATURE = 0.6
 _SMOOTHING = 0.1
 
 
+def word_numbers(words: Column, vocabulary: Sequence[str]) -> Column:
+    """A word list as places in the vocabulary, without the words that it lacks."""
+    known = pa.array(vocabulary, pa.string())
+
+    @F.arrow_udf("array<int>")
+    def number_words(lists: pa.Array) -> pa.Array:
+        numbers = pc.index_in(pc.list_flatten(lists), known)
+        texts = pc.list_parent_indices(lists).filter(numbers.is_valid()).to_numpy()
+        offsets = np.searchsorted(texts, np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), numbers.drop_null())
+
+    return number_words(words)
+
+
 @dataclass(frozen=True)
 class TopicMixture:
     """`counts[topic, word]` is the expected number of the topic's texts that have the word."""
 
-    vocabulary: pa.Array
     counts: np.ndarray
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, vocabulary: Sequence[str], topics: int, passes: int, seed: int
+        cls, texts: DataFrame, vocabulary_size: int, topics: int, passes: int, seed: int
     ) -> TopicMixture:
-        """Fit to the `words` lists of `texts`. Words outside the vocabulary carry no evidence."""
-        start = np.random.default_rng(seed).uniform(1, 2, (topics, len(vocabulary)))
-        model = cls(pa.array(vocabulary, pa.string()), start)
-        for _ in range(passes if vocabulary else 0):
-            parts = texts.select("words").mapInArrow(model._tally, "topic INT, counts ARRAY<DOUBLE>")
+        """Fit to the `words` of `texts`, which are lists from `word_numbers`."""
+        model = cls(np.random.default_rng(seed).uniform(1, 2, (topics, vocabulary_size)))
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        per_core = texts.select("words").coalesce(cores)
+        for _ in range(passes if vocabulary_size else 0):
+            parts = per_core.mapInArrow(model._tally, "topic INT, counts ARRAY<DOUBLE>")
             totals = parts.groupBy("topic").agg(Summarizer.sum(array_to_vector(F.col("counts"))))
             by_topic = dict(totals.collect())
-            model = cls(model.vocabulary, np.stack([by_topic[t].toArray() for t in range(topics)]))
+            model = cls(np.stack([by_topic[topic].toArray() for topic in range(topics)]))
         return model
 
     def topic_of(self, words: Column) -> Column:
-        """The likeliest topic of a word list; null if none of its words is in the vocabulary."""
+        """The likeliest topic of a list of word numbers; null if it is empty."""
 
         @F.arrow_udf("int")
         def likeliest_topic(lists: pa.Array) -> pa.Array:
-            texts, _, memberships = self._memberships(lists)
+            texts, _, memberships = _memberships(lists, self._log_probabilities())
             unknown = np.bincount(texts, minlength=len(lists)) == 0
             return pa.array(memberships.argmax(axis=0), pa.int32(), mask=unknown)
 
         return likeliest_topic(words)
 
-    def typical_words(self, count: int) -> list[list[str]]:
-        """Per topic, the words that are both frequent in it and rarer in the others."""
+    def typical_words(self, count: int) -> np.ndarray:
+        """Per topic, the numbers of the words that are frequent in it and rarer in the others."""
         within = np.exp(self._log_probabilities())
         relevance = within * np.log(within / within.mean(axis=0))
-        leaders = np.argsort(-relevance, axis=1, kind="stable")[:, :count]
-        return [self.vocabulary.take(row).to_pylist() for row in leaders]
+        return np.argsort(-relevance, axis=1, kind="stable")[:, :count]
 
     def _log_probabilities(self) -> np.ndarray:
         smoothed = self.counts + _SMOOTHING * (self.counts.mean(axis=0) + 1)
         return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
-    def _memberships(self, lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and word number of each known occurrence, and each text's share per topic."""
-        numbers = pc.index_in(pc.list_flatten(lists), self.vocabulary)
-        texts = pc.list_parent_indices(lists).filter(numbers.is_valid()).to_numpy()
-        words = numbers.drop_null().to_numpy()
-        evidence = _TEMPERATURE * np.stack(
-            [np.bincount(texts, topic[words], len(lists)) for topic in self._log_probabilities()]
-        )
-        odds = np.exp(evidence - evidence.max(axis=0))
-        return texts, words, odds / odds.sum(axis=0)
-
     def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros_like(self.counts)
+        counts, log_probabilities = np.zeros_like(self.counts), self._log_probabilities()
         for batch in batches:
-            texts, words, memberships = self._memberships(batch["words"])
+            texts, words, memberships = _memberships(batch["words"], log_probabilities)
             for topic, shares in enumerate(memberships):
-                counts[topic] += np.bincount(words, shares[texts], len(self.vocabulary))
+                counts[topic] += np.bincount(words, shares[texts], counts.shape[1])
         topics = pa.array(range(len(counts)), pa.int32())
         yield pa.RecordBatch.from_pydict({"topic": topics, "counts": list(counts)})
+
+
+def _memberships(lists: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text and word number of each occurrence, and each text's share per topic."""
+    texts, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    evidence = _TEMPERATURE * np.stack(
+        [np.bincount(texts, topic[words], len(lists)) for topic in log_probabilities]
+    )
+    odds = np.exp(evidence - evidence.max(axis=0))
+    return texts, words, odds / odds.sum(axis=0)

@@ -36,7 +36,8 @@ def recommend_tags(posts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     followed_charts = F.explode(F.array_distinct(F.array("theme", F.lit(_EVERYONE))))
     memberships = authors.withColumn("chart", followed_charts)
 
-    standings = uses.join(memberships, "user_id").groupBy("chart", "tag").agg((-F.count("*")).alias("order"))
+    most_authors_first = (-F.count("*")).alias("order")
+    standings = uses.join(memberships, "user_id").groupBy("chart", "tag").agg(most_authors_first)
     charts = Timeline.of(standings, ["chart"], ["order", "tag"]).with_running_sum("place", F.lit(1))
     candidates = (
         memberships.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("used") + count)))
@@ -45,7 +46,8 @@ def recommend_tags(posts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
         .groupBy("user_id", "tag")
         .agg(F.min(F.struct(F.col("chart") == _EVERYONE, "place")).alias("priority"))
     )
-    return top_per_group(candidates, ["user_id"], ["priority"], count).select("user_id", "rank", "tag")
+    best = top_per_group(candidates, ["user_id"], ["priority"], count)
+    return best.select("user_id", "rank", "tag")
 
 
 def _authors_with_theme(uses: DataFrame, themes: DataFrame) -> DataFrame:
@@ -68,6 +70,5 @@ def _authors_with_theme(uses: DataFrame, themes: DataFrame) -> DataFrame:
         .agg(weight.alias("weight"), F.count("*").alias("used"))
     )
     strongest = F.max(F.when(F.isnotnull("community"), F.struct("weight", "community")))
-    return affinities.groupBy("user_id").agg(
-        F.sum("used").alias("used"), F.coalesce(strongest["community"], F.lit(_EVERYONE)).alias("theme")
-    )
+    theme = F.coalesce(strongest["community"], F.lit(_EVERYONE))
+    return affinities.groupBy("user_id").agg(F.sum("used").alias("used"), theme.alias("theme"))

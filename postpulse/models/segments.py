@@ -49,7 +49,8 @@ def posting_habits(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
         (F.count_if(trait) / F.count("*")).alias(name)
         for name, trait in zip(_SHARES, traits, strict=True)
     )
-    return score_texts(authored, dictionary).groupBy("user_id").agg(F.count("*").alias("posts"), *shares)
+    scored = score_texts(authored, dictionary)
+    return scored.groupBy("user_id").agg(F.count("*").alias("posts"), *shares)
 
 
 def _mean_and_deviation(feature: Column) -> Column:

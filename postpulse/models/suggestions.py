@@ -98,7 +98,7 @@ def _meanings(uses: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
         .select(both_ways, "count")
     )
     margins = scratch.materialize(pairs.groupBy("token").agg(F.sum("count").alias("total")))
-    smoothed = margins.select(F.col("token").alias("context"), F.pow("total", _CONTEXT_SMOOTHING).alias("mass"))
+    smoothed = margins.select("token", F.pow("total", _CONTEXT_SMOOTHING)).toDF("context", "mass")
     by_chance = F.col("total") * F.col("mass") / smoothed.agg(F.sum("mass")).scalar()
     information = (
         pairs.where(F.col("count") > 1)

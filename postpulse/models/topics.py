@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import utc_date
-from postpulse.models.mixture import TopicMixture
+from postpulse.models.mixture import TopicMixture, word_numbers
 from postpulse.operators.deliveries import dated_posts
 from postpulse.operators.words import rated_words
-from postpulse.scratch import materialize
+from postpulse.scratch import Scratch, materialize
 
 # The model holds a weight per topic for this many words at most.
 VOCABULARY_SIZE = 50_000
@@ -27,13 +27,17 @@ def daily_topics(
     Every dated post that has words counts. One whose words are all too rare or too common to say
     anything goes under a null topic.
     """
-    texts = materialize(
-        rated_words(dated_posts(posts, "text"), dictionary)
-        .groupBy("id", utc_date("posted_at").alias("dt"))
-        .agg(F.sum("polarity").alias("score"), F.collect_set("palavra").alias("words"))
-    )
-    model = TopicMixture.fit(texts, _telling_words(texts), topics, passes, seed)
-    descriptions = F.lit([" ".join(words) for words in model.typical_words(_TYPICAL_WORDS)])
+    with Scratch() as scratch:
+        spelt = scratch.materialize(
+            rated_words(dated_posts(posts, "text"), dictionary)
+            .groupBy("id", utc_date("posted_at").alias("dt"))
+            .agg(F.sum("polarity").alias("score"), F.collect_set("palavra").alias("words"))
+        )
+        vocabulary = _telling_words(spelt)
+        texts = materialize(spelt.withColumn("words", word_numbers(F.col("words"), vocabulary)))
+    model = TopicMixture.fit(texts, len(vocabulary), topics, passes, seed)
+    leaders = model.typical_words(_TYPICAL_WORDS)
+    descriptions = F.lit([" ".join(vocabulary[number] for number in row) for row in leaders])
     daily = texts.groupBy(model.topic_of(F.col("words")).alias("topic"), "dt").agg(
         F.count("*").alias("posts"),
         F.count_if(F.col("score") > 0).alias("positive_posts"),

@@ -51,10 +51,11 @@ def shared_posts(sets: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     tasks, a tag at a time.
     """
     size = F.size("tags")
+    later_tags = F.slice("tags", F.col("place") + 2, size)
 
     def leading_tags(chosen: DataFrame) -> DataFrame:
         heads = chosen.select("*", F.posexplode("tags").alias("place", "tag_a"))
-        return heads.select("posts", "tag_a", F.slice("tags", F.col("place") + 2, size).alias("rest"))
+        return heads.select("posts", "tag_a", later_tags.alias("rest"))
 
     tasks = sets.sparkSession.sparkContext.defaultParallelism
     from_short_lists = leading_tags(sets.where(size.between(2, long_list)))

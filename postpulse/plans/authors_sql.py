@@ -72,7 +72,8 @@ activity AS (
 cohorts AS (
     SELECT term, cohort_date, count(DISTINCT user_id) AS cohort_size FROM activity GROUP BY ALL)
 SELECT term, cohort_date, (dt - cohort_date)::INT AS day_offset,
-    count(DISTINCT user_id) AS active_authors, cohort_size, active_authors / cohort_size AS retention
+    count(DISTINCT user_id) AS active_authors, cohort_size,
+    active_authors / cohort_size AS retention
 FROM activity JOIN cohorts USING (term, cohort_date) GROUP BY term, cohort_date, dt, cohort_size
 """
 

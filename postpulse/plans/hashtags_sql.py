@@ -40,7 +40,8 @@ weighed AS (
         (SELECT count(DISTINCT tag) + 1 FROM common) / count(*) OVER (PARTITION BY palavra)
     ) AS weight
     FROM together)
-SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY round(weight, 6) DESC, palavra)::INT AS rank,
+SELECT tag,
+    row_number() OVER (PARTITION BY tag ORDER BY round(weight, 6) DESC, palavra)::INT AS rank,
     palavra, posts, weight
 FROM weighed QUALIFY rank <= 10
 """

@@ -31,7 +31,8 @@ uses AS (
     FROM statuses),
 counts AS (
     SELECT hour_start, tag, count(DISTINCT id) AS posts FROM uses WHERE tag <> '' GROUP BY ALL)
-SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY posts DESC, tag)::INT AS rank,
+SELECT hour_start,
+    row_number() OVER (PARTITION BY hour_start ORDER BY posts DESC, tag)::INT AS rank,
     tag, posts
 FROM counts QUALIFY rank <= 10
 """

@@ -16,7 +16,8 @@ negators AS (
 negated AS (
     SELECT id, count(*) AS n, sum(worth) AS total FROM word_rows w
     WHERE worth <> 0 AND EXISTS (
-        FROM negators n WHERE n.id = w.id AND token IN {NEGATORS} AND w.place - n.place IN (1, 2, 3))
+        FROM negators n
+        WHERE n.id = w.id AND token IN {NEGATORS} AND w.place - n.place IN (1, 2, 3))
     GROUP BY id)
 SELECT id, score AS plain_score, coalesce(n, 0) AS negated_words,
     (score - 2 * coalesce(total, 0))::BIGINT AS adjusted_score

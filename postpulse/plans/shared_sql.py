@@ -107,7 +107,8 @@ def compact(table: str, extra: str = "") -> str:
     return f"""
     SELECT id, strftime({instant("created_at")}, '%d/%m/%Y %H:%M:%S') AS createAt,
         "user".screen_name AS nome, coalesce(coordinates.coordinates[2], 0) AS latitude,
-        coalesce(coordinates.coordinates[1], 0) AS longitude, {cleaned("text")} AS descricao, {extra}
+        coalesce(coordinates.coordinates[1], 0) AS longitude,
+        {cleaned("text")} AS descricao, {extra}
     FROM {table}"""
 
 
@@ -193,7 +194,9 @@ term_matches AS (
     SELECT id, term FROM (SELECT id, {tokens("text")} AS offered FROM firsts)
     JOIN terms ON {matches("offered", "wanted")})"""
 
-_USER_TEXTS = "name screen_name location url description created_at time_zone lang profile_image_url"
+_USER_TEXTS = (
+    "name screen_name location url description created_at time_zone lang profile_image_url"
+)
 
 MESSAGES = f"""
 messages AS (

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.files import OwnFolder
+from postpulse.session import SPLIT_HOT_KEYS, tuned
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -89,5 +90,6 @@ class Scratch:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with tuned(rows.sparkSession, SPLIT_HOT_KEYS, "true"):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,14 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even when the step that follows then needs its own shuffle.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Results depend on none of these settings; they only make the jobs cheaper to run.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    SPLIT_HOT_KEYS: "true",
     # Recording the Python call site of every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Split a hot join key even when the step that follows then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep streaming state off the heap, and upload only what each batch changed.

@@ -42,32 +42,37 @@ class _Table:
     def exists(self) -> bool:
         return self._manifests.newest() > 0
 
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return self._folders(self._current())
+
     def retired_folders(self) -> list[str]:
         """Folders that are no longer, or never became, part of the table.
 
         Ask only while no job is writing: an unfinished change is not part of the table either.
         """
-        live = {folder for folders in self._current().partitions.values() for folder in folders}
-        retired = []
-        for change in (f"data/{name}" for name in (self._root / "data").names()):
-            inside = [f"{change}/{n}" for n in (self._root / change).names() if "=" in n]
-            retired += [f"{self._root}/{each}" for each in inside or [change] if each not in live]
-        return retired
+        written = []
+        for change in (self._root / "data" / name for name in (self._root / "data").names()):
+            written += _partition_folders(change) or [str(change)]
+        return sorted(set(written) - set(self.current_folders()))
 
     def _current(self) -> _Manifest:
         version = self._manifests.newest()
         return _Manifest(**self._manifests.read(version)) if version else _Manifest()
 
-    def _scan(self, manifest: _Manifest, partitions: Collection[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema) if manifest.schema else self._declared_schema
-        if schema is None:
-            raise FileNotFoundError(f"No table has been written at {self._root}.")
-        paths = [
+    def _folders(self, manifest: _Manifest, partitions: Collection[str] | None = None) -> list[str]:
+        return [
             f"{self._root}/{folder}"
             for name, folders in manifest.partitions.items()
             if partitions is None or name in partitions
             for folder in folders
         ]
+
+    def _scan(self, manifest: _Manifest, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema) if manifest.schema else self._declared_schema
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written at {self._root}.")
+        paths = self._folders(manifest, partitions)
         if not paths:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
@@ -76,12 +81,10 @@ class _Table:
         """Write a change, and return its folder or those of its partitions."""
         change = OwnFolder(self._spark, f"{self._root}/data", "change")
         write_folder(rows, str(change), partition_by)
-        if not partition_by:
-            return [f"data/{change.name}"]
-        written = [f"data/{change.name}/{name}" for name in change.names() if "=" in name]
+        written = _partition_folders(change) if partition_by else [str(change)]
         if not written:
             change.remove()
-        return written
+        return [folder.removeprefix(f"{self._root}/") for folder in written]
 
     def _commit(
         self,
@@ -185,3 +188,7 @@ def summing(*keys: str) -> Callable[[DataFrame], DataFrame]:
         return rows.groupBy(*keys).agg(*totals)
 
     return merge
+
+
+def _partition_folders(change: Location) -> list[str]:
+    return [f"{change}/{name}" for name in change.names() if name.startswith("part=")]

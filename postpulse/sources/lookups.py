@@ -89,7 +89,7 @@ class LookupReleases:
         return LookupFiles.inside(self.current_folder()).read(spark)
 
     def publish(self, lookups: Lookups, **attachments: DataFrame) -> None:
-        """Write the lists, and any further tables by name, to a new folder and then switch to it."""
+        """Write the lists, and any further tables by name, to a new folder and switch to it."""
         number = self._journal.newest() + 1
         name = f"release-{number}-{uuid.uuid4().hex}"
         LookupFiles.inside(f"{self._folder}/{name}").write(lookups)

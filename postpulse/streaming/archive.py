@@ -261,15 +261,15 @@ class DeletionMatcher(StreamJob):
             F.col("notice_id").alias("serial"),
             "micros",
         )
-        candidates = deliveries.join(notices.select("status_id"), "status_id", "left_semi").select(
+        withdrawn = scratch.materialize(notices.select("status_id").distinct())
+        candidates = deliveries.join(withdrawn, "status_id", "left_semi").select(
             "status_id",
             F.col("micros").alias("at"),
             F.lit(0).cast("bigint").alias("serial"),
             F.struct("micros", "user_id", "lang").alias("event"),
         )
-        found = with_next_event(
-            probes, candidates.distinct(), ["status_id"], self._reach, scratch.materialize
-        )
+        events = scratch.materialize(candidates.distinct())
+        found = with_next_event(probes, events, ["status_id"], self._reach, scratch.materialize)
         return found.select(
             F.col("serial").alias("notice_id"),
             "status_id",

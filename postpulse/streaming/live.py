@@ -114,8 +114,8 @@ class HashtagLeaderboard(StreamJob):
             if since is None:
                 return
             self._counts.upsert(added, batch_id)
-        touched = self._counts.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(since)))
-        self._leaders.upsert(touched, batch_id)
+        is_touched = F.col("hour_start") >= F.timestamp_seconds(F.lit(since))
+        self._leaders.upsert(self._counts.read().where(is_touched), batch_id)
 
     def leaderboard(self) -> DataFrame:
         return self._ranked(self._leaders.read()).select("hour_start", "rank", "tag", "posts")

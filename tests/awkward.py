@@ -135,7 +135,8 @@ def _post(random: Random, post_id: int) -> dict:
     if random.random() < 0.5:
         row["coordinates"] = {"type": "Point", "coordinates": random.choice(POINTS)}
     if random.random() < 0.05:
-        row["entities"][random.choice(["hashtags", "user_mentions"])] = random.choice([None, [None]])
+        broken_list = random.choice([None, [None]])
+        row["entities"][random.choice(["hashtags", "user_mentions"])] = broken_list
     if random.random() < 0.05:
         row["created_at"] = random.choice([*BROKEN_DATES, "??? Feb 25 21:00:00 -0300 2024"])
     if random.random() < 0.1:

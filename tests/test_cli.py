@@ -54,7 +54,10 @@ def test_released_edits_reach_the_collector_whose_store_is_then_compacted(run, s
         run("compact --store ~/job/words --table ~/compacted")
     assert stored("compacted", "palavra", "positivo", "hour") == [("bom", 1, 0), ("brasil", 1, 0)]
     run("list-retired --table ~/compacted")
-    assert capsys.readouterr().out.endswith("part=2024-02-26\n")
+    run("list-current --table ~/compacted")
+    retired, current = capsys.readouterr().out.splitlines()
+    assert retired.endswith("part=2024-02-26") and current.endswith("part=2024-02-26")
+    assert retired != current
 
 
 def test_published_records_can_be_consumed(run, stored):
@@ -72,8 +75,8 @@ def test_published_records_can_be_consumed(run, stored):
         ("relay-hashtags --track brasil --topic t --destination ~/job/t", "t", "key", ["0"]),
         ("capture --track ruim --limit 1 --topic t --destination ~/job/t", "t", "message_id", [2]),
         ("parse", "rows", "user_id", [1, 7]),
-        ("ingest", "posts", "screen_name", ["user_1", "user_7"]),
-        ("live-hashtags", "leaders", "tag", ["a"]),
+        ("ingest --export ~/job/copy", "copy", "screen_name", ["user_1", "user_7"]),
+        ("live-hashtags --export ~/job/copy", "copy", "tag", ["a"]),
     ],
 )
 def test_jobs_on_the_message_feed(run, stored, line, output, column, expected):
@@ -88,7 +91,7 @@ def test_jobs_on_the_message_feed(run, stored, line, output, column, expected):
         (f"log-minutes {LISTS}", "log", "word_rows", [3]),
         ("drop-repeats", "passed", "id", [1, 2]),
         ("match-deletions --notices ~/notices", "matches", "lifetime_micros", [4_000_000]),
-        (f"live-windows {LISTS}", "windows", "posts", [2] * 4),
+        (f"live-windows {LISTS} --export ~/job/copy", "copy", "posts", [2] * 4),
         ("live-sessions", "sessions", "user_id", [1, 7]),
         (f"live-moods {LISTS}", "moods", "mood", [-1.0, 1.0]),
     ],
@@ -121,12 +124,14 @@ def test_table_upkeep(spark, run, stored, tmp_path):
     assert stored("changes") == [(1, 1, 2, False)]
 
 
-def test_any_query_runs_by_name(run, stored, awkward_data):
+def test_any_query_runs_by_name(run, stored, awkward_data, capsys):
     assert all(query.__doc__ for query in all_queries().values())
+    run("list-queries")
+    assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     run(f"query forecast_term_volume --data {awkward_data} --as-of 2024-02-28 --output ~/out")
     assert {hour.day for (hour,) in stored("out", "hour_start")} == {28}
 
 
 def test_the_word_lists_must_be_named_in_one_way(run):
     with pytest.raises(SystemExit, match="--releases"):
-        run("annotate --input ~/posts --text-column text --output ~/out --polarity ~/lists/polarity")
+        run("annotate --input ~/posts --text-column text --output ~/out --affect ~/lists/affect")

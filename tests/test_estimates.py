@@ -70,11 +70,14 @@ def test_delivery_delays(spark, data_dir):
         for period in (day, "all"):
             delays[period].append(micros // 1_000)
     rows = rows_of(estimates.approx_delivery_delays(spark, data_dir))
-    assert [row[:4] for row in rows] == [(p, len(d), d[0], d[-1]) for p, d in sorted(delays.items())]
+    assert [row[:4] for row in rows] == [
+        (period, len(each), each[0], each[-1]) for period, each in sorted(delays.items())
+    ]
     for period, size, _, _, *quantiles in rows:
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(delays[period], value) + 1, bisect_right(delays[period], value)
+            first = bisect_left(delays[period], value) + 1
+            last = bisect_right(delays[period], value)
             slack = 0.002 * size + 1
             assert first <= last and first - slack <= share * size <= last + slack
 

@@ -43,8 +43,8 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
             post(2, word, posted=DAY),
             post(3, word, created_at="ontem"),
         ]
-        lookups = small_lookups(spark)
-        table = word_tables.backfill_words(posts_frame(spark, rows), lookups, str(tmp_path), **dates)
+        posts, lookups = posts_frame(spark, rows), small_lookups(spark)
+        table = word_tables.backfill_words(posts, lookups, str(tmp_path), **dates)
         return rows_of(table, "id", "dt", "palavra")
 
     assert run("bom") == run("bom") == [(1, MONDAY, "bom"), (2, TUESDAY, "bom")]
@@ -121,7 +121,8 @@ def test_releasing_the_same_edits_again_changes_nothing(spark, tmp_path, awkward
     curation.release_edits(inputs.lookups(spark, awkward_data), edits, releases)
     first = releases.read(spark)
     curation.release_edits(first, edits, releases)
-    assert rows_of(as_entries(releases.read(spark)).fillna(0)) == rows_of(as_entries(first).fillna(0))
+    second = releases.read(spark)
+    assert rows_of(as_entries(second).fillna(0)) == rows_of(as_entries(first).fillna(0))
     invalid = stored(spark, f"{releases.current_folder()}/invalid_edits", "verb")
     assert ("PUT",) in invalid and len(invalid) < edits.count()
 

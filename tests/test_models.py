@@ -192,6 +192,13 @@ def test_the_forecast_day_does_not_reach_its_own_forecast(spark):
     assert [row[2] for row in busy] == [0, 6] + [0] * 22
 
 
+def test_a_stray_early_arrival_hardly_lowers_the_forecast(spark):
+    terms = frame(spark, "term STRING", [("brasil",)])
+    rows = [post(0, received=-300 * DAY), *(post(n, received=60) for n in range(1, 101))]
+    forecasts = rows_of(forecast_volume(posts_frame(spark, rows), terms, TUESDAY), "forecast")
+    assert sum(value for (value,) in forecasts) == pytest.approx(100, rel=0.01)
+
+
 def test_topics_recover_planted_subjects(spark, dictionary):
     rows = [*subject_posts(90), post(100, "inclassificavel ruim"), post(101, None)]
     topics = daily_topics(posts_frame(spark, rows), dictionary, topics=3)

@@ -9,11 +9,14 @@ import pytest
 
 from postpulse.graph import algorithms, mentions
 from postpulse.graph.communities import hashtag_themes
+from postpulse.graph.polarity import propagate_polarity
 from postpulse.operators.pairs import tag_lists
-from postpulse.plans import networks
+from postpulse.plans import hashtags, inputs, networks
 from postpulse.plans.shared_sql import FIRSTS
-from tests.builders import frame, post, posts_frame
-from tests.comparison import rows_of, sql_rows
+from postpulse.plans.vocabulary_sql import PROPAGATED_POLARITY
+from postpulse.sources.tables import read_table
+from tests.builders import frame, post, posts_frame, write_tables
+from tests.comparison import assert_matches_sql, rows_of, sql_rows
 
 EDGES = "source BIGINT, target BIGINT"
 MENTION_WEIGHTS = f"WITH {FIRSTS} SELECT author, account_id, count(*) FROM mentions GROUP BY ALL"
@@ -61,11 +64,13 @@ def test_influence_is_the_fixed_point(spark, request, tables):
         assert (mentioned_by, total) == (len(weights), sum(weights))
 
 
-def test_page_rank_converges_on_cycles_chains_and_sinks(spark):
+def test_page_rank_converges_on_cycles_chains_sinks_and_a_sharded_hub(spark):
     cycle = [(n, (n + 1) % 7, 1) for n in range(7)]
     chain = [(n, n + 1, 2) for n in range(10, 45)]
     edges = [*cycle, *chain, *((n, 0, 3) for n in range(50, 70)), (80, 81, 1), (81, 80, 9)]
-    ranks = algorithms.page_rank(frame(spark, f"{EDGES}, weight BIGINT", edges))
+    edges += [(30, n, 1) for n in range(100, 120)]
+    weighted = frame(spark, f"{EDGES}, weight BIGINT", edges)
+    ranks = algorithms.page_rank(weighted, edges_per_shard=4)
     assert dict(rows_of(ranks)) == pytest.approx(solved_page_rank(edges), rel=1e-3)
 
 
@@ -134,3 +139,18 @@ def test_communities_of_the_supplied_tags_have_high_modularity(spark, small_data
     assert {tag: strength for tag, strength, _ in rows} == strengths
     assert all(community[name] == name <= tag for tag, name in community.items())
     assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.55
+
+
+def test_posts_with_thousands_of_tags_count_in_full(spark, tmp_path):
+    shared = [f"shared{n}" for n in range(70)]
+    spam = [post(n, tags=[*shared, *(f"once{n}x{k}" for k in range(5_000))]) for n in range(2)]
+    rows = [*spam, {**spam[0], "id": 2}, post(3, tags=shared[:2]), post(4, tags=shared)]
+    data_dir = write_tables(tmp_path, posts=rows)
+    pairs = rows_of(hashtags.hashtag_pairs(spark, data_dir), "tag_a", "tag_b", "posts")
+    assert pairs == [(a, b, 4 + ([a, b] == shared[:2])) for a, b in combinations(sorted(shared), 2)]
+
+
+def test_polarity_spreads_alike_when_most_words_are_too_rare_to_broadcast(spark, small_data):
+    posts, dictionary = read_table(spark, small_data, "posts"), inputs.dictionary(spark, small_data)
+    masses = propagate_polarity(posts, dictionary, max_broadcast_words=1_000)
+    assert_matches_sql(masses, small_data, PROPAGATED_POLARITY)

@@ -14,6 +14,7 @@ from postpulse.sinks.tables import UpsertTable
 from postpulse.sinks.topics import FolderDestination
 from postpulse.sources import feeds
 from postpulse.sources.lookups import LookupFiles
+from postpulse.sources.tables import table_location
 from postpulse.streaming.archive import DeletionMatcher, PostIngest, RepeatFilter
 from postpulse.streaming.base import StreamJob
 from postpulse.streaming.collector import SentimentCollector
@@ -56,6 +57,15 @@ def resume_after_crashes(monkeypatch, sabotage=lambda job: None):
     return crashes
 
 
+def crash_after_next_batch(job):
+    def process(batch, batch_id):
+        del job.process
+        job.process(batch, batch_id)
+        raise Crash
+
+    job.process = process
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -77,20 +87,26 @@ def resume_after_crashes(monkeypatch, sabotage=lambda job: None):
 def test_other_cuts_and_a_crash_after_each_batch_change_nothing(
     spark, awkward_data, monkeypatch, query
 ):
-    def crash_after_next_batch(job):
-        def process(batch, batch_id):
-            del job.process
-            job.process(batch, batch_id)
-            raise Crash
-
-        job.process = process
-
     monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=5))
     crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
     assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
     assert len(crashes) >= 3
 
 
+@pytest.mark.parametrize("query", [collection.avro_publisher, collection.consume_avro_topic])
+def test_a_table_too_large_for_one_batch_is_replayed_in_parts(
+    spark, small_data, monkeypatch, query
+):
+    in_one_batch = rows_of(query(spark, small_data))
+    table = "raw_messages" if query is collection.avro_publisher else "topic_records"
+    size = table_location(spark, small_data, table).size()
+    per_core = size // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(inputs, "REPLAY_BYTES_PER_CORE", per_core)
+    crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
+    assert rows_of(query(spark, small_data)) == in_one_batch
+    assert len(crashes) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -112,6 +128,7 @@ def test_a_crash_between_two_tables_changes_nothing(spark, awkward_data, monkeyp
         upsert(table, rows, batch_id)
 
     monkeypatch.setattr(UpsertTable, "upsert", upsert_at_second_attempt)
+    monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=2))
     crashes = resume_after_crashes(monkeypatch)
     assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
     assert crashes
@@ -159,7 +176,8 @@ def test_relay_continues_its_counter_in_a_new_process(spark, tmp_path):
     deliver(spark, new_job(), feed, message(1, post(1, "one", tags=["a", "a"])))
     deliver(spark, new_job(), feed, message(2, '{"delete":{"status":{"id":3}}}'))
     deliver(spark, new_job(), feed, message(3, post(3, "three", tags=["b"])))
-    assert stored(spark, topic.folder, "key", "value") == [("0", "one"), ("1", "one"), ("2", "three")]
+    sent = stored(spark, topic.folder, "key", "value")
+    assert sent == [("0", "one"), ("1", "one"), ("2", "three")]
     assert stored(spark, tmp_path / "job/notices", "kind", "status_id") == [("delete", 3)]
 
 

@@ -92,6 +92,11 @@ def test_a_long_text_is_cleaned_to_its_end(spark):
     assert words == ["acao"] * 50_000 + ["ultimo"]
 
 
+def test_unclosed_tags_and_links_take_linear_time(spark):
+    values = ["<a " * 300_000, "<a " * 300_000 + ">x"]
+    assert applied(spark, text.clean, values) == [values[0], "x"]
+
+
 def test_words_are_cut_at_everything_but_letters_and_apostrophes(spark):
     (words,) = applied(spark, text.words, ["RT @ana_b: #Bom https://t.example/ab1cde d'agua"])
     assert words == ["ana", "bom", "https", "example", "cde", "d'agua"]
@@ -122,7 +127,8 @@ def test_default_stop_words_match_cleaned_text(spark):
 
 
 def test_annotation_keeps_any_columns_and_pairs_repeated_entries(spark):
-    rows = frame(spark, "`a.b` INT, `the words` STRING", [(1, "die casa"), (2, "que de"), (3, None)])
+    values = [(1, "die casa"), (2, "que de"), (3, None)]
+    rows = frame(spark, "`a.b` INT, `the words` STRING", values)
     annotated = annotate_words(rows, "the words", small_lookups(spark))
     assert annotated.columns[:3] == ["a.b", "the words", "palavra"]
     assert [row[2:] for row in rows_of(annotated)] == [
