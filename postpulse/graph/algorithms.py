@@ -8,6 +8,8 @@ into shards or joined between stored tables, where adaptive execution can split
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from postpulse.scratch import Scratch, cached, materialize
 
 DAMPING = 0.85
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 1_000_000
 
 # Under this many edges, starting a job costs more than running it, so a pass takes several steps.
 SMALL_GRAPH_EDGES = 1_000_000
@@ -46,11 +48,11 @@ def page_rank(
     sum. Let `floor` be the result of one pass from zero: once a pass moves no node by more than
     `e * floor`, no node is further than `e` from its solution.
 
-    The edges are partitioned and sorted once. A step shuffles only the values, one copy for each
-    shard of a node's edges, and the partial sums of what flows along them.
+    A large graph's edges are partitioned and sorted once. A step shuffles only the values, one copy
+    for each shard of a node's edges, and the partial sums of what flows along them.
     """
     x, move = F.col("x"), F.col("move")
-    with Scratch() as scratch, cached(_sharded_shares(edges, edges_per_shard, scratch)) as shares:
+    with Scratch() as scratch, _sharded_shares(edges, edges_per_shard, scratch) as shares:
 
         def advance(values: DataFrame) -> DataFrame:
             each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
@@ -193,9 +195,10 @@ def core_numbers(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -
         return materialize(state.select("node", "degree", core.cast("int")))
 
 
-def _sharded_shares(edges: DataFrame, edges_per_shard: int, scratch: Scratch) -> DataFrame:
+@contextmanager
+def _sharded_shares(edges: DataFrame, shard_size: int, scratch: Scratch) -> Iterator[DataFrame]:
     """Edges as `source`, `shard`, `share` of the source's weight, `node` and its own `shards`."""
-    shard_count = F.ceil(F.count("*") / edges_per_shard).cast("int")
+    shard_count = F.ceil(F.count("*") / shard_size).cast("int")
     sources = scratch.materialize(
         edges.groupBy("source").agg(F.sum("weight").alias("total"), shard_count.alias("shards"))
     )
@@ -208,9 +211,15 @@ def _sharded_shares(edges: DataFrame, edges_per_shard: int, scratch: Scratch) ->
     receivers = sources.select(F.col("source").alias("node"), "shards")
     # An empty loop on every source keeps nodes that nothing points to in each step's result.
     loops = receivers.withColumns({"source": F.col("node"), "shard": F.lit(0), "share": F.lit(0.0)})
-    shares = flows.join(receivers, "node", "left").fillna({"shards": 1}).unionByName(loops)
+    addressed = flows.join(receivers, "node", "left").fillna({"shards": 1})
+    shares = scratch.materialize(addressed.unionByName(loops))
+    if shares.count() <= shard_size:
+        # Left as files, so few edges can be broadcast, which beats any partitioning.
+        yield shares
+        return
     by_shard = "source", "shard"
-    return scratch.materialize(shares).repartition(*by_shard).sortWithinPartitions(*by_shard)
+    with cached(shares.repartition(*by_shard).sortWithinPartitions(*by_shard)) as partitioned:
+        yield partitioned
 
 
 def _undercut(graph: DataFrame, state: DataFrame) -> DataFrame:

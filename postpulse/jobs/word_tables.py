@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.files import Location
@@ -60,17 +60,15 @@ def backfill_words(
         table.replace_partitions(rows, F.col("dt"), own_dates)
         return table
 
-    def chosen(day: Column) -> Column:
-        return author_language_is(language) & day.between(str(first), str(last))
+    is_chosen = author_language_is(language) & F.col("dt").between(str(first), str(last))
+    by_arrival = posts.withColumn("dt", utc_date("received_at"))
+    unreadable = by_arrival.where(is_chosen & posted_at().isNull())
+    traces = unreadable.select("id", "received_at", "created_at", "text", "dt")
+    rebuild("quarantine", traces.hint("rebalance", "dt"))
 
-    arrived_on, posted_on = utc_date("received_at"), utc_date(posted_at())
-    unreadable = posts.where(chosen(arrived_on) & posted_on.isNull()).select(
-        "id", "received_at", "created_at", "text", arrived_on.alias("dt")
-    )
-    rebuild("quarantine", unreadable.hint("rebalance", "dt"))
-
-    kept, handle = ("created_at", "text", "coordinates"), F.struct("user.screen_name")
-    firsts = first_deliveries(posts, *kept, only=chosen(posted_on), user=handle, dt=posted_on)
+    by_posting = posts.withColumn("dt", utc_date(posted_at()))
+    kept = "dt", "created_at", "text", "coordinates"
+    firsts = first_deliveries(by_posting, *kept, only=is_chosen, user=F.struct("user.screen_name"))
     # Posts are dealt out by date before they fan out into words, which keeps the files few. A
     # busy date spans several ranges.
     by_date = compact_posts(firsts.repartitionByRange("dt", "id"), "dt")
