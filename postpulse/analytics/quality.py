@@ -49,32 +49,44 @@ def failing_deliveries(posts: DataFrame) -> DataFrame:
     """The deliveries that fail a check, with the `rules` they fail and how many `copies` do.
 
     Every delivery of a post but the first is `redelivered`. Exact copies of the first cannot be
-    told apart, so they are listed as one row for the original and one for all the others.
+    told apart, so they are listed as one row for the original and one for all the others. A repeat
+    with no other fault is named by `id` and `received_at` alone, which keeps the contents of sound
+    rows out of the join.
     """
+    checks = (F.when(fails, rule) for rule, fails in row_checks().items())
+    rules = F.col("rules")
+    contents = F.when(F.size(rules) > 0, F.struct(*posts.drop("id", "received_at").columns))
     repeated = materialize(
         posts.groupBy("id")
         .agg(F.min("received_at").alias("first_at"), F.count("*").alias("deliveries"))
         .where(F.col("deliveries") > 1)
         .drop("deliveries")
     )
-    marked = posts.join(repeated, "id", "left")
-    post = F.struct(*posts.columns).alias("post")
+    suspects = materialize(
+        with_column_once(posts, "rules", F.array_compact(F.array(*checks)))
+        .select("id", "received_at", contents.alias("contents"), rules)
+        .join(repeated, "id", "left")
+        .where(F.isnotnull("contents") | F.isnotnull("first_at"))
+    )
+    row = F.struct("id", "received_at", "contents", rules).alias("row")
     is_repeated_first = F.col("received_at").eqNullSafe(F.col("first_at"))
-    singly = marked.where(~is_repeated_first).select(
-        post, F.isnotnull("first_at").alias(REDELIVERED), F.lit(1).alias("copies")
+    singly = suspects.where(~is_repeated_first).select(
+        row, F.isnotnull("first_at").alias("is_repeat"), F.lit(1).alias("copies")
     )
     original_and_rest = F.stack(F.lit(2), F.lit(False), F.expr("1L"), F.lit(True), F.col("n") - 1)
     grouped = (
-        marked.where(is_repeated_first)
+        suspects.where(is_repeated_first)
         .groupBy("id")
-        .agg(F.any_value(post).alias("post"), F.count("*").alias("n"))
-        .select("post", original_and_rest.alias(REDELIVERED, "copies"))
-        .where(F.col("copies") > 0)
+        .agg(F.any_value(row).alias("row"), F.count("*").alias("n"))
+        .select("row", original_and_rest.alias("is_repeat", "copies"))
+    )
+    all_rules = F.when(F.col("is_repeat"), F.array_append(rules, REDELIVERED)).otherwise(rules)
+    return (
+        singly.union(grouped)
+        .select("row.*", "is_repeat", "copies")
+        .select("id", "received_at", "contents.*", all_rules.alias("rules"), "copies")
+        .where((F.size(rules) > 0) & (F.col("copies") > 0))
     )
-    rows = singly.union(grouped).select("post.*", REDELIVERED, "copies")
-    checks = {**row_checks(), REDELIVERED: F.col(REDELIVERED)}
-    rules = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in checks.items())))
-    return with_column_once(rows, "rules", rules).where(F.size("rules") > 0).drop(REDELIVERED)
 
 
 def validation_report(posts: DataFrame, failing: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from postpulse.scratch import materialize
 from postpulse.sinks.topics import Destination, open_destination
 from postpulse.sources import feeds
 from postpulse.sources.lookups import read_term_list
-from postpulse.sources.topics import topic_stream
+from postpulse.sources.topics import as_messages, topic_stream
 from postpulse.streaming import archive, collector, live, publishers
 from postpulse.streaming.base import DEFAULT_INTERVAL, StreamJob
 
@@ -26,16 +26,19 @@ _STREAM = (
     optional("--once", "process what has arrived, then stop", action="store_true"),
     optional("--max-files", "most files to read in one batch", type=int),
 )
+_TOPIC_SOURCE = (
+    optional("--source-topic", "read this topic from kafka://host:port or a stand-in folder"),
+    optional("--kafka", "Kafka client settings", nargs="+", default=[], metavar="NAME=VALUE"),
+)
 _MESSAGES = (
     *_STREAM,
+    *_TOPIC_SOURCE,
     optional("--bare-lines", "the files hold stream lines with no wrapper", action="store_true"),
 )
-_KAFKA = optional("--kafka", "Kafka client settings", nargs="+", default=[], metavar="NAME=VALUE")
 _PUBLISHER = (
     *_MESSAGES,
     required("--destination", "kafka://host:port, or a folder that stands in for the broker"),
     required("--topic", "the topic to publish to"),
-    _KAFKA,
 )
 _EXPORT = optional("--export", "new folder for a plain Parquet copy of the final table")
 _TRACK = required("--track", "terms to track", nargs="+", metavar="TERM")
@@ -103,11 +106,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _run(job, _messages(spark, args), args, job.posts)
 
 
-@command(*_STREAM, _KAFKA, optional("--topic", "read this topic of a publisher's destination"))
+@command(*_STREAM, *_TOPIC_SOURCE)
 def consume_avro(spark: SparkSession, args: Namespace) -> None:
     """Decode flat Avro records into a table."""
-    if args.topic:
-        stream = topic_stream(spark, args.source, args.topic, _kafka_settings(args))
+    if args.source_topic:
+        stream = _topic(spark, args)
     else:
         stream = feeds.record_feed(args.source).stream(spark, args.max_files)
     _run(archive.AvroConsumer(spark, args.output), stream, args)
@@ -186,7 +189,13 @@ def _run(
         table().write.parquet(args.export)
 
 
+def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    return topic_stream(spark, args.source, args.source_topic, _kafka_settings(args))
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.source_topic:
+        return as_messages(_topic(spark, args))
     if args.bare_lines:
         return feeds.bare_line_stream(spark, args.source, args.max_files)
     return feeds.message_feed(args.source).stream(spark, args.max_files)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators.matching import term_file_content, terms_from_lines
 from postpulse.operators.words import Lookups, build_dictionary
@@ -50,7 +51,9 @@ def terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_files(spark: SparkSession, data_dir: str) -> LookupFiles:
     """The lexicons where they lie, and the stop list written out as a file of lines."""
     stop_file = new_folder(spark, "stop-words")
-    read_table(spark, data_dir, "stop_words").write.text(stop_file)
+    # An entry with a line break matches no word, but its pieces would.
+    is_one_line = ~F.col("word").rlike(r"[\r\n]")
+    read_table(spark, data_dir, "stop_words").where(is_one_line).write.text(stop_file)
     return LookupFiles(
         stop_file, f"{data_dir}/polarity_lexicon.parquet", f"{data_dir}/affect_lexicon.parquet"
     )
@@ -70,17 +73,20 @@ def replay_into(
     combine: Callable[..., DataFrame] = lambda stream: stream,
     parts: int | None = None,
 ) -> None:
-    """Stream stored tables through `job` in order of arrival, in `parts` batches.
+    """Stream stored tables through `job`, in batches of a size that suits the cluster.
 
-    By default, tables that fit in one batch are streamed from where they lie. Larger ones are cut
-    into spans of arrival time, since nothing says that their files are in that order.
+    The files are streamed from where they lie. Nothing says that they are in order of arrival, so
+    if the job needs that order and one batch cannot hold them all, the rows are instead landed in
+    a feed as several spans of arrival time. `parts` fixes the number of spans.
     """
     spark = job.spark
-    if parts is None:
+    batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    if parts is None and job.needs_arrival_order:
         size = sum(table_location(spark, data_dir, name).size() for name in tables)
-        parts = 1 + size // (REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    if parts == 1:
-        job.catch_up(combine(*(stream_table(spark, data_dir, name) for name in tables)))
+        parts = 1 + size // batch_bytes
+    if parts in (None, 1):
+        streams = (stream_table(spark, data_dir, name, batch_bytes) for name in tables)
+        job.catch_up(combine(*streams))
         return
     with temporary_folder(spark, "landing") as landing:
         archives = {

@@ -1,21 +1,28 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on.
+
+Results depend on none of these settings; they only make the jobs cheaper to run. The library never
+changes a session that it is given, so pass `SETTINGS` to the builder of your own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Split a hot join key even when the step that follows then needs its own shuffle.
-SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# A streaming job also applies these to the private copy of the session that runs its batches.
+BATCH_SETTINGS = {
+    # Split a hot join key even when the step that follows then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to few partitions keeps a file open for each, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
 
-# Results depend on none of these settings; they only make the jobs cheaper to run.
 SETTINGS = {
+    **BATCH_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    SPLIT_HOT_KEYS: "true",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -35,16 +42,3 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-@contextmanager
-def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting that the session leaves unset a value for the length of a `with` block."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)

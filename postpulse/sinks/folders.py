@@ -9,22 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.files import Location
-from postpulse.session import tuned
-
-# A task that writes to at most this many partitions keeps a file open for each. Spark would
-# otherwise sort all of the task's rows by partition first.
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
-
-
-def write_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a Parquet folder that must not exist yet."""
-    with tuned(rows.sparkSession, *_OPEN_FILES):
-        rows.write.partitionBy(*partition_by).parquet(folder)
 
 
 def write_new(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like `write_folder`, but return the rows as read back from the files."""
-    write_folder(rows, folder, partition_by)
+    """Write a Parquet folder that must not exist yet, and read it back."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return read_folder(rows.sparkSession, folder, rows.schema)
 
 
@@ -36,15 +25,14 @@ def write_batch(
     file_format: str = "parquet",
 ) -> None:
     """Write a micro-batch under its id, so that a replay takes the place of the first attempt."""
-    with tuned(rows.sparkSession, *_OPEN_FILES):
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .write.format(file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by, "batch_id")
-            .save(folder)
-        )
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .write.format(file_format)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .save(folder)
+    )
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse.files import Journal, Location, OwnFolder
-from postpulse.sinks.folders import no_rows, write_folder
+from postpulse.sinks.folders import no_rows
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class _Table:
     def _stage(self, rows: DataFrame, *partition_by: str) -> list[str]:
         """Write a change, and return its folder or those of its partitions."""
         change = OwnFolder(self._spark, f"{self._root}/data", "change")
-        write_folder(rows, str(change), partition_by)
+        rows.write.partitionBy(*partition_by).parquet(str(change))
         written = _partition_folders(change) if partition_by else [str(change)]
         if not written:
             change.remove()

@@ -14,6 +14,7 @@ from postpulse import schemas
 from postpulse.files import Location
 
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_LINE_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,21 @@ def bare_line_stream(
 ) -> DataFrame:
     """Text files of stream lines with no wrapper, in the shape of a message feed.
 
-    A line arrives when its file was last written. Its id is a hash of file name and content, so
-    it is the same on a replay, but says nothing about the order of lines within the file.
+    A line arrives when its file was last written. Its id is a hash of the file's name above its
+    line number, so it is the same on a replay and keeps the file's order. Numbering the lines
+    takes reading each file in one piece, so land files of modest size.
     """
-    lines = _stream_reader(spark, max_files_per_batch).text(folder)
+    files = _stream_reader(spark, max_files_per_batch).text(folder, wholetext=True)
+    lines = files.where(F.col("value") != "").select(
+        F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS).alias("first_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")).alias("number", "line"),
+    )
     return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        (F.col("first_id") + F.col("number")).alias("message_id"),
         F.lit(0).cast("bigint").alias("connection_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
+        "received_at",
+        F.rtrim("line", F.lit("\r")).alias("payload"),
     )
 
 

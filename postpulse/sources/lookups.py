@@ -86,13 +86,13 @@ class LookupReleases:
         return f"{self._folder}/{self._journal.read(number)}"
 
     def read(self, spark: SparkSession) -> Lookups:
-        return LookupFiles.inside(self.current_folder()).read(spark)
+        release = self.current_folder()
+        return Lookups(*(spark.read.parquet(f"{release}/{title}") for title in Lookups._fields))
 
     def publish(self, lookups: Lookups, **attachments: DataFrame) -> None:
         """Write the lists, and any further tables by name, to a new folder and switch to it."""
         number = self._journal.newest() + 1
         name = f"release-{number}-{uuid.uuid4().hex}"
-        LookupFiles.inside(f"{self._folder}/{name}").write(lookups)
-        for title, rows in attachments.items():
+        for title, rows in {**lookups._asdict(), **attachments}.items():
             rows.write.parquet(f"{self._folder}/{name}/{title}")
         self._journal.write(number, name)

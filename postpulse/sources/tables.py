@@ -41,10 +41,11 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     return _spread(table, location) if spread else table
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int) -> DataFrame:
     """One table of the folder as a stream of its files, spread as `read_table` spreads it."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A stream takes a plain path for a folder. As a pattern, it may name a single file too.
-    files = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    files = reader.parquet(f"{folder}/{{{name}.parquet}}")
     return _spread(files, table_location(spark, folder, name))
 
 

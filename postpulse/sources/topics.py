@@ -45,3 +45,13 @@ def kafka_records(rows: DataFrame) -> DataFrame:
         F.col("timestamp").alias("appended_at"),
         F.col("value").alias("datum"),
     )
+
+
+def as_messages(records: DataFrame) -> DataFrame:
+    """Topic records that each hold one stream line, in the shape of a message feed."""
+    return records.select(
+        F.col("record_id").alias("message_id"),
+        F.lit(0).cast("bigint").alias("connection_id"),
+        F.col("appended_at").alias("received_at"),
+        F.col("datum").cast("string").alias("payload"),
+    )

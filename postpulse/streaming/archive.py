@@ -154,6 +154,7 @@ class RepeatFilter(StreamJob):
     """
 
     output_mode = "update"
+    needs_arrival_order = True
 
     def __init__(
         self, spark: SparkSession, folder: str, memory_seconds: int = DAY, lateness: str = "1 hour"

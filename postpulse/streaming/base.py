@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from postpulse.files import Journal, Location
 from postpulse.operators.deliveries import first_deliveries
 from postpulse.scratch import cached
+from postpulse.session import BATCH_SETTINGS
 from postpulse.sinks.tables import UpsertTable
 
 DEFAULT_INTERVAL = "1 minute"
@@ -27,6 +28,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the result depends on each batch holding later arrivals than the one before.
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -60,9 +63,15 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
         )
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        settings = batch.sparkSession.conf
+        for name, value in BATCH_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
+        self.process(batch, batch_id)
+
 
 class BatchCounter:
     """A running total that survives restarts and gives a replayed batch its old starting value."""
@@ -74,9 +83,11 @@ class BatchCounter:
         """The total over all earlier batches, each of which must have been recorded."""
         return self._totals.read(batch_id) if batch_id else 0
 
+    def has_recorded(self, batch_id: int) -> bool:
+        return self._totals.newest() > batch_id
+
     def record(self, batch_id: int, total: int) -> None:
-        if self._totals.newest() <= batch_id:
-            self._totals.write(batch_id + 1, total)
+        self._totals.write(batch_id + 1, total)
 
     def latest(self) -> int:
         return self.before(self._totals.newest())
@@ -99,9 +110,11 @@ class SeenPosts:
         The ids are recorded only once the block has stored its own results, so a batch that
         fails halfway finds the same posts new when it is replayed.
         """
-        lowest, highest = deliveries.agg(F.min("id"), F.max("id")).first()
-        known = self._ids.read().where(F.col("id").between(lowest, highest))
         firsts = first_deliveries(deliveries, *(c for c in deliveries.columns if c != "id"))
-        with cached(firsts.join(known, "id", "left_anti")) as new:
+        if self._ids.exists():
+            lowest, highest = deliveries.agg(F.min("id"), F.max("id")).first()
+            known = self._ids.read().where(F.col("id").between(lowest, highest))
+            firsts = firsts.join(known, "id", "left_anti")
+        with cached(firsts) as new:
             yield new
             self._ids.upsert(new.select("id"), batch_id)

@@ -31,6 +31,8 @@ class SentimentWindows(StreamJob):
     not depend on how the stream is cut.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -84,6 +86,7 @@ class HashtagLeaderboard(StreamJob):
     """
 
     output_mode = "update"
+    needs_arrival_order = True
 
     _COLUMNS = "hour_start TIMESTAMP, tag STRING, posts BIGINT"
 
@@ -136,6 +139,8 @@ class AuthorSessions(StreamJob):
     end, and a batch rewrites only the days that its posts can reach.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -206,6 +211,8 @@ class AuthorMood(StreamJob):
     into the stored state. Every batch publishes the authors that it changed.
     """
 
+    needs_arrival_order = True
+
     _STATE = """posts BIGINT, mood DOUBLE,
         current_streak BIGINT, longest_streak BIGINT, last_post_id BIGINT"""
 

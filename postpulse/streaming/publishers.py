@@ -68,6 +68,8 @@ class HashtagRelay(StreamJob):
     can drop repeats by key. Control notices are reported in `notices/` and never applied.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -89,6 +91,8 @@ class HashtagRelay(StreamJob):
         return kept.select(parsed.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._sent.has_recorded(batch_id):
+            return
         first_key = self._sent.before(batch_id)
         with cached(batch) as parsed, Scratch() as scratch:
             uses = records.hashtag_rows(statuses(parsed), *_ARRIVAL_ORDER, "text")
@@ -107,6 +111,8 @@ class RawCapture(StreamJob):
     across batches and restarts, and `run` and `catch_up` return once it is reached.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -129,6 +135,8 @@ class RawCapture(StreamJob):
         return parsed.where(passes).select(*_ARRIVAL_ORDER, "payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._sent.has_recorded(batch_id):
+            return
         sent = self._sent.before(batch_id)
         if sent < self._limit:
             with cached(batch.orderBy(*_ARRIVAL_ORDER).limit(self._limit - sent)) as lines:

@@ -47,6 +47,7 @@ LAST_EDITS = [
     (100, at(DAY + 60), "stop", "remove", "triste", None, None, None, None),
     (101, at(DAY + 59), "polarity", "put", "governo", 1, 0, 9.0, 9.0),
     (102, at(2 * DAY), "stop", "put", "OTIMO", None, None, None, None),
+    (103, at(2 * DAY), "stop", "put", "fila\nportal", None, None, None, None),
 ]
 OTHER_LINES = [
     None,
@@ -69,6 +70,7 @@ OTHER_LINES = [
     ' {"text":"",\n"id":-9223372036854775808}\r\n',
     '{"id":3,"text":"brasil","lang":"pt","user":"x","entities":7,"coordinates":[]}',
     '{"id":4,"text":"brasil","user":{"lang":"pt"},"coordinates":{"coordinates":["1.5",2.5]}}',
+    '{"id":5,"entities":{"user_mentions":[{"id":"x"},{}],"hashtags":[{"text":"a"}]},"text":"bom"}',
     '{"delete":null,"limit":{"track":-1}}',
     '{"delete":[],"warning":{"percent_full":3000000000}}',
     '{"delete":{},"limit":{"track":900}}',

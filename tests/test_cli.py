@@ -65,10 +65,19 @@ def test_published_records_can_be_consumed(run, stored):
         "publish-avro --once --source ~/lines --output ~/publisher --destination ~/broker"
         " --topic posts --track brasil --follow 7"
     )
-    run("consume-avro --once --source ~/broker --topic posts --output ~/consumer")
+    run("consume-avro --once --source ~/broker --source-topic posts --output ~/consumer")
     assert stored("consumer/records", "id", "text") == [(1, "Brasil bom"), (2, "ruim")]
 
 
+def test_captured_lines_can_be_read_from_their_topic(run, stored):
+    run(
+        "capture --once --source ~/lines --output ~/capture --destination ~/broker"
+        " --topic raw --track brasil"
+    )
+    run("parse --once --source ~/broker --source-topic raw --output ~/parsed")
+    assert stored("parsed/rows", "id", "text") == [(1, "Brasil bom")]
+
+
 @pytest.mark.parametrize(
     ("line", "output", "column", "expected"),
     [

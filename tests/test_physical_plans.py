@@ -47,7 +47,9 @@ def test_scores_are_the_same_when_the_lexicons_are_too_large_to_broadcast(spark,
 
 def test_each_line_is_parsed_once_however_it_is_filtered(spark, small_data, plan_of):
     posts = statuses(parse_messages(read_table(spark, small_data, "raw_messages")))
-    assert plan_of(posts.where("lang = 'pt' AND user.id > 0")).count("from_json(") == 1
+    plan = plan_of(posts.where("lang = 'pt' AND user.id > 0"))
+    # `fault` is null for all but the few lines that the first parse stumbled on.
+    assert re.findall(r"from_json\(.*?(payload#|\.fault)", plan) == ["payload#", ".fault"]
 
 
 def test_only_the_needed_nested_fields_are_read(spark, small_data, plan_of):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from postpulse import schemas
 from postpulse.operators.matching import Subscription
 from postpulse.plans import collection, inputs, live
+from postpulse.session import BATCH_SETTINGS
 from postpulse.sinks.tables import UpsertTable
 from postpulse.sinks.topics import FolderDestination
 from postpulse.sources import feeds
@@ -94,19 +95,49 @@ def test_other_cuts_and_a_crash_after_each_batch_change_nothing(
 
 
 @pytest.mark.parametrize("query", [collection.avro_publisher, collection.consume_avro_topic])
-def test_a_table_too_large_for_one_batch_is_replayed_in_parts(
-    spark, small_data, monkeypatch, query
-):
+def test_cuts_and_crashes_change_no_avro_record(spark, small_data, monkeypatch, query):
     in_one_batch = rows_of(query(spark, small_data))
-    table = "raw_messages" if query is collection.avro_publisher else "topic_records"
-    size = table_location(spark, small_data, table).size()
-    per_core = size // spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(inputs, "REPLAY_BYTES_PER_CORE", per_core)
+    monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=2))
     crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
     assert rows_of(query(spark, small_data)) == in_one_batch
     assert len(crashes) == 2
 
 
+@pytest.mark.parametrize("publisher", [HashtagRelay, AvroPublisher])
+def test_a_large_table_is_replayed_in_several_batches(spark, tmp_path, monkeypatch, publisher):
+    for number in (3, 1, 2):
+        line = frame(spark, schemas.RAW_MESSAGES, [message(number, post(number, tags=["a"]))])
+        line.coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw_messages.parquet")
+    size = table_location(spark, str(tmp_path), "raw_messages").size()
+    per_core = 2 * size // (5 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(inputs, "REPLAY_BYTES_PER_CORE", per_core)
+    topic = FolderDestination(f"{tmp_path}/topic")
+    job = publisher(spark, f"{tmp_path}/job", topic, "posts", Subscription())
+    inputs.replay_into(job, str(tmp_path), "raw_messages")
+    batches, numbers = zip(*stored(spark, topic.folder, "batch_id", "message_id"), strict=True)
+    assert batches == (0, 1, 2)
+    assert numbers == ((1, 2, 3) if job.needs_arrival_order else (3, 1, 2))
+
+
+def test_a_batch_sent_just_before_a_crash_is_sent_again_under_the_same_keys(
+    spark, tmp_path, monkeypatch
+):
+    sent = []
+
+    class FailingBroker:
+        def publish(self, messages, batch_id):
+            sent.append(rows_of(messages, "key", "hashtag"))
+            if len(sent) == 2:
+                raise Crash
+
+    resume_after_crashes(monkeypatch)
+    job = HashtagRelay(spark, f"{tmp_path}/job", FailingBroker(), "tags", Subscription())
+    feed = feeds.message_feed(f"{tmp_path}/feed")
+    deliver(spark, job, feed, message(1, post(1, tags=["a"])))
+    deliver(spark, job, feed, message(3, post(3, tags=["c"])), message(2, post(2, tags=["b"])))
+    assert sent == [[("0", "a")], [("1", "b"), ("2", "c")], [("1", "b"), ("2", "c")]]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -206,6 +237,25 @@ def test_ingest_sets_notices_and_broken_lines_aside(spark, tmp_path):
     ]
 
 
+def test_a_job_leaves_the_settings_of_its_callers_session_alone(spark, awkward_data):
+    session = spark.newSession()
+    for name in BATCH_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    assert rows_of(collection.raw_capture(session, awkward_data))
+    assert session.conf.getAll == before
+
+
+def test_bare_lines_keep_their_order_in_the_file(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/lines.txt").write_bytes(b"z\r\n\r\nz\r\na\r\nleft over\r\n")
+    topic = FolderDestination(f"{tmp_path}/topic")
+    job = RawCapture(spark, f"{tmp_path}/job", topic, "raw", ["brasil"], limit=4)
+    job.catch_up(feeds.bare_line_stream(spark, f"{tmp_path}/feed"))
+    captured = stored(spark, topic.folder, "message_id", "value")
+    assert [line for _, line in captured] == ["z", "", "z", "a"]
+
+
 def test_repeats_extend_the_memory_and_old_ids_are_forgotten(spark, tmp_path):
     job, feed = RepeatFilter(spark, str(tmp_path / "job")), feeds.post_feed(f"{tmp_path}/feed")
     for received in (5, 5, DAY + 5, 2 * DAY + 5, 3 * DAY + 6):
