@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import digest
 from postpulse.functions.posts import mentioned_accounts
 from postpulse.functions.text import clean
 from postpulse.functions.times import DAY, MINUTE, period_number, utc_date, utc_hour
@@ -84,23 +85,24 @@ def coordinated_bursts(
     copies = materialize(
         with_column_once(authored, "message", F.trim(F.regexp_replace(unlinked, " {2,}", " ")))
         .where((F.length("message") >= min_length) & ~F.col("message").startswith("rt @"))
+        .withColumn("digest", digest(F.col("message")))
         .withColumn("slot", period_number("posted_at", gap_seconds))
         .drop("text")
     )
-    slots = copies.groupBy("message", "slot").agg(
+    slots = copies.groupBy("digest", "slot").agg(
         F.min("posted_at").alias("started_at"),
         F.max("posted_at").alias("ended_at"),
         F.count("*").alias("posts"),
     )
     # Few runs are long enough to qualify, so the table that is joined back is small.
     long_runs = materialize(
-        with_run_start(slots, ["message"], gap_seconds)
-        .withColumn("posts", F.sum("posts").over(Window.partitionBy("message", "run_start")))
+        with_run_start(slots, ["digest"], gap_seconds)
+        .withColumn("posts", F.sum("posts").over(Window.partitionBy("digest", "run_start")))
         .where(F.col("posts") >= min_authors)
-        .select("message", "slot", "run_start")
+        .select("digest", "slot", "run_start")
     )
     return (
-        copies.join(long_runs, ["message", "slot"])
+        copies.join(long_runs, ["digest", "slot"])
         .groupBy("message", F.col("run_start").alias("started_at"))
         .agg(
             F.min("id").alias("first_post_id"),
@@ -126,8 +128,8 @@ def repost_reach(posts: DataFrame) -> DataFrame:
         posts,
         "user_id",
         followers=F.when(followers.between(0, MAX_COUNT), followers),
-        says=_digest(F.concat("user.screen_name", F.lit(": "), text)),
-        quotes=F.when(text.startswith(mark), _digest(F.substr(text, F.lit(len(mark) + 1)))),
+        says=digest(F.concat("user.screen_name", F.lit(": "), text)),
+        quotes=F.when(text.startswith(mark), digest(F.substr(text, F.lit(len(mark) + 1)))),
     )
     originals = firsts.groupBy(F.col("says").alias("message")).agg(
         F.min(F.struct("posted_at", "id", "user_id")).alias("first")
@@ -161,7 +163,7 @@ def automation_signals(posts: DataFrame, min_posts: int = 5) -> DataFrame:
         dated_posts(
             posts,
             "user_id",
-            text_digest=_digest(text),
+            text_digest=digest(text),
             has_link=text.contains("http://") | text.contains("https://"),
         ).where(F.isnotnull("user_id"))
     )
@@ -231,11 +233,6 @@ def response_times(posts: DataFrame, within_seconds: int = DAY) -> DataFrame:
     )
 
 
-def _digest(text: Column) -> Column:
-    """Stands in for a whole text in a shuffle, where only equality matters."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def _rhythm(activity: DataFrame) -> DataFrame:
     """The exact median and the share of the commonest gap between each author's posts.
 

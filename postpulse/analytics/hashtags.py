@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import and_null
 from postpulse.functions.posts import tags
 from postpulse.functions.text import clean_words
 from postpulse.functions.times import HOUR, period_number
@@ -67,21 +68,16 @@ def keywords(
     posts: DataFrame, stop_words: DataFrame, min_posts: int = 5, count: int = 10
 ) -> DataFrame:
     """The words most typical of each tag: common in its posts and rare beside other tags."""
-    common_tags = materialize(
-        tag_lists(posts)
-        .select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .count()
-        .where(F.col("count") >= min_posts)
-    )
-    tagged = tag_lists(posts, "text")
-    together = materialize(
-        explode_words(tagged, F.array_distinct(clean_words(F.col("text"))), stop_words)
+    # Every post also counts under the null word, whose row then holds the tag's posts.
+    word_list = and_null(F.array_distinct(clean_words(F.col("text"))))
+    counts = materialize(
+        explode_words(tag_lists(posts, "text"), word_list, stop_words)
         .withColumn("tag", F.explode("tags"))
         .groupBy("tag", "palavra")
         .agg(F.count("*").alias("posts"))
-        .join(common_tags, "tag", "left_semi")
     )
+    common_tags = counts.where(F.isnull("palavra") & (F.col("posts") >= min_posts))
+    together = counts.where(F.isnotnull("palavra")).join(common_tags, "tag", "left_semi")
     tags_per_word = materialize(together.groupBy("palavra").agg(F.count("*").alias("tags")))
     rarity = F.ln((common_tags.agg(F.count("*")).scalar() + 1) / F.col("tags"))
     weighted = together.join(tags_per_word, "palavra").withColumn("weight", F.col("posts") * rarity)

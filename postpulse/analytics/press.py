@@ -76,25 +76,12 @@ def lag_correlations(
     The span runs from the first post's hour to the last one's. Empty hours count as zeros, but
     add nothing to the sums behind a correlation, so they are never generated.
     """
-    hour = F.col("hour")
-    bounds = (
-        dated_posts(posts)
-        .select(period_number("posted_at", HOUR).alias("hour"))
-        .agg(F.min(hour), F.max(hour))
-    )
-    first, last = (F.lit(bound).cast("bigint") for bound in bounds.first())
-
-    def hourly(rows: DataFrame, time: str, text: str, is_press: bool) -> DataFrame:
-        texts = rows.select(period_number(time, HOUR).alias("hour"), text)
-        matches = match_terms(texts.where(hour.between(first, last)), terms, text)
-        return matches.groupBy("term", "hour", F.lit(is_press).alias("is_press")).count()
-
-    series = hourly(dated_posts(posts, "text"), "posted_at", "text", is_press=False).union(
-        hourly(clippings, "published_at", "title", is_press=True)
-    )
-    lag, is_press = F.col("lag_hours"), F.col("is_press")
+    hour, lag, is_press = F.col("hour"), F.col("lag_hours"), F.col("is_press")
+    series = materialize(_hourly_matches(posts, clippings, terms))
+    bounds = series.where(F.isnull("term")).agg(F.min(hour), F.max(hour)).first()
+    first, last = (F.lit(bound).cast("bigint") for bound in bounds)
     aligned = (
-        materialize(series)
+        series.where(F.isnotnull("term") & hour.between(first, last))
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))))
         .groupBy("term", lag, F.when(is_press, hour - lag).otherwise(hour).alias("hour"))
         .agg(
@@ -117,6 +104,17 @@ def lag_correlations(
     )
 
 
+def _hourly_matches(posts: DataFrame, clippings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The `count` of posts and of headlines per term and hour; a null term stands for all posts."""
+    social = dated_posts(posts, "text").select(
+        period_number("posted_at", HOUR).alias("hour"), F.lit(False).alias("is_press"), "text"
+    )
+    press = clippings.select(period_number("published_at", HOUR), F.lit(True), "title")
+    matches = match_terms(social.union(press), terms)
+    counted = matches.unionByName(social.drop("text"), allowMissingColumns=True)
+    return counted.groupBy("term", "hour", "is_press").count()
+
+
 def _correlation(x: Column, y: Column, n: Column) -> Column:
     """Pearson's correlation over `n` pairs of counts, of which the rows hold the non-zero ones.
 

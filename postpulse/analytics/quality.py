@@ -27,8 +27,8 @@ ALL = "(all)"
 
 
 def row_checks() -> dict[str, Column]:
-    """The checks that look at one delivery alone, each true where it fails."""
-    delay = micros_between(posted_at(), "received_at")
+    """The checks that look at one delivery and its `posted_at` alone, each true where it fails."""
+    delay = micros_between("posted_at", "received_at")
     sound_point = (
         (F.array_size("coordinates.coordinates") == 2)
         & longitude().between(-180, 180)
@@ -37,7 +37,7 @@ def row_checks() -> dict[str, Column]:
     return {
         "no_text": F.isnull("text") | (F.trim("text") == ""),
         "no_author": F.isnull("user.id"),
-        "bad_date": posted_at().isNull(),
+        "bad_date": F.isnull("posted_at"),
         "late": delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND,
         "early": delay < 0,
         "bad_point": F.isnotnull("coordinates") & ~sound_point.eqNullSafe(True),
@@ -54,7 +54,7 @@ def failing_deliveries(posts: DataFrame) -> DataFrame:
     rows out of the join.
     """
     checks = (F.when(fails, rule) for rule, fails in row_checks().items())
-    rules = F.col("rules")
+    timed, rules = posts.withColumn("posted_at", posted_at()), F.col("rules")
     contents = F.when(F.size(rules) > 0, F.struct(*posts.drop("id", "received_at").columns))
     repeated = materialize(
         posts.groupBy("id")
@@ -63,7 +63,7 @@ def failing_deliveries(posts: DataFrame) -> DataFrame:
         .drop("deliveries")
     )
     suspects = materialize(
-        with_column_once(posts, "rules", F.array_compact(F.array(*checks)))
+        with_column_once(timed, "rules", F.array_compact(F.array(*checks)))
         .select("id", "received_at", contents.alias("contents"), rules)
         .join(repeated, "id", "left")
         .where(F.isnotnull("contents") | F.isnotnull("first_at"))

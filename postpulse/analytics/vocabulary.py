@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import and_null
 from postpulse.functions.numbers import exact, tone
 from postpulse.functions.posts import or_missing
 from postpulse.functions.text import clean_words
@@ -36,7 +37,7 @@ def word_shifts(posts: DataFrame, dictionary: DataFrame, count: int = 10) -> Dat
     counts upwards. The shifts of all words add up to the day's `score_change`.
     """
     # Every post also counts under the null word, whose row then holds the day's posts.
-    word_list = F.array_append(F.coalesce(clean_words(F.col("text")), F.array()), None)
+    word_list = and_null(clean_words(F.col("text")))
     word_rows = dated_posts(posts, "text").select(
         utc_date("posted_at").alias("dt"), F.explode(word_list).alias("palavra")
     )
@@ -145,7 +146,7 @@ def polarity_proposals(
     # Every post also counts under the null word, whose row then holds the totals.
     counts = materialize(
         toned.where(F.col("score") != 0)
-        .withColumn("palavra", F.explode(F.array_append("unlisted", None)))
+        .withColumn("palavra", F.explode(and_null(F.col("unlisted"))))
         .groupBy("palavra")
         .agg(
             F.count_if(F.col("score") > 0).alias("positive_posts"),

@@ -17,3 +17,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def constant_list(values: list, data_type: str) -> Column:
     """A list as a single literal; `lit` would make a JVM call for every element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def digest(text: Column) -> Column:
+    """Stands in for a whole text in a shuffle, where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def and_null(values: Column) -> Column:
+    """The list with a null added. Exploded and counted, the null gives the number of lists."""
+    return F.array_append(F.coalesce(values, F.array()), None)

@@ -40,13 +40,13 @@ def matches_any(text: Column | str, terms: Iterable[str]) -> Column:
     `postpulse.operators.matching.match_terms`.
     """
     token_lists = sorted({tuple(_TOKEN_IN_PYTHON.findall(term.lower())) for term in terms})
-    singles = constant_list([each[0] for each in token_lists if len(each) == 1], "ARRAY<STRING>")
+    singles = [each[0] for each in token_lists if len(each) == 1]
     phrases = constant_list([each for each in token_lists if len(each) > 1], "ARRAY<ARRAY<STRING>>")
 
     def satisfies(offered: Column) -> Column:
         by_phrase = F.exists(
             phrases, lambda phrase: F.forall(phrase, lambda token: F.array_contains(offered, token))
         )
-        return F.arrays_overlap(offered, singles) | by_phrase
+        return F.exists(offered, lambda token: token.isin(singles)) | by_phrase
 
     return F.coalesce(bind(offered_tokens(text), satisfies), F.lit(False))

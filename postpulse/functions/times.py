@@ -36,9 +36,9 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")
 
 
-def start_of(day: date) -> Column:
+def start_of(day: date, days_later: int = 0) -> Column:
     """Midnight UTC as a constant, so that comparisons with it reach the Parquet scan."""
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+    return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + days_later) * DAY))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -36,37 +36,40 @@ def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
 def apply_notices(archive: VersionedTable, notices: DataFrame) -> list[str]:
     """Remove deleted posts and erase scrubbed points. Returns the dates that had to be rewritten.
 
-    A scan of the id columns finds those dates first. Notices that are already applied concern no
-    date, so it is safe, and cheap, to run the whole notice log again.
+    A scan of the id columns first finds the posts concerned. Notices that are already applied
+    concern none, so it is safe, and cheap, to run the whole notice log again.
     """
-    kind = F.col("kind")
     with Scratch() as scratch:
-        deleted = scratch.materialize(
-            notices.where(kind == "delete")
-            .select(F.col("status_id").alias("id"), F.lit(True).alias("deleted"))
-            .distinct()
-        )
-        scrub_bounds = scratch.materialize(
-            notices.where(kind == "scrub_geo")
-            .groupBy("user_id")
-            .agg(F.max("status_id").alias("scrub_up_to"))
-        )
-
-        def with_notices(rows: DataFrame) -> DataFrame:
-            return rows.join(deleted, "id", "left").join(scrub_bounds, "user_id", "left")
-
-        to_scrub = (F.col("id") <= F.col("scrub_up_to")).eqNullSafe(True)
-        pending = F.isnotnull("deleted") | (to_scrub & ~F.col("scrubbed"))
-        concerned = with_notices(archive.read()).where(pending).select("dt").distinct()
-        dates = sorted(str(row.dt) for row in concerned.collect())
+        pending = scratch.materialize(_pending_changes(archive.read(), notices, scratch))
+        dates = sorted(str(row.dt) for row in pending.select("dt").distinct().collect())
         if dates:
-            stored = archive.read(dates)
-            points = {name: F.when(~to_scrub, F.col(name)) for name in ("latitude", "longitude")}
+            stored, untouched = archive.read(dates), F.isnull("change")
+            points = {name: F.when(untouched, F.col(name)) for name in ("latitude", "longitude")}
             compliant = (
-                with_notices(stored)
-                .where(F.isnull("deleted"))
-                .withColumns({**points, "scrubbed": F.col("scrubbed") | to_scrub})
+                stored.join(pending.drop("dt"), "id", "left")
+                .where(untouched | (F.col("change") == "scrub"))
+                .withColumns({**points, "scrubbed": F.col("scrubbed") | ~untouched})
                 .select(stored.columns)
             )
             archive.replace_partitions(compliant.hint("rebalance", "dt"), F.col("dt"), dates)
     return dates
+
+
+def _pending_changes(stored: DataFrame, notices: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `id` and `dt` of each stored post that is due a `change`: `remove` or `scrub`."""
+    kind = F.col("kind")
+    deletions = scratch.materialize(
+        notices.where(kind == "delete")
+        .select(F.col("status_id").alias("id"), F.lit("remove").alias("change"))
+        .distinct()
+    )
+    scrub_bounds = scratch.materialize(
+        notices.where(kind == "scrub_geo").groupBy("user_id").agg(F.max("status_id").alias("up_to"))
+    )
+    scrub = F.when((F.col("id") <= F.col("up_to")) & ~F.col("scrubbed"), "scrub")
+    return (
+        stored.join(deletions, "id", "left")
+        .join(scrub_bounds, "user_id", "left")
+        .select("id", "dt", F.coalesce("change", scrub).alias("change"))
+        .where(F.isnotnull("change"))
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import utc_date
-from postpulse.scratch import Scratch
+from postpulse.scratch import temporary_folder
+from postpulse.sinks.folders import write_new
 from postpulse.sinks.tables import UpsertTable
 
 _PROFILE_FIELDS = ("screen_name", "name", "location", "lang", "followers_count", "friends_count")
@@ -34,9 +35,9 @@ class ProfileTable:
 
     def load_by_day(self, posts: DataFrame) -> None:
         """Merge each date of arrival as a load of its own, from a single scan of `posts`."""
-        daily = _newest(_sightings(posts), utc_date("last_seen").alias("dt"))
-        with Scratch() as scratch:
-            loads = scratch.materialize(daily.sortWithinPartitions("dt"))
+        sightings = _sightings(posts).withColumn("dt", utc_date("last_seen"))
+        with temporary_folder(posts.sparkSession, "loads") as folder:
+            loads = write_new(sightings, folder, ["dt"])
             for (day,) in sorted(loads.select("dt").distinct().collect()):
                 self._table.upsert(loads.where(F.col("dt") == day).drop("dt"))
 
@@ -53,11 +54,11 @@ def _sightings(posts: DataFrame) -> DataFrame:
     )
 
 
-def _newest(profiles: DataFrame, *within: Column) -> DataFrame:
+def _newest(profiles: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_post_id", "last_post_received", *_PROFILE_FIELDS))
-    merged = profiles.groupBy("user_id", *within).agg(
+    merged = profiles.groupBy("user_id").agg(
         newest.alias("newest"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return merged.select("user_id", "newest.*", *merged.drop("user_id", "newest").columns)
+    return merged.select("user_id", "newest.*", "first_seen", "last_seen")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def annotate_table(rows: DataFrame, text_column: str, lookups: Lookups, output:
     if annotated.isEmpty():
         return no_rows(rows.sparkSession, annotated.schema)
     millis = time.time_ns() // 1_000_000
-    now = datetime.fromtimestamp(millis // 1000, timezone.utc)
+    now = datetime.fromtimestamp(millis // 1000, UTC)
     return write_new(annotated, f"{output}/run_date={now.date()}/run_hour={now.hour}/run={millis}")
 
 
@@ -50,8 +50,7 @@ def backfill_words(
     """
     first, last = first_date or date.min, last_date or date.max
     if max_delay_days is not None:
-        slack = timedelta(max_delay_days)
-        earliest, latest = start_of(first) - slack, start_of(last) + slack + timedelta(1)
+        earliest, latest = start_of(first, -max_delay_days), start_of(last, max_delay_days + 1)
         posts = posts.where((F.col("received_at") >= earliest) & (F.col("received_at") < latest))
 
     def rebuild(name: str, rows: DataFrame) -> VersionedTable:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import HOUR, start_of, utc_date, utc_hour
@@ -24,7 +24,7 @@ def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
     The forecast is the term's recent daily volume, spread over the hours by its daily rhythm. Most
     terms are too rare to show a rhythm of their own, so they borrow that of all terms together.
     """
-    known = posts.where(F.col("received_at") < start_of(day + timedelta(1)))
+    known = posts.where(F.col("received_at") < start_of(day, days_later=1))
     age = F.date_diff(F.lit(day), utc_date("received_at"))
     arrivals = first_deliveries(known, "text", age=age, hour=utc_hour("received_at"))
     counts = materialize(match_terms(arrivals, terms).groupBy("term", "age", "hour").count())

@@ -15,6 +15,7 @@ from postpulse.scratch import Scratch, materialize
 VOCABULARY_SIZE = 50_000
 
 _MIN_POSTS = 3
+_MIN_SHARE_OF_POSTS = 1e-6
 _MAX_SHARE_OF_POSTS = 0.1
 _TYPICAL_WORDS = 10
 
@@ -54,7 +55,9 @@ def daily_topics(
 
 def _telling_words(texts: DataFrame) -> list[str]:
     """The commonest words, without those that are in too many posts to tell topics apart."""
-    most_posts = max(_MAX_SHARE_OF_POSTS * texts.count(), 10 * _MIN_POSTS)
+    posts = texts.count()
+    fewest_posts = max(_MIN_SHARE_OF_POSTS * posts, _MIN_POSTS)
+    most_posts = max(_MAX_SHARE_OF_POSTS * posts, 10 * _MIN_POSTS)
     frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(_MIN_POSTS, most_posts))
+    telling = frequencies.where(F.col("count").between(fewest_posts, most_posts))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import digest
 from postpulse.functions.posts import tags
 from postpulse.operators.deliveries import first_deliveries
 
@@ -34,7 +35,7 @@ def without_rare_tags(sets: DataFrame, common: DataFrame, long_list: int = LONG_
     is_long = F.size("tags") > long_list
     shortened = (
         sets.where(is_long)
-        .withColumn("digest", F.sha2(F.to_json("tags"), 256))
+        .withColumn("digest", digest(F.to_json("tags")))
         .select("digest", "posts", F.explode("tags").alias("tag"))
         .join(common, "tag", "left_semi")
         .groupBy("digest", "posts")

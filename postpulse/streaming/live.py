@@ -14,6 +14,7 @@ from postpulse.functions.times import (
     micros_between,
     period_number,
 )
+from postpulse.operators.columns import with_column_once
 from postpulse.operators.messages import parse_messages, statuses
 from postpulse.operators.ordering import BLOCK, in_blocks, top_per_group, with_run_start
 from postpulse.operators.words import score_texts
@@ -161,8 +162,8 @@ class AuthorSessions(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.select("id", "user_id", "received_at", posted_at().alias("posted_at"))
-        return rows.where(F.isnotnull("user_id") & self._timely)
+        rows = with_column_once(stream.where(F.isnotnull("user_id")), "posted_at", posted_at())
+        return rows.where(self._timely).select("id", "user_id", "received_at", "posted_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.new_posts(batch, batch_id) as posts:

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.jobs import compliance, curation, exports, word_tables

@@ -1,7 +1,5 @@
 """Every query that SQL can state, on the supplied tables and on deliberately awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from postpulse.plans import (
@@ -29,6 +27,7 @@ from postpulse.plans import (
     vocabulary_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.concurrency import side_by_side
 
 SQL_BY_QUERY = {
     collection.sentiment_collector: collection_sql.COLLECTED_WORDS,
@@ -129,16 +128,12 @@ SQL_BY_QUERY = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_data, awkward_data):
-    """The selected comparisons, run side by side, since one small query keeps few cores busy."""
     folders = {"small_data": small_data, "awkward_data": awkward_data}
 
     def compare(query, tables):
         assert_matches_sql(query(spark, folders[tables]), folders[tables], SQL_BY_QUERY[query])
 
-    selected = [test for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
-        pool.shutdown(cancel_futures=True)
+    return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])

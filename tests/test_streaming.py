@@ -2,7 +2,9 @@
 
 import json
 import logging
+from collections import Counter
 from functools import partial
+from threading import get_ident
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +25,7 @@ from postpulse.streaming.live import AuthorSessions, SentimentWindows
 from postpulse.streaming.publishers import AvroPublisher, HashtagRelay, RawCapture
 from tests.builders import as_line, at, frame, message, post, small_lookups
 from tests.comparison import assert_matches_sql, rows_of
+from tests.concurrency import side_by_side
 from tests.test_queries_against_sql import SQL_BY_QUERY
 
 HOUR, DAY = 3_600, 86_400
@@ -42,8 +45,8 @@ def stored(spark, path, *columns):
 
 
 def resume_after_crashes(monkeypatch, sabotage=lambda job: None):
-    """Make `catch_up` restart a job until it gets through. Returns the list of crashes."""
-    catch_up, crashes = StreamJob.catch_up, []
+    """Make `catch_up` restart a job until it gets through. Returns the crashes per thread."""
+    catch_up, crashes = StreamJob.catch_up, Counter()
 
     def stubborn_catch_up(job, stream):
         sabotage(job)
@@ -52,7 +55,7 @@ def resume_after_crashes(monkeypatch, sabotage=lambda job: None):
                 return catch_up(job, stream)
             except StreamingQueryException as error:
                 assert "Crash" in str(error)
-                crashes.append(error)
+                crashes[get_ident()] += 1
 
     monkeypatch.setattr(StreamJob, "catch_up", stubborn_catch_up)
     return crashes
@@ -67,6 +70,19 @@ def crash_after_next_batch(job):
     job.process = process
 
 
+@pytest.fixture(scope="module")
+def crashed_runs(request, spark, awkward_data):
+    def check(query):
+        crashes[get_ident()] = 0
+        assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
+        assert crashes[get_ident()] >= 3
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=5))
+        crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
+        return side_by_side(request, check)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -85,13 +101,8 @@ def crash_after_next_batch(job):
     ],
     ids=lambda query: query.__name__,
 )
-def test_other_cuts_and_a_crash_after_each_batch_change_nothing(
-    spark, awkward_data, monkeypatch, query
-):
-    monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=5))
-    crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
-    assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
-    assert len(crashes) >= 3
+def test_other_cuts_and_a_crash_after_each_batch_change_nothing(request, crashed_runs, query):
+    crashed_runs[request.node.name].result()
 
 
 @pytest.mark.parametrize("query", [collection.avro_publisher, collection.consume_avro_topic])
@@ -100,7 +111,7 @@ def test_cuts_and_crashes_change_no_avro_record(spark, small_data, monkeypatch,
     monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=2))
     crashes = resume_after_crashes(monkeypatch, crash_after_next_batch)
     assert rows_of(query(spark, small_data)) == in_one_batch
-    assert len(crashes) == 2
+    assert crashes.total() == 2
 
 
 @pytest.mark.parametrize("publisher", [HashtagRelay, AvroPublisher])
