@@ -76,7 +76,11 @@ class Scratch:
         """Write `rows` to a working table and read it back."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, shared_root(spark), "postpulse-step")
-        table = _write_and_read(rows, str(folder))
+        try:
+            table = _write_and_read(rows, str(folder))
+        except Exception:
+            folder.remove()
+            raise
         self._folders[table] = folder
         return table
 

@@ -68,16 +68,17 @@ def bare_line_stream(
     takes reading each file in one piece, so land files of modest size.
     """
     files = _stream_reader(spark, max_files_per_batch).text(folder, wholetext=True)
+    content = F.expr(r"TRIM(TRAILING '\n' FROM value)")
     lines = files.where(F.col("value") != "").select(
         F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS).alias("first_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(F.rtrim("value", F.lit("\n")), "\n")).alias("number", "line"),
+        F.posexplode(F.split(content, "\n")).alias("number", "line"),
     )
     return lines.select(
         (F.col("first_id") + F.col("number")).alias("message_id"),
         F.lit(0).cast("bigint").alias("connection_id"),
         "received_at",
-        F.rtrim("line", F.lit("\r")).alias("payload"),
+        F.expr(r"TRIM(TRAILING '\r' FROM line)").alias("payload"),
     )
 
 

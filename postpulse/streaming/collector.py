@@ -23,6 +23,7 @@ from postpulse.sinks.tables import UpsertTable, summing
 from postpulse.streaming.base import StreamJob
 
 PREVIEW_ROWS = 100
+MIN_POSTS_PER_FILE = 20_000
 
 LookupReader = Callable[[SparkSession], Lookups]
 
@@ -70,10 +71,8 @@ class SentimentCollector(StreamJob):
             for row in first_rows[: self._preview_rows]:
                 log.info("batch %d: %s", batch_id, row.asDict())
             if first_rows:
-                # Posts are dealt out by hour before they fan out into words, which keeps the
-                # files few. A busy hour spans several ranges.
-                by_hour = posts.repartitionByRange("dt", "hour", "message_id")
-                write_batch(word_rows(by_hour), f"{self.folder}/words", batch_id, ["dt", "hour"])
+                words = word_rows(_by_hour(posts))
+                write_batch(words, f"{self.folder}/words", batch_id, ["dt", "hour"])
 
     def words(self) -> DataFrame:
         columns = f"{schemas.COMPACT_POSTS}, {schemas.WORD_SCORES}, dt DATE, hour INT"
@@ -162,3 +161,14 @@ class MinuteLog(StreamJob):
     def entries(self) -> DataFrame:
         """One row per minute; `written` says whether the collector has anything to store for it."""
         return self._log.read().withColumn("written", F.col("word_rows") > 0)
+
+
+def _by_hour(posts: DataFrame) -> DataFrame:
+    """Deal posts out by hour before they fan out into words, which keeps the files few.
+
+    The hours of a backlog are written side by side, and a busy hour is split over several tasks.
+    """
+    size, hours = posts.agg(F.count("*"), F.count_distinct("dt", "hour")).first()
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, max(hours, size // MIN_POSTS_PER_FILE, 1))
+    return posts.repartitionByRange(tasks, "dt", "hour", "message_id")
