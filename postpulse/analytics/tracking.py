@@ -12,9 +12,14 @@ from postpulse.operators.matching import DEFAULT_LANGUAGE, author_language_is, m
 from postpulse.operators.messages import parse_messages
 
 _MEMBERS = "MAP<STRING, VARIANT>"
-# JSON types by the first character of a value and by Spark type. Anything else is a number.
-_TYPE_BY_INITIAL = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-_TYPE_BY_SPARK_TYPE = {"string": "string", "struct": "object", "array": "array"}
+# JSON types by the name of a Spark or variant type. Anything else is a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "STRUCT": "object",
+}
 
 
 def term_yield(posts: DataFrame, terms: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
@@ -71,8 +76,8 @@ def schema_drift(raw_messages: DataFrame) -> DataFrame:
 
 
 def _json_type(variant: str) -> Column:
-    initial = F.substring(F.to_json(variant), 1, 1)
-    return F.coalesce(_as_map(_TYPE_BY_INITIAL)[initial], F.lit("number"))
+    type_name = F.substring_index(F.schema_of_variant(variant), "<", 1)
+    return F.coalesce(_as_map(_JSON_TYPES)[type_name], F.lit("number"))
 
 
 def _declared_types() -> dict[str, str]:
@@ -80,7 +85,7 @@ def _declared_types() -> dict[str, str]:
     fields = {name: post[name] for name in ("id", *schemas.POST_FIELDS)}
     fields |= {f"user.{field.name}": field for field in post["user"].dataType}
     return {
-        member: _TYPE_BY_SPARK_TYPE.get(field.dataType.typeName(), "number")
+        member: _JSON_TYPES.get(field.dataType.typeName().upper(), "number")
         for member, field in fields.items()
     }
 

@@ -131,6 +131,7 @@ def _without_markup(text: Column, decode_entities: bool) -> Column:
 
 def _delete(text: Column, pattern: str, unfinished: str) -> Column:
     """Delete matches, and step over `unfinished` ones, whose rescans would take quadratic time."""
+    # The lookahead spares trying both alternatives at every other character.
     return F.regexp_replace(text, f"(?=<)(?:{pattern}|({unfinished}))", "$1")
 
 

@@ -8,8 +8,8 @@ into shards or joined between stored tables, where adaptive execution can split
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import count
 
@@ -52,17 +52,14 @@ def page_rank(
     for each shard of a node's edges, and the partial sums of what flows along them.
     """
     x, move = F.col("x"), F.col("move")
-    with Scratch() as scratch, _sharded_shares(edges, edges_per_shard, scratch) as shares:
+    with Scratch() as scratch, ExitStack() as held:
+        shares = scratch.materialize(_sharded_shares(edges, edges_per_shard, scratch))
+        send = held.enter_context(_sender(shares, edges_per_shard))
 
         def advance(values: DataFrame) -> DataFrame:
-            each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+            next_x = (1 + damping * F.sum(x * F.col("share"))).alias("x")
             for _ in range(_RANK_STEPS_PER_PASS):
-                sent = values.select(F.col("node").alias("source"), each_shard, x)
-                values = (
-                    shares.join(sent, ["source", "shard"])
-                    .groupBy("node", "shards")
-                    .agg((1 + damping * F.sum(x * F.col("share"))).alias("x"))
-                )
+                values = send(values).groupBy("node", "shards").agg(next_x)
             return values
 
         zeros = shares.select("node", "shards", F.lit(0.0).alias("x")).distinct()
@@ -195,8 +192,7 @@ def core_numbers(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -
         return materialize(state.select("node", "degree", core.cast("int")))
 
 
-@contextmanager
-def _sharded_shares(edges: DataFrame, shard_size: int, scratch: Scratch) -> Iterator[DataFrame]:
+def _sharded_shares(edges: DataFrame, shard_size: int, scratch: Scratch) -> DataFrame:
     """Edges as `source`, `shard`, `share` of the source's weight, `node` and its own `shards`."""
     shard_count = F.ceil(F.count("*") / shard_size).cast("int")
     sources = scratch.materialize(
@@ -211,15 +207,20 @@ def _sharded_shares(edges: DataFrame, shard_size: int, scratch: Scratch) -> Iter
     receivers = sources.select(F.col("source").alias("node"), "shards")
     # An empty loop on every source keeps nodes that nothing points to in each step's result.
     loops = receivers.withColumns({"source": F.col("node"), "shard": F.lit(0), "share": F.lit(0.0)})
-    addressed = flows.join(receivers, "node", "left").fillna({"shards": 1})
-    shares = scratch.materialize(addressed.unionByName(loops))
+    return flows.join(receivers, "node", "left").fillna({"shards": 1}).unionByName(loops)
+
+
+@contextmanager
+def _sender(shares: DataFrame, shard_size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins every edge with the value `x` of its source."""
+    source = F.col("node").alias("source")
     if shares.count() <= shard_size:
-        # Left as files, so few edges can be broadcast, which beats any partitioning.
-        yield shares
+        yield lambda values: shares.join(values.select(source, "x"), "source")
         return
-    by_shard = "source", "shard"
-    with cached(shares.repartition(*by_shard).sortWithinPartitions(*by_shard)) as partitioned:
-        yield partitioned
+    by_shard = ["source", "shard"]
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    with cached(shares.repartition(*by_shard).sortWithinPartitions(by_shard)) as partitioned:
+        yield lambda values: partitioned.join(values.select(source, each_shard, "x"), by_shard)
 
 
 def _undercut(graph: DataFrame, state: DataFrame) -> DataFrame:

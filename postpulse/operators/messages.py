@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from postpulse.operators.columns import pruned, with_column_once
-from postpulse.schemas import NOTICE_FIELDS, POST_FIELDS
+from postpulse.schemas import NOTICE_FIELDS, POST_FIELDS, USER
 
 NOTICE_KINDS = tuple(NOTICE_FIELDS)
 REPORTED_NOTICE_KINDS = ("delete", "limit", "scrub_geo", "warning")
 UNUSABLE_KINDS = ("unknown", "malformed")
 ALL_POST_FIELDS = tuple(POST_FIELDS)
 
-# `text` is read as a variant, because a string field would take a number or an object as well.
-_MEMBERS = {"id": "BIGINT", **POST_FIELDS, "text": "VARIANT", **NOTICE_FIELDS, "_end": "BOOLEAN"}
+_MEMBERS = {
+    "id": "BIGINT",
+    **POST_FIELDS,
+    # A string field would take a number or an object as well.
+    "text": "VARIANT",
+    # A count beyond 32 bits must not pass for a missing one.
+    "user": USER.replace(" INT", " BIGINT"),
+    **NOTICE_FIELDS,
+    "_end": "BOOLEAN",
+}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -59,7 +67,8 @@ def statuses(messages: DataFrame) -> DataFrame:
 
 def deliveries(lines: DataFrame) -> DataFrame:
     """The posts among raw lines, with all the columns of the post archive."""
-    return statuses(parse_messages(lines)).withColumn("user_id", F.col("user.id"))
+    as_archived = {"user_id": F.col("user.id"), "user": F.col("user").try_cast(USER)}
+    return statuses(parse_messages(lines)).withColumns(as_archived)
 
 
 def control_notices(messages: DataFrame) -> DataFrame:

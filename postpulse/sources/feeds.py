@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,20 +84,21 @@ def bare_line_stream(
 
 
 def replay(archives: Mapping[Feed, DataFrame], parts: int) -> Iterator[int]:
-    """Land stored rows in their feeds again, in `parts` equal spans of arrival time.
+    """Land stored rows in their feeds again, in `parts` spans of arrival with as many rows each.
 
     It yields after each span, for the caller to let a streaming job catch up. That is how a new
     job is brought up to date from the archive.
     """
     arrivals = [rows.select(_micros(feed).alias("at")) for feed, rows in archives.items()]
-    first, last = reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at")).first()
+    quantiles = F.percentile_approx("at", [(part + 1) / parts for part in range(parts)])
+    summary = reduce(DataFrame.union, arrivals).agg(F.min("at"), quantiles, F.max("at"))
+    first, ends, last = summary.first()
     if first is None:
         return
-    span = (last - first) // parts + 1
-    for part in range(parts):
-        start, end = (F.timestamp_micros(F.lit(first + n * span)) for n in (part, part + 1))
+    borders = (F.timestamp_micros(F.lit(micros)) for micros in sorted({first - 1, *ends, last}))
+    for part, (after, until) in enumerate(pairwise(borders)):
         for feed, rows in archives.items():
-            feed.land(rows.where((F.col(feed.arrival) >= start) & (F.col(feed.arrival) < end)))
+            feed.land(rows.where((F.col(feed.arrival) > after) & (F.col(feed.arrival) <= until)))
         yield part
 
 

@@ -164,8 +164,9 @@ def _raw_messages(random: Random, posts: list[dict]) -> list[dict]:
     lines = [line for line in map(as_line, posts) if "NaN" not in line]
     cut_off = [line[: random.randrange(len(line))] for line in lines[:40]]
     mistyped = [line.replace('"friends_count": 20', '"friends_count": "20"') for line in lines[:40]]
+    huge = [line.replace('"friends_count": 20', f'"listed_count": {2**31}') for line in lines[:40]]
     limits = [json.dumps({"limit": {"track": random.randrange(500)}}) for _ in range(30)]
-    payloads = lines + cut_off + mistyped + limits + OTHER_LINES
+    payloads = lines + cut_off + mistyped + huge + limits + OTHER_LINES
     numbers = random.sample(range(len(payloads)), len(payloads))
     return [
         {**message(number, payload, _time(random)), "connection_id": number % 3}

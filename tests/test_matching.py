@@ -6,15 +6,16 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from postpulse.functions import times
 from postpulse.functions.terms import matches_any
 from postpulse.operators.matching import Subscription, match_terms
-from postpulse.operators.messages import NOTICE_KINDS, parse_messages
+from postpulse.operators.messages import NOTICE_KINDS, deliveries, parse_messages
 from postpulse.sources.lookups import read_term_list
 from tests.awkward import OTHER_LINES
-from tests.builders import as_line, frame, message, post, posts_frame
+from tests.builders import as_line, frame, message, post, posts_frame, user
 from tests.comparison import rows_of
 
 TEXTS = ["#Brasil!", "@brasil", "brasileiro", "o BRASIL na fila", "Brasíl", "x#eleicao", "", None]
@@ -103,3 +104,10 @@ def test_damaged_lines_get_the_kind_that_a_strict_parser_gives(spark):
     raw = frame(spark, schemas.RAW_MESSAGES, [message(*each) for each in enumerate(lines)])
     kinds = rows_of(parse_messages(raw), "payload", "kind")
     assert [(line, kind) for line, kind in kinds if kind != kind_by_strict_parser(line)] == []
+
+
+def test_a_count_too_large_for_the_archive_spoils_no_other_field(spark):
+    line = message(1, post(1, user=user(5, listed_count=2**31, statuses_count=3)))
+    posts = deliveries(frame(spark, schemas.RAW_MESSAGES, [line]))
+    assert posts.schema["user"].dataType == StructType.fromDDL(schemas.POSTS)["user"].dataType
+    assert rows_of(posts, "user_id", "user.listed_count", "user.statuses_count") == [(5, None, 3)]
