@@ -12,52 +12,62 @@ from postpulse.operators.deliveries import first_deliveries
 from postpulse.operators.matching import match_terms
 from postpulse.scratch import materialize
 
-# A term needs this many posts before its own daily rhythm counts as much as the common one.
-COMMON_RHYTHM_WEIGHT = 2_000
-# A day counts half as much as one this many days more recent.
-HALF_LIFE_DAYS = 14
+# The forecast follows the latest days, this many at most.
+HISTORY_DAYS = 28
+# A term needs this many posts a day before its own daily rhythm counts as much as the common one.
+COMMON_RHYTHM_WEIGHT = 300
+# A day with under this share of the usual volume is an outage or a few stray arrivals.
+MIN_DAY_SHARE = 0.1
 
 
 def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
     """Per term and hour of `day`, the forecast from earlier arrivals, and the actual count.
 
-    The forecast is the term's recent daily volume, spread over the hours by its daily rhythm. Most
+    The forecast is the term's usual daily volume, spread over the hours by its daily rhythm. Most
     terms are too rare to show a rhythm of their own, so they borrow that of all terms together.
+    Volume and rhythm are medians over the days, since a past burst says nothing about the next.
     """
     known = posts.where(F.col("received_at") < start_of(day, days_later=1))
     age = F.date_diff(F.lit(day), utc_date("received_at"))
     arrivals = first_deliveries(known, "text", age=age, hour=utc_hour("received_at"))
     counts = materialize(match_terms(arrivals, terms).groupBy("term", "age", "hour").count())
     is_past = F.col("age") > 0
-    hourly = counts.groupBy("term", "hour").agg(
-        F.sum(F.when(is_past, F.col("count") * _recency())).alias("past"),
-        F.sum(F.when(~is_past, F.col("count"))).alias("actual"),
-    )
-    grid = (
-        hourly.groupBy("term")
-        .agg(F.sum("past").alias("volume"))
-        .where(F.isnotnull("volume"))
+    volumes = {
+        "own": F.col("count"),
+        "common": F.sum("count").over(Window.partitionBy("age", "hour")),
+        "daily": F.sum("count").over(Window.partitionBy("term", "age")),
+    }
+    usual = (
+        counts.where(is_past)
+        .select("term")
+        .distinct()
+        .withColumn("age", F.explode(F.lit([0, *_recent_full_days(counts.where(is_past))])))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .join(hourly, ["term", "hour"], "left")
+        .join(counts, ["term", "age", "hour"], "left")
         .fillna(0)
+        .withColumns(volumes)
+        .groupBy("term", "hour")
+        .agg(
+            F.sum(F.when(~is_past, F.col("count"))).alias("actual"),
+            *(F.median(F.when(is_past, F.col(name))).alias(name) for name in volumes),
+        )
     )
-    this_hour = Window.partitionBy("hour")
-    common_share = F.try_divide(F.sum("past").over(this_hour), F.sum("volume").over(this_hour))
-    volume = F.col("volume")
-    share = (F.col("past") + COMMON_RHYTHM_WEIGHT * common_share) / (volume + COMMON_RHYTHM_WEIGHT)
-    forecast = F.try_divide(volume, _days_of_history(counts.where(is_past))) * share
     hour_start = F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("hour") * HOUR)
-    return grid.select(
-        "term", hour_start.alias("hour_start"), "actual", F.zeroifnull(forecast).alias("forecast")
-    )
+    forecast = (F.col("daily") * _share_of_day()).alias("forecast")
+    return usual.select("term", hour_start.alias("hour_start"), "actual", forecast)
 
 
-def _recency() -> Column:
-    return F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+def _recent_full_days(counts: DataFrame) -> list[int]:
+    """The ages of the latest days on which the feed was running."""
+    posts = F.col("posts").cast("double")
+    daily = counts.groupBy("age").agg(F.sum("count").alias("posts"))
+    usual_volume = daily.agg(F.try_divide(F.sum(posts * posts), F.sum(posts))).scalar()
+    full = daily.where(posts >= MIN_DAY_SHARE * usual_volume)
+    return [row.age for row in full.orderBy("age").take(HISTORY_DAYS)]
 
 
-def _days_of_history(counts: DataFrame) -> Column:
-    """The weighted number of days, in which an outage or a few stray arrivals hardly count."""
-    daily = counts.groupBy("age").agg(F.sum("count").alias("posts"))
-    weighted = _recency() * F.col("posts")
-    return daily.agg(F.try_divide(F.sum(weighted) ** 2, F.sum(weighted * F.col("posts")))).scalar()
+def _share_of_day() -> Column:
+    whole_day = Window.partitionBy("term")
+    common = F.coalesce(F.try_divide("common", F.sum("common").over(whole_day)), F.lit(1 / 24))
+    blended = F.col("own") + COMMON_RHYTHM_WEIGHT * common
+    return blended / (F.sum("own").over(whole_day) + COMMON_RHYTHM_WEIGHT)

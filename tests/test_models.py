@@ -199,6 +199,14 @@ def test_a_stray_early_arrival_hardly_lowers_the_forecast(spark):
     assert sum(value for (value,) in forecasts) == pytest.approx(100, rel=0.01)
 
 
+def test_a_past_burst_is_not_forecast_again(spark):
+    terms = frame(spark, "term STRING", [("brasil",)])
+    arrivals = [0, -DAY, -2 * DAY] * 20 + [7_200] * 100
+    rows = [post(n, received=received) for n, received in enumerate(arrivals)]
+    forecasts = rows_of(forecast_volume(posts_frame(spark, rows), terms, TUESDAY))
+    assert [row[3] for row in forecasts] == [20] + [0] * 23
+
+
 def test_topics_recover_planted_subjects(spark, dictionary):
     rows = [*subject_posts(90), post(100, "inclassificavel ruim"), post(101, None)]
     topics = daily_topics(posts_frame(spark, rows), dictionary, topics=3)
