@@ -1,7 +1,7 @@
 """The Spark session that the command line and the tests run on.
 
-Results depend on none of these settings; they only make the jobs cheaper to run. The library never
-changes a session that it is given, so pass `SETTINGS` to the builder of your own.
+Results depend on none of these settings; they only make the jobs cheaper to run. The library does
+not apply them to a session that it is given, so pass `SETTINGS` to the builder of your own.
 """
 
 from __future__ import annotations
