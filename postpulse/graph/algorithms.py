@@ -107,18 +107,22 @@ def follow_to_roots(forest: DataFrame, scratch: Scratch) -> DataFrame:
     return state.drop("settled")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, shortcuts: Callable[[DataFrame], DataFrame] = lambda graph: graph
+) -> DataFrame:
     """Each `node` with the smallest node of its `component`.
 
     Nodes hook onto their smallest neighbour, and each resulting tree contracts to its root. The
-    graph at least halves every two levels, whatever its diameter.
+    graph at least halves every two levels, whatever its diameter. `shortcuts` may speed that up by
+    offering each node of a level an edge to a connected node that is at least as small.
     """
     with Scratch() as scratch:
         graph = scratch.materialize(undirected(edges))
         levels = []
         while not levels or not graph.isEmpty():
             smaller = F.when(F.col("target") < F.col("source"), F.col("target"))
-            hooks = graph.groupBy(F.col("source").alias("node")).agg(F.min(smaller).alias("parent"))
+            by_node = shortcuts(graph).groupBy(F.col("source").alias("node"))
+            hooks = by_node.agg(F.min(smaller).alias("parent"))
             roots = follow_to_roots(hooks, scratch).select("node", "root")
             levels.append(roots)
             between_trees = relabel(graph, roots).where(F.col("source") != F.col("target"))
