@@ -11,7 +11,6 @@ size that return a spanning set of links and never the pairs themselves.
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +54,7 @@ def merge_groups(
     tiles = _tiles(scratch.materialize(placed), tile_shingles, scratch)
     id_type = sets.schema["id"].dataType.simpleString()
     links = tiles.groupBy("neighbourhood", "row", "column").applyInArrow(
-        partial(_link_tile, threshold=threshold), f"source {id_type}, target {id_type}"
+        lambda tile: _link_tile(tile, threshold), f"source {id_type}, target {id_type}"
     )
     merged = components(links)
     relabelled = groups.join(merged.toDF("component", "merged"), "component", "left").select(
