@@ -113,8 +113,16 @@ class PieceCodec:
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = as_strings(word_offsets, data).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return as_lists(ids.offsets.to_numpy()[np.searchsorted(word_offsets, offsets)], ids.values)
+        per_word = self._encode_words(words.dictionary).take(words.indices)
+        offsets = per_word.offsets.to_numpy()[np.searchsorted(word_offsets, offsets)]
+        ids = per_word.values.to_numpy()
+        if len(self._byte_ids):
+            return as_lists(offsets, ids)
+        # A run of unknown characters is one unknown piece.
+        kept = np.ones(len(ids) + 1, bool)
+        kept[1:-1] = (ids[1:] != self._unknown) | (ids[:-1] != self._unknown)
+        kept[offsets] = True
+        return as_lists(offsets_of(kept)[offsets], ids[kept[:-1]])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
