@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.prefix_join import with_enclosing_prefixes
 from postpulse.operators.columns import quoted
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -49,11 +50,11 @@ def judge_urls(
     )
     if bare_hosts:
         host = F.regexp_replace(host, _USER_PORT_AND_ROOT_DOT, "")
-    # Equal rows are judged once, which also gives the rest an identity to be regrouped by.
     urls = pages.select(
         F.col(quoted(id_column)).alias("id"), _lower(host).alias("host"), path.alias("path")
     )
-    urls = materialize(urls.groupBy("id", "host", "path").count())
+    # The serial numbers are stored, so that a retried task sees the same ones.
+    urls = materialize(urls.withColumn("serial", F.monotonically_increasing_id()))
     listed = materialize(_canonical(rules))
 
     by_domain = with_enclosing_prefixes(urls, _host_key(F.col("host")), listed.select("domain"))
@@ -66,8 +67,7 @@ def judge_urls(
     winners = materialize(
         by_path.groupBy(urls.columns).agg(F.max_by(innermost, precedence).alias("key"))
     )
-    judged = winners.join(listed, "key", "left")
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+    return join_evenly(winners, listed, ["key"], "left").select(
         F.col("id").alias(id_column),
         "host",
         "path",
