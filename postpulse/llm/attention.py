@@ -51,7 +51,8 @@ class AttentionNetwork(NamedTuple):
 
         hidden, narrow = _ENCODING_WIDTH, _ATTENTION_WIDTH
         attention = draw(hidden, narrow), draw(hidden, narrow), draw(narrow)
-        return cls(draw(features, hidden), np.zeros(hidden), *attention, np.zeros(hidden), np.zeros(1))
+        encoder = draw(features, hidden), np.zeros(hidden)
+        return cls(*encoder, *attention, np.zeros(hidden), np.zeros(1))
 
     @classmethod
     def fit(

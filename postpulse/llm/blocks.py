@@ -21,8 +21,9 @@ BLOCK_BYTES = 1 << 20
 
 
 def text_of(name: str) -> Column:
-    """The named column as `text`, with null read as empty."""
-    return F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")).alias("text")
+    """The named column as `text`, with null read as empty and broken UTF-8 as U+FFFD."""
+    sound = F.make_valid_utf8(F.col(quoted(name)).cast("string"))
+    return F.coalesce(sound, F.lit("")).alias("text")
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:

@@ -22,7 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -119,7 +119,7 @@ class Shingles(NamedTuple):
         """
         fingerprints = np.zeros(len(starts), np.uint64)
         steps = np.flatnonzero(np.diff(np.cumsum(ends - starts) // _SHINGLES_PER_STEP, prepend=-1))
-        for step in (slice(*ends_) for ends_ in pairwise([*steps, len(starts)])):
+        for step in starmap(slice, pairwise([*steps, len(starts)])):
             covered = _union(starts[step], ends[step])
             bits = np.unpackbits(self.hashes[covered].view(np.uint8)).reshape(-1, 64)
             running = np.zeros((len(covered) + 1, 64), np.int64)
@@ -131,8 +131,8 @@ class Shingles(NamedTuple):
 
     def bag(self, start: int, end: int) -> Counter:
         """The weight of each distinct shingle of a window."""
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
+        bag, hashes, weights = Counter(), self.hashes[start:end], self.weights[start:end]
+        for shingle, weight in zip(hashes.tolist(), weights.tolist(), strict=True):
             bag[shingle] += weight
         return bag
 
@@ -224,9 +224,8 @@ class _ItemIndex:
             starts = _union(np.maximum(hits - size + 1, earliest), np.minimum(hits, latest) + 1)
             text_ends = texts.offsets[np.searchsorted(texts.offsets, starts, "right")]
             ends = np.minimum(starts + size, text_ends)
-            hit_before = offsets_of(texts.weights[hits])
-            hit = hit_before[np.searchsorted(hits, ends)] - hit_before[np.searchsorted(hits, starts)]
-            enough = hit / (weight_before[ends] - weight_before[starts]) >= self._threshold
+            low, high = offsets_of(texts.weights[hits])[np.searchsorted(hits, [starts, ends])]
+            enough = (high - low) / (weight_before[ends] - weight_before[starts]) >= self._threshold
             if enough.any():
                 yield size, starts[enough], ends[enough]
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm import golomb
-from postpulse.llm.arrays import as_lists, bytes_of
+from postpulse.llm.arrays import as_lists, bytes_of, offsets_of, ranges
 from postpulse.llm.blocks import id_and_text, in_chunks, map_texts
 from postpulse.llm.joins import with_ids, without_ids
 from postpulse.scratch import Scratch, materialize
@@ -127,13 +127,13 @@ def _compose(
         fingerprints = (hashes % np.uint64(owners * span)).astype(np.int64)
         order = np.argsort(fingerprints)
         distinct, counts = np.unique(fingerprints, return_counts=True)
-        addressed, firsts, sizes = np.unique(distinct // span, return_index=True, return_counts=True)
-        borders = np.append(firsts, len(distinct))
+        addressed, sizes = np.unique(distinct // span, return_counts=True)
+        borders = offsets_of(sizes)
         payloads = [golomb.encode(distinct[a:b] % span) for a, b in pairwise(borders)]
-        slots = np.arange(len(distinct)) - np.repeat(firsts, sizes)
+        slots = ranges(np.zeros_like(sizes), sizes)
         notes = block["id"].take(order), np.repeat(slots, counts), np.repeat(counts > 1, counts)
         rows = pc.make_struct(*notes, field_names=["id", "slot", "repeated"])
-        row_lists = as_lists(np.append(0, np.cumsum(counts))[borders], rows)
+        row_lists = as_lists(offsets_of(counts)[borders], rows)
         yield pa.record_batch({"owner": addressed, "payload": payloads, "rows": row_lists})
 
 
@@ -141,7 +141,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     """For each of one owner's messages, a bitmap of its fingerprints that others hold too."""
     received = [golomb.decode(payload) for payload in messages["payload"].to_pylist()]
     _, places, counts = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    flags = np.split(counts[places] > 1, np.cumsum([len(each) for each in received[:-1]], dtype=int))
+    flags = np.split(counts[places] > 1, offsets_of([len(each) for each in received])[1:-1])
     bitmaps = [
         np.packbits(np.pad(each, (0, -len(each) % 64)), bitorder="little").view("<i8")
         for each in flags

@@ -1,4 +1,4 @@
-"""Joining a short list of keys to a corpus without moving the corpus."""
+"""Filtering a corpus by a list of ids, without moving the corpus while the list is short."""
 
 from __future__ import annotations
 
@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.columns import quoted
-
-# This many rows of a few numbers make a hash table of about 64 MB.
-BROADCAST_ROWS = 1_000_000
-
-
-def as_lookup(stored: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast, if its counted size allows that.
-
-    A larger one is left to an ordinary shuffled join, which gives the same rows.
-    """
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+from postpulse.operators.joins import as_lookup
 
 
 def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:

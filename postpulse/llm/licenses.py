@@ -157,7 +157,8 @@ class _Vocabulary(NamedTuple):
         # An unknown word after each text keeps tokens and phrases from running into the next.
         numbers = np.insert(numbers, cut.offsets[1:], -1)
         offsets = cut.offsets + np.arange(len(cut.offsets))
-        return [np.diff(cut.offsets), self._mentions(numbers, offsets), self._blocks(numbers, offsets)]
+        mentions, blocks = self._mentions(numbers, offsets), self._blocks(numbers, offsets)
+        return [np.diff(cut.offsets), mentions, blocks]
 
     def _mentions(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         found = []
@@ -171,7 +172,8 @@ class _Vocabulary(NamedTuple):
         per_text = np.searchsorted(places, offsets)
         starts = places - offsets[row_of_each(per_text)]
         labels = pa.array([label for _, label in found], pa.string())
-        return as_lists(per_text, pc.make_struct(starts, labels, field_names=["start_word", "label"]))
+        mentions = pc.make_struct(starts, labels, field_names=["start_word", "label"])
+        return as_lists(per_text, mentions)
 
     def _blocks(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The blocks that hold any template token. Block k covers strides k and k + 1."""

@@ -60,7 +60,8 @@ class PieceModel(NamedTuple):
 
     def byte_values(self) -> dict[int, int]:
         """The byte that each fallback piece, such as `<0x0A>`, stands for; empty without any."""
-        return {n: int(self.pieces[n][1:-1], 16) for n in np.flatnonzero(self.kinds == BYTE).tolist()}
+        ids = np.flatnonzero(self.kinds == BYTE).tolist()
+        return {id_: int(self.pieces[id_][1:-1], 16) for id_ in ids}
 
 
 class PieceKeys:

@@ -7,7 +7,6 @@ model's character normalisation is left to the SentencePiece library.
 
 from __future__ import annotations
 
-import codecs
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -154,7 +153,7 @@ class PieceCodec:
 
 
 def _repaired(text: bytes) -> str:
-    escaped = codecs.decode(text, "utf-8", "surrogateescape")
+    escaped = text.decode(errors="surrogateescape")
     return escaped.translate(dict.fromkeys(range(0xDC80, 0xDD00), "�"))
 
 

@@ -57,9 +57,9 @@ def fit_quality_model(
     )
     sample = rows.join(F.broadcast(drawn), "id").withColumn("draw", F.xxhash64("id", "text"))
     added = "size BIGINT, passages BINARY"
+    packed = map_texts(sample, [F.col("text")], _pack, added, ["draw", "label"])
     with Scratch() as scratch:
-        bags = scratch.materialize(map_texts(sample, [F.col("text")], _pack, added, ["draw", "label"]))
-        bags = bags.where(F.col("size") <= sample_passages).dropDuplicates(["draw"])
+        bags = scratch.materialize(packed.where(F.col("size") <= sample_passages)).distinct()
         sizes = bags.select("draw", "size").orderBy("draw").limit(sample_documents).toArrow()
         fitting = np.searchsorted(np.cumsum(sizes["size"]), sample_passages, "right")
         within_bounds = F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else "false"

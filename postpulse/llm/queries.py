@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Locate the secrets in every document. Pass a lasting `ledger` folder to scan incrementally."""
+    """Locate every document's secrets. A lasting `ledger` folder makes scans incremental."""
     ledger = ledger or new_folder(spark, "ledger")
     scanned = scan_history(_documents(spark, data_dir), ledger, ["doc_id"])
     generic = [rule.kind for rule in GENERIC_RULES]

@@ -51,7 +51,8 @@ places AS (
     JOIN phrases ON word = split(phrase, ' ')[1] JOIN cut USING (doc_id)
     WHERE words[place : place + len(split(phrase, ' ')) - 1] = split(phrase, ' '))
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM cut LEFT JOIN places USING (doc_id) GROUP BY ALL
 """
 

@@ -73,7 +73,9 @@ def read_ledger(spark: SparkSession, ledger_folder: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(ledger_folder)
 
 
-def _duties(addresses: DataFrame, ledger: DataFrame, in_force: Column, scratch: Scratch) -> DataFrame:
+def _duties(
+    addresses: DataFrame, ledger: DataFrame, in_force: Column, scratch: Scratch
+) -> DataFrame:
     """The `rules` to run at each `spot`: a blob's missing ones at one of its spots, else none."""
     wanted = addresses.select("blob", "spot", F.array().cast("ARRAY<STRING>").alias("rules"))
     recorded = ledger.select("blob", F.lit(None), "rules")

@@ -79,7 +79,7 @@ def count_tokens(
             _given_spans(spans, text_starts) if ending is None else _cut(strings, ending)
         )
         token_offsets, *token_spans = encoder().spans(strings)
-        tokens, touched = allocate(*token_spans, starts, ends, rule)
+        tokens, touched = allocate(token_spans, starts, ends, rule)
         base = text_starts[row_of_each(offsets)]
         fields = names, starts - base, ends - base, tokens
         listed = pc.make_struct(*fields, field_names=["name", "start", "end", "tokens"])
@@ -104,13 +104,14 @@ def join_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, C
 
 
 def allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_spans: Sequence[np.ndarray], starts: np.ndarray, ends: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each section's tokens, and the number of sections that each token touches.
 
     Both kinds of span are sorted and sections do not overlap, so the tokens of a section are a
     range, and the joined pairs are in the order of both.
     """
+    token_starts, token_ends = token_spans
     first = np.searchsorted(token_ends, starts, "right")
     counts = np.where(ends > starts, np.searchsorted(token_starts, ends) - first, 0)
     token, section = ranges(first, counts), np.repeat(np.arange(len(starts)), counts)
@@ -169,7 +170,9 @@ class _Encoder:
         return self._encoding("(?s).+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def _cut(texts: list[str], ending: str) -> tuple:
@@ -189,10 +192,8 @@ def _given_spans(spans: pa.ListArray, text_starts: np.ndarray) -> tuple:
     offsets = offsets_of(pc.list_value_length(spans).fill_null(0).to_numpy())
     text, (names, starts, ends) = row_of_each(offsets), spans.flatten().flatten()
     usable = pc.and_(starts.is_valid(), ends.is_valid())
-    starts, ends = (
-        text_starts[text] + pc.if_else(usable, bound, 0).to_numpy().clip(0, np.diff(text_starts)[text])
-        for bound in (starts, ends)
-    )
+    bounds = [pc.if_else(usable, bound, 0).to_numpy() for bound in (starts, ends)]
+    starts, ends = text_starts[text] + np.clip(bounds, 0, np.diff(text_starts)[text])
     order = np.argsort(starts, kind="stable")
     ends = np.maximum.accumulate(np.maximum(starts, ends)[order])
     return offsets, names.take(order), np.maximum(starts[order], np.append(0, ends)[:-1]), ends
