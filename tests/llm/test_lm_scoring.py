@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, ascii_lower, docs_frame, prose, stored_t
 
 
 def decisions(text, depth):
-    """Each bit of a text with the bits before it in its byte, and the bytes before, nearest first."""
+    """Each bit with the bits before it in its byte, and the bytes before, nearest first."""
     padded = b"\xff" * depth + ascii_lower(text).encode() + b"\xff"
     for place in range(depth, len(padded)):
         bits = f"{padded[place]:08b}"

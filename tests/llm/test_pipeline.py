@@ -17,7 +17,8 @@ COPIED, NEAR_COPY, LEAK = 0, 101, 102
 def tables(spark, tmp_path):
     random = Random(14)
     texts = {n: prose(random, 150) for n in CLEAN}
-    texts |= {n: prose(random, 150).replace(" ", "### ") for n in JUNK} | {60: None, 61: "", 62: " "}
+    texts |= {n: prose(random, 150).replace(" ", "### ") for n in JUNK}
+    texts |= {60: None, 61: "", 62: " "}
     item = prose(random, 30)
     planted = [
         (100, texts[COPIED].replace("a", "A", 1)),

@@ -29,7 +29,7 @@ FORMATTED = {
 
 
 def generic_spans(text):
-    name = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
         "assign": (m for m in re.finditer(name, text, re.I | re.A) if len(m[2]) >= 6),
         "access": (m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
@@ -40,7 +40,7 @@ def generic_spans(text):
 
 
 def test_findings_equal_a_plain_scan_of_each_document(spark, small_data, tmp_path):
-    texts = [*stored_texts(small_data).values(), *MADE_UP, *MADE_UP, *ODD_TEXTS, *FORMATTED.values()]
+    texts = [*stored_texts(small_data).values(), *MADE_UP * 2, *ODD_TEXTS, *FORMATTED.values()]
     write_table(tmp_path, "documents", DOCS, enumerate(texts))
     rows = rows_of(queries.secret_findings(spark, str(tmp_path)))
     for text, (_, *counts, digest, spans) in zip(texts, rows, strict=True):
@@ -65,7 +65,8 @@ def test_no_pair_of_blob_and_rule_version_is_scanned_twice(spark, tmp_path):
         return len(pairs)
 
     assert not scan([], PIN) and scanned_pairs() == 0
-    history = [("a", 1, "pin 12"), ("a", 2, "code 3"), ("b", 1, "pin 12"), *[(None, None, None)] * 2]
+    history = [("a", 1, "pin 12"), ("a", 2, "code 3"), ("b", 1, "pin 12")]
+    history += [(None, None, None)] * 2
     pin, code = ("pin", 0, 6), ("code", 0, 6)
     first = {("a", 1, pin): 1, ("a", 2, code): 1, ("b", 1, pin): 1, (None, None): 2}
     assert scan(history, PIN, CODE) == first and scanned_pairs() == 3 * 2

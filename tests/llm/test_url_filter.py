@@ -69,7 +69,7 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
 
 def test_a_port_or_user_name_gets_no_url_past_a_rule_and_broken_rules_are_ignored(spark):
     urls = ["http://a.test:80", "http://b.test@a.test/", "http://A.test./", "http://a.test@b.test/"]
-    rules = [("A.Test", None, "block"), (None, "/", "block"), ("test", "/", None), ("", "", "block")]
+    rules = [("A.Test", None, "block"), (None, "/", "block"), ("test", "/", "?"), ("", "", "block")]
     judged = judge_urls(docs_frame(spark, enumerate(urls), PAGES), frame(spark, RULES, rules))
     assert rows_of(judged, "host", "rule", "verdict") == [
         *[("a.test", "a.test", "block")] * 3,
