@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from postpulse.operators.columns import pruned, with_column_once
 from postpulse.schemas import NOTICE_FIELDS, POST_FIELDS, USER
@@ -16,6 +17,9 @@ REPORTED_NOTICE_KINDS = ("delete", "limit", "scrub_geo", "warning")
 UNUSABLE_KINDS = ("unknown", "malformed")
 ALL_POST_FIELDS = tuple(POST_FIELDS)
 
+# The members that wrap a line. No line can know their names, so none can close or reopen them.
+_LIST, _END = (f"_{uuid.uuid4().hex[:16]}" for _ in range(2))
+
 _MEMBERS = {
     "id": "BIGINT",
     **POST_FIELDS,
@@ -24,8 +28,9 @@ _MEMBERS = {
     # A count beyond 32 bits must not pass for a missing one.
     "user": USER.replace(" INT", " BIGINT"),
     **NOTICE_FIELDS,
-    "_end": "BOOLEAN",
+    _END: "BOOLEAN",
 }
+_LISTS = (("coordinates", "coordinates"), ("entities", "hashtags"), ("entities", "user_mentions"))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,24 +43,26 @@ def parse_messages(lines: DataFrame, post_fields: Sequence[str] = ALL_POST_FIELD
 
     A line is `malformed` unless it is exactly one JSON object. It is a `status` if it has an
     integer `id` and a string `text`, a notice if it has an object under a notice's name, and
-    `unknown` otherwise. A field of the wrong type reads as null and spoils nothing else.
+    `unknown` otherwise. A field or element of the wrong type reads as null and spoils no other.
 
     Beyond `id` and `text`, a post has only `post_fields`, such as `lang` or `user.id`. The parser
     skips the others, which halves its cost.
     """
     # from_json ignores whatever follows the first value. Inside a list that must end with a
     # marker, trailing text becomes a syntax error instead.
-    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit(',{"_end":true}]}'))
+    wrapped = F.concat(F.lit(f'{{"{_LIST}":['), "payload", F.lit(f',{{"{_END}":true}}]}}'))
     members = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in _MEMBERS.items()))
-    wanted = pruned(members, ["id", "text", *post_fields, *NOTICE_KINDS, "_end"])
-    schema = StructType().add("objects", ArrayType(wanted)).add("fault", "string")
+    wanted = pruned(members, ["id", "text", *post_fields, *NOTICE_KINDS, _END])
+    schema = StructType().add(_LIST, ArrayType(wanted)).add("fault", "string")
     parsed = with_column_once(lines, "parsed", F.from_json(wrapped, schema, _STRICT_JSON))
 
-    found = F.get("parsed.objects", 0)
-    message = found.withField("text", found["text"].cast("string")).dropFields("_end")
-    if "coordinates" in post_fields:
-        point = F.coalesce(found["coordinates"]["coordinates"], _numbers_of_faulty_point())
-        message = message.withField("coordinates.coordinates", point)
+    found = F.get(f"parsed.{_LIST}", 0)
+    message = found.withField("text", found["text"].cast("string")).dropFields(_END)
+    for outer, inner in _LISTS:
+        if outer in wanted.names and inner in wanted[outer].dataType.names:
+            path, element = f"{outer}.{inner}", wanted[outer].dataType[inner].dataType.elementType
+            whole = F.coalesce(found[outer][inner], _faulty_list(path, element))
+            message = message.withField(path, whole)
     return parsed.select(*lines.columns, _kind(found).alias("kind"), message.alias("message"))
 
 
@@ -67,8 +74,12 @@ def statuses(messages: DataFrame) -> DataFrame:
 
 def deliveries(lines: DataFrame) -> DataFrame:
     """The posts among raw lines, with all the columns of the post archive."""
-    as_archived = {"user_id": F.col("user.id"), "user": F.col("user").try_cast(USER)}
-    return statuses(parse_messages(lines)).withColumns(as_archived)
+    return as_archived(statuses(parse_messages(lines)))
+
+
+def as_archived(posts: DataFrame) -> DataFrame:
+    """Parsed posts with their author as the post archive holds it."""
+    return posts.withColumns({"user_id": F.col("user.id"), "user": F.col("user").try_cast(USER)})
 
 
 def control_notices(messages: DataFrame) -> DataFrame:
@@ -95,11 +106,11 @@ def control_notices(messages: DataFrame) -> DataFrame:
 def _kind(found: Column) -> Column:
     # A fault is either a field of the wrong type or a syntax error that the parser read past.
     # Parsing those few lines again, with no field to mistype, tells which.
-    syntax_error = F.from_json("parsed.fault", "_end BOOLEAN, fault STRING", _STRICT_JSON)["fault"]
+    syntax_error = F.from_json("parsed.fault", f"{_END} INT, fault STRING", _STRICT_JSON)["fault"]
     well_formed = (
-        (F.array_size("parsed.objects") == 2)
+        (F.array_size(f"parsed.{_LIST}") == 2)
         & found.isNotNull()
-        & F.get("parsed.objects", 1)["_end"]
+        & F.get(f"parsed.{_LIST}", 1)[_END]
         & syntax_error.isNull()
     )
     is_status = found["id"].isNotNull() & (F.schema_of_variant(found["text"]) == "STRING")
@@ -109,8 +120,20 @@ def _kind(found: Column) -> Column:
     return kind.otherwise("unknown")
 
 
-def _numbers_of_faulty_point() -> Column:
-    """A point's list with nulls for non-numbers; the typed parse drops such a list as a whole."""
+def _faulty_list(path: str, element: DataType) -> Column:
+    """A list with nulls for its mistyped elements; the typed parse drops such a list as a whole."""
     untyped = F.try_parse_json("parsed.fault")
-    values = F.try_variant_get(untyped, "$.objects[0].coordinates.coordinates", "ARRAY<VARIANT>")
-    return F.transform(values, lambda value: F.to_json(value).try_cast("double"))
+    values = F.try_variant_get(untyped, f"$.{_LIST}[0].{path}", "ARRAY<VARIANT>")
+    return F.transform(values, lambda value: _typed_or_null(value, element))
+
+
+def _typed_or_null(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return value.cast(kind)
+    if not isinstance(kind, StructType):
+        return F.to_json(value).try_cast(kind)
+    fields = (
+        _typed_or_null(F.try_variant_get(value, f"$.{f.name}", "VARIANT"), f.dataType).alias(f.name)
+        for f in kind
+    )
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
