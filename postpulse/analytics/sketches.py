@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import posted_at, tags
@@ -10,6 +10,7 @@ from postpulse.functions.text import clean_words
 from postpulse.functions.times import utc_date
 from postpulse.operators.deliveries import dated_posts, first_deliveries
 from postpulse.operators.matching import match_terms
+from postpulse.operators.ordering import number_rows
 from postpulse.operators.words import explode_words
 from postpulse.scratch import materialize
 
@@ -92,22 +93,20 @@ def audience_overlap(posts: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.theta_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("audience"))
     )
-    later_terms = Window.orderBy("term").rowsBetween(1, Window.unboundedFollowing)
-    term_pairs = audiences.select(
-        F.col("term").alias("term_a"), F.collect_list("term").over(later_terms).alias("later")
-    ).select("term_a", F.explode("later").alias("term_b"))
+    numbered = number_rows(audiences, ["term"], "number").select("number", "term", "audience")
+    term_pairs = (
+        numbered.where("number > 0")
+        .toDF("number_b", "term_b", "b")
+        .repartition(posts.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("number_a", F.explode(F.sequence(F.lit(0), F.col("number_b") - 1)))
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", DISTINCT_SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return (
-        term_pairs.repartition(posts.sparkSession.sparkContext.defaultParallelism)
-        .join(audiences.toDF("term_a", "a"), "term_a")
-        .join(audiences.toDF("term_b", "b"), "term_b")
-        .select(
-            "term_a",
-            "term_b",
-            either.alias("either_estimate"),
-            F.least(both, either).alias("both_estimate"),
-        )
+    return term_pairs.join(numbered.toDF("number_a", "term_a", "a"), "number_a").select(
+        "term_a",
+        "term_b",
+        either.alias("either_estimate"),
+        F.least(both, either).alias("both_estimate"),
     )
 
 

@@ -9,6 +9,8 @@ of them, in any order, and a term without tokens matches nothing.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterable
 from string import ascii_lowercase
 
@@ -36,17 +38,26 @@ def offered_tokens(text: Column | str) -> Column:
 def matches_any(text: Column | str, terms: Iterable[str]) -> Column:
     """Whether `text` matches one of a job's configured terms; false for null text.
 
-    This needs no join, so it filters a stream row by row. To match against a table of terms, use
-    `postpulse.operators.matching.match_terms`.
+    This needs no join, so it filters a stream row by row. Each term is filed under a hash of its
+    rarest token, so the cost does not grow with their number. To match against a table of terms,
+    use `postpulse.operators.matching.match_terms`.
     """
-    token_lists = sorted({tuple(_TOKEN_IN_PYTHON.findall(term.lower())) for term in terms})
-    singles = [each[0] for each in token_lists if len(each) == 1]
-    phrases = constant_list([each for each in token_lists if len(each) > 1], "ARRAY<ARRAY<STRING>>")
+    token_lists = sorted({tuple(_TOKEN_IN_PYTHON.findall(term.lower())) for term in terms} - {()})
+    uses = Counter(token for wanted in token_lists for token in wanted)
+    buckets = [[] for _ in range(2 * len(token_lists) + 61)]
+    for wanted in token_lists:
+        rarest = min(wanted, key=lambda token: (uses[token], -len(token)))
+        buckets[zlib.crc32(rarest.encode()) % len(buckets)].append(wanted)
+    index = constant_list(buckets, "ARRAY<ARRAY<ARRAY<STRING>>>")
 
     def satisfies(offered: Column) -> Column:
-        by_phrase = F.exists(
-            phrases, lambda phrase: F.forall(phrase, lambda token: F.array_contains(offered, token))
-        )
-        return F.exists(offered, lambda token: token.isin(singles)) | by_phrase
+        def is_offered(wanted: Column) -> Column:
+            return F.forall(wanted, lambda token: F.array_contains(offered, token))
+
+        def leads_to_a_term(token: Column) -> Column:
+            bucket = F.crc32(token.cast("binary")) % len(buckets)
+            return F.exists(index[bucket.cast("int")], is_offered)
+
+        return F.exists(offered, leads_to_a_term)
 
     return F.coalesce(bind(offered_tokens(text), satisfies), F.lit(False))

@@ -25,9 +25,9 @@ Restriction = Callable[[DataFrame], DataFrame]
 def as_lookup(stored: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast, if its counted size allows that.
 
-    A larger one is left to an ordinary shuffled join, which gives the same rows.
+    A larger one is shuffled and hashed, which gives the same rows and sorts neither side.
     """
-    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+    return stored.hint("broadcast" if stored.count() <= broadcast_rows else "shuffle_hash")
 
 
 def join_evenly(

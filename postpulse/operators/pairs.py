@@ -48,22 +48,22 @@ def shared_posts(sets: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
     """`tag_a`, a later `tag_b`, and the number of `posts` that have both.
 
     Pairs arise only within one post's own list and are summed before the shuffle, so a popular
-    tag is never a join key. The rare list of over `long_list` tags is first dealt out over all
-    tasks, a tag at a time.
+    tag is never a join key. The rare list of over `long_list` tags is first copied to several
+    tasks, as many as the square root of its length, and each pairs its own share of the tags.
     """
-    size = F.size("tags")
-    later_tags = F.slice("tags", F.col("place") + 2, size)
-
-    def leading_tags(chosen: DataFrame) -> DataFrame:
-        heads = chosen.select("*", F.posexplode("tags").alias("place", "tag_a"))
-        return heads.select("posts", "tag_a", later_tags.alias("rest"))
-
-    tasks = sets.sparkSession.sparkContext.defaultParallelism
-    from_short_lists = leading_tags(sets.where(size.between(2, long_list)))
-    from_long_lists = leading_tags(sets.where(size > long_list)).repartition(tasks)
+    size, shares, place, one = F.size("tags"), F.col("shares"), F.col("place"), F.lit(1)
+    whole = sets.where(size.between(2, long_list)).withColumns({"shares": one, "share": one})
+    dealt = (
+        sets.where(size > max(long_list, 1))
+        .withColumn("shares", F.sqrt(size).cast("int"))
+        .withColumn("share", F.explode(F.sequence(one, shares)))
+        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+    )
     return (
-        from_short_lists.union(from_long_lists)
-        .withColumn("tag_b", F.explode("rest"))
+        whole.unionByName(dealt)
+        .withColumn("place", F.explode(F.sequence("share", size - 1, shares)))
+        .withColumn("tag_a", F.element_at("tags", place))
+        .select("posts", "tag_a", F.explode(F.slice("tags", place + 1, size)).alias("tag_b"))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("posts").alias("posts"))
     )

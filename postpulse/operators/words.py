@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import digest
 from postpulse.functions.numbers import finite
 from postpulse.functions.text import clean_words, words
 from postpulse.operators.columns import quoted
@@ -159,21 +160,21 @@ def without_stop_words(
 ) -> DataFrame:
     """Drop stop words from a word-list column, keeping order and repeats; null becomes empty.
 
-    The other columns must identify the row. A list of up to `max_inline` words is checked within
-    each row; a longer one is joined, and the surviving words are regrouped.
+    Every row stays, repeated ones too. Up to `max_inline` stop words are checked within each row.
+    More are joined with the words of each distinct list, which gives the same rows.
     """
-    listed = stop_list(stop_words)
+    listed, word_list = stop_list(stop_words), F.array_compact(quoted(column))
     head = [row.palavra for row in listed.take(max_inline + 1)]
     if len(head) <= max_inline:
-        kept = F.filter(column, lambda word: ~word.isin(sorted(set(filter(None, head)))))
+        known = sorted({word for word in head if word is not None})
+        kept = F.filter(word_list, lambda word: ~word.isin(known))
         return rows.withColumn(column, F.coalesce(kept, F.array()))
-    others = [name for name in rows.columns if name != column]
-    survives = F.col("palavra").isNotNull() & F.col("stop").isNull()
-    survivors = F.sort_array(F.collect_list(F.when(survives, F.struct("place", "palavra"))))
-    return (
-        rows.select(*others, F.posexplode_outer(column).alias("place", "palavra"))
-        .join(listed.withColumn("stop", F.lit(True)), "palavra", "left")
-        .groupBy(*others)
-        .agg(survivors["palavra"].alias(column))
-        .select(*rows.columns)
+    keyed = rows.withColumn("_list", digest(F.to_json(word_list)))
+    survivors = (
+        keyed.select("_list", F.posexplode(word_list).alias("place", "palavra"))
+        .join(listed, "palavra", "left_anti")
+        .groupBy("_list")
+        .agg(F.sort_array(F.collect_set(F.struct("place", "palavra")))["palavra"].alias("_kept"))
     )
+    joined = keyed.join(survivors, "_list", "left")
+    return joined.withColumn(column, F.coalesce("_kept", F.array())).drop("_list", "_kept")

@@ -105,9 +105,11 @@ def test_words_are_cut_at_everything_but_letters_and_apostrophes(spark):
 @pytest.mark.parametrize("max_inline", [0, 100], ids=["joined", "inline"])
 def test_stop_words_go_and_order_and_repeats_stay(spark, max_inline):
     lists = [(1, ["bom", "que", "zzz", "bom", "nao"]), (2, ["que"]), (3, []), (4, None)]
-    rows = frame(spark, "id INT, words ARRAY<STRING>", lists)
+    repeated = [(5, ["bom", None, "dia"])] * 2
+    rows = frame(spark, "id INT, words ARRAY<STRING>", lists + repeated)
     kept = without_stop_words(rows, "words", small_lookups(spark).stop_words, max_inline)
-    assert rows_of(kept) == [(1, ["bom", "zzz", "bom"]), (2, []), (3, []), (4, [])]
+    expected = [(1, ["bom", "zzz", "bom"]), (2, []), (3, []), (4, [])]
+    assert rows_of(kept) == expected + [(5, ["bom", "dia"])] * 2
 
 
 def test_token_stages_survive_saving(spark, tmp_path):
