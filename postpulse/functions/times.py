@@ -1,4 +1,4 @@
-"""Reading, cutting and printing instants. Everything is UTC, whatever the session's zone."""
+"""Reading, cutting and printing instants. The session's zone never matters."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+DAY_FIRST = "dd/MM/yyyy HH:mm:ss"
+
 
 def parse_wire_time(text: Column | str) -> Column:
     """Read `Mon Feb 26 00:00:07 +0000 2024`, ignoring the weekday; anything else gives null."""
@@ -45,22 +47,32 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def day_first_text(instant: Column, date_pattern: str = "dd/MM/yyyy", zone: str = "UTC") -> Column:
-    """Print like `26/02/2024 00:00:07`, as a clock in `zone` shows it."""
-    shown = F.from_utc_timestamp(instant, zone)
-    return F.concat(F.date_format(utc_date(shown), date_pattern), F.lit(" "), _clock(shown))
+def wall_clock(instant: Column, zone: str = "UTC") -> Column:
+    """What a clock in `zone` shows at `instant`, as a timestamp without a zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def print_time(instant: Column, pattern: str = DAY_FIRST, zone: str = "UTC") -> Column:
+    """Print what a clock in `zone` shows, by a Spark datetime pattern and in English."""
+    # `date_format` goes through the session's zone, and would shift a time that this zone skips.
+    options = {"timestampNTZFormat": pattern, "locale": "en-US"}
+    printed = F.to_json(F.array(wall_clock(instant, zone)), options)
+    return F.when(instant.isNotNull(), F.get_json_object(printed, "$[0]"))
+
+
+def parse_time(text: Column | str, pattern: str = DAY_FIRST, zone: str = "UTC") -> Column:
+    """Undo `print_time`; null if the text does not fit. Of two equal clock times, the earlier."""
+    zoned = F.concat(text, F.lit(f" {zone}"))
+    return F.try_to_timestamp(zoned, F.lit(f"{pattern} VV"))
 
 
 def weekday_first_text(instant: Column) -> Column:
     """Print like `Mon Feb 26 00:00:07 UTC 2024`."""
-    day = utc_date(instant)
+    day, clock = utc_date(instant), wall_clock(period_start(instant, 1))
     return F.concat(
-        F.date_format(day, "EEE MMM dd "), _clock(instant), F.date_format(day, " 'UTC' yyyy")
+        F.date_format(day, "EEE MMM dd "),
+        F.right(clock.cast("string"), F.lit(8)),
+        F.date_format(day, " 'UTC' yyyy"),
     )
-
-
-def _clock(instant: Column) -> Column:
-    """`HH:mm:ss` in UTC. `date_format` is no use here, as it prints in the session's zone."""
-    seconds = F.pmod(F.unix_seconds(instant), F.lit(DAY))
-    zoneless = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.right(zoneless.cast("string"), F.lit(8))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.posts import latitude, longitude, posted_at
 from postpulse.functions.text import clean
-from postpulse.functions.times import day_first_text, parse_wire_time, weekday_first_text
+from postpulse.functions.times import DAY_FIRST, parse_wire_time, print_time, weekday_first_text
 from postpulse.operators.columns import with_column_once
 from postpulse.schemas import FLAT_RECORD
 
@@ -34,14 +34,16 @@ _OPTIONAL_USER_FIELDS = ("location", "url", "description")
 _MENTION_FIELDS = ("id", "id_str", "screen_name", "name")
 
 
-def compact_posts(posts: DataFrame, *extra: Column | str) -> DataFrame:
+def compact_posts(
+    posts: DataFrame, *extra: Column | str, zone: str = "UTC", date_pattern: str = DAY_FIRST
+) -> DataFrame:
     """Id, printed time, handle (`nome`), point and cleaned text (`descricao`), then `extra`.
 
     A missing coordinate becomes 0.0.
     """
     return posts.select(
         "id",
-        day_first_text(posted_at()).alias("createAt"),
+        print_time(posted_at(), date_pattern, zone).alias("createAt"),
         F.col("user.screen_name").alias("nome"),
         _or_zero(latitude()).alias("latitude"),
         _or_zero(longitude()).alias("longitude"),
@@ -77,7 +79,11 @@ def flat_records(posts: DataFrame, *carried: str) -> DataFrame:
 
 
 def flat_json() -> Column:
-    """A flat record as one line of JSON, with nulls written out."""
+    """A flat record as one line of JSON, with nulls written out.
+
+    JSON has no numbers for them, so coordinates that are not finite are written as the strings
+    `NaN`, `Infinity` and `-Infinity`.
+    """
     return F.to_json(F.struct(*FLAT_COLUMNS), {"ignoreNullFields": "false"})
 
 

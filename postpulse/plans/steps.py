@@ -172,7 +172,7 @@ def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_first_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print posting times as the collector stores them."""
-    printed = times.day_first_text(posted_at()).alias("printed")
+    printed = times.print_time(posted_at()).alias("printed")
     return read_table(spark, data_dir, "posts").select("id", printed)
 
 

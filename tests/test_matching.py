@@ -37,6 +37,12 @@ def test_a_term_matches_alike_as_a_setting_and_as_a_table_row(spark, term):
     assert rows_of(filtered, "own") == rows_of(joined, "own") == sorted(zip(MATCHED[term]))
 
 
+def test_a_phrase_is_found_among_very_many_that_share_a_word(spark):
+    terms = [f"governo n{number}" for number in range(50_000)]
+    rows = frame(spark, "text STRING", zip(["n49999, #Governo", "governo", "n7 n8"]))
+    assert rows_of(rows.where(matches_any("text", terms))) == [("n49999, #Governo",)]
+
+
 def test_lines_of_the_term_file_run_together(spark, tmp_path):
     (tmp_path / "terms.txt").write_bytes(b"a,b\r\nc, d,,a,")
     assert read_term_list(spark, str(tmp_path / "terms.txt")) == [" d", "a", "bc"]
@@ -58,8 +64,8 @@ def test_times_are_utc_even_where_the_session_clock_skips_an_hour(spark):
     instant = times.parse_wire_time(F.lit("Sat Mar 09 23:30:07 -0300 2024"))
     printed = spark.range(1).select(
         instant,
-        times.day_first_text(instant),
-        times.day_first_text(instant, "yyyy.MM.dd", "America/Sao_Paulo"),
+        times.print_time(instant),
+        times.print_time(instant, "yyyy.MM.dd HH:mm:ss", "America/Sao_Paulo"),
         times.weekday_first_text(instant),
         times.utc_hour(instant),
     )
@@ -101,6 +107,8 @@ def test_damaged_lines_get_the_kind_that_a_strict_parser_gives(spark):
     lines = [damaged(random.choice(sources)) for _ in range(6_000)]
     lines += [damaged(line) for line in lines]
     lines.append('{"id":1,"text":"a","x":1,"x":2,"user":{"id":"mistyped"}}')
+    lines.append('{"id":1,"text":"brasil"},{"_end":true}]} junk')
+    lines.append('{}],"objects":[{"id":1,"text":"brasil"}')
     raw = frame(spark, schemas.RAW_MESSAGES, [message(*each) for each in enumerate(lines)])
     kinds = rows_of(parse_messages(raw), "payload", "kind")
     assert [(line, kind) for line, kind in kinds if kind != kind_by_strict_parser(line)] == []
@@ -111,3 +119,15 @@ def test_a_count_too_large_for_the_archive_spoils_no_other_field(spark):
     posts = deliveries(frame(spark, schemas.RAW_MESSAGES, [line]))
     assert posts.schema["user"].dataType == StructType.fromDDL(schemas.POSTS)["user"].dataType
     assert rows_of(posts, "user_id", "user.listed_count", "user.statuses_count") == [(5, None, 3)]
+
+
+def test_one_mistyped_element_spoils_no_other(spark):
+    entities = {
+        "hashtags": [{"text": "a"}, 5, {"text": "b"}],
+        "user_mentions": [[], {"id": 2**60 + 1}, {"id": "3", "name": "Ana"}],
+    }
+    lines = frame(spark, schemas.RAW_MESSAGES, [message(1, post(1, entities=entities))])
+    paths = "entities.hashtags.text", "entities.user_mentions.id", "entities.user_mentions.name"
+    assert rows_of(deliveries(lines), *paths) == [
+        (["a", None, "b"], [None, 2**60 + 1, None], [None, None, "Ana"])
+    ]

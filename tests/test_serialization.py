@@ -19,6 +19,7 @@ from postpulse.schemas import FLAT_RECORD
 from tests.builders import frame, post, posts_frame, user
 from tests.comparison import rows_of, run_sql
 
+COORDINATES = ("coordenada_latitude", "coordenada_longitude")
 EVERY_TYPE = {
     "type": "record",
     "name": "sample",
@@ -167,13 +168,21 @@ def test_json_lines_parse_to_the_flat_records(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     parsed = []
     for post_id, line in rows_of(export_flat_json(spark, data_dir)):
-        # JSON has no number for NaN, so such a coordinate is written as text.
-        record = json.loads(line.replace('"NaN"', "NaN"))
+        record = json.loads(line, parse_constant=pytest.fail)
         assert record["id"] == post_id and not {"\n", "\r"} & set(line)
-        parsed.append(record)
+        named = (name for name in COORDINATES if record[name] in ("NaN", "Infinity", "-Infinity"))
+        parsed.append(record | {name: float(record[name]) for name in named})
     assert same_records(parsed, run_sql(data_dir, FLAT_POSTS).to_pylist())
 
 
+def test_only_coordinates_that_are_not_finite_are_json_strings(spark):
+    points = [[float("inf"), float("-inf")], [float("nan"), 1e-7]]
+    rows = [post(n, coordinates={"coordinates": point}) for n, point in enumerate(points)]
+    lines = rows_of(records.flat_records(posts_frame(spark, rows)).select(records.flat_json()))
+    written = [[json.loads(line)[name] for name in COORDINATES] for (line,) in lines]
+    assert written == [["-Infinity", "Infinity"], [1e-7, "NaN"]]
+
+
 def test_rejected_records_name_their_faults(spark):
     posts = posts_frame(
         spark,
