@@ -12,12 +12,13 @@ from postpulse.operators.deliveries import first_deliveries
 from postpulse.operators.matching import match_terms
 from postpulse.scratch import materialize
 
-# The forecast follows the latest days, this many at most.
-HISTORY_DAYS = 28
+# A day counts half as much as one this many days later.
+HALF_LIFE_DAYS = 14
 # A term needs this many posts a day before its own daily rhythm counts as much as the common one.
 COMMON_RHYTHM_WEIGHT = 300
-# A day with under this share of the usual volume is an outage or a few stray arrivals.
-MIN_DAY_SHARE = 0.1
+
+# Weights have to be whole numbers. This is the latest day's, and no day's falls below 1.
+_FULL_WEIGHT = 1_000_000
 
 
 def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
@@ -26,6 +27,7 @@ def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
     The forecast is the term's usual daily volume, spread over the hours by its daily rhythm. Most
     terms are too rare to show a rhythm of their own, so they borrow that of all terms together.
     Volume and rhythm are medians over the days, since a past burst says nothing about the next.
+    Every earlier day on which anything tracked arrived takes part, and recent days weigh more.
     """
     known = posts.where(F.col("received_at") < start_of(day, days_later=1))
     age = F.date_diff(F.lit(day), utc_date("received_at"))
@@ -37,11 +39,15 @@ def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
         "common": F.sum("count").over(Window.partitionBy("age", "hour")),
         "daily": F.sum("count").over(Window.partitionBy("term", "age")),
     }
+    ages = counts.where(is_past).agg(F.array_append(F.collect_set("age"), 0)).scalar()
+    days_older = F.col("age") - counts.where(is_past).agg(F.min("age")).scalar()
+    weight = F.when(is_past, F.floor(_FULL_WEIGHT * F.pow(0.5, days_older / HALF_LIFE_DAYS)) + 1)
     usual = (
         counts.where(is_past)
         .select("term")
         .distinct()
-        .withColumn("age", F.explode(F.lit([0, *_recent_full_days(counts.where(is_past))])))
+        .withColumn("age", F.explode(ages))
+        .withColumn("weight", weight)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(counts, ["term", "age", "hour"], "left")
         .fillna(0)
@@ -49,7 +55,7 @@ def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
         .groupBy("term", "hour")
         .agg(
             F.sum(F.when(~is_past, F.col("count"))).alias("actual"),
-            *(F.median(F.when(is_past, F.col(name))).alias(name) for name in volumes),
+            *(F.percentile(name, 0.5, F.col("weight")).alias(name) for name in volumes),
         )
     )
     hour_start = F.timestamp_seconds(F.unix_seconds(start_of(day)) + F.col("hour") * HOUR)
@@ -57,15 +63,6 @@ def forecast_volume(posts: DataFrame, terms: DataFrame, day: date) -> DataFrame:
     return usual.select("term", hour_start.alias("hour_start"), "actual", forecast)
 
 
-def _recent_full_days(counts: DataFrame) -> list[int]:
-    """The ages of the latest days on which the feed was running."""
-    posts = F.col("posts").cast("double")
-    daily = counts.groupBy("age").agg(F.sum("count").alias("posts"))
-    usual_volume = daily.agg(F.try_divide(F.sum(posts * posts), F.sum(posts))).scalar()
-    full = daily.where(posts >= MIN_DAY_SHARE * usual_volume)
-    return [row.age for row in full.orderBy("age").take(HISTORY_DAYS)]
-
-
 def _share_of_day() -> Column:
     whole_day = Window.partitionBy("term")
     common = F.coalesce(F.try_divide("common", F.sum("common").over(whole_day)), F.lit(1 / 24))

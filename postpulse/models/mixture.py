@@ -1,15 +1,16 @@
 """A mixture of word distributions, fitted by expectation-maximization (Nigam et al., 2000).
 
-It gives each text one topic, which suits short posts better than the blend that LDA assumes. A
-pass sends the model to one task per core, and each returns a table of expected counts for Spark to
-sum. The model's size is the vocabulary times the topics, whatever the number of texts.
+It gives each text one topic, which suits short posts better than the blend that LDA assumes. Every
+word is hashed into a fixed number of features, so none is left out and the model's size is bounded
+whatever the texts. A pass sends the model to one task per core, and each returns a table of
+expected counts for Spark to sum.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,83 +24,87 @@ from pyspark.sql import functions as F
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FEATURES = 1 << 18
+# The fit has converged once a pass gains under this share of what all passes have gained.
+TOLERANCE = 0.01
+
 # Softening the evidence keeps early, random topics from hardening before they mean anything.
 _TEMPERATURE = 0.6
 # Each topic starts with this share of every word's even count, and this many occurrences.
 _SMOOTHING = 0.1
+# A word says less the fewer texts vouch for it, and when it is in more than this share of them.
+_TEXTS_FOR_HALF_WEIGHT = 2
+_COMMON_SHARE = 0.1
 
 
-def word_numbers(words: Column, vocabulary: Sequence[str]) -> Column:
-    """A word list as places in the vocabulary, without the words that it lacks."""
-    known = pa.array(vocabulary, pa.string())
-
-    @F.arrow_udf("array<int>")
-    def number_words(lists: pa.Array) -> pa.Array:
-        numbers = pc.index_in(pc.list_flatten(lists), known)
-        texts = pc.list_parent_indices(lists).filter(numbers.is_valid()).to_numpy()
-        offsets = np.searchsorted(texts, np.arange(len(lists) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), numbers.drop_null())
-
-    return number_words(words)
+def hashed(words: Column) -> Column:
+    """A word list as feature numbers."""
+    return F.transform(words, lambda word: F.pmod(F.hash(word), FEATURES))
 
 
 @dataclass(frozen=True)
 class TopicMixture:
-    """`counts[topic, word]` is the expected number of the topic's texts that have the word."""
+    """`counts[topic, n]` is the expected number of the topic's texts that have `features[n]`."""
 
+    features: np.ndarray
+    weights: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, vocabulary_size: int, topics: int, passes: int, seed: int
+        cls, texts: DataFrame, topics: int, seed: int, tolerance: float = TOLERANCE
     ) -> TopicMixture:
-        """Fit to the `words` of `texts`, which are lists from `word_numbers`."""
-        model = cls(np.random.default_rng(seed).uniform(1, 2, (topics, vocabulary_size)))
+        """Fit to the `features` of stored `texts`, which are lists from `hashed`."""
+        uses = texts.select(F.explode("features").alias("feature")).groupBy("feature").count()
+        features, counts = map(np.asarray, uses.toArrow().sort_by("feature").columns)
+        telling_uses = np.minimum(counts, _COMMON_SHARE * texts.count())
+        weights = telling_uses / (counts + _TEXTS_FOR_HALF_WEIGHT)
+        start = np.random.default_rng(seed).uniform(1, 2, (topics, len(counts))) * counts / topics
+        if not len(counts):
+            return cls(features, weights, start)
+        model = cls(features, _TEMPERATURE * weights / weights.max(), start)
+
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        per_core = texts.select("words").coalesce(cores)
-        for _ in range(passes if vocabulary_size else 0):
-            parts = per_core.mapInArrow(model._tally, "topic INT, counts ARRAY<DOUBLE>")
-            totals = parts.groupBy("topic").agg(Summarizer.sum(array_to_vector(F.col("counts"))))
-            by_topic = dict(totals.collect())
-            model = cls(np.stack([by_topic[topic].toArray() for topic in range(topics)]))
+        per_core = texts.select("features").coalesce(cores)
+        sums = F.sum("fit"), Summarizer.sum(array_to_vector(F.col("counts")))
+        # The first figure belongs to the random start, and is no measure of progress.
+        fits: list[float] = []
+        while len(fits) < 4 or fits[-1] - fits[-2] > tolerance * abs(fits[-1] - fits[1]):
+            parts = per_core.mapInArrow(model._tally, "topic INT, fit DOUBLE, counts ARRAY<DOUBLE>")
+            totals = sorted(parts.groupBy("topic").agg(*sums).collect())
+            fits.append(totals[0][1])
+            model = replace(model, counts=np.stack([vector.toArray() for _, _, vector in totals]))
         return model
 
-    def topic_of(self, words: Column) -> Column:
-        """The likeliest topic of a list of word numbers; null if it is empty."""
+    def topic_of(self, features: Column) -> Column:
+        """The likeliest topic of one of the lists that the model was fitted to."""
 
         @F.arrow_udf("int")
-        def likeliest_topic(lists: pa.Array) -> pa.Array:
-            texts, _, memberships = _memberships(lists, self._log_probabilities())
-            unknown = np.bincount(texts, minlength=len(lists)) == 0
-            return pa.array(memberships.argmax(axis=0), pa.int32(), mask=unknown)
+        def likeliest_topic(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            evidence = self._evidence()
+            for lists in batches:
+                yield pa.array(self._weigh(lists, evidence)[2].argmax(axis=0), pa.int32())
 
-        return likeliest_topic(words)
+        return likeliest_topic(features)
 
-    def typical_words(self, count: int) -> np.ndarray:
-        """Per topic, the numbers of the words that are frequent in it and rarer in the others."""
-        within = np.exp(self._log_probabilities())
-        relevance = within * np.log(within / within.mean(axis=0))
-        return np.argsort(-relevance, axis=1, kind="stable")[:, :count]
-
-    def _log_probabilities(self) -> np.ndarray:
+    def _evidence(self) -> np.ndarray:
         smoothed = self.counts + _SMOOTHING * (self.counts.mean(axis=0) + 1)
-        return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        return self.weights * np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+    def _weigh(self, lists: pa.Array, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text and the feature's place for each occurrence, and each text's score per topic."""
+        texts = pc.list_parent_indices(lists).to_numpy()
+        places = np.searchsorted(self.features, pc.list_flatten(lists).to_numpy())
+        scores = [np.bincount(texts, topic[places], len(lists)) for topic in evidence]
+        return texts, places, np.stack(scores)
 
     def _tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, log_probabilities = np.zeros_like(self.counts), self._log_probabilities()
+        counts, evidence, fit = np.zeros_like(self.counts), self._evidence(), 0.0
         for batch in batches:
-            texts, words, memberships = _memberships(batch["words"], log_probabilities)
-            for topic, shares in enumerate(memberships):
-                counts[topic] += np.bincount(words, shares[texts], counts.shape[1])
+            texts, places, scores = self._weigh(batch["features"], evidence)
+            per_text = np.logaddexp.reduce(scores, axis=0)
+            fit += per_text.sum()
+            for topic, shares in enumerate(np.exp(scores - per_text)):
+                counts[topic] += np.bincount(places, shares[texts], counts.shape[1])
         topics = pa.array(range(len(counts)), pa.int32())
-        yield pa.RecordBatch.from_pydict({"topic": topics, "counts": list(counts)})
-
-
-def _memberships(lists: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text and word number of each occurrence, and each text's share per topic."""
-    texts, words = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    evidence = _TEMPERATURE * np.stack(
-        [np.bincount(texts, topic[words], len(lists)) for topic in log_probabilities]
-    )
-    odds = np.exp(evidence - evidence.max(axis=0))
-    return texts, words, odds / odds.sum(axis=0)
+        yield pa.record_batch({"topic": topics, "fit": [fit] * len(counts), "counts": list(counts)})

@@ -8,40 +8,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import start_of
-from postpulse.graph.communities import hashtag_themes
+from postpulse.models.mixture import TopicMixture, hashed
+from postpulse.operators.joins import join_evenly
 from postpulse.operators.ordering import Timeline, top_per_group
 from postpulse.operators.pairs import tag_lists
-from postpulse.scratch import materialize
+from postpulse.scratch import Scratch, materialize
 
-# The chart of all authors. Themes are named after tags, which are never empty.
-_EVERYONE = ""
-# Rough themes recommend as well as polished ones, and take half the passes.
-_THEME_MIN_GAIN = 0.05
+# The chart of all authors. Themes are numbered from 0.
+_EVERYONE = -1
+_TAGS_PER_BAG = 1_000
 
 
-def recommend_tags(posts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
+def recommend_tags(
+    posts: DataFrame, cutoff: date, count: int = 5, themes: int = 20, seed: int = 1
+) -> DataFrame:
     """For each author, the `count` tags new to them that like-minded authors used before `cutoff`.
 
-    Tags are grouped into themes, each author joins the theme that marks their tags most, and each
-    theme gets a chart of the tags its authors use, backed by the overall chart. An author who has
-    used n tags finds the best new ones within the first n + `count` places, so nothing is ever
-    scored for every pair of author and tag.
+    Authors are grouped into themes by the tags they use, and each theme gets a chart of its
+    authors' tags, backed by the overall chart. An author who has used n tags finds the best new
+    ones within the first n + `count` places. No step pairs tags, or scores every tag for every
+    author.
     """
     earlier = posts.where(F.col("received_at") < start_of(cutoff))
-    authored = materialize(tag_lists(earlier, "user_id").where(F.isnotnull("user_id")))
-    uses = materialize(
-        authored.select("user_id", F.explode("tags").alias("tag")).groupBy("user_id", "tag").count()
-    )
-    authors = materialize(_authors_with_theme(uses, hashtag_themes(authored, _THEME_MIN_GAIN)))
-    followed_charts = F.explode(F.array_distinct(F.array("theme", F.lit(_EVERYONE))))
-    memberships = authors.withColumn("chart", followed_charts)
+    authored = tag_lists(earlier, "user_id").where(F.isnotnull("user_id"))
+    uses = materialize(authored.select("user_id", F.explode("tags").alias("tag")).distinct())
+    followed_charts = F.explode(F.array("theme", F.lit(_EVERYONE)))
+    memberships = _authors_with_theme(uses, themes, seed).withColumn("chart", followed_charts)
 
     most_authors_first = (-F.count("*")).alias("order")
     standings = uses.join(memberships, "user_id").groupBy("chart", "tag").agg(most_authors_first)
     charts = Timeline.of(standings, ["chart"], ["order", "tag"]).with_running_sum("place", F.lit(1))
+    places = memberships.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("used") + count)))
     candidates = (
-        memberships.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("used") + count)))
-        .join(charts.rows, ["chart", "place"])
+        join_evenly(places, materialize(charts.rows), ["chart", "place"])
         .join(uses, ["user_id", "tag"], "left_anti")
         .groupBy("user_id", "tag")
         .agg(F.min(F.struct(F.col("chart") == _EVERYONE, "place")).alias("priority"))
@@ -50,25 +49,19 @@ def recommend_tags(posts: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
     return best.select("user_id", "rank", "tag")
 
 
-def _authors_with_theme(uses: DataFrame, themes: DataFrame) -> DataFrame:
-    """Per author, the number of tags `used` and the `theme` that weighs most among them.
+def _authors_with_theme(uses: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Per author, the number of tags `used` and the `theme` that they point to.
 
-    A tag weighs by how often the author uses it and by how few others do.
+    An author with very many tags has them dealt into several bags, which vote.
     """
-    everyone = uses.agg(F.count_distinct("user_id")).scalar()
-    rarity = materialize(
-        uses.groupBy("tag")
-        .agg(F.count("*").alias("authors"))
-        .join(themes, "tag", "left")
-        .select("tag", "community", F.ln((everyone + 1) / F.col("authors")).alias("rarity"))
-    )
-    # A decimal sum does not depend on the order of its terms, so neither do ties between themes.
-    weight = F.sum((F.col("count") * F.col("rarity")).cast("decimal(24, 6)"))
-    affinities = (
-        uses.join(rarity, "tag")
-        .groupBy("user_id", "community")
-        .agg(weight.alias("weight"), F.count("*").alias("used"))
-    )
-    strongest = F.max(F.when(F.isnotnull("community"), F.struct("weight", "community")))
-    theme = F.coalesce(strongest["community"], F.lit(_EVERYONE))
-    return affinities.groupBy("user_id").agg(F.sum("used").alias("used"), theme.alias("theme"))
+    with Scratch() as scratch:
+        sizes = scratch.materialize(uses.groupBy("user_id").agg(F.count("*").alias("used")))
+        bag = F.pmod(F.xxhash64("tag"), F.ceil(F.col("used") / _TAGS_PER_BAG)).alias("bag")
+        bags = scratch.materialize(
+            join_evenly(uses, sizes, ["user_id"])
+            .groupBy("user_id", "used", bag)
+            .agg(hashed(F.collect_list("tag")).alias("features"))
+        )
+        theme = TopicMixture.fit(bags, themes, seed).topic_of(F.col("features"))
+        votes = bags.withColumn("theme", theme).groupBy("user_id", "used")
+        return materialize(votes.agg(F.mode("theme", deterministic=True).alias("theme")))

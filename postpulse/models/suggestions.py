@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.terms import tokens
 from postpulse.functions.text import fold_ascii
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.joins import join_evenly
 from postpulse.operators.ordering import top_per_group
 from postpulse.operators.words import stop_list
 from postpulse.scratch import Scratch, materialize
@@ -34,48 +35,46 @@ def suggest_terms(
     """Per tracked term, the `count` closest words and hashtags that the list does not yet catch.
 
     Suggestions keep their accents and `#`, so they can be added to the list as they are. `posts`
-    is the number of posts that have one, and `similarity` its cosine with the term.
+    is the number of posts that have one, and `similarity` its cosine with the term. All tokens
+    shape the meanings, but only those in `min_posts` posts are worth suggesting.
     """
     term_tokens = terms.withColumn("tokens", F.array_distinct(tokens("term")))
     with Scratch() as scratch:
-        uses = scratch.materialize(_token_uses(posts))
-        vocabulary = scratch.materialize(_vocabulary(uses, stop_words, min_posts))
-        vectors = _meanings(uses.join(vocabulary, "token", "left_semi"), reach, scratch)
+        uses = scratch.materialize(_token_uses(posts, stop_words))
+        vectors = scratch.materialize(_meanings(uses, reach, scratch))
+        vocabulary = uses.groupBy("token").agg(F.count_distinct("id").alias("posts"))
+        suggestible = (F.col("posts") >= min_posts) & ~F.col("token").startswith("@")
+        own_forms = scratch.materialize(_with_marked_forms(term_tokens))
         term_vectors = _unit_length(
-            _with_marked_forms(term_tokens)
-            .join(vectors, "token")
+            join_evenly(vectors, own_forms, ["token"])
             .groupBy("term", "context")
             .agg(F.sum("weight").alias("weight")),
             "term",
             scratch,
         )
+        term_vectors = scratch.materialize(term_vectors.withColumnRenamed("weight", "term_weight"))
         caught = _with_marked_forms(term_tokens.where(F.size("tokens") == 1))
         kind = F.when(F.col("token").startswith("#"), "hashtag").otherwise("word")
         similar = (
-            vectors.join(term_vectors.withColumnRenamed("weight", "term_weight"), "context")
+            join_evenly(vectors, term_vectors, ["context"])
             .groupBy("term", "token")
             .agg(F.round(F.sum(F.col("weight") * F.col("term_weight")), 9).alias("similarity"))
             .join(caught, "token", "left_anti")
-            .join(_with_marked_forms(term_tokens), ["term", "token"], "left_anti")
-            .join(vocabulary.where(~F.col("token").startswith("@")), "token")
+            .join(own_forms, ["term", "token"], "left_anti")
+            .join(vocabulary.where(suggestible), "token")
             .withColumns({"kind": kind, "suggestion": F.col("token")})
         )
         best = top_per_group(similar, ["term", "kind"], [F.desc("similarity"), "token"], count)
         return materialize(best.select("term", "kind", "rank", "suggestion", "similarity", "posts"))
 
 
-def _token_uses(posts: DataFrame) -> DataFrame:
+def _token_uses(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Every use of a token of three or more letters that is no stop word, with its true `place`."""
     prose = F.regexp_replace("text", _NOT_PROSE, " ")
-    in_order = F.posexplode(F.array_distinct(tokens(prose))).alias("place", "token")
-    return first_deliveries(posts, "text").select("id", in_order)
-
-
-def _vocabulary(uses: DataFrame, stop_words: DataFrame, min_posts: int) -> DataFrame:
-    """The tokens of three or more letters that are in enough posts and are not stop words."""
     return (
-        uses.groupBy("token")
-        .agg(F.count("*").alias("posts"))
-        .where((F.col("posts") >= min_posts) & F.col("token").rlike(r"\p{L}{3}"))
+        first_deliveries(posts, "text")
+        .select("id", F.posexplode(tokens(prose)).alias("place", "token"))
+        .where(F.col("token").rlike(r"\p{L}{3}"))
         .withColumn("palavra", fold_ascii(F.col("token")))
         .join(stop_list(stop_words), "palavra", "left_anti")
         .drop("palavra")
@@ -84,12 +83,11 @@ def _vocabulary(uses: DataFrame, stop_words: DataFrame, min_posts: int) -> DataF
 
 def _meanings(uses: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
     """Each token's unit vector, as rows of `token`, `context` and `weight`."""
-    following = Window.partitionBy("id").orderBy("place").rowsBetween(1, reach)
+    following = Window.partitionBy("id").orderBy("place").rangeBetween(1, reach)
     neighbours = uses.withColumn("next", F.collect_list("token").over(following)).select(
         "token", F.explode("next").alias("context")
     )
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("token", "context")
-    # A pair seen once is as likely chance as meaning, and such pairs are most of the table.
     pairs = scratch.materialize(
         neighbours.groupBy(
             F.least("token", "context").alias("low"), F.greatest("token", "context").alias("high")
@@ -100,11 +98,11 @@ def _meanings(uses: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
     margins = scratch.materialize(pairs.groupBy("token").agg(F.sum("count").alias("total")))
     smoothed = margins.select("token", F.pow("total", _CONTEXT_SMOOTHING)).toDF("context", "mass")
     by_chance = F.col("total") * F.col("mass") / smoothed.agg(F.sum("mass")).scalar()
+    # A pair that was seldom seen may be chance, so it is discounted (Pantel and Lin, 2002).
+    seen = F.col("count")
     information = (
-        pairs.where(F.col("count") > 1)
-        .join(margins, "token")
-        .join(smoothed, "context")
-        .select("token", "context", F.ln(F.col("count") / by_chance).alias("weight"))
+        join_evenly(join_evenly(pairs, margins, ["token"]), smoothed, ["context"])
+        .select("token", "context", (F.ln(seen / by_chance) * seen / (seen + 2)).alias("weight"))
         .where(F.col("weight") > 0)
     )
     return _unit_length(information, "token", scratch)
@@ -113,7 +111,7 @@ def _meanings(uses: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
 def _unit_length(vectors: DataFrame, owner: str, scratch: Scratch) -> DataFrame:
     stored = scratch.materialize(vectors)
     lengths = stored.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    scaled = stored.join(scratch.materialize(lengths), owner)
+    scaled = join_evenly(stored, scratch.materialize(lengths), [owner])
     return scaled.select(owner, "context", (F.col("weight") / F.col("length")).alias("weight"))
 
 

@@ -6,58 +6,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.times import utc_date
-from postpulse.models.mixture import TopicMixture, word_numbers
+from postpulse.models.mixture import TopicMixture, hashed
 from postpulse.operators.deliveries import dated_posts
+from postpulse.operators.ordering import top_per_group
 from postpulse.operators.words import rated_words
 from postpulse.scratch import Scratch, materialize
 
-# The model holds a weight per topic for this many words at most.
-VOCABULARY_SIZE = 50_000
-
-_MIN_POSTS = 3
-_MIN_SHARE_OF_POSTS = 1e-6
-_MAX_SHARE_OF_POSTS = 0.1
 _TYPICAL_WORDS = 10
 
 
 def daily_topics(
-    posts: DataFrame, dictionary: DataFrame, topics: int = 20, passes: int = 10, seed: int = 1
+    posts: DataFrame, dictionary: DataFrame, topics: int = 20, seed: int = 1
 ) -> DataFrame:
     """Per topic and date: its typical words, its posts, their share of the day and their tone.
 
-    Every dated post that has words counts. One whose words are all too rare or too common to say
-    anything goes under a null topic.
+    Every dated post that has words gets a topic, and all of its words have a say in which.
     """
     with Scratch() as scratch:
-        spelt = scratch.materialize(
+        texts = scratch.materialize(
             rated_words(dated_posts(posts, "text"), dictionary)
             .groupBy("id", utc_date("posted_at").alias("dt"))
             .agg(F.sum("polarity").alias("score"), F.collect_set("palavra").alias("words"))
+            .withColumn("features", hashed(F.col("words")))
         )
-        vocabulary = _telling_words(spelt)
-        texts = materialize(spelt.withColumn("words", word_numbers(F.col("words"), vocabulary)))
-    model = TopicMixture.fit(texts, len(vocabulary), topics, passes, seed)
-    leaders = model.typical_words(_TYPICAL_WORDS)
-    descriptions = F.lit([" ".join(vocabulary[number] for number in row) for row in leaders])
-    daily = texts.groupBy(model.topic_of(F.col("words")).alias("topic"), "dt").agg(
+        topic = TopicMixture.fit(texts, topics, seed).topic_of(F.col("features"))
+        placed = materialize(texts.select(topic.alias("topic"), "dt", "score", "words"))
+    daily = placed.groupBy("topic", "dt").agg(
         F.count("*").alias("posts"),
         F.count_if(F.col("score") > 0).alias("positive_posts"),
         F.count_if(F.col("score") < 0).alias("negative_posts"),
         F.avg("score").alias("mean_score"),
     )
-    return daily.withColumns(
-        {
-            "share_of_day": F.col("posts") / F.sum("posts").over(Window.partitionBy("dt")),
-            "typical_words": F.get(descriptions, F.col("topic")),
-        }
-    )
-
-
-def _telling_words(texts: DataFrame) -> list[str]:
-    """The commonest words, without those that are in too many posts to tell topics apart."""
-    posts = texts.count()
-    fewest_posts = max(_MIN_SHARE_OF_POSTS * posts, _MIN_POSTS)
-    most_posts = max(_MAX_SHARE_OF_POSTS * posts, 10 * _MIN_POSTS)
-    frequencies = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = frequencies.where(F.col("count").between(fewest_posts, most_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    share_of_day = F.col("posts") / F.sum("posts").over(Window.partitionBy("dt"))
+    return daily.withColumn("share_of_day", share_of_day).join(_typical_words(placed), "topic")
+
+
+def _typical_words(placed: DataFrame) -> DataFrame:
+    """Per topic, the words that are frequent in it and rarer overall."""
+    sizes = placed.groupBy("topic").agg(F.sum(F.size("words")).alias("size"))
+    uses = placed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    within = F.col("count") / F.col("size")
+    overall = F.sum("count").over(Window.partitionBy("word")) / sizes.agg(F.sum("size")).scalar()
+    # There is one size per topic.
+    sized = uses.join(F.broadcast(sizes), "topic")
+    rated = sized.withColumn("gain", within * F.ln(within / overall))
+    leaders = top_per_group(rated, ["topic"], [F.desc("gain"), "word"], _TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leaders.groupBy("topic").agg(F.array_join(in_order, " ").alias("typical_words"))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice, product
 from random import Random
 
 import numpy as np
@@ -199,27 +200,35 @@ def test_a_stray_early_arrival_hardly_lowers_the_forecast(spark):
     assert sum(value for (value,) in forecasts) == pytest.approx(100, rel=0.01)
 
 
-def test_a_past_burst_is_not_forecast_again(spark):
+@pytest.mark.parametrize(("days", "burst"), [(3, 100), (6, 400)])
+def test_a_past_burst_is_not_forecast_again(spark, days, burst):
     terms = frame(spark, "term STRING", [("brasil",)])
-    arrivals = [0, -DAY, -2 * DAY] * 20 + [7_200] * 100
+    arrivals = [-age * DAY for age in range(days)] * 20 + [7_200] * burst
     rows = [post(n, received=received) for n, received in enumerate(arrivals)]
     forecasts = rows_of(forecast_volume(posts_frame(spark, rows), terms, TUESDAY))
     assert [row[3] for row in forecasts] == [20] + [0] * 23
 
 
 def test_topics_recover_planted_subjects(spark, dictionary):
-    rows = [*subject_posts(90), post(100, "inclassificavel ruim"), post(101, None)]
+    rows = [*subject_posts(90), post(101, None)]
     topics = daily_topics(posts_frame(spark, rows), dictionary, topics=3)
-    unplaced, *found = rows_of(topics, "typical_words", "posts", "mean_score")
-    assert unplaced == (None, 1, -1.0)
-    assert {(frozenset(words.split()[:7]), posts) for words, posts, _ in found} == {
+    found = rows_of(topics, "typical_words", "posts")
+    assert {(frozenset(words.split()), posts) for words, posts in found} == {
         (frozenset(word.lstrip("#") for word in subject), 30) for subject in SUBJECTS
     }
 
 
+def test_a_subject_whose_words_are_rarer_than_sixty_thousand_others_is_found(spark, dictionary):
+    commoner = " ".join(islice(map("".join, product("kqwxyz", repeat=7)), 60_000))
+    subject = SUBJECTS[0][:6]
+    rows = [post(n, commoner if n < 8 else " ".join(subject)) for n in range(14)]
+    topics = daily_topics(posts_frame(spark, rows), dictionary, topics=4)
+    assert (" ".join(sorted(subject)), 6) in rows_of(topics, "typical_words", "posts")
+
+
 def test_topics_account_for_every_post_that_has_words(spark, small_data):
     topics = learning.discover_topics(spark, small_data)
-    totals = topics.groupBy("dt").agg(F.sum("posts"), F.sum("negative_posts"))
+    totals = topics.dropna().groupBy("dt").agg(F.sum("posts"), F.sum("negative_posts"))
     assert rows_of(totals) == sql_rows(
         small_data,
         f"""WITH {sql.SCORES} SELECT dt, count(*), count(*) FILTER (score < 0)
@@ -239,3 +248,12 @@ def test_suggestions_come_from_the_terms_own_subject_and_are_new(spark):
         "juros banco": set(SUBJECTS[1]) - {"juros", "banco"},
         "futebol": set(SUBJECTS[2]) - {"#futebol"},
     }
+
+
+def test_contexts_are_true_neighbours_and_count_even_if_seen_once(spark):
+    texts = ["praia onda", "litoral onda", "banco " + "juros " * 5 + "onda", "jogo bola campo"]
+    posts = posts_frame(spark, [post(*fields) for fields in enumerate(texts)])
+    terms = frame(spark, "term STRING", [("praia",)])
+    rows = suggest_terms(posts, small_lookups(spark).stop_words, terms, min_posts=1)
+    suggested = dict(rows_of(rows, "suggestion", "similarity"))
+    assert suggested["litoral"] == 1 and "banco" not in suggested
