@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from postpulse.functions.times import DAY_FIRST
 from postpulse.operators.matching import DEFAULT_LANGUAGE
 from postpulse.sources.lookups import LookupFiles, LookupReleases
 
@@ -37,6 +38,10 @@ def optional(flag: str, meaning: str, **settings: Any) -> Option:
 
 
 LANGUAGE = optional("--language", "the authors' profile language", default=DEFAULT_LANGUAGE)
+CLOCK = (
+    optional("--zone", "the time zone of the collector's clock", default="UTC"),
+    optional("--date-pattern", "how the collector prints posting times", default=DAY_FIRST),
+)
 LOOKUPS = (
     optional("--stop-words", "file with one stop word per line"),
     optional("--polarity", "Parquet lexicon of palavra, negativo, positivo"),

@@ -7,7 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.cli.options import LANGUAGE, LOOKUPS, command, lookup_source, optional, required
+from postpulse.cli.options import (
+    CLOCK,
+    LANGUAGE,
+    LOOKUPS,
+    command,
+    lookup_source,
+    optional,
+    required,
+)
 from postpulse.operators.matching import DEFAULT_LANGUAGE, Subscription
 from postpulse.operators.messages import deliveries
 from postpulse.operators.words import build_dictionary
@@ -15,9 +23,10 @@ from postpulse.scratch import materialize
 from postpulse.sinks.topics import Destination, open_destination
 from postpulse.sources import feeds
 from postpulse.sources.lookups import read_term_list
-from postpulse.sources.topics import as_messages, topic_stream
+from postpulse.sources.topics import Topic, as_messages
 from postpulse.streaming import archive, collector, live, publishers
 from postpulse.streaming.base import DEFAULT_INTERVAL, StreamJob
+from postpulse.streaming.landing import TopicLanding
 
 _STREAM = (
     required("--source", "folder in which the feed's files land"),
@@ -28,6 +37,7 @@ _STREAM = (
 )
 _TOPIC_SOURCE = (
     optional("--source-topic", "read this topic from kafka://host:port or a stand-in folder"),
+    optional("--max-messages", "most messages of the topic to read in one batch", type=int),
     optional("--kafka", "Kafka client settings", nargs="+", default=[], metavar="NAME=VALUE"),
 )
 _MESSAGES = (
@@ -50,12 +60,20 @@ _TRACK = required("--track", "terms to track", nargs="+", metavar="TERM")
     LANGUAGE,
     required("--terms", "comma-separated file of tracked terms"),
     optional("--preview", "rows to log per batch", type=int, default=collector.PREVIEW_ROWS),
+    *CLOCK,
 )
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Score every word of the tracked posts in a message feed."""
     terms, lookups = read_term_list(spark, args.terms), lookup_source(spark, args)
     job = collector.SentimentCollector(
-        spark, args.output, terms, lookups.read, args.language, args.preview
+        spark,
+        args.output,
+        terms,
+        lookups.read,
+        args.language,
+        args.preview,
+        args.zone,
+        args.date_pattern,
     )
     _run(job, _messages(spark, args), args)
 
@@ -110,12 +128,21 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def consume_avro(spark: SparkSession, args: Namespace) -> None:
     """Decode flat Avro records into a table."""
     if args.source_topic:
-        stream = _topic(spark, args)
+        stream = _topic_stream(spark, args)
     else:
         stream = feeds.record_feed(args.source).stream(spark, args.max_files)
     _run(archive.AvroConsumer(spark, args.output), stream, args)
 
 
+@command(*_STREAM, *_TOPIC_SOURCE)
+def land_topic(spark: SparkSession, args: Namespace) -> None:
+    """Store a topic of raw lines in hourly folders, and log how far each partition lags."""
+    if not args.source_topic:
+        raise SystemExit("Name the topic with --source-topic.")
+    job = TopicLanding(spark, args.output, _topic(args).end_offsets(spark))
+    _run(job, _topic_stream(spark, args), args)
+
+
 @command(*_STREAM, *LOOKUPS, LANGUAGE, required("--edits", "Parquet log of edits to the lists"))
 def collect_with_edits(spark: SparkSession, args: Namespace) -> None:
     """Score a post feed by the word lists as they stood when each post arrived."""
@@ -189,13 +216,17 @@ def _run(
         table().write.parquet(args.export)
 
 
-def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topic_stream(spark, args.source, args.source_topic, _kafka_settings(args))
+def _topic(args: Namespace) -> Topic:
+    return Topic(args.source, args.source_topic, _kafka_settings(args))
+
+
+def _topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(args).stream(spark, args.max_messages, args.max_files)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.source_topic:
-        return as_messages(_topic(spark, args))
+        return as_messages(_topic_stream(spark, args))
     if args.bare_lines:
         return feeds.bare_line_stream(spark, args.source, args.max_files)
     return feeds.message_feed(args.source).stream(spark, args.max_files)
@@ -226,6 +257,7 @@ COMMANDS = (
     parse,
     ingest,
     consume_avro,
+    land_topic,
     collect_with_edits,
     log_minutes,
     drop_repeats,

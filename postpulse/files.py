@@ -49,6 +49,10 @@ class Location:
             if not entry.getPath().getName().startswith(("_", ".")):
                 yield entry.getLen()
 
+    def move_to(self, target: Location) -> None:
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}.")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -57,7 +61,11 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        """Create this file so that readers see all of it or nothing. It must not exist yet.
+
+        Only a file system whose rename refuses an existing name, such as HDFS, also tells two
+        simultaneous writers apart. On an object store, keep to one writing process per table.
+        """
         draft = Location(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:

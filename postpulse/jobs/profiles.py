@@ -32,6 +32,7 @@ class ProfileTable:
     def load(self, posts: DataFrame) -> None:
         """Merge one load of posts. If it fails, the table stays as it was."""
         self._table.upsert(_sightings(posts))
+        self._table.compact()
 
     def load_by_day(self, posts: DataFrame) -> None:
         """Merge each date of arrival as a load of its own, from a single scan of `posts`."""
@@ -40,6 +41,7 @@ class ProfileTable:
             loads = write_new(sightings, folder, ["dt"])
             for (day,) in sorted(loads.select("dt").distinct().collect()):
                 self._table.upsert(loads.where(F.col("dt") == day).drop("dt"))
+        self._table.compact()
 
 
 def _sightings(posts: DataFrame) -> DataFrame:

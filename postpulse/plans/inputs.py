@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,12 @@ from postpulse.operators.words import Lookups, build_dictionary
 from postpulse.scratch import new_folder, temporary_folder
 from postpulse.sources import feeds
 from postpulse.sources.lookups import LookupFiles
-from postpulse.sources.tables import read_table, stream_table, table_location
+from postpulse.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_location
 from postpulse.streaming.base import StreamJob
 
 # A batch of a replayed table holds about this much of its files for each core of the cluster.
 REPLAY_BYTES_PER_CORE = 256 << 20
 
-_FEEDS = {
-    "raw_messages": feeds.message_feed,
-    "posts": feeds.post_feed,
-    "notices": feeds.notice_feed,
-    "topic_records": feeds.record_feed,
-}
-
 
 def lookups(spark: SparkSession, data_dir: str) -> Lookups:
     table = partial(read_table, spark, data_dir)
@@ -77,7 +71,7 @@ def replay_into(
 
     The files are streamed from where they lie. Nothing says that they are in order of arrival, so
     if the job needs that order and one batch cannot hold them all, the rows are instead landed in
-    a feed as several spans of arrival time. `parts` fixes the number of spans.
+    a feed as several spans of arrival time, until the job is finished. `parts` fixes their number.
     """
     spark = job.spark
     batch_bytes = REPLAY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -89,9 +83,15 @@ def replay_into(
         job.catch_up(combine(*streams))
         return
     with temporary_folder(spark, "landing") as landing:
-        archives = {
-            _FEEDS[name](f"{landing}/{name}"): read_table(spark, data_dir, name) for name in tables
-        }
+        archives = {_feed(landing, name): read_table(spark, data_dir, name) for name in tables}
         stream = combine(*(feed.stream(spark) for feed in archives))
-        for _ in feeds.replay(archives, parts):
-            job.catch_up(stream)
+        with closing(feeds.replay(archives, parts)) as spans:
+            for _ in spans:
+                job.catch_up(stream)
+                if job.is_finished():
+                    return
+
+
+def _feed(landing: str, table: str) -> feeds.Feed:
+    arrival = "appended_at" if table == "topic_records" else "received_at"
+    return feeds.Feed(f"{landing}/{table}", "parquet", TABLE_SCHEMAS[table], arrival)

@@ -76,6 +76,7 @@ POSTS = "id BIGINT, user_id BIGINT, received_at TIMESTAMP, " + ", ".join(
 RAW_MESSAGES = "message_id BIGINT, connection_id BIGINT, received_at TIMESTAMP, payload STRING"
 TOPIC_RECORDS = "record_id BIGINT, appended_at TIMESTAMP, datum BINARY"
 NOTICES = "notice_id BIGINT, received_at TIMESTAMP, kind STRING, user_id BIGINT, status_id BIGINT"
+POST_LINKS = "post_id BIGINT, target_id BIGINT, kind STRING"
 POST_LABELS = "post_id BIGINT, annotator STRING, label STRING"
 CLIPPINGS = "clipping_id BIGINT, outlet STRING, published_at TIMESTAMP, title STRING, body STRING"
 DOCUMENTS = "doc_id BIGINT, text STRING"

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,12 @@ from pyspark.sql.types import StructType
 from postpulse.files import Journal, Location, OwnFolder
 from postpulse.sinks.folders import no_rows
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -34,6 +42,7 @@ class _Table:
     """Reading and committing. `schema` describes the table until its first write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.path = path
         self._spark = spark
         self._root = Location(spark, path)
         self._declared_schema = schema
@@ -117,7 +126,6 @@ class VersionedTable(_Table):
         rows: DataFrame,
         partition: Column,
         replaced: Collection[str] = (),
-        batch_id: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Put `rows`, split by a date or number, in place of the partitions that they fall in.
@@ -127,14 +135,12 @@ class VersionedTable(_Table):
         file per partition that it has rows for, so cluster `rows` by partition first.
         """
         base = self._current()
-        if base.includes(batch_id):
-            return
         folders = self._stage(rows.withColumn("part", partition), "part")
         written = {folder.rpartition("=")[2]: [folder] for folder in folders}
         if verify:
             verify(self._scan(_Manifest(schema=rows.schema.jsonValue(), partitions=written)))
         kept = {name: each for name, each in base.partitions.items() if name not in replaced}
-        self._commit(base, rows.schema, kept | written, batch_id)
+        self._commit(base, rows.schema, kept | written)
 
 
 class UpsertTable(_Table):
@@ -142,8 +148,8 @@ class UpsertTable(_Table):
 
     `merge` folds any rows of the table's schema to one per key, and must give the same result
     however they are grouped; without it, the table only appends. Each batch is stored beside the
-    earlier ones, and `read` merges them. Whenever `fan_in` folders of one generation have piled
-    up they are merged into one of the next, so the number of folders grows only logarithmically.
+    earlier ones, and `read` merges them. `compact` keeps the folders few, and may run on another
+    thread while batches are being stored. Files are sorted by the first column.
     """
 
     def __init__(
@@ -151,36 +157,64 @@ class UpsertTable(_Table):
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Step = unchanged,
         fan_in: int = 8,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._fan_in = fan_in
+        self._committing = Lock()
 
-    def read(self) -> DataFrame:
-        """One row per key. Filters on key columns reach the files."""
+    def read(self, only: Step = unchanged) -> DataFrame:
+        """One row per key. `only` may narrow the rows to some keys before they are merged."""
         manifest = self._current()
-        stored = self._scan(manifest)
-        return self._merge(stored) if sum(map(len, manifest.partitions.values())) > 1 else stored
+        stored, folders = self._scan(manifest), len(self._folders(manifest))
+        if not folders:
+            return stored
+        return self._merge(only(stored)) if folders > 1 else only(stored)
+
+    def includes(self, batch_id: int | None) -> bool:
+        return self._current().includes(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table. A micro-batch that is already in it is skipped."""
-        base = self._current()
-        if base.includes(batch_id):
-            return
-        generations = dict(base.partitions)
-        generation = 0
-        while len(generations.get(str(generation), ())) + 1 >= self._fan_in:
-            rows = rows.unionByName(self._scan(base, [str(generation)]))
-            del generations[str(generation)]
-            generation += 1
-        merged = self._merge(rows)
-        generations[str(generation)] = generations.get(str(generation), []) + self._stage(merged)
-        self._commit(base, merged.schema, generations, batch_id)
-
-
-def summing(*keys: str) -> Callable[[DataFrame], DataFrame]:
+        if not self.includes(batch_id):
+            self._add(self._merge(rows), generation=0, batch_id=batch_id)
+
+    def compact(self, only: Step = unchanged) -> None:
+        """Merge the folders of each generation that has `fan_in` of them into one of the next.
+
+        A row is rewritten once per generation, and the folders grow only logarithmically. Rows
+        that `only` leaves out are not carried over.
+        """
+        for generation in count():
+            manifest = self._current()
+            if generation > max(map(int, manifest.partitions), default=-1):
+                return
+            folders = manifest.partitions.get(str(generation), [])
+            if len(folders) >= self._fan_in:
+                merged = self._merge(only(self._scan(manifest, [str(generation)])))
+                self._add(merged.repartitionByRange(merged.columns[0]), generation + 1, folders)
+
+    def _add(
+        self,
+        rows: DataFrame,
+        generation: int,
+        replaced: Collection[str] = (),
+        batch_id: int | None = None,
+    ) -> None:
+        written = self._stage(rows.sortWithinPartitions(rows.columns[0]))
+        with self._committing:
+            base = self._current()
+            generations = {
+                name: [folder for folder in folders if folder not in replaced]
+                for name, folders in base.partitions.items()
+            }
+            generations.setdefault(str(generation), []).extend(written)
+            self._commit(base, rows.schema, generations, batch_id)
+
+
+def summing(*keys: str) -> Step:
     """A merge rule that adds up every column outside the key."""
 
     def merge(rows: DataFrame) -> DataFrame:

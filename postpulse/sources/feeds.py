@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from postpulse import schemas
 from postpulse.files import Location
+from postpulse.functions.expressions import constant_list
+from postpulse.scratch import temporary_folder
+from postpulse.sources.lines import read_lines
 
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_LINE_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Feed:
         location = Location(spark, self.folder)
         if not location.exists():
             location.make_folder()
-        reader = _stream_reader(spark, max_files_per_batch)
+        reader = _stream_reader(spark, max_files_per_batch).option("recursiveFileLookup", True)
         return reader.format(self.file_format).schema(self.schema).load(self.folder)
 
     def land(self, rows: DataFrame) -> None:
@@ -64,22 +65,17 @@ def bare_line_stream(
 ) -> DataFrame:
     """Text files of stream lines with no wrapper, in the shape of a message feed.
 
-    A line arrives when its file was last written. Its id is a hash of the file's name above its
-    line number, so it is the same on a replay and keeps the file's order. Numbering the lines
-    takes reading each file in one piece, so land files of modest size.
+    A line arrives when its file was last written. Its id is a hash of the file's name, plus where
+    its part of the file begins, plus its place in that part. So ids keep the file's order, and a
+    file of any size is read by as many tasks as it needs.
     """
-    files = _stream_reader(spark, max_files_per_batch).text(folder, wholetext=True)
-    content = F.expr(r"TRIM(TRAILING '\n' FROM value)")
-    lines = files.where(F.col("value") != "").select(
-        F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS).alias("first_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(F.split(content, "\n")).alias("number", "line"),
-    )
-    return lines.select(
-        (F.col("first_id") + F.col("number")).alias("message_id"),
+    # A part holds the lines that begin after its first byte, up to the next part's first byte.
+    position = F.col("part") + F.sign("part").cast("bigint") + F.col("lines_before")
+    return read_lines(_stream_reader(spark, max_files_per_batch), folder).select(
+        (F.shiftright(F.xxhash64("file"), 1) + position).alias("message_id"),
         F.lit(0).cast("bigint").alias("connection_id"),
-        "received_at",
-        F.expr(r"TRIM(TRAILING '\r' FROM line)").alias("payload"),
+        F.col("written_at").alias("received_at"),
+        "payload",
     )
 
 
@@ -87,23 +83,33 @@ def replay(archives: Mapping[Feed, DataFrame], parts: int) -> Iterator[int]:
     """Land stored rows in their feeds again, in `parts` spans of arrival with as many rows each.
 
     It yields after each span, for the caller to let a streaming job catch up. That is how a new
-    job is brought up to date from the archive.
+    job is brought up to date from the archive. However many spans there are, each archive is read
+    once for its arrival times and once to be written by span; landing a span only moves its folder.
     """
-    arrivals = [rows.select(_micros(feed).alias("at")) for feed, rows in archives.items()]
+    arrivals = [rows.select(F.unix_micros(feed.arrival)) for feed, rows in archives.items()]
     quantiles = F.percentile_approx("at", [(part + 1) / parts for part in range(parts)])
-    summary = reduce(DataFrame.union, arrivals).agg(F.min("at"), quantiles, F.max("at"))
-    first, ends, last = summary.first()
-    if first is None:
+    (ends,) = reduce(DataFrame.union, arrivals).toDF("at").agg(quantiles).first()
+    if ends is None:
         return
-    borders = (F.timestamp_micros(F.lit(micros)) for micros in sorted({first - 1, *ends, last}))
-    for part, (after, until) in enumerate(pairwise(borders)):
+    spark = arrivals[0].sparkSession
+    with temporary_folder(spark, "spans") as folder:
+        staged = {feed: Location(spark, f"{folder}/{n}") for n, feed in enumerate(archives)}
         for feed, rows in archives.items():
-            feed.land(rows.where((F.col(feed.arrival) > after) & (F.col(feed.arrival) <= until)))
-        yield part
-
-
-def _micros(feed: Feed) -> Column:
-    return F.unix_micros(feed.arrival)
+            by_span = rows.withColumn("span", _span(F.unix_micros(feed.arrival), ends[:-1]))
+            writer = by_span.hint("rebalance", "span").write.partitionBy("span")
+            writer.option("timestampFormat", _JSON_TIME).save(str(staged[feed]), feed.file_format)
+            Location(spark, feed.folder).make_folder()
+        for part in range(parts):
+            spans = {feed: place / f"span={part}" for feed, place in staged.items()}
+            waiting = {feed: span for feed, span in spans.items() if span.exists()}
+            for feed, span in waiting.items():
+                span.move_to(Location(spark, feed.folder) / f"span-{part}")
+            if waiting:
+                yield part
+
+
+def _span(micros: Column, borders: list[int]) -> Column:
+    return F.size(F.filter(constant_list(borders, "ARRAY<BIGINT>"), lambda border: border < micros))
 
 
 def _stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:

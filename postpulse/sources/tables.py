@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "raw_messages": schemas.RAW_MESSAGES,
     "topic_records": schemas.TOPIC_RECORDS,
     "notices": schemas.NOTICES,
+    "post_links": schemas.POST_LINKS,
     "post_labels": schemas.POST_LABELS,
     "clippings": schemas.CLIPPINGS,
     "documents": schemas.DOCUMENTS,

@@ -1,57 +1,111 @@
-"""Reading a published topic back as a stream of `record_id`, `appended_at` and `datum`."""
+"""Reading a topic as a stream of `record_id`, `appended_at`, `datum`, `partition` and `offset`.
+
+A location is `kafka://host:port`, or a Parquet folder that stands in for the broker.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.scratch import materialize, temporary_folder
 from postpulse.sinks.topics import KAFKA_SCHEME
 
 # A record's id is its partition number above its offset, which gets this many bits.
 _OFFSET_BITS = 47
+_FOLDER_COLUMNS = """topic STRING, value BINARY, message_id BIGINT,
+    partition BIGINT, offset BIGINT, timestamp TIMESTAMP"""
+
+
+@dataclass(frozen=True)
+class Topic:
+    """`client` holds further Kafka client settings, such as `security.protocol`."""
 
+    location: str
+    name: str
+    client: Mapping[str, str] = field(default_factory=dict)
 
-def topic_stream(
-    spark: SparkSession, location: str, topic: str, client: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The binary messages of `topic`, from `kafka://host:port` or a folder that stands in for it.
+    def kafka_options(self, max_messages: int | None = None) -> dict[str, str]:
+        settings = {"bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME), **self.client}
+        limit = {} if max_messages is None else {"maxOffsetsPerTrigger": str(max_messages)}
+        prefixed = {f"kafka.{name}": value for name, value in settings.items()}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **limit, **prefixed}
 
-    `client` holds further Kafka client settings, such as `security.protocol`.
-    """
-    if location.startswith(KAFKA_SCHEME):
-        settings = {"bootstrap.servers": location.removeprefix(KAFKA_SCHEME), **(client or {})}
-        reader = spark.readStream.format("kafka").options(
-            subscribe=topic,
-            startingOffsets="earliest",
-            **{f"kafka.{name}": value for name, value in settings.items()},
+    def stream(
+        self, spark: SparkSession, max_messages: int | None = None, max_files: int | None = None
+    ) -> DataFrame:
+        """The messages from the earliest on. A batch reads at most `max_messages`; the rest wait.
+
+        A folder is read in whole files, oldest first, and `max_files` may limit those as well. How
+        many make up `max_messages` goes by the fullest file that is there at the start.
+        """
+        if self.location.startswith(KAFKA_SCHEME):
+            reader = spark.readStream.format("kafka").options(**self.kafka_options(max_messages))
+            return kafka_records(reader.load())
+        reader = spark.readStream.schema(_FOLDER_COLUMNS)
+        if max_messages is not None:
+            fitting = self._files_within(spark, max_messages)
+            max_files = min(fitting, max_files or fitting)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        published = reader.parquet(self.location, recursiveFileLookup=True)
+        return published.where(F.col("topic") == self.name).select(
+            F.col("message_id").alias("record_id"),
+            F.coalesce("timestamp", "_metadata.file_modification_time").alias("appended_at"),
+            F.col("value").alias("datum"),
+            "partition",
+            "offset",
         )
-        return kafka_records(reader.load())
-    columns = "topic STRING, value BINARY, message_id BIGINT, batch_id BIGINT"
-    published = spark.readStream.schema(columns).parquet(location)
-    return published.where(F.col("topic") == topic).select(
-        F.col("message_id").alias("record_id"),
-        F.col("_metadata.file_modification_time").alias("appended_at"),
-        F.col("value").alias("datum"),
-    )
+
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        """Each `partition` with the `end_offset` that its next message would get."""
+        if not self.location.startswith(KAFKA_SCHEME):
+            own = self._files(spark).where(F.col("topic") == self.name).groupBy("partition")
+            return materialize(own.agg((F.max("offset") + 1).alias("end_offset")))
+        # A stream that starts at the end reads nothing, and reports where the end is.
+        options = self.kafka_options() | {"startingOffsets": "latest"}
+        probe = spark.readStream.format("kafka").options(**options).load().writeStream
+        with temporary_folder(spark, "offsets") as folder:
+            query = probe.trigger(availableNow=True).start(format="noop", checkpointLocation=folder)
+            query.awaitTermination()
+        ends = json.loads(query.lastProgress.json)["sources"][0]["endOffset"][self.name]
+        columns = {"partition": list(map(int, ends)), "end_offset": list(ends.values())}
+        return spark.createDataFrame(pa.table(columns))
+
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_FOLDER_COLUMNS).parquet(self.location, recursiveFileLookup=True)
+
+    def _files_within(self, spark: SparkSession, max_messages: int) -> int:
+        sizes = self._files(spark).select("_metadata.file_path").groupBy("file_path").count()
+        (fullest,) = sizes.agg(F.coalesce(F.max("count"), F.lit(1))).first()
+        if fullest > max_messages:
+            raise ValueError(f"A file of {self.location} has {fullest} messages; allow that many.")
+        return max_messages // fullest
 
 
 def kafka_records(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
-    partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
+    partition = F.col("partition").cast("bigint")
     return rows.select(
-        (partition + F.col("offset")).alias("record_id"),
+        (F.shiftleft(partition, _OFFSET_BITS) + F.col("offset")).alias("record_id"),
         F.col("timestamp").alias("appended_at"),
         F.col("value").alias("datum"),
+        partition.alias("partition"),
+        "offset",
     )
 
 
-def as_messages(records: DataFrame) -> DataFrame:
+def as_messages(records: DataFrame, *carried: str) -> DataFrame:
     """Topic records that each hold one stream line, in the shape of a message feed."""
     return records.select(
         F.col("record_id").alias("message_id"),
-        F.lit(0).cast("bigint").alias("connection_id"),
+        F.zeroifnull("partition").alias("connection_id"),
         F.col("appended_at").alias("received_at"),
         F.col("datum").cast("string").alias("payload"),
+        *carried,
     )

@@ -4,26 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from postpulse.functions import avro
 from postpulse.functions.posts import latitude, longitude, posted_at
-from postpulse.functions.times import (
-    DAY,
-    MICROS_PER_SECOND,
-    MINUTE,
-    micros_between,
-    parse_wire_time,
-)
+from postpulse.functions.times import DAY, MICROS_PER_SECOND, MINUTE, parse_wire_time
 from postpulse.operators import messages
+from postpulse.operators.joins import having_keys
 from postpulse.operators.ordering import with_next_event
 from postpulse.scratch import Scratch, cached
 from postpulse.sinks.folders import read_folder, write_batch
-from postpulse.sinks.tables import UpsertTable
-from postpulse.streaming.base import StreamJob
+from postpulse.streaming.base import LatestArrival, StreamJob
 
 
 class StreamCopy(StreamJob):
@@ -68,7 +62,7 @@ class PostIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._posts = UpsertTable(spark, f"{folder}/posts", self._COLUMNS, merge=self._merge)
+        self._posts = self.table("posts", self._COLUMNS, merge=self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         post = F.struct(
@@ -149,48 +143,78 @@ class RepeatFilter(StreamJob):
     A dropped delivery counts as well, so a post that keeps coming stays suppressed;
     `dropDuplicatesWithinWatermark` would forget it. Arrival time is cut into periods as long as
     the memory. Only a period's first delivery can pass, and only the last one of the period
-    before can stop it, so a sliding window of two periods needs just those two as its state. The
-    watermark drops that state once no delivery can need it.
+    before can stop it, so a post needs just two times per period.
+
+    A lagging connection may be up to `lateness_seconds` behind the latest arrival. Its deliveries
+    are judged like the others, and also count as repeats of a later one that has overtaken them.
+    What could stop an even later delivery is forgotten, so those are kept unjudged in `late/`.
     """
 
-    output_mode = "update"
     needs_arrival_order = True
 
+    _COLUMNS = "id BIGINT, received_at TIMESTAMP, user_id BIGINT, text STRING"
+
     def __init__(
-        self, spark: SparkSession, folder: str, memory_seconds: int = DAY, lateness: str = "1 hour"
+        self,
+        spark: SparkSession,
+        folder: str,
+        memory_seconds: int = DAY,
+        lateness_seconds: int = DAY,
     ):
         super().__init__(spark, folder)
-        self._memory_seconds = memory_seconds
-        self._lateness = lateness
+        self._memory = memory_seconds * MICROS_PER_SECOND
+        self._lateness = lateness_seconds * MICROS_PER_SECOND
+        self._clock = LatestArrival(spark, f"{folder}/clock")
+        columns = "id BIGINT, period BIGINT, first BIGINT, last BIGINT"
+        self._sightings = self.table("sightings", columns, retained=self._still_needed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        period = self._memory_seconds
-        memory_micros = period * MICROS_PER_SECOND
-        windows = stream.withWatermark("received_at", self._lateness).withColumns(
-            {
-                "window": F.window("received_at", f"{2 * period} seconds", f"{period} seconds"),
-                "batch_time": F.current_timestamp(),
-            }
-        )
-        in_later_period = micros_between("window.start", "received_at") >= memory_micros
-        delivery = F.struct("batch_time", "received_at", "user_id", "text")
-        firsts = windows.groupBy("id", "window").agg(
-            F.min(F.when(in_later_period, delivery)).alias("first"),
-            F.max(F.when(~in_later_period, F.col("received_at"))).alias("preceded_at"),
-        )
-        # Update mode emits a window whenever a batch touches it, so keep only the batch that
-        # brought its first delivery. The time of a batch is the same on a replay.
-        is_news = F.col("first.batch_time") == F.current_timestamp()
-        is_repeat = micros_between("preceded_at", "first.received_at") <= memory_micros
-        passed = firsts.where(is_news & ~is_repeat.eqNullSafe(True))
-        return passed.select("id", "first.received_at", "first.user_id", "first.text")
+        rows = stream.select("id", "received_at", "user_id", "text")
+        return rows.withColumn("micros", F.unix_micros("received_at"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{self.folder}/passed", batch_id)
+        if self._clock.has_recorded(batch_id):
+            return
+        is_late = F.col("micros") < self._clock.before(batch_id) - self._lateness
+        latest, any_late = batch.agg(F.max("micros"), F.bool_or(is_late)).first()
+        if any_late:
+            write_batch(batch.where(is_late).drop("micros"), f"{self.folder}/late", batch_id)
+        if not self._sightings.includes(batch_id):
+            period = (F.col("micros") - F.pmod("micros", F.lit(self._memory))).alias("period")
+            per_period = batch.where(~is_late).groupBy("id", period)
+            sightings = per_period.agg(
+                F.min("micros").alias("first"),
+                F.max("micros").alias("last"),
+                F.min_by(F.struct("received_at", "user_id", "text"), "micros").alias("row"),
+            )
+            with cached(sightings) as new:
+                write_batch(self._passing(new), f"{self.folder}/passed", batch_id)
+                self._sightings.upsert(new.drop("row"), batch_id)
+        self._clock.advance(batch_id, latest)
+
+    def _passing(self, new: DataFrame) -> DataFrame:
+        """The new rows that are far enough from earlier sightings, and from stored later ones."""
+        known = self._sightings.read(having_keys(new, "id"))
+        first, is_new = F.col("first"), F.isnotnull("row")
+        in_order = Window.partitionBy("id").orderBy(first, is_new)
+        previous = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        overtaking = F.min(F.when(~is_new, first)).over(
+            in_order.rowsBetween(1, Window.unboundedFollowing)
+        )
+        nearest = F.least(first - previous, overtaking - first)
+        timed = new.unionByName(known, allowMissingColumns=True).withColumn("gap", nearest)
+        is_repeat = (F.col("gap") <= self._memory).eqNullSafe(True)
+        return timed.where(is_new & ~is_repeat).select("id", "row.*")
+
+    def _still_needed(self, sightings: DataFrame) -> DataFrame:
+        oldest = self._clock.latest() - self._lateness - self._memory
+        return sightings.where(F.col("last") >= oldest)
+
+    def late(self) -> DataFrame:
+        return read_folder(self.spark, f"{self.folder}/late", self._COLUMNS)
 
     def passed(self) -> DataFrame:
-        columns = "id BIGINT, received_at TIMESTAMP, user_id BIGINT, text STRING"
-        return read_folder(self.spark, f"{self.folder}/passed", columns)
+        return read_folder(self.spark, f"{self.folder}/passed", self._COLUMNS)
 
 
 class DeletionMatcher(StreamJob):
@@ -200,27 +224,35 @@ class DeletionMatcher(StreamJob):
     not, and updated if a qualifying delivery turns up later, so either stream may lag. A
     stream-stream join would instead hold unmatched notices back, and would pair every repeat of
     a notice with every repeat of its post.
+
+    A batch looks up only the ids that it holds. An event is forgotten once both streams are more
+    than `lateness_seconds` past all that it could match. One that comes even later is matched with
+    what is left, and also kept in `late/`.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         seconds_before: int = DAY,
         seconds_after: int = 10 * MINUTE,
+        lateness_seconds: int = 7 * DAY,
     ):
         super().__init__(spark, folder)
         self._before = seconds_before * MICROS_PER_SECOND
         self._after = seconds_after * MICROS_PER_SECOND
         self._reach = self._before + self._after
-        self._events = UpsertTable(
-            spark,
-            f"{folder}/events",
+        self._lateness = lateness_seconds * MICROS_PER_SECOND
+        self._clocks = [LatestArrival(spark, f"{folder}/clock/{s}") for s in ("posts", "notices")]
+        self._events = self.table(
+            "events",
             "status_id BIGINT, micros BIGINT, user_id BIGINT, lang STRING, notice_id BIGINT",
+            retained=self._still_needed,
         )
-        self._matches = UpsertTable(
-            spark,
-            f"{folder}/matches",
+        self._matches = self.table(
+            "matches",
             """notice_id BIGINT, status_id BIGINT, matched BOOLEAN,
             user_id BIGINT, lang STRING, lifetime_micros BIGINT""",
             merge=self._keep_earliest_match,
@@ -237,23 +269,37 @@ class DeletionMatcher(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = batch.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        self._events.upsert(batch, batch_id)
-        is_notice = F.isnotnull("notice_id")
-        # The notices that this batch can concern, and the deliveries that those can match.
-        notices = self._stored(is_notice, first - self._after, last + self._before)
-        deliveries = self._stored(~is_notice, first - self._reach, last + self._reach)
+        is_notice, micros = F.isnotnull("notice_id"), F.col("micros")
+        is_late = micros < min(clock.before(batch_id) for clock in self._clocks) - self._lateness
         with Scratch() as scratch:
-            self._matches.upsert(self._match(notices, deliveries, scratch), batch_id)
+            new = scratch.materialize(batch)
+            first_post, last_post, last_notice, any_late = new.agg(
+                F.min(F.when(~is_notice, micros)),
+                F.max(F.when(~is_notice, micros)),
+                F.max(F.when(is_notice, micros)),
+                F.bool_or(is_late),
+            ).first()
+            if any_late:
+                write_batch(new.where(is_late), f"{self.folder}/late", batch_id)
+            notices, deliveries = new.where(is_notice), new.where(~is_notice)
+            # A stored notice has met the stored deliveries already, and a new one has not.
+            in_reach = (micros + self._after >= first_post) & (micros - self._before <= last_post)
+            same_posts = self._events.read(having_keys(deliveries, "status_id"))
+            waiting = same_posts.where(is_notice & in_reach)
+            earlier = self._events.read(having_keys(notices, "status_id")).where(~is_notice)
+            found = self._match(notices.union(waiting), deliveries.union(earlier), scratch)
+            self._matches.upsert(found, batch_id)
+            self._events.upsert(new, batch_id)
+        for clock, latest in zip(self._clocks, (last_post, last_notice), strict=True):
+            clock.advance(batch_id, latest)
 
     def matches(self) -> DataFrame:
         """One row per notice. `lifetime_micros` is negative if it came before its post."""
         return self._matches.read()
 
-    def _stored(self, wanted: Column, first: int, last: int) -> DataFrame:
-        return self._events.read().where(wanted & F.col("micros").between(first, last))
+    def _still_needed(self, events: DataFrame) -> DataFrame:
+        reached = min(clock.latest() for clock in self._clocks)
+        return events.where(F.col("micros") >= reached - self._lateness - self._reach)
 
     def _match(self, notices: DataFrame, deliveries: DataFrame, scratch: Scratch) -> DataFrame:
         probes = notices.select(

@@ -7,17 +7,21 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postpulse.files import Journal, Location
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.joins import having_keys
 from postpulse.scratch import cached
 from postpulse.session import BATCH_SETTINGS
-from postpulse.sinks.tables import UpsertTable
+from postpulse.sinks.tables import Step, UpsertTable, unchanged
 
 DEFAULT_INTERVAL = "1 minute"
 
+_POLL_SECONDS = 1
+# Earlier than any arrival, in microseconds, with room to subtract from.
+_LONG_AGO = -(2**62)
+
 
 class StreamJob(ABC):
     """A stream that is cut into micro-batches, each of which a table job then stores.
@@ -25,15 +29,26 @@ class StreamJob(ABC):
     The checkpoint lives in `folder` beside the job's tables, because batch ids tie the two
     together. Spark may hand a batch over again after a failure, so `process` must leave the same
     state however often it sees a batch id.
+
+    A batch only adds to the job's tables. They are compacted by `maintain`, which `run` and
+    `catch_up` call from the waiting thread, so no batch ever waits for a rewrite.
     """
 
-    output_mode = "append"
     # Whether the result depends on each batch holding later arrivals than the one before.
     needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[tuple[UpsertTable, Step]] = []
+
+    def table(
+        self, name: str, schema: str, merge: Step = unchanged, retained: Step = unchanged
+    ) -> UpsertTable:
+        """A table in the job's folder. Compaction keeps only the rows that `retained` passes."""
+        table = UpsertTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        self._tables.append((table, retained))
+        return table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, ahead of `process`."""
@@ -43,8 +58,17 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of prepared rows."""
 
+    def is_finished(self) -> bool:
+        """Whether no further input can change the result, so that the job may stop."""
+        return False
+
+    def maintain(self) -> None:
+        """Compact the tables that are due. Batches may run meanwhile."""
+        for table, retained in self._tables:
+            table.compact(retained)
+
     def start(self, stream: DataFrame, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Run a batch every `interval` until stopped."""
+        """Run a batch every `interval` until stopped. Call `maintain` now and then."""
         return self._writer(stream).trigger(processingTime=interval).start()
 
     def run(self, stream: DataFrame, interval: str = DEFAULT_INTERVAL) -> None:
@@ -56,13 +80,17 @@ class StreamJob(ABC):
         self._wait_for(self._writer(stream).trigger(availableNow=True).start())
 
     def _wait_for(self, query: StreamingQuery) -> None:
-        query.awaitTermination()
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and not self.is_finished():
+                self.maintain()
+        finally:
+            query.stop()
+        self.maintain()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._run_batch)
         )
 
@@ -76,12 +104,13 @@ class StreamJob(ABC):
 class BatchCounter:
     """A running total that survives restarts and gives a replayed batch its old starting value."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, start: int = 0):
         self._totals = Journal(Location(spark, folder))
+        self._start = start
 
     def before(self, batch_id: int) -> int:
         """The total over all earlier batches, each of which must have been recorded."""
-        return self._totals.read(batch_id) if batch_id else 0
+        return self._totals.read(batch_id) if batch_id else self._start
 
     def has_recorded(self, batch_id: int) -> bool:
         return self._totals.newest() > batch_id
@@ -93,15 +122,27 @@ class BatchCounter:
         return self.before(self._totals.newest())
 
 
+class LatestArrival(BatchCounter):
+    """The latest arrival time that a stream has shown, in microseconds."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, start=_LONG_AGO)
+
+    def advance(self, batch_id: int, latest_in_batch: int | None) -> None:
+        if not self.has_recorded(batch_id):
+            seen = _LONG_AGO if latest_in_batch is None else latest_in_batch
+            self.record(batch_id, max(self.before(batch_id), seen))
+
+
 class SeenPosts:
     """The ids that a job has counted, so that a post counts once however late it comes again.
 
-    Ids rise with time, so a batch spans a narrow range of them and Parquet statistics skip the
-    rest of the table.
+    Ids rise with time, so a batch touches a few narrow ranges of them and Parquet statistics skip
+    the rest of the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._ids = UpsertTable(spark, folder, "id BIGINT")
+    def __init__(self, job: StreamJob):
+        self._ids = job.table("seen", "id BIGINT")
 
     @contextmanager
     def new_posts(self, deliveries: DataFrame, batch_id: int) -> Iterator[DataFrame]:
@@ -111,10 +152,7 @@ class SeenPosts:
         fails halfway finds the same posts new when it is replayed.
         """
         firsts = first_deliveries(deliveries, *(c for c in deliveries.columns if c != "id"))
-        if self._ids.exists():
-            lowest, highest = deliveries.agg(F.min("id"), F.max("id")).first()
-            known = self._ids.read().where(F.col("id").between(lowest, highest))
-            firsts = firsts.join(known, "id", "left_anti")
-        with cached(firsts) as new:
+        known = self._ids.read(having_keys(deliveries, "id"))
+        with cached(firsts.join(known, "id", "left_anti")) as new:
             yield new
             self._ids.upsert(new.select("id"), batch_id)

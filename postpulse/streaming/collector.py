@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.terms import matches_any
 from postpulse.functions.text import clean_words
-from postpulse.functions.times import MINUTE, period_start, utc_date, utc_hour
+from postpulse.functions.times import DAY_FIRST, MINUTE, period_start, wall_clock
 from postpulse.operators.lexicons import annotate_as_of, entry_history
 from postpulse.operators.matching import DEFAULT_LANGUAGE, author_language_is
 from postpulse.operators.messages import parse_messages, statuses
@@ -19,11 +19,10 @@ from postpulse.operators.records import compact_posts
 from postpulse.operators.words import Lookups, annotate_words, build_dictionary, look_up
 from postpulse.scratch import Scratch, cached
 from postpulse.sinks.folders import read_folder, write_batch
-from postpulse.sinks.tables import UpsertTable, summing
+from postpulse.sinks.tables import summing
 from postpulse.streaming.base import StreamJob
 
 PREVIEW_ROWS = 100
-MIN_POSTS_PER_FILE = 20_000
 
 LookupReader = Callable[[SparkSession], Lookups]
 
@@ -35,7 +34,8 @@ class SentimentCollector(StreamJob):
 
     The terms are fixed for the life of the job. `read_lookups` is called for every batch, so
     edits to the lexicons and the stop list apply without a restart. Rows go to
-    `words/dt=/hour=/batch_id=` by arrival time, and the first few of each batch are logged.
+    `words/dt=/hour=/batch_id=` by arrival time, and the first few of each batch are logged. Those
+    folders, and the posting time as `date_pattern` prints it, follow the clock of `zone`.
     """
 
     def __init__(
@@ -46,32 +46,36 @@ class SentimentCollector(StreamJob):
         read_lookups: LookupReader,
         language: str = DEFAULT_LANGUAGE,
         preview_rows: int = PREVIEW_ROWS,
+        zone: str = "UTC",
+        date_pattern: str = DAY_FIRST,
     ):
         super().__init__(spark, folder)
         self._terms = terms
         self._read_lookups = read_lookups
         self._language = language
         self._preview_rows = preview_rows
+        self._zone = zone
+        self._date_pattern = date_pattern
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = author_language_is(self._language) & matches_any("text", self._terms)
         fields = "created_at", "coordinates", "user.screen_name", "user.lang"
         posts = statuses(parse_messages(stream, fields)).where(wanted)
-        arrival = utc_date("received_at").alias("dt"), utc_hour("received_at").alias("hour")
-        return compact_posts(posts, *arrival, "message_id")
+        clock = wall_clock(F.col("received_at"), self._zone)
+        arrival = clock.cast("date").alias("dt"), F.hour(clock).alias("hour")
+        return compact_posts(posts, *arrival, zone=self._zone, date_pattern=self._date_pattern)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lookups = self._read_lookups(batch.sparkSession)
-
-        def word_rows(posts: DataFrame) -> DataFrame:
-            return annotate_words(posts.drop("message_id"), "descricao", lookups)
-
         with cached(batch) as posts:
-            first_rows = word_rows(posts).take(max(self._preview_rows, 1))
+            preview = annotate_words(posts, "descricao", lookups)
+            first_rows = preview.take(max(self._preview_rows, 1))
             for row in first_rows[: self._preview_rows]:
                 log.info("batch %d: %s", batch_id, row.asDict())
             if first_rows:
-                words = word_rows(_by_hour(posts))
+                # Posts are dealt out by hour before they fan out into words, which keeps the
+                # files few. Adaptive execution splits a busy hour over several tasks.
+                words = annotate_words(posts.hint("rebalance", "dt", "hour"), "descricao", lookups)
                 write_batch(words, f"{self.folder}/words", batch_id, ["dt", "hour"])
 
     def words(self) -> DataFrame:
@@ -131,9 +135,8 @@ class MinuteLog(StreamJob):
         super().__init__(spark, folder)
         self._read_lookups = read_lookups
         self._language = language
-        self._log = UpsertTable(
-            spark,
-            f"{folder}/log",
+        self._log = self.table(
+            "log",
             "batch_minute TIMESTAMP, received BIGINT, kept BIGINT, word_rows BIGINT",
             merge=summing("batch_minute"),
         )
@@ -161,14 +164,3 @@ class MinuteLog(StreamJob):
     def entries(self) -> DataFrame:
         """One row per minute; `written` says whether the collector has anything to store for it."""
         return self._log.read().withColumn("written", F.col("word_rows") > 0)
-
-
-def _by_hour(posts: DataFrame) -> DataFrame:
-    """Deal posts out by hour before they fan out into words, which keeps the files few.
-
-    The hours of a backlog are written side by side, and a busy hour is split over several tasks.
-    """
-    size, hours = posts.agg(F.count("*"), F.count_distinct("dt", "hour")).first()
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, max(hours, size // MIN_POSTS_PER_FILE, 1))
-    return posts.repartitionByRange(tasks, "dt", "hour", "message_id")

@@ -15,12 +15,13 @@ from postpulse.functions.times import (
     period_number,
 )
 from postpulse.operators.columns import with_column_once
+from postpulse.operators.joins import having_keys, join_evenly
 from postpulse.operators.messages import parse_messages, statuses
 from postpulse.operators.ordering import BLOCK, in_blocks, top_per_group, with_run_start
 from postpulse.operators.words import score_texts
 from postpulse.scratch import Scratch, cached
 from postpulse.sinks.folders import write_batch
-from postpulse.sinks.tables import UpsertTable, VersionedTable, summing
+from postpulse.sinks.tables import summing
 from postpulse.streaming.base import SeenPosts, StreamJob
 
 
@@ -47,10 +48,9 @@ class SentimentWindows(StreamJob):
         self._dictionary = dictionary
         self._window = F.window("posted_at", length, slide)
         self._timely = _received_within(tolerance_seconds, tolerance_seconds)
-        self._seen = SeenPosts(spark, f"{folder}/seen")
-        self._totals = UpsertTable(
-            spark,
-            f"{folder}/windows",
+        self._seen = SeenPosts(self)
+        self._totals = self.table(
+            "windows",
             """window_start TIMESTAMP, lang STRING, posts BIGINT,
             positive_posts BIGINT, negative_posts BIGINT, score BIGINT""",
             merge=summing("window_start", "lang"),
@@ -83,61 +83,51 @@ class SentimentWindows(StreamJob):
 class HashtagLeaderboard(StreamJob):
     """The hashtags on the most posts in each hour of arrival, from a raw message stream.
 
-    Spark's state remembers which posts an hour has counted, until `lateness` after it ends.
+    The job remembers which posts each hour and tag has counted, and looks up only a batch's own.
+    There is no watermark, so a file counts in its own hour however late it lands.
     """
 
-    output_mode = "update"
-    needs_arrival_order = True
-
-    _COLUMNS = "hour_start TIMESTAMP, tag STRING, posts BIGINT"
+    _COLUMNS = "hour BIGINT, tag STRING, posts BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, size: int = 10, lateness: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str, size: int = 10):
         super().__init__(spark, folder)
         self._size = size
-        self._lateness = lateness
-        by_tag = summing("hour_start", "tag")
-        self._counts = UpsertTable(spark, f"{folder}/counts", self._COLUMNS, merge=by_tag)
-        self._leaders = UpsertTable(spark, f"{folder}/leaders", self._COLUMNS, merge=self._merge)
+        self._seen = self.table("seen", "id BIGINT, hour BIGINT, tag STRING")
+        self._counts = self.table("counts", self._COLUMNS, merge=summing("hour", "tag"))
+        self._leaders = self.table("leaders", self._COLUMNS, merge=self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         posts = statuses(parse_messages(stream, ["entities.hashtags"]))
-        uses = posts.select("id", "received_at", F.explode(tags()).alias("tag"))
-        # Unlike dropDuplicates, an aggregation merges a post's copies before the shuffle.
-        sightings = (
-            uses.withWatermark("received_at", self._lateness)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.window("received_at", f"{HOUR} seconds"), "tag", "id")
-            .agg(F.min("batch_time").alias("first_batch_time"))
-        )
-        new = sightings.where(F.col("first_batch_time") == F.current_timestamp())
-        return new.select(F.col("window.start").alias("hour_start"), "tag")
+        hour = period_number("received_at", HOUR).alias("hour")
+        return posts.select("id", hour, F.explode(tags()).alias("tag"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy("hour_start", "tag").agg(F.count("*").alias("posts"))) as added:
-            (since,) = added.agg(F.min(F.unix_seconds("hour_start"))).first()
-            if since is None:
-                return
-            self._counts.upsert(added, batch_id)
-        is_touched = F.col("hour_start") >= F.timestamp_seconds(F.lit(since))
-        self._leaders.upsert(self._counts.read().where(is_touched), batch_id)
+        with cached(batch.distinct()) as uses, Scratch() as scratch:
+            known = self._seen.read(having_keys(uses, "id"))
+            new = scratch.materialize(uses.join(known, uses.columns, "left_anti"))
+            self._counts.upsert(new.select("hour", "tag", F.lit(1).alias("posts")), batch_id)
+            self._leaders.upsert(self._counts.read(having_keys(new, "hour", "tag")), batch_id)
+            self._seen.upsert(new, batch_id)
 
     def leaderboard(self) -> DataFrame:
-        return self._ranked(self._leaders.read()).select("hour_start", "rank", "tag", "posts")
+        hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
+        return self._ranked(self._leaders.read()).select(hour_start, "rank", "tag", "posts")
 
     def _merge(self, standings: DataFrame) -> DataFrame:
         """Counts only rise, so a tag's highest count is its current one."""
-        current = standings.groupBy("hour_start", "tag").agg(F.max("posts").alias("posts"))
+        current = standings.groupBy("hour", "tag").agg(F.max("posts").alias("posts"))
         return self._ranked(current).drop("rank")
 
     def _ranked(self, counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["hour_start"], [F.desc("posts"), "tag"], self._size)
+        return top_per_group(counts, ["hour"], [F.desc("posts"), "tag"], self._size)
 
 
 class AuthorSessions(StreamJob):
     """Each author's runs of posts with no pause over `gap_seconds`, open runs included.
 
-    A late post may extend a session or join two. Sessions are stored by the day on which they
-    end, and a batch rewrites only the days that its posts can reach.
+    A late post may extend a session or join two. Chaining spans gives the same sessions however
+    the spans are grouped, so a batch stores just the runs of its own posts, and the table's merge
+    rule absorbs them into the sessions that they touch.
     """
 
     needs_arrival_order = True
@@ -153,12 +143,12 @@ class AuthorSessions(StreamJob):
         super().__init__(spark, folder)
         self._gap_seconds = gap_seconds
         self._timely = _received_within(early_seconds, late_seconds)
-        self._seen = SeenPosts(spark, f"{folder}/seen")
-        self._sessions = VersionedTable(
-            spark,
-            f"{folder}/sessions",
+        self._seen = SeenPosts(self)
+        self._sessions = self.table(
+            "sessions",
             """user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP,
             posts BIGINT, first_post_id BIGINT""",
+            merge=self._chain,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -167,19 +157,14 @@ class AuthorSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.new_posts(batch, batch_id) as posts:
-            (earliest,) = posts.agg(F.min(F.unix_seconds("posted_at"))).first()
-            if earliest is None:
-                return
-            first_day = (earliest - self._gap_seconds) // DAY
-            days = [day for day in self._sessions.partitions() if int(day) >= first_day]
-            spans = self._slots(posts).unionByName(self._sessions.read(days))
-            runs = with_run_start(spans, ["user_id"], self._gap_seconds)
-            sessions, last_day = self._join_spans(runs, "run_start"), period_number("ended_at", DAY)
-            self._sessions.replace_partitions(sessions, last_day, days, batch_id)
+            self._sessions.upsert(self._slots(posts), batch_id)
 
     def sessions(self) -> DataFrame:
         return self._sessions.read()
 
+    def _chain(self, spans: DataFrame) -> DataFrame:
+        return self._join_spans(with_run_start(spans, ["user_id"], self._gap_seconds), "run_start")
+
     def _slots(self, posts: DataFrame) -> DataFrame:
         """Posts within one gap-long slot always share a session, so each slot is one span."""
         singles = posts.select(
@@ -210,6 +195,10 @@ class AuthorMood(StreamJob):
     streaks combine from their ends, so any stretch of posts reduces to a few numbers. A prolific
     author's posts are therefore summarized in parallel blocks, and only the summaries are folded
     into the stored state. Every batch publishes the authors that it changed.
+
+    A later batch may bring a post with the same arrival time as an author's newest and a smaller
+    id. So the posts of that newest instant stay open, and are folded again, onto the state that
+    was `settled` before them, when the author next posts.
     """
 
     needs_arrival_order = True
@@ -223,9 +212,14 @@ class AuthorMood(StreamJob):
         super().__init__(spark, folder)
         self._dictionary = dictionary
         self._inertia = inertia
-        self._seen = SeenPosts(spark, f"{folder}/seen")
-        columns = f"user_id BIGINT, {self._STATE}"
-        self._moods = UpsertTable(spark, f"{folder}/moods", columns, merge=self._keep_newest)
+        self._seen = SeenPosts(self)
+        columns = f"user_id BIGINT, {self._STATE}, settled STRUCT<{self._STATE}>"
+        self._moods = self.table("moods", columns, merge=self._keep_newest)
+        self._open = self.table(
+            "open",
+            "user_id BIGINT, received_at TIMESTAMP, id BIGINT, score BIGINT",
+            merge=lambda rows: rows.join(_newest_instants(rows), ["user_id", "received_at"]),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", "user_id", "received_at", "text")
@@ -234,28 +228,35 @@ class AuthorMood(StreamJob):
         with self._seen.new_posts(batch, batch_id) as posts, Scratch() as scratch:
             scored = score_texts(posts.where(F.isnotnull("user_id")), self._dictionary)
             scores = scratch.materialize(scored.select("user_id", "received_at", "id", "score"))
-            blocks = in_blocks(scores, ["user_id", "received_at", "id"], scratch.materialize)
-            stored = self._moods.read().join(scores.select("user_id"), "user_id", "left_semi")
-            state = F.struct(
-                F.zeroifnull("posts").alias("posts"),
-                "mood",
-                F.zeroifnull("current_streak").alias("current_streak"),
-                F.zeroifnull("longest_streak").alias("longest_streak"),
-                "last_post_id",
-            )
-            changed = (
-                self._stretches(blocks)
-                .join(stored, "user_id", "left")
-                .select("user_id", F.aggregate("stretches", state, self._advance).alias("state"))
-            )
-            self._moods.upsert(changed.select("user_id", "state.*"), batch_id)
+            own_authors = having_keys(scores, "user_id")
+            unsettled = scores.unionByName(self._open.read(own_authors))
+            blocks = in_blocks(unsettled, ["user_id", "received_at", "id"], scratch.materialize)
+            newest = scratch.materialize(_newest_instants(blocks).toDF("user_id", "newest"))
+            is_open = F.col("received_at") == F.col("newest")
+            marked = join_evenly(blocks, newest, ["user_id"]).withColumn("open", is_open)
+            stored = self._moods.read(own_authors).select("user_id", "settled")
+            changed = self._fold(self._stretches(marked).join(stored, "user_id", "left"))
+            # In this order, a replay finds the open posts as they were if it has to fold again.
+            self._moods.upsert(changed, batch_id)
+            self._open.upsert(scores, batch_id)
 
     def moods(self) -> DataFrame:
-        return self._moods.read()
+        return self._moods.read().drop("settled")
+
+    def _fold(self, authors: DataFrame) -> DataFrame:
+        """Each author's state after all `stretches`, and the one `settled` before the open ones."""
+        blank = F.struct(*map(F.lit, (0, None, 0, 0, None))).cast(f"STRUCT<{self._STATE}>")
+        start = F.coalesce("settled", blank)
+        closed = F.filter("stretches", lambda stretch: ~stretch["open"])
+        states = {
+            "state": F.aggregate("stretches", start, self._advance),
+            "settled": F.aggregate(closed, start, self._advance),
+        }
+        return authors.withColumns(states).select("user_id", "state.*", "settled")
 
     def _stretches(self, blocks: DataFrame) -> DataFrame:
-        """Per author, the ordered summaries of their posts: at most one per block."""
-        in_order = Window.partitionBy("user_id", BLOCK).orderBy("received_at", "id")
+        """Per author, the ordered summaries of their posts: at most two per block."""
+        in_order = Window.partitionBy("user_id", BLOCK, "open").orderBy("received_at", "id")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         score, place, size, streak = map(F.col, ("score", "place", "size", "streak"))
         placed = blocks.withColumns(
@@ -264,6 +265,7 @@ class AuthorMood(StreamJob):
         last_calm_place = F.zeroifnull(F.max(F.when(score >= 0, place)).over(in_order))
         summary = F.struct(
             BLOCK,
+            "open",
             F.count("*").alias("posts"),
             F.min_by(score, place).alias("first_score"),
             F.sum(score * (1 - self._inertia) * F.pow(self._inertia, size - place)).alias("pull"),
@@ -274,7 +276,7 @@ class AuthorMood(StreamJob):
         )
         return (
             placed.withColumn("streak", place - last_calm_place)
-            .groupBy("user_id", BLOCK)
+            .groupBy("user_id", BLOCK, "open")
             .agg(summary.alias("stretch"))
             .groupBy("user_id")
             .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
@@ -300,6 +302,10 @@ class AuthorMood(StreamJob):
         return states.groupBy("user_id").agg(newest.alias("state")).select("user_id", "state.*")
 
 
+def _newest_instants(posts: DataFrame) -> DataFrame:
+    return posts.groupBy("user_id").agg(F.max("received_at").alias("received_at"))
+
+
 def _received_within(early_seconds: int, late_seconds: int) -> Column:
     """Whether a row arrived that close to `posted_at`; false if that is unknown."""
     delay = micros_between("posted_at", "received_at")

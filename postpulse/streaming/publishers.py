@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions import avro
 from postpulse.functions.terms import matches_any
@@ -23,7 +22,6 @@ from postpulse.streaming.base import BatchCounter, StreamJob
 CAPTURE_LIMIT = 1_000
 
 _ARRIVAL_ORDER = ("received_at", "message_id")
-_POLL_SECONDS = 1
 
 
 class AvroPublisher(StreamJob):
@@ -145,10 +143,8 @@ class RawCapture(StreamJob):
                 sent += lines.count()
         self._sent.record(batch_id, sent)
 
-    def _wait_for(self, query: StreamingQuery) -> None:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if self._sent.latest() >= self._limit:
-                query.stop()
+    def is_finished(self) -> bool:
+        return self._sent.latest() >= self._limit
 
 
 def _message(topic: str, value: Column, key: Column | None = None) -> list[Column]:

@@ -13,7 +13,7 @@ from postpulse.sinks.folders import read_folder, write_batch
 from postpulse.sinks.tables import UpsertTable, VersionedTable, summing
 from postpulse.sinks.topics import FolderDestination, open_destination
 from postpulse.sources.lookups import read_lexicon
-from postpulse.sources.topics import kafka_records
+from postpulse.sources.topics import Topic, kafka_records
 from tests.builders import at, frame
 from tests.comparison import rows_of
 
@@ -57,10 +57,26 @@ def test_upserts_ignore_replays_and_keep_few_folders(spark, tmp_path):
     assert rows_of(table.read()) == []
     for batch_id in [0, 0, *range(1, 10), 9]:
         table.upsert(frame(spark, "key INT, n BIGINT", [(batch_id % 2, 1), (7, 1)]), batch_id)
+        table.compact()
     assert rows_of(table.read()) == [(0, 5), (1, 5), (7, 10)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_an_upsert_rewrites_nothing_and_is_not_lost_to_a_running_compaction(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id BIGINT", fan_in=2)
+    for batch_id in range(3):
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert table.retired_folders() == []
+
+    def meanwhile(rows):
+        table.upsert(spark.range(3, 4), 3)
+        return rows.where("id > 0")
+
+    table.compact(meanwhile)
+    assert rows_of(table.read()) == [(1,), (2,), (3,)]
+    assert len(table.current_folders()) == 2 and table.includes(3)
+
+
 def test_two_writers_cannot_both_take_a_version(spark, tmp_path):
     Journal(Location(spark, str(tmp_path))).write(1, "first")
     late = Journal(Location(spark, str(tmp_path)))
@@ -101,7 +117,19 @@ def test_a_kafka_location_becomes_connector_options(tmp_path):
 def test_kafka_rows_get_ids_that_differ_across_partitions(spark):
     columns = "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY"
     rows = frame(spark, columns, [(0, 5, at(0), b"a"), (1, 5, at(0), b"b")])
-    assert rows_of(kafka_records(rows)) == [(5, at(0), b"a"), (2**47 + 5, at(0), b"b")]
+    assert rows_of(kafka_records(rows)) == [(5, at(0), b"a", 0, 5), (2**47 + 5, at(0), b"b", 1, 5)]
+
+
+def test_a_batch_limit_reaches_the_kafka_source():
+    topic = Topic("kafka://a:9092", "raw", {"security.protocol": "SSL"})
+    assert "maxOffsetsPerTrigger" not in topic.kafka_options()
+    assert topic.kafka_options(max_messages=500) == {
+        "subscribe": "raw",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.bootstrap.servers": "a:9092",
+        "kafka.security.protocol": "SSL",
+    }
 
 
 def test_a_lexicon_keeps_its_score_types_and_can_be_queried_by_name(spark, tmp_path):

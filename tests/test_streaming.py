@@ -11,17 +11,25 @@ from pyspark.errors import StreamingQueryException
 
 from postpulse import schemas
 from postpulse.operators.matching import Subscription
+from postpulse.operators.words import build_dictionary
 from postpulse.plans import collection, inputs, live
 from postpulse.session import BATCH_SETTINGS
-from postpulse.sinks.tables import UpsertTable
+from postpulse.sinks.tables import UpsertTable, VersionedTable
 from postpulse.sinks.topics import FolderDestination
 from postpulse.sources import feeds
 from postpulse.sources.lookups import LookupFiles
-from postpulse.sources.tables import table_location
+from postpulse.sources.tables import read_table, table_location
+from postpulse.sources.topics import Topic
 from postpulse.streaming.archive import DeletionMatcher, PostIngest, RepeatFilter
 from postpulse.streaming.base import StreamJob
 from postpulse.streaming.collector import SentimentCollector
-from postpulse.streaming.live import AuthorSessions, SentimentWindows
+from postpulse.streaming.landing import TopicLanding
+from postpulse.streaming.live import (
+    AuthorMood,
+    AuthorSessions,
+    HashtagLeaderboard,
+    SentimentWindows,
+)
 from postpulse.streaming.publishers import AvroPublisher, HashtagRelay, RawCapture
 from tests.builders import as_line, at, frame, message, post, small_lookups
 from tests.comparison import assert_matches_sql, rows_of
@@ -149,9 +157,32 @@ def test_a_batch_sent_just_before_a_crash_is_sent_again_under_the_same_keys(
     assert sent == [[("0", "a")], [("1", "b"), ("2", "c")], [("1", "b"), ("2", "c")]]
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_data):
+    upsert, attempted = UpsertTable.upsert, set()
+
+    def upsert_at_second_attempt(table, rows, batch_id):
+        if (table, batch_id) not in attempted:
+            attempted.add((table, batch_id))
+            raise Crash
+        upsert(table, rows, batch_id)
+
+    def check(query):
+        crashes[get_ident()] = 0
+        assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
+        assert crashes[get_ident()]
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(UpsertTable, "upsert", upsert_at_second_attempt)
+        monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=2))
+        crashes = resume_after_crashes(monkeypatch)
+        return side_by_side(request, check)
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        live.stream_first_deliveries,
         live.stream_sentiment_windows,
         live.stream_top_hashtags,
         live.stream_author_sessions,
@@ -160,20 +191,8 @@ def test_a_batch_sent_just_before_a_crash_is_sent_again_under_the_same_keys(
     ],
     ids=lambda query: query.__name__,
 )
-def test_a_crash_between_two_tables_changes_nothing(spark, awkward_data, monkeypatch, query):
-    upsert, attempted = UpsertTable.upsert, set()
-
-    def upsert_at_second_attempt(table, rows, batch_id):
-        if (table, batch_id) not in attempted:
-            attempted.add((table, batch_id))
-            raise Crash
-        upsert(table, rows, batch_id)
-
-    monkeypatch.setattr(UpsertTable, "upsert", upsert_at_second_attempt)
-    monkeypatch.setattr(inputs, "replay_into", partial(inputs.replay_into, parts=2))
-    crashes = resume_after_crashes(monkeypatch)
-    assert_matches_sql(query(spark, awkward_data), awkward_data, SQL_BY_QUERY[query])
-    assert crashes
+def test_a_crash_between_two_tables_changes_nothing(request, interrupted_runs, query):
+    interrupted_runs[request.node.name].result()
 
 
 def test_collector_rereads_its_lists_and_skips_empty_batches(spark, tmp_path, caplog):
@@ -278,8 +297,62 @@ def test_repeats_extend_the_memory_and_old_ids_are_forgotten(spark, tmp_path):
         (1, at(3 * DAY + 6)),
         (2, at(9 * DAY)),
     ]
-    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
-    assert set(rows_of(state, "key.id")) == {(2,)}
+    deliver(spark, job, feed, post(3, received=8 * DAY - 1))
+    deliver(spark, job, feed, *(post(n, received=9 * DAY - 5 * HOUR) for n in (2, 4)))
+    assert rows_of(job.late(), "id") == [(3,)]
+    assert rows_of(job.passed(), "id") == [(1,), (1,), (2,), (4,)]
+    remembered = VersionedTable(spark, f"{tmp_path}/job/sightings").read()
+    assert set(rows_of(remembered, "id")) == {(2,), (4,)}
+
+
+def test_a_file_that_lands_hours_late_still_counts_on_the_leaderboard(spark, tmp_path):
+    job, feed = HashtagLeaderboard(spark, f"{tmp_path}/job"), feeds.message_feed(f"{tmp_path}/feed")
+    for ids, received in [([1], 0), ([2], 5 * HOUR), ([3], 5 * HOUR), ([1, 4], 60)]:
+        deliver(spark, job, feed, *(message(n, post(n, tags=["a"]), received) for n in ids))
+    assert rows_of(job.leaderboard()) == [(at(0), 1, "a", 2), (at(5 * HOUR), 1, "a", 2)]
+
+
+def test_a_cut_between_posts_of_one_instant_does_not_change_the_mood(spark, tmp_path):
+    job = AuthorMood(spark, f"{tmp_path}/job", build_dictionary(*small_lookups(spark)))
+    feed = feeds.post_feed(f"{tmp_path}/feed")
+    deliver(spark, job, feed, post(2, "ruim"))
+    deliver(spark, job, feed, post(1, "bom"))
+    assert rows_of(job.moods()) == [(1, 2, 0.5, 1, 1, 2)]
+    deliver(spark, job, feed, post(0, "ruim", received=1))
+    assert rows_of(job.moods()) == [(1, 3, 0.125, 2, 2, 0)]
+
+
+def test_a_replay_reads_its_table_twice_at_most_and_ends_with_the_capture(
+    spark, tmp_path, awkward_data, monkeypatch
+):
+    lines = read_table(spark, awkward_data, "raw_messages")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(inputs, "read_table", lambda *_: lines.mapInArrow(counted, lines.schema))
+    job = RawCapture(spark, str(tmp_path), FolderDestination(f"{tmp_path}/t"), "raw", ["bom"], 5)
+    inputs.replay_into(job, awkward_data, "raw_messages", parts=6)
+    assert reads.value == 2 * lines.count()
+    assert len(list(tmp_path.glob("checkpoint/offsets/[0-9]*"))) == 1 and job.is_finished()
+
+
+def test_a_backlog_comes_in_bounded_batches_and_its_lag_is_logged(spark, tmp_path):
+    columns = "topic STRING, value BINARY, message_id BIGINT, partition BIGINT, offset BIGINT"
+    for number, (partition, offset) in enumerate([(0, 0), (0, 1), (1, 0)]):
+        line = frame(spark, columns, [("raw", None, number, partition, offset)])
+        line.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+    topic = Topic(f"{tmp_path}/topic", "raw")
+    job = TopicLanding(spark, f"{tmp_path}/job", topic.end_offsets(spark))
+    crash_after_next_batch(job)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(topic.stream(spark, max_messages=2))
+    job.catch_up(topic.stream(spark, max_messages=2))
+    assert rows_of(job.messages(), "message_id", "batch_id") == [(0, 0), (1, 0), (2, 1)]
+    assert rows_of(job.progress()) == [(0, 0, 1, 0), (0, 1, None, 1), (1, 0, 1, 0), (1, 1, 0, 0)]
 
 
 def test_untimely_posts_go_to_the_side_output(spark, tmp_path, awkward_data):
