@@ -17,6 +17,7 @@ from postpulse.functions.times import (
 )
 from postpulse.operators.columns import with_column_once
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.joins import as_lookup
 from postpulse.operators.messages import parse_messages
 from postpulse.schemas import MAX_COUNT
 from postpulse.scratch import materialize
@@ -49,13 +50,12 @@ def failing_deliveries(posts: DataFrame) -> DataFrame:
     """The deliveries that fail a check, with the `rules` they fail and how many `copies` do.
 
     Every delivery of a post but the first is `redelivered`. Exact copies of the first cannot be
-    told apart, so they are listed as one row for the original and one for all the others. A repeat
-    with no other fault is named by `id` and `received_at` alone, which keeps the contents of sound
-    rows out of the join.
+    told apart, so they are listed as one row for the original and one for all the others. Every
+    row keeps its whole contents.
     """
     checks = (F.when(fails, rule) for rule, fails in row_checks().items())
     timed, rules = posts.withColumn("posted_at", posted_at()), F.col("rules")
-    contents = F.when(F.size(rules) > 0, F.struct(*posts.drop("id", "received_at").columns))
+    contents = F.struct(*posts.drop("id", "received_at").columns)
     repeated = materialize(
         posts.groupBy("id")
         .agg(F.min("received_at").alias("first_at"), F.count("*").alias("deliveries"))
@@ -65,8 +65,8 @@ def failing_deliveries(posts: DataFrame) -> DataFrame:
     suspects = materialize(
         with_column_once(timed, "rules", F.array_compact(F.array(*checks)))
         .select("id", "received_at", contents.alias("contents"), rules)
-        .join(repeated, "id", "left")
-        .where(F.isnotnull("contents") | F.isnotnull("first_at"))
+        .join(as_lookup(repeated), "id", "left")
+        .where((F.size(rules) > 0) | F.isnotnull("first_at"))
     )
     row = F.struct("id", "received_at", "contents", rules).alias("row")
     is_repeated_first = F.col("received_at").eqNullSafe(F.col("first_at"))

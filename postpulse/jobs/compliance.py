@@ -1,21 +1,26 @@
-"""Keeping a stored archive in line with authors' requests to delete posts and erase locations."""
+"""Keeping a stored archive in line with authors' requests to delete posts and erase locations.
+
+What the notices ask is recorded beside the archive, as ids alone. Every later load is held against
+that record before it is stored, so a withdrawn text or point never comes back.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.posts import latitude, longitude
 from postpulse.functions.times import utc_date
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.joins import as_lookup, having_keys, join_evenly
 from postpulse.scratch import Scratch
-from postpulse.sinks.tables import VersionedTable
+from postpulse.sinks.tables import UpsertTable, VersionedTable
 
 
 def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
     """Add the posts that the archive lacks, under the date on which each first arrived.
 
-    A deleted post that is delivered again is added again, so apply the notices after each load.
+    A post that an earlier notice deleted is left out, and one that it scrubbed loses its point.
     """
     rows = first_deliveries(
         posts,
@@ -26,50 +31,71 @@ def store_archive(posts: DataFrame, archive: VersionedTable) -> None:
         longitude=longitude(),
         dt=utc_date("received_at"),
     )
-    if archive.exists():
-        dates = posts.select(utc_date("received_at").cast("string")).distinct().collect()
-        new = rows.join(archive.read(), "id", "left_anti")
-        rows = new.unionByName(archive.read({day for (day,) in dates}))
-    archive.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"))
+    requests = _requests(posts.sparkSession, archive)
+    with Scratch() as scratch:
+        if requests.exists():
+            rows = scratch.materialize(rows)
+            rows = _with_changes(rows, _pending_changes(rows, requests.read(), scratch))
+        if archive.exists():
+            dates = posts.select(utc_date("received_at").cast("string")).distinct().collect()
+            new = rows.join(having_keys(posts, "id")(archive.read()), "id", "left_anti")
+            rows = new.unionByName(archive.read({day for (day,) in dates}))
+        archive.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"))
 
 
 def apply_notices(archive: VersionedTable, notices: DataFrame) -> list[str]:
     """Remove deleted posts and erase scrubbed points. Returns the dates that had to be rewritten.
 
-    A scan of the id columns first finds the posts concerned. Notices that are already applied
-    concern none, so it is safe, and cheap, to run the whole notice log again.
+    The notices are recorded first, even if there is no archive yet. A scan of the id columns then
+    finds the posts that the record concerns, so any later run completes an interrupted one, and
+    notices that are already applied change nothing.
     """
+    kind, requests = F.col("kind"), _requests(notices.sparkSession, archive)
+    post, account = F.col("status_id"), F.col("user_id")
+    target = F.when(kind == "delete", post).when(kind == "scrub_geo", account)
+    requests.upsert(notices.select(target.alias("target"), kind, "status_id").dropna())
+    requests.compact()
+    if not archive.exists():
+        return []
     with Scratch() as scratch:
-        pending = scratch.materialize(_pending_changes(archive.read(), notices, scratch))
+        pending = _pending_changes(archive.read(), requests.read(), scratch)
         dates = sorted(str(row.dt) for row in pending.select("dt").distinct().collect())
         if dates:
-            stored, untouched = archive.read(dates), F.isnull("change")
-            points = {name: F.when(untouched, F.col(name)) for name in ("latitude", "longitude")}
-            compliant = (
-                stored.join(pending.drop("dt"), "id", "left")
-                .where(untouched | (F.col("change") == "scrub"))
-                .withColumns({**points, "scrubbed": F.col("scrubbed") | ~untouched})
-                .select(stored.columns)
-            )
+            compliant = _with_changes(archive.read(dates), pending)
             archive.replace_partitions(compliant.hint("rebalance", "dt"), F.col("dt"), dates)
     return dates
 
 
-def _pending_changes(stored: DataFrame, notices: DataFrame, scratch: Scratch) -> DataFrame:
+def _requests(spark: SparkSession, archive: VersionedTable) -> UpsertTable:
+    """One row per deleted post, and one per account with the last post to be scrubbed."""
+
+    def furthest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("target", "kind").agg(F.max("status_id").alias("status_id"))
+
+    columns = "target BIGINT, kind STRING, status_id BIGINT"
+    return UpsertTable(spark, f"{archive.path}/requests", columns, merge=furthest)
+
+
+def _pending_changes(stored: DataFrame, requests: DataFrame, scratch: Scratch) -> DataFrame:
     """The `id` and `dt` of each stored post that is due a `change`: `remove` or `scrub`."""
-    kind = F.col("kind")
-    deletions = scratch.materialize(
-        notices.where(kind == "delete")
-        .select(F.col("status_id").alias("id"), F.lit("remove").alias("change"))
-        .distinct()
-    )
-    scrub_bounds = scratch.materialize(
-        notices.where(kind == "scrub_geo").groupBy("user_id").agg(F.max("status_id").alias("up_to"))
-    )
+    deleted = requests.where("kind = 'delete'").select("target", F.lit("remove"))
+    bounds = requests.where("kind = 'scrub_geo'").select("target", "status_id")
+    keys = stored.select("id", "user_id", "dt", "scrubbed")
     scrub = F.when((F.col("id") <= F.col("up_to")) & ~F.col("scrubbed"), "scrub")
-    return (
-        stored.join(deletions, "id", "left")
-        .join(scrub_bounds, "user_id", "left")
+    return scratch.materialize(
+        join_evenly(keys, scratch.materialize(bounds.toDF("user_id", "up_to")), ["user_id"], "left")
+        .join(as_lookup(scratch.materialize(deleted.toDF("id", "change"))), "id", "left")
         .select("id", "dt", F.coalesce("change", scrub).alias("change"))
         .where(F.isnotnull("change"))
     )
+
+
+def _with_changes(stored: DataFrame, pending: DataFrame) -> DataFrame:
+    untouched = F.isnull("change")
+    points = {name: F.when(untouched, F.col(name)) for name in ("latitude", "longitude")}
+    return (
+        stored.join(as_lookup(pending.drop("dt")), "id", "left")
+        .where(untouched | (F.col("change") == "scrub"))
+        .withColumns({**points, "scrubbed": F.col("scrubbed") | ~untouched})
+        .select(stored.columns)
+    )
