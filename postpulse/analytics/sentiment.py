@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import exact
-from postpulse.functions.posts import latitude, longitude, mentioned_accounts
+from postpulse.functions.posts import is_located, latitude, longitude, mentioned_accounts
 from postpulse.functions.text import clean_words
 from postpulse.functions.times import HOUR, period_number, utc_date, utc_hour
 from postpulse.operators.deliveries import dated_posts, first_deliveries
@@ -180,12 +180,11 @@ def by_account(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def by_grid_cell(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Sentiment per one-degree cell, and over the area of the cell and its eight neighbours."""
-    on_earth = latitude().between(-90, 90) & longitude().between(-180, 180)
-    is_located = on_earth & ((latitude() != 0) | (longitude() != 0))
     cell = {"lat": F.floor(latitude()).cast("int"), "lon": F.floor(longitude()).cast("int")}
     lat, lon = map(F.col, cell)
+    located = first_deliveries(posts, "user_id", "text", only=is_located(), **cell)
     cells = (
-        score_texts(first_deliveries(posts, "user_id", "text", only=is_located, **cell), dictionary)
+        score_texts(located, dictionary)
         .groupBy(lat, lon)
         .agg(
             F.count("*").alias("posts"),

@@ -10,8 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
-from postpulse.cli.options import LANGUAGE, LOOKUPS, command, lookup_source, optional, required
-from postpulse.jobs import compliance, curation, word_tables
+from postpulse.cli.options import (
+    CLOCK,
+    LANGUAGE,
+    LOOKUPS,
+    command,
+    lookup_source,
+    optional,
+    required,
+)
+from postpulse.jobs import compliance, curation, dumps, unification, word_tables
 from postpulse.jobs.profiles import ProfileTable
 from postpulse.operators.lexicons import apply_edits
 from postpulse.operators.words import build_dictionary
@@ -22,6 +30,7 @@ from postpulse.sources.lookups import LookupReleases
 _POSTS = required("--posts", "Parquet table of post deliveries")
 _EDITS = required("--edits", "Parquet log of edits to the lists")
 _TABLE = required("--table", "folder of the versioned table")
+_TABLES = required("--output", "folder for the job's versioned tables")
 
 log = logging.getLogger(__name__)
 
@@ -95,6 +104,32 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     word_tables.compact_batches(spark, args.store, VersionedTable(spark, args.table), args.dates)
 
 
+@command(required("--store", "a collector's folder of date/hour/batch folders"), *CLOCK, _TABLE)
+def migrate_words(spark: SparkSession, args: Namespace) -> None:
+    """Turn a word store that was written by a local clock into a table of UTC instants."""
+    table = VersionedTable(spark, args.table)
+    word_tables.migrate_word_store(spark, args.store, args.zone, args.date_pattern, table)
+
+
+@command(required("--dumps", "folder of text files with one stream line per line"), _TABLES)
+def load_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Index plain-text dumps of the stream, store their posts and quarantine broken lines."""
+    dumps.load_dumps(spark, args.dumps, args.output)
+
+
+@command(
+    _POSTS,
+    required("--messages", "Parquet table of raw stream lines"),
+    required("--records", "Parquet table of the Avro topic's records"),
+    _TABLES,
+)
+def unify_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Merge the archive, the raw capture and the Avro topic into one table of posts."""
+    lines = spark.read.schema(schemas.RAW_MESSAGES).parquet(args.messages)
+    records = spark.read.schema(schemas.TOPIC_RECORDS).parquet(args.records)
+    unification.unify_feeds(_posts(spark, args), lines, records, args.output)
+
+
 @command(_POSTS, _TABLE)
 def store_archive(spark: SparkSession, args: Namespace) -> None:
     """Add posts to an archive that compliance notices can be applied to."""
@@ -160,6 +195,9 @@ COMMANDS = (
     annotate,
     backfill,
     compact,
+    migrate_words,
+    load_dumps,
+    unify_feeds,
     store_archive,
     apply_notices,
     load_profiles,

@@ -23,6 +23,12 @@ def latitude() -> Column:
     return F.get("coordinates.coordinates", 1)
 
 
+def is_located() -> Column:
+    """Whether the point lies on Earth and is not (0, 0), which stands for no location."""
+    on_earth = latitude().between(-90, 90) & longitude().between(-180, 180)
+    return on_earth & ((latitude() != 0) | (longitude() != 0))
+
+
 def tags() -> Column:
     """The distinct, lower-cased, non-empty hashtag texts. Accents matter."""
     written = F.filter("entities.hashtags.text", lambda tag: tag != "")

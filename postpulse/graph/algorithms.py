@@ -8,7 +8,7 @@ into shards or joined between stored tables, where adaptive execution can split
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import count
@@ -82,27 +82,28 @@ def page_rank(
                 return materialize(state.select("node", rank.alias("rank")))
 
 
-def follow_to_roots(forest: DataFrame, scratch: Scratch) -> DataFrame:
+def follow_to_roots(forest: DataFrame, scratch: Scratch, summed: Sequence[str] = ()) -> DataFrame:
     """Each `node`'s `root` and `depth`, given its `parent`, which is null for a root.
 
-    Every pass replaces a node's ancestor by that ancestor's own, so a chain of n nodes takes
-    about log2(n) passes.
+    The `summed` columns are added up over the node and its ancestors below the root. Every pass
+    replaces a node's ancestor by that ancestor's own, so a chain of n nodes takes about log2(n)
+    passes.
     """
+    has_parent, totals = F.isnotnull("parent"), ["depth", *summed]
     state = scratch.materialize(
         forest.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
-            F.isnotnull("parent").cast("int").alias("depth"),
-            F.isnull("parent").alias("settled"),
+            (~has_parent).alias("settled"),
+            has_parent.cast("int").alias("depth"),
+            *(F.when(has_parent, F.col(name)).otherwise(0).alias(name) for name in summed),
         )
     )
     while not state.where("NOT settled").isEmpty():
-        ancestors = state.toDF("root", "further", "further_depth", "further_settled")
-        jumped = (
-            state.where("NOT settled")
-            .join(ancestors, "root")
-            .select("node", "further", F.col("depth") + F.col("further_depth"), "further_settled")
-        )
+        ancestors = state.select(F.col("node").alias("root"), F.struct("*").alias("above"))
+        added = (F.col(name) + F.col("above")[name] for name in totals)
+        joined = state.where("NOT settled").join(ancestors, "root")
+        jumped = joined.select("node", "above.root", "above.settled", *added)
         state = scratch.supersede(state, state.where("settled").union(jumped))
     return state.drop("settled")
 

@@ -1,4 +1,4 @@
-"""Building and compacting the tables that hold one row per word."""
+"""Building, compacting and migrating the tables that hold one row per word."""
 
 from __future__ import annotations
 
@@ -8,16 +8,22 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.files import Location
 from postpulse.functions.posts import posted_at
-from postpulse.functions.times import start_of, utc_date
+from postpulse.functions.times import parse_time, utc_date
 from postpulse.operators.deliveries import first_deliveries
+from postpulse.operators.joins import having_keys
 from postpulse.operators.matching import DEFAULT_LANGUAGE, author_language_is
 from postpulse.operators.records import compact_posts
 from postpulse.operators.words import Lookups, annotate_words
+from postpulse.scratch import materialize
 from postpulse.sinks.folders import no_rows, write_new
 from postpulse.sinks.tables import VersionedTable
 
+# A file's date, hour and batch folders, each named `key=value` or by its bare value.
+_DATE_AND_HOUR = r"[/=](\d{4}-\d\d-\d\d)/(?:[^/=]*=)?(\d\d?)/[^/]+/[^/]+$"
+
 
 def annotate_table(rows: DataFrame, text_column: str, lookups: Lookups, output: str) -> DataFrame:
     """Annotate any table's text column, and store the rows under the date and hour of this run.
@@ -39,19 +45,15 @@ def backfill_words(
     first_date: date | None = None,
     last_date: date | None = None,
     language: str = DEFAULT_LANGUAGE,
-    max_delay_days: int | None = None,
 ) -> DataFrame:
     """Rebuild the `words` table for a range of posting dates, and return the whole table.
 
     The table is partitioned by `dt`. A run replaces all dates of its range in one step, also those
     that now have no rows, and touches no others. Deliveries with an unreadable date go to the
-    `quarantine` table, by date of arrival. A post may arrive on any day, so the whole archive is
-    scanned, unless `max_delay_days` promises how far arrival and posting can lie apart.
+    `quarantine` table, by date of arrival. A post may arrive on any day, so a run for some dates
+    first finds their posts' ids from a few narrow columns, and then takes only those posts.
     """
     first, last = first_date or date.min, last_date or date.max
-    if max_delay_days is not None:
-        earliest, latest = start_of(first, -max_delay_days), start_of(last, max_delay_days + 1)
-        posts = posts.where((F.col("received_at") >= earliest) & (F.col("received_at") < latest))
 
     def rebuild(name: str, rows: DataFrame) -> VersionedTable:
         table = VersionedTable(posts.sparkSession, f"{output}/{name}")
@@ -66,6 +68,9 @@ def backfill_words(
     rebuild("quarantine", traces.hint("rebalance", "dt"))
 
     by_posting = posts.withColumn("dt", utc_date(posted_at()))
+    if first_date or last_date:
+        candidates = materialize(by_posting.where(is_chosen).select("id"))
+        by_posting = having_keys(candidates, "id")(by_posting)
     kept = "dt", "created_at", "text", "coordinates"
     firsts = first_deliveries(by_posting, *kept, only=is_chosen, user=F.struct("user.screen_name"))
     # Posts are dealt out by date before they fan out into words, which keeps the files few. A
@@ -102,3 +107,33 @@ def compact_batches(
             raise RuntimeError(f"Compaction would change the row count: {mismatch.asDict()}")
 
     table.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"), verify=verify)
+
+
+def migrate_word_store(
+    spark: SparkSession, store: str, zone: str, date_pattern: str, table: VersionedTable
+) -> DataFrame:
+    """Turn a store that a collector wrote by its local clock into a table of UTC instants.
+
+    Every row stays. It gains its folder's `local_dt` and `local_hour`, the instant `posted_at` that
+    `createAt` names, and that instant's UTC date `dt`, by which the table is partitioned. A time
+    that the clock showed twice is taken as the earlier, and one that is null or unreadable gives
+    nulls. The whole table is replaced in one step, once it is found to hold as many rows as the
+    store, so a run can be repeated.
+    """
+    reader = spark.read.schema(f"{schemas.COMPACT_POSTS}, {schemas.WORD_SCORES}")
+    stored = reader.parquet(store, recursiveFileLookup=True)
+    day, hour = (F.regexp_extract("_metadata.file_path", _DATE_AND_HOUR, n) for n in (1, 2))
+    rows = stored.select(
+        "*",
+        day.try_cast("date").alias("local_dt"),
+        hour.try_cast("int").alias("local_hour"),
+        parse_time("createAt", date_pattern, zone).alias("posted_at"),
+    ).withColumn("dt", utc_date("posted_at"))
+
+    def verify(migrated: DataFrame) -> None:
+        before, after = stored.count(), migrated.count()
+        if before != after:
+            raise RuntimeError(f"Migration would change the row count from {before} to {after}.")
+
+    table.replace_partitions(rows.hint("rebalance", "dt"), F.col("dt"), table.partitions(), verify)
+    return table.read()

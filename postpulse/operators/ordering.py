@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import materialize
 
 BLOCK = "_block"
@@ -148,6 +149,20 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], store: Store = materialize) -> DataFrame:
+    """The median `value` of each group, halfway between the middle two if there are two.
+
+    Unlike the built-in median, this never holds a group's values in one task. No key may be null.
+    """
+    times, reached, size = F.col("_times"), F.col("_reached"), F.col("_size")
+    counted = rows.groupBy(*keys, "value").agg(F.count("*").alias("_times"))
+    ordered = Timeline.of(counted, keys, ["value"], store)
+    sizes = store(ordered.rows.groupBy(*keys).agg(F.sum(times).alias("_size")))
+    sized = join_evenly(ordered.with_running_sum("_reached", times).rows, sizes, keys)
+    middle = sized.where((2 * reached >= size) & (2 * (reached - times) <= size))
+    return middle.groupBy(*keys).agg(F.avg("value").alias("value"))
+
+
 def with_run_start(spans: DataFrame, keys: Sequence[str], max_gap_seconds: int) -> DataFrame:
     """Chain each key's spans (`started_at`, `ended_at`) across short gaps, adding `run_start`.
 

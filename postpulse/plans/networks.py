@@ -1,4 +1,4 @@
-"""The networks of mentions and of hashtags."""
+"""The networks of mentions, of hashtags and of replies."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.graph import mentions
 from postpulse.graph.communities import hashtag_themes
+from postpulse.graph.threads import threads
 from postpulse.operators.pairs import tag_lists
+from postpulse.plans import inputs
 from postpulse.sources.tables import read_table
 
 
@@ -39,3 +41,9 @@ def hashtag_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group hashtags into themes by how often they are used together."""
     return hashtag_themes(tag_lists(read_table(spark, data_dir, "posts")))
+
+
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild conversations in reading order, with the tone of the reactions below each post."""
+    posts, links = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_links")
+    return threads(posts, links, inputs.dictionary(spark, data_dir))

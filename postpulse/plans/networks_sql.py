@@ -44,3 +44,25 @@ traced AS (
     FROM parents p JOIN traced t ON t.tag = p.tag AND t.account_id = p.parent_id)
 SELECT *, count(*) OVER (PARTITION BY tag, root_id) AS cascade_size FROM traced
 """
+
+THREADS = f"""
+WITH RECURSIVE {sql.SCORES},
+replies AS (
+    SELECT post_id AS id, target_id AS parent_id FROM post_links
+    WHERE kind = 'reply' AND target_id < post_id
+        AND post_id IN (SELECT id FROM posts) AND target_id IN (SELECT id FROM posts)),
+paths (id, path) AS (
+    SELECT DISTINCT parent_id, [parent_id] FROM replies
+    WHERE parent_id NOT IN (SELECT id FROM replies)
+    UNION ALL
+    SELECT replies.id, list_append(path, replies.id)
+    FROM paths JOIN replies ON parent_id = paths.id),
+reactions AS (
+    SELECT ancestor AS id, count(*) AS below, avg(score) AS reaction_score
+    FROM (SELECT score, unnest(path[:-2]) AS ancestor FROM paths JOIN scores USING (id))
+    GROUP BY ALL)
+SELECT id, path[1] AS root_id, path[-2] AS parent_id, len(path)::INT - 1 AS depth,
+    row_number() OVER (PARTITION BY path[1] ORDER BY path) - 1 AS position,
+    coalesce(below, 0) AS descendants, score, reaction_score
+FROM paths JOIN scores USING (id) LEFT JOIN reactions USING (id)
+"""

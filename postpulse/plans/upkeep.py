@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.analytics import quality, tracking
 from postpulse.jobs import compliance, curation
 from postpulse.jobs.exports import validate_posts
+from postpulse.jobs.geocoding import geocode
 from postpulse.jobs.profiles import ProfileTable
+from postpulse.jobs.unification import unify_feeds
 from postpulse.jobs.word_tables import backfill_words
 from postpulse.operators.lexicons import apply_edits, as_entries, audit_lexicons
 from postpulse.operators.words import build_dictionary
@@ -32,6 +34,18 @@ def apply_compliance_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read().drop("dt")
 
 
+def unify_post_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive, the raw capture and the Avro topic into one table of posts."""
+    feeds = (read_table(spark, data_dir, n) for n in ("posts", "raw_messages", "topic_records"))
+    return unify_feeds(*feeds, new_folder(spark, "unified"))
+
+
+def geocode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place posts without a point where others from the same profile location put theirs."""
+    places = VersionedTable(spark, new_folder(spark, "places"))
+    return geocode(read_table(spark, data_dir, "posts"), places)
+
+
 def upsert_author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the posts into a table of newest profiles, one day of arrivals at a time."""
     profiles = ProfileTable(spark, new_folder(spark, "profiles"))

@@ -172,3 +172,22 @@ SELECT seen.*,
         WHEN declared_type <> json_type THEN 'mistyped' ELSE 'expected' END AS finding
 FROM seen LEFT JOIN declared USING (member)
 """
+
+GEOCODED_POSTS = f"""
+WITH {sql.FIRSTS},
+named AS (
+    SELECT id, user_id, coordinates.coordinates[2] AS north, coordinates.coordinates[1] AS east,
+        abs(north) <= 90 AND abs(east) <= 180 AND (north <> 0 OR east <> 0) AS usable,
+        nullif(trim({sql.cleaned("""split_part("user".location, ',', 1)""")}, ' '), '') AS place
+    FROM firsts),
+known AS (
+    SELECT place, median(north) AS place_north, median(east) AS place_east
+    FROM (
+        SELECT place, median(north) AS north, median(east) AS east FROM named
+        WHERE usable AND user_id IS NOT NULL GROUP BY place, user_id)
+    GROUP BY place HAVING count(*) >= 3)
+SELECT id, place,
+    CASE WHEN usable THEN 'point' WHEN place_north IS NULL THEN 'none' ELSE 'profile' END AS basis,
+    if(usable, north, place_north) AS latitude, if(usable, east, place_east) AS longitude
+FROM named LEFT JOIN known USING (place)
+"""

@@ -96,6 +96,7 @@ def awkward_tables(seed: int, size: int = 500) -> dict[str, list]:
         "clippings": [_clipping(random, number) for number in range(60)],
         "documents": [(number, _text(random)) for number in range(40)],
         "lexicon_edits": [_edit(random, number) for number in range(60)] + LAST_EDITS,
+        "post_links": _links(random, ids),
         **_word_lists(),
     }
 
@@ -195,6 +196,16 @@ def _labels(random: Random, ids: list[int]) -> list[tuple]:
     ]
 
 
+def _links(random: Random, ids: list[int]) -> list[tuple]:
+    """One long chain of replies, then links to a hot post, to any post and to none."""
+    chain = [(post_id, post_id - 1, "reply") for post_id in ids[:70]]
+    kinds = ["reply"] * 6 + ["REPLY", "repost", None]
+    return chain + [
+        (n, random.choice([ids[5], random.choice(ids), n - 1, n, 1, None]), random.choice(kinds))
+        for n in [*ids[70:], 2**56]
+    ]
+
+
 def _clipping(random: Random, number: int) -> tuple:
     published = random.choice([at(_time(random))] * 8 + [at(-9 * DAY), None])
     outlet = random.choice(["Folha", "folha", "", None])

@@ -11,7 +11,7 @@ from postpulse.plans.catalog import all_queries
 from postpulse.sinks.tables import VersionedTable
 from postpulse.sources import feeds
 from postpulse.sources.lookups import LookupFiles
-from tests.builders import at, frame, message, post, posts_frame, small_lookups
+from tests.builders import as_line, at, frame, message, post, posts_frame, small_lookups
 from tests.comparison import rows_of
 
 LISTS = "--stop-words ~/lists/stop_words --polarity ~/lists/polarity --affect ~/lists/affect"
@@ -60,6 +60,25 @@ def test_released_edits_reach_the_collector_whose_store_is_then_compacted(run, s
     assert retired != current
 
 
+def test_a_store_collected_by_a_local_clock_is_migrated(run, stored):
+    clock = "--zone Asia/Kolkata --date-pattern 'yyyy.MM.dd HH:mm:ss'"
+    run(f"collect --once --source ~/lines --terms ~/terms.txt {LISTS} {clock} --output ~/job")
+    run(f"migrate-words --store ~/job/words {clock} --table ~/utc")
+    migrated = stored("utc", "createAt", "local_hour", "posted_at")
+    assert migrated == [("2024.02.26 05:30:00", 5, at(0))] * 2
+
+
+def test_dumps_are_loaded_and_feeds_unified(run, stored, tmp_path, small_data):
+    (tmp_path / "dump.txt").write_text(as_line(POSTS[0]) + "\n")
+    run("load-dumps --dumps ~/dump.txt --output ~/loaded")
+    assert stored("loaded/statuses", "id", "user_id") == [(1, 1)]
+    run(
+        f"unify-feeds --posts ~/posts --messages {small_data}/raw_messages.parquet"
+        f" --records {small_data}/topic_records.parquet --output ~/unified"
+    )
+    assert set(stored("unified/posts", "feed")) == {("archive",), ("raw",), ("topic",)}
+
+
 def test_published_records_can_be_consumed(run, stored):
     run(
         "publish-avro --once --source ~/lines --output ~/publisher --destination ~/broker"
@@ -76,6 +95,8 @@ def test_captured_lines_can_be_read_from_their_topic(run, stored):
     )
     run("parse --once --source ~/broker --source-topic raw --output ~/parsed")
     assert stored("parsed/rows", "id", "text") == [(1, "Brasil bom")]
+    run("land-topic --once --source ~/broker --source-topic raw --max-messages 9 --output ~/landed")
+    assert stored("landed/messages", "message_id") == [(1,), (3,)]
 
 
 @pytest.mark.parametrize(

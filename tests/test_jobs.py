@@ -1,12 +1,15 @@
 """What the batch jobs store, and that they can be run again."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.jobs import compliance, curation, exports, word_tables
+from postpulse.functions import avro
+from postpulse.jobs import compliance, curation, dumps, exports, unification, word_tables
 from postpulse.jobs.profiles import ProfileTable
+from postpulse.operators import records
 from postpulse.operators.lexicons import apply_edits, as_entries
 from postpulse.operators.words import build_dictionary
 from postpulse.plans import inputs
@@ -14,7 +17,7 @@ from postpulse.sinks.folders import write_batch
 from postpulse.sinks.tables import VersionedTable
 from postpulse.sources.lookups import LookupReleases
 from postpulse.sources.tables import read_table
-from tests.builders import at, frame, message, post, posts_frame, small_lookups, user
+from tests.builders import as_line, at, frame, message, post, posts_frame, small_lookups, user
 from tests.comparison import rows_of
 
 DAY = 86_400
@@ -38,7 +41,7 @@ def test_annotating_a_wordless_table_writes_nothing(spark, tmp_path):
 def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     def run(word, **dates):
         rows = [
-            post(1, word, received=DAY + 5),
+            post(1, word, received=3 * DAY),
             post(2, word, posted=DAY),
             post(3, word, created_at="ontem"),
         ]
@@ -47,7 +50,7 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
         return rows_of(table, "id", "dt", "palavra")
 
     assert run("bom") == run("bom") == [(1, MONDAY, "bom"), (2, TUESDAY, "bom")]
-    assert run("ruim", first_date=MONDAY, last_date=MONDAY, max_delay_days=1) == [
+    assert run("ruim", first_date=MONDAY, last_date=MONDAY) == [
         (1, MONDAY, "ruim"),
         (2, TUESDAY, "bom"),
     ]
@@ -81,7 +84,7 @@ def test_compaction_that_loses_rows_is_never_switched_to(spark, tmp_path):
     assert not table.exists()
 
 
-def test_notices_rewrite_only_the_dates_they_concern(spark, tmp_path):
+def test_notices_rewrite_only_the_dates_they_concern_and_hold_for_later_loads(spark, tmp_path):
     point = {"type": "Point", "coordinates": [1.0, 2.0]}
     rows = [post(n, author=n, posted=n * DAY, coordinates=point) for n in range(3)]
     notices = frame(
@@ -92,9 +95,8 @@ def test_notices_rewrite_only_the_dates_they_concern(spark, tmp_path):
     assert compliance.apply_notices(archive, notices) == [str(MONDAY), str(TUESDAY)]
     assert compliance.apply_notices(archive, notices) == []
 
-    later_load = [rows[1], post(5, author=1, posted=2 * DAY, coordinates=point)]
+    later_load = [*rows[:2], post(5, author=1, posted=2 * DAY, coordinates=point)]
     compliance.store_archive(posts_frame(spark, later_load), archive)
-    compliance.apply_notices(archive, notices)
     assert rows_of(archive.read(), "id", "scrubbed", "latitude") == [
         (1, True, None),
         (2, False, 2.0),
@@ -102,6 +104,74 @@ def test_notices_rewrite_only_the_dates_they_concern(spark, tmp_path):
     ]
 
 
+def test_a_notice_that_comes_before_the_first_load_keeps_its_post_out(spark, tmp_path):
+    archive = VersionedTable(spark, str(tmp_path))
+    compliance.apply_notices(archive, frame(spark, schemas.NOTICES, [(1, at(0), "delete", 9, 1)]))
+    compliance.store_archive(posts_frame(spark, [post(1), post(2)]), archive)
+    assert rows_of(archive.read(), "id") == [(2,)] and archive.retired_folders() == []
+
+
+def test_a_store_with_bare_folder_names_migrates_the_same_twice(spark, tmp_path):
+    # Clocks in New York showed 1:30 twice on that night, first at 5:30 UTC.
+    rows = [{"id": 1, "createAt": "Nov 3, 2024 1:30:00 AM"}] * 2 + [{"id": 2}]
+    folder = tmp_path / "store/2024-11-03/9/1730642400000"
+    frame(spark, schemas.COMPACT_POSTS, rows).write.parquet(str(folder))
+    table = VersionedTable(spark, f"{tmp_path}/table")
+    clock, sunday = ("America/New_York", "MMM d, yyyy h:mm:ss a"), date(2024, 11, 3)
+    for _ in range(2):
+        migrated = word_tables.migrate_word_store(spark, f"{tmp_path}/store", *clock, table)
+        assert rows_of(migrated, "id", "local_dt", "local_hour", "posted_at", "dt") == [
+            *[(1, sunday, 9, datetime(2024, 11, 3, 5, 30), sunday)] * 2,
+            (2, sunday, 9, None, None),
+        ]
+
+
+@pytest.mark.parametrize("part_bytes", [9_001, 10**6])
+def test_dumps_get_the_same_index_however_they_are_divided(spark, tmp_path, part_bytes):
+    # The broken lines are made up for the test.
+    status = '{"id":7,"text":"é"}'.encode()
+    (tmp_path / "dumps").mkdir()
+    (tmp_path / "dumps/2024-02-26.txt").write_bytes((status + b"\r\n\na\rb\n") * 4_000 + b"{cut")
+    (tmp_path / "dumps/undated").write_bytes(b"\xef\xbb\xbf{}\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    index = dumps.load_dumps(session, f"{tmp_path}/dumps", f"{tmp_path}/out")
+    cycle = [(0, 20, "status", 7), (22, 0, "malformed", None), (23, 3, "malformed", None)]
+    assert rows_of(index.drop("file")) == [(None, 1, 3, 2, "unknown", None)] + [
+        (MONDAY, n + 1, n // 3 * 27 + offset, *rest)
+        for n, (offset, *rest) in enumerate(cycle * 4_000)
+    ]
+    statuses = VersionedTable(spark, f"{tmp_path}/out/statuses").read()
+    assert rows_of(statuses, "line_no", "text") == [(n, "é") for n in range(1, 12_000, 3)]
+    broken = rows_of(VersionedTable(spark, f"{tmp_path}/out/quarantine").read())
+    assert [row[2:] for row in broken[-2:]] == [(12_000, "a\rb"), (12_001, "{cut")]
+
+
+def test_feeds_merge_by_trust_and_lose_only_the_topics_placeholders(spark, tmp_path):
+    nobody = {"user": user(-1, followers_count=-1), "coordinates": {"coordinates": [0, 0]}}
+    published = [post(n, "topic", posted=7, **nobody) for n in (1, 2, 3)]
+    datum = avro.encode(F.struct(*records.FLAT_COLUMNS), schemas.FLAT_RECORD)
+    topic = records.flat_records(posts_frame(spark, published), "received_at")
+    undecodable = frame(spark, schemas.TOPIC_RECORDS, [(9, at(0), b"\x01")])
+    lines = [message(5, post(2, "second"), 8), message(4, post(2, "raw", **nobody), 8)]
+    lines += [message(6, post(1), 9), message(7, as_line(post(3)) + "x"), message(8, "{}")]
+    feeds = (
+        posts_frame(spark, [post(1, "archive", received=20), post(1, "again", received=30)]),
+        frame(spark, schemas.RAW_MESSAGES, lines),
+        undecodable.union(topic.select("id", "received_at", datum)),
+    )
+    for _ in range(2):
+        assert rows_of(unification.unify_feeds(*feeds, str(tmp_path))) == [
+            (1, 4, 3, at(7), "archive", at(0), "archive", "pt", 1, "user_1", 10, None, None),
+            (2, 3, 2, at(7), "raw", at(0), "raw", "pt", -1, "user_-1", -1, 0, 0),
+            (3, 1, 1, at(7), "topic", at(7), "topic", None, None, "user_-1", None, None, None),
+        ]
+    assert rows_of(VersionedTable(spark, f"{tmp_path}/quarantine").read(), "feed", "contents") == [
+        ("raw", lines[3]["payload"].encode()),
+        ("topic", b"\x01"),
+    ]
+
+
 def test_profile_loads_may_come_in_any_order_or_twice(spark, tmp_path):
     newer = posts_frame(spark, [post(2, received=10, user=user(1, name=None))])
     older_but_late = posts_frame(spark, [post(1, received=DAY, user=user(1, name="Old"))])
@@ -161,6 +231,14 @@ def test_failing_deliveries_are_stored_with_their_rules(spark, tmp_path):
     ]
 
 
+def test_a_delivery_that_is_only_a_repeat_is_stored_whole(spark, tmp_path):
+    rows = [post(1, "first"), post(1, "first"), post(1, "second", received=5)]
+    exports.validate_posts(posts_frame(spark, rows), str(tmp_path / "failing"))
+    assert stored(spark, tmp_path / "failing", "text", "user.screen_name", "rules") == [
+        (text, "user_1", ["redelivered"]) for text in ("first", "second")
+    ]
+
+
 def test_proposals_are_stored_as_lexicon_entries(spark, tmp_path):
     rows = [post(n, "bom praia dia" if n % 2 else "ruim fila dia") for n in range(24)]
     dictionary = build_dictionary(*small_lookups(spark))

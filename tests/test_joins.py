@@ -10,7 +10,7 @@ from tests.comparison import rows_of
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_sharding_a_hot_key_changes_no_row(spark, how):
-    rows = frame(spark, "key INT, n INT", [*((7, n) for n in range(300)), (1, 0), (2, 0), (None, 0)])
+    rows = frame(spark, "n INT, key INT", enumerate([7] * 300 + [1, 2, None]))
     stored = frame(spark, "key INT, name STRING", [(7, "a"), (7, "b"), (1, "c"), (None, "d")])
     joined = join_evenly(rows, stored, ["key"], how, broadcast_rows=0, rows_per_shard=20)
     assert rows_of(joined) == rows_of(rows.join(stored, "key", how))

@@ -60,6 +60,7 @@ SQL_BY_QUERY = {
     upkeep.upsert_author_profiles: upkeep_sql.NEWEST_PROFILES,
     upkeep.merge_lexicon_edits: upkeep_sql.EDITED_LISTS,
     upkeep.rescore_after_edits: upkeep_sql.CHANGED_SCORES,
+    upkeep.geocode_posts: upkeep_sql.GEOCODED_POSTS,
     upkeep.lexicon_audit: upkeep_sql.LEXICON_ISSUES,
     upkeep.post_validation_report: upkeep_sql.FAILED_CHECKS,
     upkeep.feed_health: upkeep_sql.FEED_HEALTH,
@@ -98,6 +99,7 @@ SQL_BY_QUERY = {
     networks.mention_components: networks_sql.COMPONENTS,
     networks.mention_distances: networks_sql.DISTANCES,
     networks.hashtag_cascades: networks_sql.CASCADES,
+    networks.conversation_threads: networks_sql.THREADS,
     steps.streamed_lines: steps_sql.STREAMED_LINES,
     steps.streamed_posts: steps_sql.STREAMED_POSTS,
     steps.tracked_posts: steps_sql.TRACKED_POSTS,
