@@ -13,12 +13,16 @@ which leaves one path to every position, and the ids are those of the SentencePi
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 from postpulse.llm.arrays import ODD_MULTIPLIER, offsets_of
 from postpulse.llm.piece_model import NORMAL, PieceKeys, PieceModel
 
 _CHARACTERS_PER_BATCH = 1 << 17
+# Longer words have too few others of their length for a step in numpy to pay.
+_LONGEST_BATCHED_WORD = 1_000
 _MEMO_BITS = 20
 # How far below the worst piece the SentencePiece library scores an unknown character.
 _UNKNOWN_PENALTY = 10
@@ -37,10 +41,12 @@ class Lattice:
         pieces = np.empty(len(codes), np.int32)
         for length in np.unique(lengths).tolist():
             alike = starts[lengths == length]
-            step = max(1, _CHARACTERS_PER_BATCH // length)
+            step, forward = _CHARACTERS_PER_BATCH // length, self._forward
+            if length > _LONGEST_BATCHED_WORD:
+                step, forward = 1, self._forward_alone
             for first in range(0, len(alike), step):
                 places = np.arange(length)[:, None] + alike[first : first + step]
-                pieces[places] = self._trace_back(self._forward(codes[places]))
+                pieces[places] = self._trace_back(forward(codes[places]))
         return pieces
 
     def _forward(self, codes: np.ndarray) -> np.ndarray:
@@ -69,6 +75,29 @@ class Lattice:
             best[end], last[end] = totals.take(winners), pieces[winners]
         return last[1:]
 
+    def _forward_alone(self, codes: np.ndarray) -> np.ndarray:
+        """The same for a single word: all positions are probed at once, and then walked."""
+        hashes, found = codes.ravel(), np.full((self._keys.longest, len(codes)), -1, np.int32)
+        found[0] = self._unknown
+        for extra, pieces in enumerate(found):
+            np.put(pieces[extra:], *self._keys.find(hashes))
+            hashes = hashes[:-1] * ODD_MULTIPLIER + codes.ravel()[extra + 1 :]
+
+        @cache
+        def may_follow(left: int, right: int) -> bool:
+            return not self._merges or self._merges.keeps_apart(*np.array([[left], [right]]))[0]
+
+        best, last, scores = [0.0], [self._unknown], self._scores.tolist()
+        for ending_here in found.T:
+            total, _, winner = max(
+                (best[-size] + scores[piece], size, piece)
+                for size, piece in enumerate(ending_here.tolist(), 1)
+                if piece >= 0 and may_follow(last[-size], piece)
+            )
+            best.append(total)
+            last.append(winner)
+        return np.array(last[1:], np.int32)[:, None]
+
     def _trace_back(self, last: np.ndarray) -> np.ndarray:
         chosen = np.full_like(last, -1)
         words, ends = np.arange(last.shape[1]), np.full(last.shape[1], len(last) - 1)

@@ -49,7 +49,8 @@ def test_jumbled_pieces_encode_as_the_library_does(codec, library):
     parts = [library.id_to_piece(n) for n in range(259, library.vocab_size())]
     parts += [*" \n\t-=.*aé漢😀\x00", "   ", "----"] * 1_000
     texts = ["".join(random.choices(parts, k=random.randrange(9))) for _ in range(4_000)]
-    texts += [character * count for character in " -a=" for count in range(70)]
+    texts += [character * count for character in " -a=" for count in [*range(70), 200_003]]
+    texts.append("".join(random.choices("acgt", k=5_000)))
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
@@ -73,6 +74,7 @@ def test_models_with_arbitrary_scores_encode_as_the_library_does(model_type, see
     scores = {piece: -random.randint(1, 12) for piece in [*"ab▁", *longer]}
     serialized = hand_made_model(model_type, scores)
     texts = ["".join(random.choices("aaabbb é?", k=random.randrange(25))) for _ in range(500)]
+    texts += [piece * 700 for piece in scores]
     expected = sentencepiece.SentencePieceProcessor(model_proto=serialized).encode(texts)
     assert PieceCodec(PieceModel.parse(serialized)).encode(pa.array(texts)).to_pylist() == expected
 
