@@ -233,11 +233,12 @@ def affect_by_local_hour(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
 def _scored_matches(firsts: DataFrame, dictionary: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per post and matching term, with the post's score and the term's place among them.
 
-    Scores and matches both stay in the partitions by id of `firsts`, so joining them is local.
+    Matches are regrouped within the partitions by id of `firsts`, and only posts that have one
+    are scored, so the posts pass by once and need no further shuffle.
     """
-    matched = match_terms(firsts.select("id", "text"), terms)
-    term_lists = matched.groupBy("id").agg(F.collect_list("term").alias("terms"))
-    scored = score_texts(firsts, dictionary).join(term_lists.hint("merge"), "id")
+    matched = match_terms(firsts.withColumn("searched", F.col("text")), terms, "searched")
+    tracked = matched.groupBy(firsts.columns).agg(F.collect_list("term").alias("terms"))
+    scored = score_texts(tracked, dictionary)
     return scored.select("*", F.posexplode("terms").alias("nth_term", "term"))
 
 

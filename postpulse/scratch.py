@@ -8,10 +8,12 @@ plan shape in which adaptive execution can split a hot key over many tasks.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.files import OwnFolder
@@ -45,8 +47,10 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to a table that stays in place for as long as the caller may read it."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    """Write `rows` to a table that stays in place until this process ends."""
+    folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), "postpulse-table")
+    atexit.register(_remove_if_reachable, folder)
+    return _write_and_read(rows, str(folder))
 
 
 @contextmanager
@@ -92,6 +96,11 @@ class Scratch:
         return table
 
 
+def _remove_if_reachable(folder: OwnFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

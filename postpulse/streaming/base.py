@@ -151,8 +151,7 @@ class SeenPosts:
         The ids are recorded only once the block has stored its own results, so a batch that
         fails halfway finds the same posts new when it is replayed.
         """
-        firsts = first_deliveries(deliveries, *(c for c in deliveries.columns if c != "id"))
-        known = self._ids.read(having_keys(deliveries, "id"))
-        with cached(firsts.join(known, "id", "left_anti")) as new:
+        with cached(first_deliveries(deliveries, *deliveries.drop("id").columns)) as firsts:
+            new = firsts.join(self._ids.read(having_keys(firsts, "id")), "id", "left_anti")
             yield new
             self._ids.upsert(new.select("id"), batch_id)
