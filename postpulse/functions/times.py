@@ -58,8 +58,8 @@ def print_time(instant: Column, pattern: str = DAY_FIRST, zone: str = "UTC") ->
     """Print what a clock in `zone` shows, by a Spark datetime pattern and in English."""
     # `date_format` goes through the session's zone, and would shift a time that this zone skips.
     options = {"timestampNTZFormat": pattern, "locale": "en-US"}
-    printed = F.to_json(F.array(wall_clock(instant, zone)), options)
-    return F.when(instant.isNotNull(), F.get_json_object(printed, "$[0]"))
+    printed = F.to_json(F.struct(wall_clock(instant, zone).alias("time")), options)
+    return F.get_json_object(printed, "$.time")
 
 
 def parse_time(text: Column | str, pattern: str = DAY_FIRST, zone: str = "UTC") -> Column:

@@ -64,7 +64,7 @@ def having_keys(batch: DataFrame, *keys: str) -> Restriction:
     """
 
     @cache
-    def survey() -> tuple[int, list[tuple[int, int]]]:
+    def size_and_spans() -> tuple[int, list[tuple[int, int]]]:
         key = F.col(keys[0])
         size, low, high = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
         if low is None:
@@ -77,7 +77,7 @@ def having_keys(batch: DataFrame, *keys: str) -> Restriction:
         return size, [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
 
     def restrict(stored: DataFrame) -> DataFrame:
-        size, spans = survey()
+        size, spans = size_and_spans()
         in_range = reduce(or_, (F.col(keys[0]).between(*span) for span in spans), F.lit(False))
         wanted = batch.select(*keys)
         wanted = F.broadcast(wanted) if size <= BROADCAST_ROWS else wanted.distinct()

@@ -166,7 +166,7 @@ class RepeatFilter(StreamJob):
         self._lateness = lateness_seconds * MICROS_PER_SECOND
         self._clock = LatestArrival(spark, f"{folder}/clock")
         columns = "id BIGINT, period BIGINT, first BIGINT, last BIGINT"
-        self._sightings = self.table("sightings", columns, retained=self._still_needed)
+        self._sightings = self.table("sightings", columns, self._widest, self._still_needed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = stream.select("id", "received_at", "user_id", "text")
@@ -206,6 +206,11 @@ class RepeatFilter(StreamJob):
         is_repeat = (F.col("gap") <= self._memory).eqNullSafe(True)
         return timed.where(is_new & ~is_repeat).select("id", "row.*")
 
+    @staticmethod
+    def _widest(sightings: DataFrame) -> DataFrame:
+        per_period = sightings.groupBy("id", "period")
+        return per_period.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
     def _still_needed(self, sightings: DataFrame) -> DataFrame:
         oldest = self._clock.latest() - self._lateness - self._memory
         return sightings.where(F.col("last") >= oldest)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from postpulse.operators.messages import parse_messages, statuses
+from postpulse.operators.pairs import shared_posts
 from postpulse.operators.words import annotate_words
 from postpulse.plans import hashtags, inputs, sentiment, sentiment_sql, upkeep
 from postpulse.sources.tables import read_table
@@ -63,6 +64,12 @@ def test_rankings_are_trimmed_before_their_shuffle(spark, small_data, plan_of):
     assert "row_number(), 10, Partial" in plan
 
 
+def test_a_long_tag_list_is_dealt_out_before_it_is_sliced(spark, plan_of):
+    sets = spark.range(1).selectExpr("CAST(sequence(id, 5000) AS ARRAY<STRING>) tags", "1 posts")
+    plan = plan_of(shared_posts(sets))
+    assert plan.index("Arguments: RoundRobinPartitioning") < plan.index("slice(")
+
+
 def test_only_a_table_of_few_files_is_spread(spark, small_data, large_data, plan_of):
     assert "RoundRobin" not in plan_of(upkeep.feed_health(spark, small_data))
     assert "RoundRobin" in plan_of(upkeep.feed_health(spark, large_data))

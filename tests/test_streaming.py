@@ -384,3 +384,18 @@ def test_a_notice_is_matched_when_the_post_stream_catches_up(spark, tmp_path):
     posts.land(frame(spark, posts.schema, [post(5)]))
     job.catch_up(events)
     assert rows_of(job.matches(), "notice_id", "lifetime_micros") == [(1, DAY * 10**6), (2, None)]
+
+
+def test_the_matcher_forgets_old_events_and_sets_aside_what_comes_too_late(spark, tmp_path):
+    job = DeletionMatcher(spark, str(tmp_path), lateness_seconds=DAY)
+    for batch_id, day in enumerate([0, 9, 7]):
+        posts = frame(spark, schemas.POSTS, [post(day, received=day * DAY)])
+        notices = frame(spark, schemas.NOTICES, [(day, at(day * DAY), "delete", None, day)])
+        job.process(job.events(posts, notices), batch_id)
+    events = UpsertTable(spark, f"{tmp_path}/events", None)
+    for _ in range(5):
+        events.upsert(events.read().limit(0))
+    job.maintain()
+    assert set(rows_of(events.read(), "status_id")) == {(7,), (9,)}
+    assert stored(spark, tmp_path / "late", "status_id") == [(7,)] * 2
+    assert rows_of(job.matches(), "matched") == [(True,)] * 3
