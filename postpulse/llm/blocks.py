@@ -19,6 +19,8 @@ from postpulse.operators.columns import quoted
 # A kernel's working arrays are some tens of times its text, and should stay near the CPU's cache.
 BLOCK_BYTES = 1 << 20
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def text_of(name: str) -> Column:
     """The named column as `text`, with null read as empty and broken UTF-8 as U+FFFD."""
@@ -68,6 +70,29 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def map_blocks(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like `mapInArrow` for rows whose first column is text, but `work` is given blocks.
+
+    Spark's own batches would hold up to 64 MB, of which several copies are in flight outside the
+    heap. So this lowers the session's limit, unless the session has chosen one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(in_blocks(batches, block_bytes))
+        # The worker outlives the task.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -86,15 +111,15 @@ def map_texts(
     kept = carried_columns(rows, keep, new_fields.names)
     types, input_count = to_arrow_schema(new_fields).types, len(inputs)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, block_bytes):
+    def extend(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
             results = kernel(*block.columns[:input_count])
             typed = [pa.array(each).cast(kind) for each, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*block.columns[input_count:], *typed], names=schema.names)
 
     schema = StructType([*rows.select(kept).schema, *new_fields])
     numbered = (column.alias(f"c{n}") for n, column in enumerate([*inputs, *kept]))
-    return rows.select(*numbered).mapInArrow(run, schema)
+    return map_blocks(rows.select(*numbered), extend, schema, block_bytes)
 
 
 def carried_columns(

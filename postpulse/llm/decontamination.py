@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import ALPHANUMERIC, Words, equal_keys, offsets_of, ranges, row_of_each
-from postpulse.llm.blocks import id_and_text, in_blocks, share
+from postpulse.llm.blocks import id_and_text, map_blocks, share
 from postpulse.llm.joins import without_ids
 from postpulse.scratch import materialize
 
@@ -81,13 +81,13 @@ def find_benchmark_items(
         indexes = _index_by_width(part, shingle_words, threshold, radius)
         shared = share(docs.sparkSession, indexes)
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches):
+        def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
                 words = _words(block["text"])
                 for index in shared():
                     yield from index.search(words, block["id"])
 
-        return corpus.mapInArrow(search, schema)
+        return map_blocks(corpus, search, schema)
 
     found = reduce(DataFrame.union, map(scan, range(shards)))
     return found.withColumnRenamed("id", id_column)

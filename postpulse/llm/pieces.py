@@ -25,8 +25,8 @@ from postpulse.llm.piece_lattice import Lattice
 from postpulse.llm.piece_model import SPACE_MARK, PieceModel
 from postpulse.operators.columns import quoted
 
-# Larger blocks repeat more of their words.
-_BLOCK_BYTES = 4 << 20
+# Larger blocks repeat more of their words, but take some thirty times their size in memory.
+_BLOCK_BYTES = 2 << 20
 _UNKNOWN_SURFACE = " ⁇ "
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import as_lists, row_of_each
-from postpulse.llm.blocks import in_blocks, map_texts, share
+from postpulse.llm.blocks import map_blocks, map_texts, share
 from postpulse.scratch import materialize
 
 # Gives the offsets and the terms of some texts.
@@ -32,9 +32,9 @@ _BLOCK_BYTES = 2 << 20
 def count_terms(docs: DataFrame, cut: Cut, term_type: str) -> DataFrame:
     """Each `term` of `text`, with its `uses` in all rows and its `count` in those that `learn`."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        for block in blocks:
             for learn in (True, False):
                 _, terms = cut(block["text"].filter(pc.equal(block["learn"], learn)))
                 term, uses = pc.value_counts(terms).flatten()
@@ -48,7 +48,7 @@ def count_terms(docs: DataFrame, cut: Cut, term_type: str) -> DataFrame:
             yield from _merged(held).to_batches(1 << 16)
 
     schema = f"term {term_type}, uses BIGINT, count BIGINT"
-    tallies = docs.select("text", "learn").mapInArrow(tally, schema)
+    tallies = map_blocks(docs.select("text", "learn"), tally, schema, _BLOCK_BYTES)
     # The tasks have combined their own rows already, so Spark need not try again.
     by_term = tallies.repartition("term").groupBy("term")
     return by_term.agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
