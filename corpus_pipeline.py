@@ -47,8 +47,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `ids`, `n_tokens` and `round_trip` to every row, replacing columns of those names."""
-    return encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL_FILE), verify=True)
+    """Put `ids`, `n_tokens` and `round_trip` in place of the text and of columns so named."""
+    model_path = queries.tokenizer_file(queries.PIECE_MODEL_FILE)
+    return encode_pieces(docs, model_path, keep=docs.drop("text").columns, verify=True)
 
 
 STAGES = [
