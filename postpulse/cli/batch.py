@@ -79,7 +79,6 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
     LANGUAGE,
     optional("--first-date", "first posting date to rebuild", type=date.fromisoformat),
     optional("--last-date", "last posting date to rebuild", type=date.fromisoformat),
-    optional("--max-delay-days", "skip posts that arrived further from the range", type=int),
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the word-level sentiment table for some or all posting dates."""
@@ -90,7 +89,6 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         args.first_date,
         args.last_date,
         args.language,
-        args.max_delay_days,
     )
 
 
