@@ -19,7 +19,7 @@ from postpulse.operators.columns import quoted
 # A kernel's working arrays are some tens of times its text, and should stay near the CPU's cache.
 BLOCK_BYTES = 1 << 20
 
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def text_of(name: str) -> Column:
@@ -48,11 +48,12 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
 def in_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches whose first column is text into runs of `block_bytes` plus at most one row."""
-    for batch in batches:
+    """Cut batches whose first column is text into even runs of about `block_bytes`."""
+    for batch in filter(len, batches):
         # Rows cost memory even when they are empty.
         ends = np.cumsum(pc.binary_length(batch.column(0)).to_numpy() + 64, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1))
+        blocks = max(1, round(ends[-1] / block_bytes))
+        cuts = np.flatnonzero(np.diff((ends - 1) * blocks // ends[-1], prepend=-1))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
 

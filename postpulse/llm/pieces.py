@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import as_lists, as_strings, bytes_of, offsets_of, starts_character
-from postpulse.llm.blocks import carried_columns, map_texts, share, text_of
+from postpulse.llm.blocks import BLOCK_BYTES, carried_columns, map_texts, share, text_of
 from postpulse.llm.piece_lattice import Lattice
 from postpulse.llm.piece_model import SPACE_MARK, PieceModel
 from postpulse.operators.columns import quoted
 
-# Larger blocks repeat more of their words, but take some thirty times their size in memory.
-_BLOCK_BYTES = 2 << 20
 _UNKNOWN_SURFACE = " ⁇ "
 
 
@@ -52,7 +50,7 @@ def encode_pieces(
         return [ids, pc.list_value_length(ids), *checked]
 
     added = "ids ARRAY<INT>, n_tokens BIGINT" + ", round_trip BOOLEAN" * verify
-    return map_texts(docs, [text_of(text_column)], encode, added, keep, _BLOCK_BYTES)
+    return map_texts(docs, [text_of(text_column)], encode, added, keep)
 
 
 def decode_pieces(
@@ -69,7 +67,7 @@ def decode_pieces(
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(4 * ends // _BLOCK_BYTES, prepend=-1))
+            cuts = np.flatnonzero(np.diff(4 * ends // BLOCK_BYTES, prepend=-1))
             for start, end in pairwise([*cuts, len(lists)]):
                 yield codec().decode(lists[start:end])
 
