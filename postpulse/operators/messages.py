@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from postpulse.operators.columns import pruned, with_column_once
 from postpulse.schemas import NOTICE_FIELDS, POST_FIELDS, USER
@@ -30,7 +30,7 @@ _MEMBERS = {
     **NOTICE_FIELDS,
     _END: "BOOLEAN",
 }
-_LISTS = (("coordinates", "coordinates"), ("entities", "hashtags"), ("entities", "user_mentions"))
+_MEMBERS_WITH_LISTS = ("coordinates", "entities")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -58,11 +58,9 @@ def parse_messages(lines: DataFrame, post_fields: Sequence[str] = ALL_POST_FIELD
 
     found = F.get(f"parsed.{_LIST}", 0)
     message = found.withField("text", found["text"].cast("string")).dropFields(_END)
-    for outer, inner in _LISTS:
-        if outer in wanted.names and inner in wanted[outer].dataType.names:
-            path, element = f"{outer}.{inner}", wanted[outer].dataType[inner].dataType.elementType
-            whole = F.coalesce(found[outer][inner], _faulty_list(path, element))
-            message = message.withField(path, whole)
+    for field in wanted:
+        if field.name in _MEMBERS_WITH_LISTS:
+            message = message.withField(field.name, _with_whole_lists(found[field.name], field))
     return parsed.select(*lines.columns, _kind(found).alias("kind"), message.alias("message"))
 
 
@@ -120,6 +118,15 @@ def _kind(found: Column) -> Column:
     return kind.otherwise("unknown")
 
 
+def _with_whole_lists(member: Column, field: StructField) -> Column:
+    repaired = member
+    for inner in field.dataType:
+        if isinstance(inner.dataType, ArrayType):
+            recovered = _faulty_list(f"{field.name}.{inner.name}", inner.dataType.elementType)
+            repaired = repaired.withField(inner.name, F.coalesce(member[inner.name], recovered))
+    return repaired
+
+
 def _faulty_list(path: str, element: DataType) -> Column:
     """A list with nulls for its mistyped elements; the typed parse drops such a list as a whole."""
     untyped = F.try_parse_json("parsed.fault")

@@ -36,6 +36,7 @@ class StreamJob(ABC):
 
     # Whether the result depends on each batch holding later arrivals than the one before.
     needs_arrival_order = False
+    batch_settings = BATCH_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -96,7 +97,7 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         settings = batch.sparkSession.conf
-        for name, value in BATCH_SETTINGS.items():
+        for name, value in self.batch_settings.items():
             settings.set(name, settings.get(name, value))
         self.process(batch, batch_id)
 

@@ -38,6 +38,11 @@ class SentimentCollector(StreamJob):
     folders, and the posting time as `date_pattern` prints it, follow the clock of `zone`.
     """
 
+    # A post becomes many rows, so even a small share of a batch is worth a task of its own.
+    batch_settings = StreamJob.batch_settings | {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"
+    }
+
     def __init__(
         self,
         spark: SparkSession,
