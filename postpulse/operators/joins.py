@@ -19,6 +19,9 @@ ROWS_PER_SHARD = 1_000_000
 _KEY_BUCKETS = 4_096
 _KEY_RANGES = 32
 
+# A filter block is eight 64-bit words. With 32 keys in it, one other key in a thousand gets through.
+_BLOCK_WORDS, _KEYS_PER_BLOCK = 8, 32
+
 Restriction = Callable[[DataFrame], DataFrame]
 
 
@@ -30,6 +33,46 @@ def as_lookup(stored: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFr
     return stored.hint("broadcast" if stored.count() <= broadcast_rows else "shuffle_hash")
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """A left join of wide rows with a stored, narrow table, in which null equals null.
+
+    A table too large to broadcast sends a filter of bounded size instead. The rows are then read
+    twice, but only those that pass the filter are shuffled.
+    """
+    size, names = stored.count(), {key: f"_stored_{key}" for key in keys}
+    table = stored.withColumnsRenamed(names)
+    same_keys = [F.col(mine).eqNullSafe(F.col(theirs)) for mine, theirs in names.items()]
+    if size <= broadcast_rows:
+        return rows.join(F.broadcast(table), same_keys, "left").drop(*names.values())
+    likely, unmatched = sift(rows, stored.select(*keys), size)
+    joined = likely.join(table.hint("shuffle_hash"), same_keys, "left").drop(*names.values())
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of `size` keys in the columns of `keys`, and those that cannot.
+
+    The keys are broadcast as a split-block Bloom filter (Putze, Sanders and Singler, 2007): each
+    sets one bit in every word of its block. There are at most `BROADCAST_ROWS` blocks, so about 1%
+    of the other rows get through at 50 million keys, 17% at 100 million and 70% at 200 million.
+    """
+    blocks = min(size // _KEYS_PER_BLOCK + 1, BROADCAST_ROWS)
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    block, one = F.pmod(hashed, blocks), F.lit(1).cast("long")
+    bits = [
+        F.shiftright(F.xxhash64(hashed), 6 * word).bitwiseAND(63).cast("int")
+        for word in range(_BLOCK_WORDS)
+    ]
+    words = F.array(*(F.bit_or(F.call_function("shiftleft", one, bit)) for bit in bits))
+    bloom = keys.groupBy(block.alias("_block")).agg(words.alias("_words"))
+    tested = rows.join(F.broadcast(bloom), block == F.col("_block"), "left")
+    all_set = F.least(*(F.getbit(F.col("_words")[word], bit) for word, bit in enumerate(bits)))
+    passes = all_set.eqNullSafe(1)
+    return tuple(tested.where(side).drop(*bloom.columns) for side in (passes, ~passes))
+
+
 def join_evenly(
     rows: DataFrame,
     stored: DataFrame,

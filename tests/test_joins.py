@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.joins import having_keys, join_evenly
+from postpulse.operators.joins import having_keys, join_evenly, look_up, sift
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -16,6 +16,30 @@ def test_sharding_a_hot_key_changes_no_row(spark, how):
     assert rows_of(joined) == rows_of(rows.join(stored, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["filtered", "broadcast"])
+def test_a_lookup_matches_nulls_and_keeps_every_row(spark, broadcast_rows):
+    keys = [(7, "a"), (7, "a"), (7, "b"), (None, "a"), (None, None), (-1, "")]
+    rows = frame(spark, "n INT, key INT, part STRING", [(n, *key) for n, key in enumerate(keys)])
+    names = {(7, "a"): "x", (None, None): "y", (8, "a"): "z"}
+    stored = frame(spark, "key BIGINT, part STRING, name STRING", [(*k, names[k]) for k in names])
+    found = look_up(rows, stored, ["key", "part"], broadcast_rows)
+    assert rows_of(found) == [(n, *key, names.get(key)) for n, key in enumerate(keys)]
+
+
+def test_sifting_passes_every_listed_key_and_few_others(spark):
+    likely, unmatched = sift(spark.range(200_000), spark.range(0, 200_000, 10), 20_000)
+    assert likely.where("id % 10 = 0").count() == 20_000
+    assert likely.count() == 200_000 - unmatched.count() < 20_000 + 400
+
+
+def test_a_large_lookup_shuffles_rows_only_after_sifting_them(spark, capsys):
+    rows = spark.range(1_000).withColumn("text", F.hex("id"))
+    stored = spark.range(0, 1_000, 10).withColumn("listed", F.lit(True))
+    look_up(rows, stored, ["id"], broadcast_rows=0).where("listed").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("ShuffledHashJoin") < plan.index("BroadcastHashJoin") and "Union" not in plan
+
+
 def test_a_stray_key_does_not_widen_what_is_read(spark, tmp_path, capsys):
     spark.range(100_000).write.parquet(str(tmp_path / "ids"))
     wanted = [3, *range(99_000, 99_100)]
