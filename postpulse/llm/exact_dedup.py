@@ -5,7 +5,9 @@
 2. An owner answers each message with a bitmap of the fingerprints that another block sent too.
 3. Rows flagged by a bitmap, or repeated within their block, are suspects. Only their texts are
    grouped and compared byte for byte, so a chance agreement of fingerprints costs time, never a
-   document.
+   document. A task combines its own copies first, so each text leaves it once.
+4. The verdicts go back to the rows without the texts, and a large group's rows are dealt over
+   several tasks to meet theirs.
 
 Texts are equal if identical, by default after lower-casing A-Z; a null text equals an empty one.
 Of equal texts the one with the largest id stays, and a null id counts as the smallest. An empty
@@ -29,6 +31,7 @@ from postpulse.llm import golomb
 from postpulse.llm.arrays import as_lists, bytes_of, offsets_of, ranges
 from postpulse.llm.blocks import id_and_text, in_chunks, map_texts
 from postpulse.llm.joins import with_ids, without_ids
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import Scratch, materialize
 
 # One unique text in 2 ** SPARE_BITS becomes a suspect by chance.
@@ -47,23 +50,24 @@ def mark_copies(
     """One row per input row: the id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     `kept` says that the id is the one that stays, so a row that is repeated with its id counts
-    twice in `group_size` and has the same verdict both times.
+    twice in `group_size` and has the same verdict both times. Should two different texts ever have
+    one SHA-256, that is an error; they are never taken for copies.
     """
     rows = id_and_text(docs, id_column, text_column)
     digests = materialize(_digests(rows, ignore_case))
     suspect_ids = find_suspects(digests, spare_bits, rows_per_task)
-    suspects = materialize(_compared_bytes(with_ids(rows, "id", suspect_ids), ignore_case, "id"))
-    same_text = ["digest", "bytes"]
+    suspects = _compared_bytes(with_ids(rows, "id", suspect_ids), ignore_case, "id")
     totals = F.max("id").alias("keep_id"), F.count("*").alias("group_size")
-    # Joining two stored tables lets adaptive execution split a text with very many copies.
-    groups = materialize(suspects.groupBy(same_text).agg(*totals))
-    verified = suspects.join(groups, same_text).select("id", "digest", "keep_id", "group_size")
-    unique = without_ids(digests, "id", suspect_ids).select("id", "digest", "id", F.lit(1))
-    return verified.union(unique).select(
+    groups = materialize(suspects.groupBy("digest", "bytes").agg(*totals).drop("bytes"))
+    if not groups.groupBy("digest").count().where("count > 1").isEmpty():
+        raise ValueError("Two different texts have the same SHA-256.")
+    copied = groups.where("group_size > 1")
+    keep_id = F.when(F.isnull("group_size"), F.col("id")).otherwise(F.col("keep_id"))
+    return join_evenly(digests, copied, ["digest"], "left", rows_per_task, rows_per_task).select(
         F.col("id").alias(id_column),
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.col("id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -90,7 +94,7 @@ def drop_copies(
 def find_suspects(
     digests: DataFrame, spare_bits: int = SPARE_BITS, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """A stored table with the `id` of every row whose `digest` may occur twice.
+    """A stored table with each `id`, once, that has a `digest` which may occur twice.
 
     No sender or owner handles much more than `rows_per_task` fingerprints. The messages are stored
     before they are sent, so a retried task meets the very message that a bitmap answers.
@@ -115,7 +119,7 @@ def find_suspects(
         answered = outbox.join(replies, "serial").select("bitmap", F.inline("rows"))
         word = F.col("bitmap")[F.shiftright("slot", 6).cast("int")]
         flagged = F.getbit(word, (F.col("slot") % 64).cast("int")) == 1
-        return materialize(answered.where(F.col("repeated") | flagged).select("id"))
+        return materialize(answered.where(F.col("repeated") | flagged).select("id").distinct())
 
 
 def _compose(
