@@ -6,6 +6,8 @@ both that enough remain after it (the prefix and positional filters), which rule
 that merely share boilerplate. What is left falls into neighbourhoods of borderline copies. In
 each, the documents outside the largest group are compared with all members, in tiles of bounded
 size that return a spanning set of links and never the pairs themselves.
+
+One shingle, neighbourhood or group may hold most of the rows, so joins on those are sharded.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import components, smallest_reachable
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import Scratch
 
 # A side of a tile holds about this many shingles, counting no document for less than a thousandth.
@@ -57,9 +60,8 @@ def merge_groups(
         lambda tile: _link_tile(tile, threshold), f"source {id_type}, target {id_type}"
     )
     merged = components(links)
-    relabelled = groups.join(merged.toDF("component", "merged"), "component", "left").select(
-        "node", F.coalesce("merged", "component").alias("component")
-    )
+    joined = join_evenly(groups, merged.toDF("component", "merged"), ["component"], "left")
+    relabelled = joined.select("node", F.coalesce("merged", "component").alias("component"))
     return relabelled.union(merged.join(groups, "node", "left_anti"))
 
 
@@ -75,7 +77,7 @@ def _possible_partners(members: DataFrame, threshold: Fraction, scratch: Scratch
     repeated = store(uses.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = (
-        uses.join(repeated, "shingle")
+        join_evenly(uses, repeated, ["shingle"])
         .groupBy("member", "group", "size")
         .agg(rarest_first.alias("shared"))
         .select("*", F.posexplode("shared").alias("place", "shingle"))
@@ -98,7 +100,7 @@ def _possible_partners(members: DataFrame, threshold: Fraction, scratch: Scratch
     )
     # Only buckets with a second group have outsiders.
     mixed = store(
-        cells.join(store(buckets), "shingle")
+        join_evenly(cells, store(buckets), ["shingle"])
         .where(F.col("group") != F.col("main_group"))
         .groupBy("shingle", "main_group", "anyone")
         .agg(F.struct(*extremes).alias("outsider"), F.min("member").alias("target"))
@@ -106,7 +108,7 @@ def _possible_partners(members: DataFrame, threshold: Fraction, scratch: Scratch
     in_main = F.col("group") == F.col("main_group")
     partner = F.when(in_main, F.col("outsider")).otherwise(F.col("anyone"))
     return (
-        prefixes.join(mixed, "shingle")
+        join_evenly(prefixes, mixed, ["shingle"])
         .where((partner["size"] <= F.col("room")) & (size <= partner["room"]))
         .select(F.col("member").alias("source"), "target")
     )
@@ -137,7 +139,7 @@ def _tiles(members: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFram
     block = F.when(loose, F.pmod(dealt, loose_blocks)).otherwise(in_main_block)
     partners = F.when(loose, loose_blocks + main_blocks).otherwise(loose_blocks)
     return (
-        members.join(layouts, "neighbourhood")
+        join_evenly(members, layouts, ["neighbourhood"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "neighbourhood",

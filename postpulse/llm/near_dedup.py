@@ -39,6 +39,7 @@ from postpulse.llm.arrays import NON_SPACE, Words, as_lists, mix, offsets_of
 from postpulse.llm.blocks import id_and_text, in_chunks, map_texts
 from postpulse.llm.components import components
 from postpulse.llm.joins import with_ids, without_ids
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
@@ -96,7 +97,8 @@ def drop_near_duplicates(
     """The whole rows whose id `near_duplicate_groups` keeps."""
     rows = id_and_text(docs, id_column, text_column)
     groups = near_duplicate_groups(rows, "id", "text", shingle_words, threshold)
-    return without_ids(docs, id_column, materialize(groups.where("NOT kept").select("id")))
+    dropped = materialize(groups.where("NOT kept").select("id").distinct())
+    return without_ids(docs, id_column, dropped)
 
 
 def _groups(
@@ -107,10 +109,11 @@ def _groups(
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     with Scratch() as scratch:
         store = scratch.materialize
-        firsts = store(linkable.groupBy("digest").agg(F.min("id").alias("first")))
-        members = store(linkable.join(firsts, "digest"))
+        by_set = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+        firsts = store(by_set.where("n > 1").drop("n"))
+        members = store(join_evenly(linkable, firsts, ["digest"], "left"))
         equal = members.where("id != first").select("id", "first").toDF("source", "target")
-        distinct = members.where("id = first")
+        distinct = members.where("first IS NULL OR id = first")
 
         found = store(_search_forest(distinct, region_size))
         crowded = found.where("source = target").select("source")

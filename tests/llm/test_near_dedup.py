@@ -2,14 +2,17 @@
 
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 
 from postpulse.llm import crowds, queries, queries_sql
 from postpulse.llm.components import components
 from postpulse.llm.near_dedup import near_duplicate_groups, neighbours
+from postpulse.operators.joins import join_evenly
 from postpulse.scratch import Scratch
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, rows_of
@@ -58,7 +61,10 @@ def test_groups_equal_those_of_all_pairs_in_crowds_chains_and_boilerplate(spark)
     ]
 
 
-def test_the_exact_join_alone_finds_every_link_across_small_tiles(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000], ids=["sharded", "broadcast"])
+def test_the_exact_join_alone_finds_every_link_across_tiles(spark, monkeypatch, broadcast_rows):
+    join = partial(join_evenly, broadcast_rows=broadcast_rows, rows_per_shard=20)
+    monkeypatch.setattr(crowds, "join_evenly", join)
     random = Random(9)
     sets = [{*random.sample(range(24), random.randint(12, 18)), 100 + n} for n in range(150)]
     table = frame(spark, "id BIGINT, shingles ARRAY<BIGINT>", enumerate(map(sorted, sets)))
