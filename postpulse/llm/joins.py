@@ -1,4 +1,4 @@
-"""Filtering a corpus by a list of ids, without moving the corpus while the list is short."""
+"""Filtering a corpus by a list of ids. Documents that are not listed stay where they are read."""
 
 from __future__ import annotations
 
@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.columns import quoted
-from postpulse.operators.joins import as_lookup
+from postpulse.operators.joins import look_up
 
 
 def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is in the stored one-column table `ids`. Null equals null."""
-    return _filter_by(rows, id_column, ids, "left_semi")
+    """The rows whose id is in `ids`, a stored column without repeats. Null equals null."""
+    return _marked(rows, id_column, ids).where("listed").select("row.*")
 
 
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """The rows that `with_ids` leaves out."""
-    return _filter_by(rows, id_column, ids, "left_anti")
+    return _marked(rows, id_column, ids).where("listed IS NULL").select("row.*")
 
 
-def _filter_by(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
-    listed = as_lookup(ids.toDF("id")).alias("listed")
-    same_id = F.col(f"rows.{quoted(id_column)}").eqNullSafe(F.col("listed.id"))
-    return rows.alias("rows").join(listed, same_id, how)
+def _marked(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    packed = rows.select(F.col(quoted(id_column)).alias("id"), F.struct("*").alias("row"))
+    return look_up(packed, ids.toDF("id").withColumn("listed", F.lit(True)), ["id"])

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import constant_list
 from postpulse.llm.arrays import ALPHANUMERIC, Words, as_lists, row_of_each
 from postpulse.llm.blocks import id_and_text, map_texts, share
-from postpulse.llm.joins import as_lookup
 from postpulse.llm.license_templates import PHRASES, TEMPLATES
 from postpulse.scratch import materialize
 
@@ -73,7 +72,7 @@ def scan_licenses(
     label = constant_list([label for label, _ in templates], "ARRAY<STRING>")[F.col("template")]
     match = F.struct("start_word", label.alias("label"), "containment")
     found = materialize(pairs.groupBy("row").agg(F.sort_array(F.collect_set(match)).alias("found")))
-    return readings.join(as_lookup(found), "row", "left").select(
+    return readings.join(found, "row", "left").select(
         F.col("id").alias(id_column),
         "n_words",
         "mentions",

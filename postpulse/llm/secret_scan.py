@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from postpulse.files import Location
 from postpulse.functions.expressions import constant_list, digest
 from postpulse.llm.blocks import map_texts, text_of
-from postpulse.llm.joins import as_lookup
 from postpulse.llm.secret_rules import RULES, Rule
 from postpulse.operators.columns import quoted
+from postpulse.operators.joins import join_evenly, look_up
 from postpulse.scratch import Scratch, materialize
 
 _FINDINGS = "findings ARRAY<STRUCT<rule: STRING, start: BIGINT, end: BIGINT>>"
@@ -60,7 +60,8 @@ def scan_history(
         outcomes.dropDuplicates(["blob"]).write.mode("append").parquet(ledger_folder)
 
     found = materialize(_findings(read_ledger(spark, ledger_folder), rules, in_force))
-    return addresses.join(found, "blob", "left").select(
+    # One blob may lie at most paths, and have any number of findings.
+    return join_evenly(addresses, found, ["blob"], "left", broadcast_rows=0).select(
         "place.*",
         F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("findings", F.array()).alias("findings"),
@@ -94,12 +95,12 @@ def _with_duties(texts: DataFrame, duties: DataFrame, scratch: Scratch) -> DataF
     """The texts that have `rules` to run.
 
     Most rows have the same duty: all rules in a first scan, none in a later one, a single one after
-    an edit. Only the exceptions are joined, so the texts usually stay where they are.
+    an edit. Only the exceptions are looked up, so the other texts stay where they are.
     """
     commonest = duties.groupBy("rules").count().orderBy(F.desc("count"), "rules").first()
     usual = constant_list(commonest["rules"] if commonest else [], "ARRAY<STRING>")
-    exceptions = as_lookup(scratch.materialize(duties.where(F.col("rules") != usual)))
-    joined = texts.join(exceptions, ["blob", "spot"], "left")
+    exceptions = scratch.materialize(duties.where(F.col("rules") != usual))
+    joined = look_up(texts, exceptions, ["blob", "spot"])
     return joined.withColumn("rules", F.coalesce("rules", usual)).where(F.size("rules") > 0)
 
 
