@@ -155,18 +155,17 @@ class _MergeOrder:
         """Run both pieces' merges, best and leftmost first, until one across the border wins."""
         apart = self._arises[right]
         rows = np.flatnonzero(apart & (left != self._unknown) & (right != self._unknown))
-        left_step, right_step = np.zeros_like(rows), np.zeros_like(rows)
+        # A piece's current step is a position in the flattened tables.
+        on_left, on_right = (side[rows] * np.int64(self._keys.longest) for side in (left, right))
         while len(rows):
-            on_left, on_right = (left[rows], left_step), (right[rows], right_step)
-            in_left, in_right = self._next_score[on_left], self._next_score[on_right]
-            joined = self._keys.joined(self._last[on_left], self._first[on_right])
+            in_left, in_right = self._next_score.take(on_left), self._next_score.take(on_right)
+            joined = self._keys.joined(self._last.take(on_left), self._first.take(on_right))
             places, pieces = self._keys.find(joined)
-            across = np.full(len(rows), -np.inf)
-            across[places] = self._scores[pieces]
-            crosses = (across > in_left) & (across >= in_right)
-            apart[rows[crosses]] = False
-            going = ~crosses & (np.maximum(in_left, in_right) > -np.inf)
-            left_next = (in_left >= in_right)[going]
-            rows = rows[going]
-            left_step, right_step = left_step[going] + left_next, right_step[going] + ~left_next
+            across = self._scores.take(pieces)
+            crossed = places[(across > in_left.take(places)) & (across >= in_right.take(places))]
+            unfinished = np.maximum(in_left, in_right) > -np.inf
+            apart[rows[crossed]] = unfinished[crossed] = False
+            going, left_next = np.flatnonzero(unfinished), in_left >= in_right
+            advanced = rows, on_left + left_next, on_right + ~left_next
+            rows, on_left, on_right = (each.take(going) for each in advanced)
         return apart

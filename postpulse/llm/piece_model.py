@@ -17,7 +17,7 @@ SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
 
-_FILTER_BITS = 20
+_FILTER_BITS, _DIRECTORY_BITS = 20, 17
 
 
 class PieceModel(NamedTuple):
@@ -82,11 +82,12 @@ class PieceKeys:
                 value = (value + ord(character) + 1) * multiplier % (1 << 64)
             self.hashes[id_], self.lengths[id_] = value, len(piece)
         self.longest = int(self.lengths.max())
-        self._powers = np.array(
-            [pow(multiplier, n, 1 << 64) for n in range(self.longest + 1)], np.uint64
-        )
+        self._shifts = ODD_MULTIPLIER ** self.lengths.astype(np.uint64)
         self._ids = np.array(sorted(normal.values(), key=self.hashes.__getitem__), np.int32)
         self._keys = self.hashes[self._ids]
+        # Where the keys with given leading bits begin, so that a search is a step or two.
+        leading = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << 64 - _DIRECTORY_BITS
+        self._directory = np.searchsorted(self._keys[:-1], leading).astype(np.int32)
         # Most substrings are no piece; their leading bits say so without a search.
         self._may_exist = np.zeros(1 << _FILTER_BITS, bool)
         self._may_exist[self._keys >> 64 - _FILTER_BITS] = True
@@ -98,14 +99,19 @@ class PieceKeys:
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the hashes that are pieces, and those pieces' ids."""
         places = np.flatnonzero(self._may_exist.take((hashes >> 64 - _FILTER_BITS).view(np.int64)))
-        probes = hashes[places]
-        slots = np.searchsorted(self._keys[:-1], probes)
-        found = self._keys[slots] == probes
-        return places[found], self._ids[slots[found]]
+        probes = hashes.take(places)
+        slots = self._directory.take((probes >> 64 - _DIRECTORY_BITS).view(np.int64))
+        sought = np.minimum(probes, self._keys[-1])
+        behind = np.flatnonzero(self._keys.take(slots) < sought)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._keys.take(slots[behind]) < sought[behind]]
+        found = np.flatnonzero(self._keys.take(slots) == probes)
+        return places.take(found), self._ids.take(slots.take(found))
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The hashes of pairs of pieces written together."""
-        return self.hashes[left] * self._powers[self.lengths[right]] + self.hashes[right]
+        return self.hashes.take(left) * self._shifts.take(right) + self.hashes.take(right)
 
 
 def _fields(message: bytes) -> defaultdict[int, list]:

@@ -1,8 +1,9 @@
 """Encoding a text column to SentencePiece ids, and decoding ids to text, without a shuffle.
 
 A block of texts is cut into words wherever no piece spans two neighbouring characters, which
-changes no result. Each distinct word of the block is segmented once (`piece_lattice`). Only the
-model's character normalisation is left to the SentencePiece library.
+changes no result. Each distinct word of the block is segmented once (`piece_lattice`), unless the
+task remembers it from an earlier block. Only the model's character normalisation is left to the
+SentencePiece library.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from postpulse.llm.piece_lattice import Lattice
 from postpulse.llm.piece_model import SPACE_MARK, PieceModel
 from postpulse.operators.columns import quoted
 
+# Common words turn up early, so a task remembers the first words it meets, with their ids.
+REMEMBERED_BYTES = 12 << 20
+
 _UNKNOWN_SURFACE = " ⁇ "
 
 
@@ -78,7 +82,9 @@ def decode_pieces(
 class PieceCodec:
     """Encodes and decodes a block of texts at a time."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, remembered_bytes: int = REMEMBERED_BYTES):
+        self._remembered_bytes = remembered_bytes
+        self._remembered = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self._serialized, self._drops_space = model.serialized, model.drops_leading_space
         self._lattice, self._unknown = Lattice(model), model.unknown_id
         normal, fallback = model.normal_pieces(), model.byte_values()
@@ -110,7 +116,7 @@ class PieceCodec:
         cuts[offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = as_strings(word_offsets, data).dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
+        per_word = self._recall_or_encode(words.dictionary).take(words.indices)
         offsets = per_word.offsets.to_numpy()[np.searchsorted(word_offsets, offsets)]
         ids = per_word.values.to_numpy()
         if len(self._byte_ids):
@@ -138,6 +144,20 @@ class PieceCodec:
             texts = pa.array([_repaired(text) for text in joined.to_pylist()], pa.string())
         return pc.if_else(lists.is_valid(), texts, None)
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. Only those not remembered are segmented."""
+        known, known_ids = self._remembered
+        places = pc.index_in(known, words).fill_null(-1).to_numpy()
+        recalled = np.flatnonzero(places >= 0)
+        sources = np.full(len(words), -1)
+        sources[places[recalled]] = np.arange(len(recalled))
+        new = words.filter(sources < 0)
+        sources[sources < 0] = np.arange(len(recalled), len(words))
+        new_ids = self._encode_words(new)
+        if sum(each.nbytes for each in (known, known_ids, new, new_ids)) <= self._remembered_bytes:
+            self._remembered = tuple(map(pa.concat_arrays, ([known, new], [known_ids, new_ids])))
+        return pa.concat_arrays([known_ids.take(recalled), new_ids]).take(sources)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         offsets, data = bytes_of(words)
         code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")

@@ -3,12 +3,13 @@
 import struct
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 
 from postpulse.llm import queries
-from postpulse.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, PieceModel
+from postpulse.llm.piece_model import BPE, NORMAL, UNIGRAM, UNKNOWN, PieceKeys, PieceModel
 from postpulse.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from tests.comparison import rows_of
 from tests.llm.corpus import CLASHING, ODD_TEXTS, docs_frame, stored_texts
@@ -54,6 +55,25 @@ def test_jumbled_pieces_encode_as_the_library_does(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2_000, 1 << 20], ids=["none", "some", "all"])
+def test_remembering_words_changes_no_ids(remembered_bytes):
+    random = Random(7)
+    serialized = hand_made_model(BPE, {"a": -9, "b": -9, "▁": -9, "ab": -1, "ba": -2, "▁a": -3})
+    library = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+    codec = PieceCodec(PieceModel.parse(serialized), remembered_bytes)
+    blocks = [["".join(random.choices("aaabbb ?", k=n)) for n in range(40)] for _ in range(6)]
+    for texts in [[""], *blocks, [""], *blocks]:
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_every_piece_is_found_by_its_hash_and_by_no_neighbouring_one(library):
+    model = PieceModel.parse(library.serialized_model_proto())
+    keys, ids = PieceKeys(model), list(model.normal_pieces().values())
+    hashes, extremes = keys.hashes[ids], np.array([0, 2**64 - 1], np.uint64)
+    places, found = keys.find(np.concatenate([hashes, hashes - 1, hashes + 1, extremes]))
+    assert places.tolist() == [*range(len(ids))] and found.tolist() == ids
+
+
 def test_any_ids_decode_as_the_library_does(codec, library):
     random = Random(6)
     ids = [0, 1, 2, library.piece_to_id("▁")] * 40 + [*range(600)]
