@@ -13,7 +13,7 @@ from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.scratch import Scratch, cached, materialize
@@ -28,6 +28,8 @@ _CORE_STEPS_PER_PASS = 4
 _RANK_STEPS_PER_PASS = 6
 _RANK_EXTRAPOLATED_PASSES = (3, 5, 7)
 
+Sender = Callable[[DataFrame], DataFrame]
+
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Every linked pair once in each direction."""
@@ -35,6 +37,15 @@ def undirected(edges: DataFrame) -> DataFrame:
     return edges.select(both_ways.alias("source", "target")).distinct()
 
 
+def shuffled(nodes: DataFrame) -> DataFrame:
+    """Mark a table of one row per node, so that neither side of a join with it is broadcast.
+
+    Ids compress so well that Spark takes a stored graph of millions of rows for a small table.
+    A loop would then collect it for a new broadcast in every pass.
+    """
+    return nodes.hint("shuffle_hash")
+
+
 def page_rank(
     edges: DataFrame,
     damping: float = DAMPING,
@@ -168,29 +179,39 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         return materialize(found.select("node", "hops", "seed"))
 
 
-def core_numbers(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def core_numbers(
+    edges: DataFrame,
+    small_graph_edges: int = SMALL_GRAPH_EDGES,
+    edges_per_shard: int = EDGES_PER_SHARD,
+) -> DataFrame:
     """Each `node`'s `degree` and `core` number.
 
     Starting from the degrees, replacing every value by the h-index of the neighbours' values
     converges to the core numbers (Lü et al., 2016). On a large graph, a pass revisits only the
-    nodes with a neighbour that has just fallen below them.
+    nodes with a neighbour that has just fallen below them, and shuffles only their edges.
     """
     core = F.col("core")
-    with Scratch() as scratch:
+    with Scratch() as scratch, ExitStack() as held:
         graph = scratch.materialize(undirected(edges))
-        is_small = graph.count() <= small_graph_edges
-        degrees = graph.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-        start = degrees.withColumns({"core": F.col("degree"), "fell": F.lit(True)})
-        state = scratch.materialize(start)
+        size = graph.count()
+        is_small = size <= small_graph_edges
+        degrees = scratch.materialize(
+            graph.groupBy("source").agg(F.count("*").alias("degree"), _shard_count(edges_per_shard))
+        )
+        if not is_small:
+            sharded = graph.join(shuffled(degrees), "source").select("source", _shard(), "target")
+            send = held.enter_context(_partitioned_sender(sharded, size))
+        nodes = degrees.withColumnRenamed("source", "node")
+        state = nodes.withColumns({"core": F.col("degree"), "fell": F.lit(True)})
         while not state.where("fell").isEmpty():
             values = state.select("node", "core")
             if is_small:
                 for _ in range(_CORE_STEPS_PER_PASS):
                     values = _h_index(graph, values)
             else:
-                undercut = scratch.materialize(_undercut(graph, state))
-                values = _h_index(graph.join(undercut, "source", "left_semi"), values)
-            revised = state.join(values.toDF("node", "revised"), "node", "left").withColumns(
+                values = _h_index(send(_undercut(send, state)), values)
+            revisions = shuffled(values.toDF("node", "revised"))
+            revised = state.join(revisions, "node", "left").withColumns(
                 {"core": F.least("revised", core), "fell": F.col("revised") < core}
             )
             state = scratch.supersede(state, revised.drop("revised"))
@@ -228,16 +249,46 @@ def _sender(shares: DataFrame, shard_size: int) -> Iterator[Callable[[DataFrame]
         yield lambda values: partitioned.join(values.select(source, each_shard, "x"), by_shard)
 
 
-def _undercut(graph: DataFrame, state: DataFrame) -> DataFrame:
-    """The nodes, as `source`, that have a neighbour whose value has just fallen below theirs."""
-    fallen = state.where("fell").select("node", "core").toDF("target", "low")
+def _shard_count(shard_size: int) -> Column:
+    """How many `shards` a group of edges fills."""
+    return F.ceil(F.count("*") / shard_size).cast("int").alias("shards")
+
+
+def _shard() -> Column:
+    """An edge's `shard` among the `shards` of its source."""
+    return F.pmod(F.hash("target"), F.col("shards")).alias("shard")
+
+
+@contextmanager
+def _partitioned_sender(edges: DataFrame, size: int) -> Iterator[Sender]:
+    """A function that joins rows of a `node` and its `shards` with that node's outgoing edges.
+
+    The `size` edges are partitioned and sorted once, and then stay where they are. Adaptive
+    execution cannot merge cached partitions, and each costs a task in every step, so there is one
+    per core unless the edges fill more.
+    """
+    by_shard = ["source", "shard"]
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, 1 + size // EDGES_PER_SHARD)
+    with cached(edges.repartition(tasks, *by_shard).sortWithinPartitions(by_shard)) as partitioned:
+
+        def send(values: DataFrame) -> DataFrame:
+            copies = values.withColumnRenamed("node", "source").withColumn("shard", each_shard)
+            return partitioned.join(copies.drop("shards").hint("merge"), by_shard)
+
+        yield send
+
+
+def _undercut(send: Sender, state: DataFrame) -> DataFrame:
+    """Each `node`, with its `shards`, whose value a neighbour's has just fallen below."""
+    fallen = state.where("fell").select("node", "shards", F.col("core").alias("low"))
     return (
-        graph.join(fallen, "target")
-        .groupBy("source")
+        send(fallen)
+        .groupBy(F.col("target").alias("node"))
         .agg(F.min("low").alias("low"))
-        .join(state.select("node", "core").toDF("source", "core"), "source")
+        .join(shuffled(state), "node")
         .where(F.col("low") < F.col("core"))
-        .select("source")
+        .select("node", "shards")
     )
 
 
@@ -247,7 +298,7 @@ def _h_index(graph: DataFrame, values: DataFrame) -> DataFrame:
     The window runs over a node's distinct neighbour values. No value exceeds a degree, so there
     are at most about the square root of the number of edges.
     """
-    neighbours = graph.join(values.toDF("target", "core"), "target")
+    neighbours = graph.join(shuffled(values.toDF("target", "core")), "target")
     histogram = neighbours.groupBy("source", "core").count()
     at_least = F.sum("count").over(Window.partitionBy("source").orderBy(F.desc("core")))
     return (

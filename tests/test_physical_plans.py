@@ -1,15 +1,19 @@
 """The plan shapes on which the jobs rely at scale."""
 
 import re
+from itertools import combinations
 
 import pytest
 
+from postpulse import scratch
+from postpulse.graph import algorithms
 from postpulse.operators.messages import parse_messages, statuses
 from postpulse.operators.pairs import shared_posts
 from postpulse.operators.words import annotate_words
 from postpulse.plans import hashtags, inputs, sentiment, sentiment_sql, upkeep
 from postpulse.sources.tables import read_table
-from tests.comparison import assert_matches_sql
+from tests import builders
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -21,6 +25,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of):
+    """The plans of the intermediate tables that have been written so far."""
+    plans, write = [], scratch._write_and_read
+
+    def recorded(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", recorded)
+    return plans
+
+
 def shuffle_keys(plan):
     return re.findall(r"Arguments: hashpartitioning\((\w+)#", plan)
 
@@ -73,3 +90,19 @@ def test_a_long_tag_list_is_dealt_out_before_it_is_sliced(spark, plan_of):
 def test_only_a_table_of_few_files_is_spread(spark, small_data, large_data, plan_of):
     assert "RoundRobin" not in plan_of(upkeep.feed_health(spark, small_data))
     assert "RoundRobin" in plan_of(upkeep.feed_health(spark, large_data))
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [{}, {"small_graph_edges": 0}, {"small_graph_edges": 0, "edges_per_shard": 2}],
+    ids=["as small", "as large", "in shards"],
+)
+def test_no_pass_over_the_cores_broadcasts(spark, stored_plans, sizes):
+    links = [*combinations(range(4), 2), *((0, leaf) for leaf in range(4, 10))]
+    edges = builders.frame(spark, "source BIGINT, target BIGINT", links)
+    assert rows_of(algorithms.core_numbers(edges, **sizes)) == [
+        (0, 9, 3),
+        *((node, 3, 3) for node in range(1, 4)),
+        *((leaf, 1, 1) for leaf in range(4, 10)),
+    ]
+    assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
