@@ -70,16 +70,17 @@ def page_rank(
         def advance(values: DataFrame) -> DataFrame:
             next_x = (1 + damping * F.sum(x * F.col("share"))).alias("x")
             for _ in range(_RANK_STEPS_PER_PASS):
-                values = send(values).groupBy("node", "shards").agg(next_x)
+                # Grouped by node alone, the values are already partitioned for the next join.
+                values = send(values).groupBy("node").agg(F.max("shards").alias("shards"), next_x)
             return values
 
         zeros = shares.select("node", "shards", F.lit(0.0).alias("x")).distinct()
         state = scratch.materialize(advance(zeros).withColumns({"floor": x, "move": x, "next": x}))
         for number in count(2):
-            before = state.select("node", "shards", "floor", move.alias("last_move"), "next")
+            before = state.select("node", "floor", move.alias("last_move"), "next")
             moved = (
                 advance(state.withColumn("x", F.col("next")))
-                .join(before, ["node", "shards"])
+                .join(shuffled(before), "node")
                 .withColumn("move", x - F.col("next"))
             )
             # Moves shrink geometrically, so their remaining sum can be added in advance (Aitken).
@@ -220,33 +221,30 @@ def core_numbers(
 
 def _sharded_shares(edges: DataFrame, shard_size: int, scratch: Scratch) -> DataFrame:
     """Edges as `source`, `shard`, `share` of the source's weight, `node` and its own `shards`."""
-    shard_count = F.ceil(F.count("*") / shard_size).cast("int")
     sources = scratch.materialize(
-        edges.groupBy("source").agg(F.sum("weight").alias("total"), shard_count.alias("shards"))
+        edges.groupBy("source").agg(F.sum("weight").alias("total"), _shard_count(shard_size))
     )
-    flows = edges.join(sources, "source").select(
+    flows = edges.join(shuffled(sources), "source").select(
         "source",
-        F.pmod(F.hash("target"), F.col("shards")).alias("shard"),
+        _shard(),
         (F.col("weight") / F.col("total")).alias("share"),
         F.col("target").alias("node"),
     )
     receivers = sources.select(F.col("source").alias("node"), "shards")
     # An empty loop on every source keeps nodes that nothing points to in each step's result.
     loops = receivers.withColumns({"source": F.col("node"), "shard": F.lit(0), "share": F.lit(0.0)})
-    return flows.join(receivers, "node", "left").fillna({"shards": 1}).unionByName(loops)
+    return flows.join(shuffled(receivers), "node", "left").fillna({"shards": 1}).unionByName(loops)
 
 
 @contextmanager
-def _sender(shares: DataFrame, shard_size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _sender(shares: DataFrame, shard_size: int) -> Iterator[Sender]:
     """A function that joins every edge with the value `x` of its source."""
-    source = F.col("node").alias("source")
-    if shares.count() <= shard_size:
-        yield lambda values: shares.join(values.select(source, "x"), "source")
+    source, size = F.col("node").alias("source"), shares.count()
+    if size <= shard_size:
+        yield lambda values: shares.join(shuffled(values.select(source, "x")), "source")
         return
-    by_shard = ["source", "shard"]
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    with cached(shares.repartition(*by_shard).sortWithinPartitions(by_shard)) as partitioned:
-        yield lambda values: partitioned.join(values.select(source, each_shard, "x"), by_shard)
+    with _partitioned_sender(shares, size) as send:
+        yield lambda values: send(values.select("node", "shards", "x"))
 
 
 def _shard_count(shard_size: int) -> Column:

@@ -28,8 +28,8 @@ def influence(posts: DataFrame) -> DataFrame:
     received = edges.groupBy(F.col("target").alias("node")).agg(
         F.count("*").alias("mentioned_by"), F.sum("weight").alias("mentions")
     )
-    ranks = algorithms.page_rank(edges).join(received, "node", "left").fillna(0)
-    return ranks.toDF("account_id", "influence", "mentioned_by", "mentions")
+    ranks = algorithms.page_rank(edges).join(algorithms.shuffled(received), "node", "left")
+    return ranks.fillna(0).toDF("account_id", "influence", "mentioned_by", "mentions")
 
 
 def circles(posts: DataFrame) -> DataFrame:

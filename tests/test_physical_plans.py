@@ -106,3 +106,12 @@ def test_no_pass_over_the_cores_broadcasts(spark, stored_plans, sizes):
         *((leaf, 1, 1) for leaf in range(4, 10)),
     ]
     assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
+
+
+@pytest.mark.parametrize("edges_per_shard", [100, 2], ids=["as small", "in shards"])
+def test_no_pass_over_the_ranks_broadcasts(spark, stored_plans, edges_per_shard):
+    links = [(0, leaf, 1) for leaf in range(1, 6)]
+    edges = builders.frame(spark, "source BIGINT, target BIGINT, weight BIGINT", links)
+    ranks = rows_of(algorithms.page_rank(edges, edges_per_shard=edges_per_shard))
+    assert dict(ranks) == pytest.approx({0: 1 / 6.85} | dict.fromkeys(range(1, 6), 1.17 / 6.85))
+    assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
