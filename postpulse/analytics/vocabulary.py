@@ -13,15 +13,20 @@ from postpulse.functions.times import utc_date
 from postpulse.operators.deliveries import dated_posts, first_deliveries
 from postpulse.operators.matching import DEFAULT_LANGUAGE
 from postpulse.operators.ordering import top_per_group
-from postpulse.operators.words import look_up, rated_words, without_stop_words
+from postpulse.operators.words import (
+    explode_marking_repeats,
+    look_up,
+    rated_words,
+    without_stop_words,
+)
 from postpulse.scratch import materialize
 
 
 def top_words(posts: DataFrame, dictionary: DataFrame, count: int = 20) -> DataFrame:
     """Each day's most used positive words and most used negative words."""
-    texts = dated_posts(posts, "text").select("id", utc_date("posted_at").alias("dt"), "text")
+    texts = dated_posts(posts, "text").select(utc_date("posted_at").alias("dt"), "text")
     uses = (
-        rated_words(texts, dictionary)
+        rated_words(texts, dictionary, mark_repeats=True)
         .where(F.col("polarity") != 0)
         .withColumn("polarity", tone(F.col("polarity")))
     )
@@ -179,11 +184,14 @@ def collocations(
     posts: DataFrame, stop_words: DataFrame, min_posts: int = 5, min_lift: int = 2
 ) -> DataFrame:
     """Neighbouring words that occur together at least `min_lift` times as often as by chance."""
-    texts = first_deliveries(posts, "text").select("id", clean_words(F.col("text")).alias("words"))
+    texts = first_deliveries(posts, "text").select(clean_words(F.col("text")).alias("words"))
     lists = without_stop_words(texts, "words", stop_words)
     pair_count = F.greatest(F.size("words") - 1, F.lit(0))
-    neighbours = F.arrays_zip(F.slice("words", 1, pair_count), F.slice("words", 2, pair_count))
-    uses = lists.select("id", F.inline(neighbours)).toDF("id", "first_word", "second_word")
+    neighbours = F.arrays_zip(
+        F.slice("words", 1, pair_count).alias("first_word"),
+        F.slice("words", 2, pair_count).alias("second_word"),
+    )
+    uses = explode_marking_repeats(lists, neighbours, "pair").select("pair.*", "repeat")
     pairs = materialize(_occurrences_and_posts(uses, "first_word", "second_word"))
 
     def margin(word: str, name: str) -> DataFrame:
@@ -202,10 +210,12 @@ def collocations(
 
 
 def _occurrences_and_posts(uses: DataFrame, *keys: str) -> DataFrame:
-    """Rows and distinct posts per key. Counting within each post first keeps ids off the wire."""
-    per_post = uses.groupBy("id", *keys).count()
-    return per_post.groupBy(*keys).agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("posts")
+    """Rows and distinct posts per key, given which rows `repeat` a key within their post.
+
+    Grouping by post instead would make a task hold an entry for nearly every row that it reads.
+    """
+    return uses.groupBy(*keys).agg(
+        F.count("*").alias("occurrences"), F.count_if(~F.col("repeat")).alias("posts")
     )
 
 

@@ -43,6 +43,23 @@ def explode_words(rows: DataFrame, word_list: Column, stop_words: DataFrame) ->
     return kept.select(*map(quoted, occurrences.columns))
 
 
+def explode_marking_repeats(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    """One row per value of a list without nulls, added as `name`.
+
+    Of the equal values in one list, all but one are marked as a `repeat`. Sorting the list brings
+    them together, so this takes no memory beyond the row itself.
+    """
+    following = F.slice("_sorted", 2, F.size("_sorted"))
+    neighbours = F.arrays_zip(F.col("_sorted").alias("value"), following.alias("next"))
+    value, after = F.col("_neighbours.value"), F.col("_neighbours.next")
+    return (
+        rows.withColumn("_sorted", F.sort_array(values))
+        .withColumn("_neighbours", F.explode(neighbours))
+        .withColumns({name: value, "repeat": value.eqNullSafe(after)})
+        .drop("_sorted", "_neighbours")
+    )
+
+
 def join_lexicon(word_rows: DataFrame, lexicon: DataFrame, scores: tuple[str, ...]) -> DataFrame:
     """Add a lexicon's scores: null for an unlisted word, and a row per entry for a repeated one."""
     joined = word_rows.join(lexicon.select("palavra", *scores), "palavra", "left")
@@ -120,15 +137,21 @@ def look_up(word_rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def rated_words(rows: DataFrame, dictionary: DataFrame, distinct: bool = False) -> DataFrame:
+def rated_words(
+    rows: DataFrame, dictionary: DataFrame, distinct: bool = False, mark_repeats: bool = False
+) -> DataFrame:
     """One row per word of the cleaned `text` that is not a stop word, with its dictionary columns.
 
-    With `distinct`, a word counts once per text.
+    With `distinct`, a word counts once per text. With `mark_repeats`, all but one of a word's rows
+    for a text are marked as a `repeat`.
     """
     word_list = clean_words(F.col("text"))
-    occurrences = F.explode(F.array_distinct(word_list) if distinct else word_list)
-    word_rows = rows.withColumn("palavra", occurrences).drop("text")
-    return look_up(word_rows, dictionary).where("counted").drop("counted")
+    occurrences = F.array_distinct(word_list) if distinct else word_list
+    if mark_repeats:
+        word_rows = explode_marking_repeats(rows, occurrences, "palavra")
+    else:
+        word_rows = rows.withColumn("palavra", F.explode(occurrences))
+    return look_up(word_rows.drop("text"), dictionary).where("counted").drop("counted")
 
 
 def score_texts(

@@ -10,7 +10,7 @@ from postpulse.graph import algorithms
 from postpulse.operators.messages import parse_messages, statuses
 from postpulse.operators.pairs import shared_posts
 from postpulse.operators.words import annotate_words
-from postpulse.plans import hashtags, inputs, sentiment, sentiment_sql, upkeep
+from postpulse.plans import hashtags, inputs, sentiment, sentiment_sql, upkeep, vocabulary
 from postpulse.sources.tables import read_table
 from tests import builders
 from tests.comparison import assert_matches_sql, rows_of
@@ -115,3 +115,24 @@ def test_no_pass_over_the_ranks_broadcasts(spark, stored_plans, edges_per_shard)
     ranks = rows_of(algorithms.page_rank(edges, edges_per_shard=edges_per_shard))
     assert dict(ranks) == pytest.approx({0: 1 / 6.85} | dict.fromkeys(range(1, 6), 1.17 / 6.85))
     assert stored_plans and not any("Broadcast" in plan for plan in stored_plans)
+
+
+def test_words_and_phrases_are_counted_without_a_group_per_post(
+    spark, tmp_path, plan_of, stored_plans
+):
+    # Made up for the test: texts that repeat a phrase, and texts that have no pair.
+    texts = ["bom que dia bom dia"] * 5 + ["muito ruim"] * 5 + ["sol", "que", "", None]
+    posts = [builders.post(n, text) for n, text in enumerate(texts)]
+    lists = {"stop_words": [("que",)], "polarity_lexicon": [("bom", 0, 1), ("ruim", 1, 0)]}
+    data_dir = builders.write_tables(tmp_path, posts=posts * 2, **lists)
+    assert rows_of(vocabulary.word_collocations(spark, data_dir)) == [
+        ("bom", "dia", 10, 5, 2.0),
+        ("dia", "bom", 5, 5, 4.0),
+        ("muito", "ruim", 5, 5, 4.0),
+    ]
+    top = vocabulary.top_sentiment_words(spark, data_dir)
+    assert rows_of(top, "palavra", "occurrences", "posts") == [("bom", 10, 5), ("ruim", 5, 5)]
+    for plan in (stored_plans[0], plan_of(top)):
+        groupings = re.findall(r"Keys \[\d+\]: \[(.*)\]", plan)
+        keys = {tuple(re.findall(r"(\w+)#", grouping)) for grouping in groupings}
+        assert {key for key in keys if "id" in key} == {("id",)}
